@@ -8,6 +8,9 @@ from riskscope.settings import check_thresholds
 
 type Threshold = float | Column
 
+# Scores are moved this far from 0 and 1, so that their log-odds are finite.
+CLIP = 1e-6
+
 CONFUSION_COUNTS = ("true_positive", "false_positive", "true_negative", "false_negative")
 
 _POSITIVES = "(true_positive + false_negative)"
@@ -112,7 +115,12 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def clipped_log_odds(margin: float) -> Column:
-    """The score's log-odds, after moving it at least ``margin`` away from 0 and from 1."""
-    clipped = F.least(F.greatest(F.col(SCORE), F.lit(margin)), F.lit(1 - margin))
-    return F.log(clipped / (1 - clipped))
+def clipped_log_odds() -> Column:
+    """The score's log-odds, after moving it at least ``CLIP`` away from 0 and from 1."""
+    clipped = f"least(greatest(double({SCORE}), {CLIP!r}D), {1 - CLIP!r}D)"
+    return F.expr(f"ln({clipped} / (1 - {clipped}))")
+
+
+def score_bin(per_log_odds: int) -> Column:
+    """The number of a score's bin. Bins are equally wide in log-odds, which span under 28."""
+    return F.floor(clipped_log_odds() * per_log_odds)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from riskscope import cli
 from riskscope.jobs.study import Study
-from riskscope.operators.importance import permutation_importance
+from riskscope.models.shuffling import permutation_importance
 from riskscope.operators.metrics import ranking_metrics
-from riskscope.schema import EMPLOYEE_ID
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
 
@@ -19,14 +18,8 @@ def feature_importance_report(
     study = Study.open(spark, data_dir, settings, settings.validation)
     model = study.fit("boosting")["boosting"]
     unshuffled = ranking_metrics(study.score(model, settings.validation)).first()
-    ranked = permutation_importance(
-        study.rows(settings.validation),
-        EMPLOYEE_ID,
-        study.features.names,
-        model.score,
-        settings.permutation_repeats,
-        settings.seed,
-    )
+    validation = study.rows(settings.validation)
+    ranked = permutation_importance(validation, model, study.features.names, settings)
     baseline = {
         "row_count": F.lit(unshuffled.row_count).cast("long"),
         "baseline_pr_auc": F.col("baseline"),

@@ -5,15 +5,16 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import ClassVar, Self
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.functions import sql_text
 from riskscope.functions.outcomes import sigmoid
 from riskscope.functions.values import constant_array
-from riskscope.models.encoder import Encoder
-from riskscope.schema import SCORE
+from riskscope.models.encoder import VECTOR, Encoder
+from riskscope.schema import LABEL, SCORE
+from riskscope.settings import Settings
 from riskscope.sources import storage
 from riskscope.sources.local import collect_bounded
 
@@ -79,12 +80,24 @@ class BoostedTrees:
 
         return cls(encoder, tuple(build(n, 0) for n in sorted({row.tree_no for row in rows})))
 
+    @classmethod
+    def fit(cls, vectors: DataFrame, encoder: Encoder, settings: Settings) -> Self:
+        """Gradient boosting on log loss, with every row and slot offered to every tree."""
+        estimator = GBTClassifier(
+            featuresCol=VECTOR,
+            labelCol=LABEL,
+            maxIter=settings.boosting_trees,
+            maxDepth=settings.boosting_depth,
+            stepSize=settings.learning_rate,
+            seed=settings.seed,
+        )
+        return cls.from_mllib(vectors.sparkSession, estimator.fit(vectors), encoder)
+
     @classmethod
     def from_mllib(cls, spark: SparkSession, model: GBTClassificationModel, encoder: Encoder) -> Self:
-        """Take over an MLlib model through its saved form, the only one that shows the covers.
+        """Take over a model of :meth:`Encoder.dense_vector`, whose margin is half the log-odds.
 
-        MLlib's margin is half the log-odds. It splits an indicator by naming the level that goes
-        left; where that is 1, the children change sides.
+        It is read from its saved form, the only one that shows the covers.
         """
         folder = storage.fresh_folder(spark, "mllib-trees")
         model.save(folder)
@@ -92,15 +105,13 @@ class BoostedTrees:
         nodes = (
             spark.read.parquet(storage.join(folder, "data"))
             .select("treeID", "nodeData.*", weight.alias("weight"))
-            .withColumn("boundary", F.expr("get(split.leftCategoriesOrThreshold, 0)"))
-            .withColumn("swapped", F.expr("split.numCategories > 0 AND boundary = 1"))
             .selectExpr(
                 "treeID AS tree_no",
                 "id AS node_no",
-                "if(swapped, rightChild, leftChild) AS left_no",
-                "if(swapped, leftChild, rightChild) AS right_no",
+                "leftChild AS left_no",
+                "rightChild AS right_no",
                 "split.featureIndex AS slot",
-                "if(split.numCategories > 0, 0.5D, boundary) AS split_value",
+                "get(split.leftCategoriesOrThreshold, 0) AS split_value",
                 "rawCount AS cover",
                 "2 * weight * prediction AS leaf_value",
             )

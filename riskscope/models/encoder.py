@@ -1,12 +1,15 @@
 """Fitted preprocessing: how raw features become the numbered inputs, or *slots*, of a model."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,6 +171,28 @@ class Encoder:
         placed = rows.withColumns({column: self.place(name) for name, column in places.items()})
         return placed.selectExpr("*", *values).drop(*places.values())
 
+    def code(self, feature: str) -> Column:
+        """A feature as one double: a number as it is, and text by its :meth:`place`."""
+        coded = self.place(feature) if feature in self.vocabularies else F.col(feature)
+        return (coded if feature in self.slot_features else F.lit(None)).cast("double").alias(feature)
+
+    def slot_reader(self, wanted: Iterable[int]) -> Callable[[pa.StructArray], dict[int, np.ndarray]]:
+        """A function for Arrow tasks, from a struct of :meth:`code` columns to the wanted slots.
+
+        It holds plain values only, so executors need not have this package.
+        """
+        recipes = {}
+        for number in wanted:
+            slot = self.slots[number]
+            place = None if slot.category is None else self.vocabularies[slot.feature][slot.category]
+            recipes[number] = slot.feature, place, slot.fill_value
+
+        def value(codes: pa.StructArray, feature: str, place: int | None, fill_value: float):
+            code = codes.field(feature).to_numpy(zero_copy_only=False)
+            return np.where(np.isfinite(code), code if place is None else code == place, fill_value)
+
+        return lambda codes: {number: value(codes, *recipe) for number, recipe in recipes.items()}
+
     def dense_array(self) -> Column:
         """All slot values of a fitted encoder as one array, numbers unscaled."""
         blocks = [F.expr(f"array({', '.join(self.numbers())})").cast("array<double>")]
@@ -178,9 +203,14 @@ class Encoder:
             blocks.append(F.slice(ruler, width + 1 - self.filled_place(feature), width))
         return F.concat(*blocks)
 
-    def with_vector(self, rows: DataFrame, standardised: bool = False) -> DataFrame:
-        """Add all slot values of a fitted encoder as a sparse MLlib vector."""
-        numbers = {f"_number_{n}": F.expr(sql) for n, sql in enumerate(self.numbers(standardised))}
+    def dense_vector(self) -> Column:
+        """:meth:`dense_array` as an MLlib vector, for tree learners, which read every slot."""
+        return array_to_vector(self.dense_array())
+
+    def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
+        """Add all slot values of a fitted encoder as a sparse MLlib vector, numbers standardised."""
+        scaled = self.numbers(standardised=True)
+        numbers = {f"_number_{n}": F.expr(sql) for n, sql in enumerate(scaled)}
         indexes = {}
         for feature, vocabulary in self.vocabularies.items():
             # An unseen value gets the last index, whose indicator the encoder drops.

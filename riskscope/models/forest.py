@@ -1,40 +1,79 @@
-"""The random forest candidate. With its many deep trees it stays an MLlib model."""
+"""The random forest candidate: MLlib forests, called groves, whose trees vote together.
 
+MLlib keeps a weight and a node number per row and tree while it fits, and shuffles statistics for
+every open node of every tree. A grove at a time needs a fraction of that memory, and several at a
+time keep the cores busy when the rows are too few to be split among all of them.
+"""
+
+import math
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Self
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscope.models.encoder import Encoder
-from riskscope.schema import SCORE
+from riskscope.models.encoder import VECTOR, Encoder
+from riskscope.schema import LABEL, SCORE
+from riskscope.session import concurrently, core_count, spread
+from riskscope.settings import Settings
 from riskscope.sources import storage
 
+GROVES = 8
+
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Predicts the mean, over its trees, of the positive share in the row's leaf."""
+    """Predicts the mean, over all its trees, of the positive share in the row's leaf."""
 
     family: ClassVar[str] = "forest"
 
     encoder: Encoder
-    forest: RandomForestClassificationModel
+    groves: tuple[RandomForestClassificationModel, ...]
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, encoder: Encoder, settings: Settings) -> Self:
+        """Grow deep trees on bootstrap samples of all the rows, each grove from its own seed."""
+        groves = min(GROVES, settings.forest_trees)
+        estimators = [
+            RandomForestClassifier(
+                featuresCol=VECTOR,
+                labelCol=LABEL,
+                numTrees=len(range(grove, settings.forest_trees, groves)),
+                maxDepth=settings.forest_depth,
+                featureSubsetStrategy="sqrt",
+                cacheNodeIds=True,
+                # MLlib adds the partition number to the seed, so seeds must lie far apart.
+                seed=settings.seed + (grove << 32),
+            )
+            for grove in range(groves)
+        ]
+        spark = vectors.sparkSession
+        fits = [partial(estimator.fit, vectors) for estimator in estimators]
+        at_once = math.ceil(core_count(spark) / vectors.rdd.getNumPartitions())
+        return cls(encoder, tuple(concurrently(spark, *fits, at_once=at_once)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_probability``."""
-        predicted = self.forest.transform(self.encoder.with_vector(rows))
-        shares = vector_to_array(F.col(self.forest.getProbabilityCol()))
-        return predicted.select(*rows.columns, shares[1].alias(SCORE))
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        tally = spread(rows).withColumns({VECTOR: self.encoder.dense_vector(), "_votes": F.lit(0.0)})
+        for grove in self.groves:
+            votes = F.col("_votes") + vector_to_array(F.col(grove.getRawPredictionCol()))[1]
+            tally = grove.transform(tally).select(*rows.columns, VECTOR, votes.alias("_votes"))
+        return tally.select(*rows.columns, (F.col("_votes") / trees).alias(SCORE))
 
     def dump(self, spark: SparkSession, folder: str) -> dict:
-        """Write the trees below the folder, and return the rest as plain values."""
-        self.forest.write().overwrite().save(storage.join(folder, "forest"))
-        return {"slots": self.encoder.to_document()}
+        """Write the groves below the folder, and return the rest as plain values."""
+        names = [f"grove-{number}" for number in range(len(self.groves))]
+        for name, grove in zip(names, self.groves, strict=True):
+            grove.write().overwrite().save(storage.join(folder, name))
+        return {"slots": self.encoder.to_document(), "groves": names}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, document: dict) -> Self:
         """The inverse of :meth:`dump`."""
-        forest = RandomForestClassificationModel.load(storage.join(folder, "forest"))
-        return cls(Encoder.from_document(document["slots"]), forest)
+        paths = [storage.join(folder, name) for name in document["groves"]]
+        groves = tuple(map(RandomForestClassificationModel.load, paths))
+        return cls(Encoder.from_document(document["slots"]), groves)

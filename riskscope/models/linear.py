@@ -133,5 +133,5 @@ def _fit_wide(problem: LogisticProblem, max_iterations: int) -> LogisticModel:
         maxIter=max_iterations,
         tol=1e-12,
     )
-    fitted = estimator.fit(problem.encoder.with_vector(problem.train, standardised=True))
+    fitted = estimator.fit(problem.encoder.with_sparse_vector(problem.train))
     return LogisticModel(problem.encoder, (fitted.intercept, *fitted.coefficients.toArray().tolist()))

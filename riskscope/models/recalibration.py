@@ -12,9 +12,6 @@ from riskscope.sources.storage import cached
 MAX_LAYERS = 100_000
 MAX_PASSES = 200
 
-# Scores are moved this far from 0 and 1, so that their log-odds are finite.
-CLIP = 1e-6
-
 
 def fit_sigmoid_layers(scored: DataFrame, key: str, minimum_rows: int = 50) -> DataFrame:
     """The ``slope`` and ``intercept`` on the log-odds scale for each value of a whole-number key.
@@ -22,7 +19,7 @@ def fit_sigmoid_layers(scored: DataFrame, key: str, minimum_rows: int = 50) -> D
     A group needs ``minimum_rows``, both classes and two different scores. The targets are pulled
     slightly away from 0 and 1, so that the fit stays finite even if the classes are separable.
     """
-    with cached(scored.select(key, LABEL, clipped_log_odds(CLIP).alias("x"))) as rows:
+    with cached(scored.select(key, LABEL, clipped_log_odds().alias("x"))) as rows:
         summary = rows.groupBy(key).agg(
             F.count("*").alias("row_count"),
             F.sum(F.col(LABEL).cast("long")).alias("positive_cases"),
@@ -56,6 +53,6 @@ def fit_sigmoid_layers(scored: DataFrame, key: str, minimum_rows: int = 50) -> D
 
 def with_recalibrated(scored: DataFrame, layers: DataFrame, key: str) -> DataFrame:
     """Add ``recalibrated_probability`` to the scores whose group has one of the fitted layers."""
-    adjusted = sigmoid(F.col("slope") * clipped_log_odds(CLIP) + F.col("intercept"))
+    adjusted = sigmoid(F.col("slope") * clipped_log_odds() + F.col("intercept"))
     joined = scored.join(F.broadcast(layers), key)
     return joined.select(*scored.columns, adjusted.alias("recalibrated_probability"))

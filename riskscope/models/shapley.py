@@ -50,23 +50,22 @@ def with_slot_contributions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
         ([(line_of[slot], step.low, step.high) for slot, step in path.items()], _table(value, path))
         for value, path in leaves
     ]
-    width = len(tested)
+    width, read_slots = len(tested), model.encoder.slot_reader(tested)
 
     @F.arrow_udf("array<double>")
-    def explain(inputs: pa.Array) -> pa.Array:
-        values = inputs.flatten().to_numpy().reshape(len(inputs), width).T.copy()
-        contributions = np.zeros_like(values)
+    def explain(codes: pa.Array) -> pa.Array:
+        values = list(read_slots(codes).values())
+        contributions = np.zeros((width, len(codes)))
         for conditions, table in lookups:
-            pattern = np.zeros(len(inputs), dtype=np.intp)
+            pattern = np.zeros(len(codes), dtype=np.intp)
             for line, low, high in reversed(conditions):
                 pattern += pattern + ((values[line] > low) & (values[line] <= high))
             for (line, _, _), given in zip(conditions, table, strict=True):
                 contributions[line] += given[pattern]
-        return pa.ListArray.from_arrays(np.arange(len(inputs) + 1) * width, contributions.T.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * width, contributions.T.ravel())
 
-    inputs = F.expr(f"array({', '.join(f'_slot_{slot}' for slot in tested)})").cast("array<double>")
-    encoded = model.encoder.with_slot_values(rows, tested)
-    return encoded.select(*rows.columns, explain(inputs).alias(SLOT_VALUES))
+    codes = F.struct(*map(model.encoder.code, dict.fromkeys(model.encoder.slot_features)))
+    return rows.withColumn(SLOT_VALUES, explain(codes))
 
 
 def with_contributions(rows: DataFrame, model: BoostedTrees, features: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,9 @@ type Model = PrevalenceModel | LogisticModel | ForestModel | BoostedTrees
 
 FAMILIES = ("prevalence", "logistic", "forest", "boosting")
 
+# The most rows that a tree learner keeps in one cached partition.
+MAX_PARTITION_ROWS = 250_000
+
 
 def parameters(family: str, settings: Settings) -> dict:
     """The settings that define a model of the family, as recorded in its metadata."""
@@ -93,44 +95,34 @@ class Trainer:
         return fit_logistic([problem], self.settings.logistic_iterations)[0]
 
     def forest(self) -> ForestModel:
-        """Deep trees on bootstrap samples, trying the square root of the slots at each split."""
+        """A random forest. Every partition reports on every node, so there are few partitions."""
         self._require_rows()
-        estimator = RandomForestClassifier(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            numTrees=self.settings.forest_trees,
-            maxDepth=self.settings.forest_depth,
-            featureSubsetStrategy="sqrt",
-            seed=self.settings.seed,
-        )
-        return ForestModel(self.encoder, estimator.fit(self._vectors()))
+        return ForestModel.fit(self._vectors(MAX_PARTITION_ROWS), self.encoder, self.settings)
 
     def boosting(self) -> BoostedTrees:
-        """Gradient boosting on log loss, with every row and slot offered to every tree."""
+        """Boosted trees.
+
+        They take hundreds of short passes. Partitions that grow with the square root of the rows
+        balance the cost of starting their tasks against the work in each.
+        """
         require_both_classes("training", self.rows, self.positives)
-        estimator = GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            maxIter=self.settings.boosting_trees,
-            maxDepth=self.settings.boosting_depth,
-            stepSize=self.settings.learning_rate,
-            seed=self.settings.seed,
-        )
-        fitted = estimator.fit(self._vectors())
-        return BoostedTrees.from_mllib(self.train.sparkSession, fitted, self.encoder)
+        partition_rows = min(MAX_PARTITION_ROWS, 100 * math.isqrt(self.rows))
+        return BoostedTrees.fit(self._vectors(partition_rows), self.encoder, self.settings)
 
-    def _vectors(self) -> DataFrame:
-        """The rows for a tree learner, laid out in a way that depends on nothing but themselves.
+    def _vectors(self, partition_rows: int) -> DataFrame:
+        """The rows for a tree learner, checkpointed in a layout that depends only on themselves.
 
-        MLlib draws its random numbers per partition, so a fixed layout is what makes a seed repeat.
-        The learners make hundreds of passes; a number of partitions that grows with the square
-        root of the rows balances the cost of starting tasks against the work in each.
+        MLlib draws its random numbers per partition, so a fixed layout is what makes a seed repeat
+        on any cluster. The number of partitions is a power of two, which most core counts divide.
         """
-        storage.shared_folder(self.train.sparkSession)
-        partitions = math.ceil(math.sqrt(self.rows) / 32)
-        laid_out = self.train.repartition(partitions, self.id_column).sortWithinPartitions(self.id_column)
-        label = F.col(LABEL).cast("double").alias(LABEL, metadata=nominal(2))
-        return self.encoder.with_vector(laid_out).select(VECTOR, label)
+        partitions = 1 << (math.ceil(self.rows / partition_rows) - 1).bit_length()
+        placed = self.train.repartition(partitions, self.id_column)
+        return storage.checkpoint(
+            placed.sortWithinPartitions(self.id_column).select(
+                self.encoder.dense_vector().alias(VECTOR),
+                F.col(LABEL).cast("double").alias(LABEL, metadata=nominal(2)),
+            )
+        )
 
     def _require_rows(self) -> None:
         if self.rows == 0:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskscope.functions.outcomes import class_counts, clipped_log_odds, has_both_classes
+from riskscope.functions.outcomes import class_counts, has_both_classes, score_bin
 from riskscope.operators.joins import broadcast_if_small, look_up_summary
 from riskscope.operators.metrics import ranking_metrics
 from riskscope.operators.quantiles import SKETCH_ACCURACY
@@ -13,9 +13,8 @@ from riskscope.schema import SCORE
 from riskscope.settings import check_count
 from riskscope.sources.storage import checkpoint
 
-# Bins are equally wide in log-odds, which clipping limits to about 14 either way: 7,075 bins.
-_BINS_PER_LOG_ODDS = 256
-_CLIP = 1e-6
+# This gives a group about 7,000 bins at most.
+BINS_PER_LOG_ODDS = 256
 
 
 def binned_ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -25,8 +24,7 @@ def binned_ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     and the worst such order, and ``roc_auc_error`` and ``pr_auc_error`` are the distance to either.
     A bin with a single score hides nothing. Groups with one class are left out.
     """
-    bin_no = F.floor(clipped_log_odds(_CLIP) * _BINS_PER_LOG_ODDS).alias("bin_no")
-    bins = scored.groupBy(*by, bin_no).agg(
+    bins = scored.groupBy(*by, score_bin(BINS_PER_LOG_ODDS).alias("bin_no")).agg(
         *class_counts(), F.expr(f"min({SCORE}) < max({SCORE}) AS mixed")
     )
     so_far = Window.partitionBy(*by).orderBy(F.desc("bin_no"))

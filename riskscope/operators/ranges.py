@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscope.functions.values import constant_array
+from riskscope.session import core_count
 
 ROWS_PER_RANGE = 1_000_000
 RANGES_PER_CORE = 4
@@ -13,16 +14,19 @@ MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 16
 
 
-def sample_cuts(frame: DataFrame, order: Sequence[Column]) -> list[tuple]:
+def sample_cuts(
+    frame: DataFrame, order: Sequence[Column], fewest_ranges: int | None = None
+) -> list[tuple]:
     """Ascending values of the sort key that cut the frame into even ranges.
 
-    They come from a sample of about ``MAX_RANGES * SAMPLES_PER_RANGE`` keys at the very most.
+    By default there are at least a few ranges per core. The cuts come from a sample of about
+    ``MAX_RANGES * SAMPLES_PER_RANGE`` keys at the very most.
     """
     rows = frame.count()
-    if rows == 0:
+    fewest = fewest_ranges or RANGES_PER_CORE * core_count(frame.sparkSession)
+    ranges = min(MAX_RANGES, max(fewest, rows // ROWS_PER_RANGE))
+    if rows == 0 or ranges == 1:
         return []
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    ranges = min(MAX_RANGES, max(RANGES_PER_CORE * cores, rows // ROWS_PER_RANGE))
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / rows)
     sample = frame.select(*order).sample(fraction=fraction, seed=0).collect()
     keys = sorted(tuple(key) for key in sample if None not in key)

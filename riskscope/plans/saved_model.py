@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from riskscope.functions.outcomes import predicted_class
 from riskscope.functions.values import constant_array
-from riskscope.models import shapley
+from riskscope.models import shapley, shuffling
 from riskscope.models.store import model_in_service, trees_in_service
-from riskscope.operators import attribution, importance, metrics, quantiles, subgroups
+from riskscope.operators import attribution, metrics, quantiles, subgroups
 from riskscope.operators.features import FeatureSet
 from riskscope.operators.predictions import with_predictions
 from riskscope.operators.splits import split_of
@@ -84,13 +84,11 @@ def permutation_importance(
 ) -> DataFrame:
     """Rank the features by the validation average precision that shuffling each one costs."""
     snapshots = read_snapshots(spark, data_dir)
-    ranked = importance.permutation_importance(
+    ranked = shuffling.permutation_importance(
         labelled(snapshots, settings.validation),
-        EMPLOYEE_ID,
+        model_in_service(spark, data_dir, model_dir),
         FeatureSet.of(snapshots.schema).names,
-        model_in_service(spark, data_dir, model_dir).score,
-        settings.permutation_repeats,
-        settings.seed,
+        settings,
     )
     return ranked.withColumnRenamed("baseline", "baseline_pr_auc")
 

@@ -1,10 +1,10 @@
-"""Starting a Spark session, and running independent actions in it side by side."""
+"""Starting a Spark session, and keeping its cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Tuning only: every job gives the same result in a session without these.
 TUNING = {
@@ -27,9 +27,23 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of heavy work per row, give every core a share of a table stored in few pieces."""
+    cores = core_count(rows.sparkSession)
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
+
+
+def concurrently[T](
+    spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None
+) -> list[T]:
     """Run independent Spark actions at once, so that one's small stages leave no cores idle."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+    with ThreadPoolExecutor(max_workers=at_once or max(1, len(actions))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
