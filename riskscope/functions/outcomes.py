@@ -70,23 +70,9 @@ def error_category(threshold: Threshold) -> Column:
     return F.when(label == 1, of_positive).when(label == 0, of_negative)
 
 
-def class_counts() -> list[Column]:
-    """Aggregates for the ``positives`` and ``negatives`` among labelled rows."""
-    return [
-        F.expr(f"sum(bigint({LABEL})) AS positives"),
-        F.expr(f"sum(1 - bigint({LABEL})) AS negatives"),
-    ]
-
-
-def confusion_counts(flagged: Column, counted: bool = False) -> list[Column]:
-    """Aggregates for the four confusion counts.
-
-    They run over labelled rows or, if ``counted``, over rows that each carry the
-    ``positives`` and ``negatives`` of :func:`class_counts`.
-    """
-    positives = F.col("positives") if counted else F.col(LABEL).cast("long")
-    negatives = F.col("negatives") if counted else 1 - positives
-    spared = ~flagged
+def confusion_counts(flagged: Column) -> list[Column]:
+    """Aggregates for the four confusion counts, over tallies of ``positives`` and ``negatives``."""
+    positives, negatives, spared = F.col("positives"), F.col("negatives"), ~flagged
     cells = [(flagged, positives), (flagged, negatives), (spared, negatives), (spared, positives)]
     return [
         F.coalesce(F.sum(F.when(side, rows)), F.lit(0)).alias(name)

@@ -10,7 +10,7 @@ from riskscope.plans.inputs import PER_MODEL
 from riskscope.schema import MODEL_ID, SCORE_ID
 from riskscope.settings import DEFAULTS, Period, Settings
 from riskscope.sources.outputs import Outputs
-from riskscope.sources.tables import read_cases, read_snapshots, without_copies
+from riskscope.sources.tables import read_cases, read_snapshots
 
 
 def core_chart_data(
@@ -24,18 +24,17 @@ def core_chart_data(
     snapshots = contracts.enforce_data_contract(read_snapshots(spark, data_dir))
     studied = Period("studied", None, settings.test_end)
     log = contracts.two_class_groups(read_cases(spark, data_dir, settings.test), MODEL_ID)
-    cases = without_copies(log)
-    counts = metrics.threshold_metrics(cases, settings.operating_threshold, PER_MODEL)
-    roc = curves.roc_curve(cases, PER_MODEL, drop_redundant=False, sample_from=log)
+    counts = metrics.threshold_metrics(log, settings.operating_threshold, PER_MODEL, SCORE_ID)
+    roc = curves.roc_curve(log, PER_MODEL, drop_redundant=False, once_per=SCORE_ID)
     monthly = splits.monthly_counts(snapshots.where(studied.holds()), [studied])
-    deciles = lift.risk_bands(cases, SCORE_ID, PER_MODEL, settings.bands, log)
+    deciles = lift.risk_bands(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True)
     cells = metrics.confusion_cells(counts, PER_MODEL)
 
     charts = [
         _points("target", profile.target_distribution(snapshots), "label", "row_count"),
         _points("monthly", monthly, "year(month_start) * 100 + month(month_start)", "row_count"),
         _points("roc", roc, "false_positive_rate", "true_positive_rate"),
-        _points("pr", curves.pr_curve(cases, PER_MODEL, log), "recall", "precision"),
+        _points("pr", curves.pr_curve(log, PER_MODEL, SCORE_ID), "recall", "precision"),
         _points("confusion", cells, "2 * actual + predicted", "record_count"),
         _points("deciles", deciles, "risk_band", "observed_positive_rate"),
     ]

@@ -12,7 +12,7 @@ from riskscope.plans.saved_model import permutation_importance
 from riskscope.schema import MODEL_ID, SCORE_ID, TEXT_FEATURES
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
-from riskscope.sources.tables import read_cases, without_copies
+from riskscope.sources.tables import read_cases
 
 
 def diagnostic_chart_data(
@@ -24,7 +24,6 @@ def diagnostic_chart_data(
     the bar. Permutation importance belongs to the saved model and has no ``model_id``.
     """
     log = read_cases(spark, data_dir, settings.validation)
-    cases = without_copies(log)
     rates = subgroups.subgroup_rates(
         with_employee_columns(log, data_dir, TEXT_FEATURES),
         TEXT_FEATURES,
@@ -34,15 +33,15 @@ def diagnostic_chart_data(
     )
     charts = [
         _points(
-            thresholds.sweep(cases, settings.threshold_grid, PER_MODEL),
+            thresholds.sweep(log, settings.threshold_grid, PER_MODEL, SCORE_ID),
             [("threshold_tradeoff", "threshold", y) for y in ("precision", "recall", "f1")],
         ),
         _points(
-            calibration.calibration_bins(cases, SCORE_ID, PER_MODEL, settings.bands, log),
+            calibration.calibration_bins(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True),
             [("calibration", "average_predicted_probability", "observed_positive_rate")],
         ),
         _points(
-            lift.risk_bands(cases, SCORE_ID, PER_MODEL, settings.bands, log),
+            lift.risk_bands(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True),
             [
                 ("cumulative_lift", "cumulative_population_rate", "cumulative_lift"),
                 ("cumulative_gains", "cumulative_population_rate", "cumulative_capture_rate"),

@@ -19,13 +19,7 @@ from riskscope.schema import FEATURES, LABEL, MODEL_ID, SCORE_ID, TARGET, TEXT_F
 from riskscope.session import concurrently
 from riskscope.settings import Period, Settings
 from riskscope.sources.local import collect_bounded
-from riskscope.sources.tables import (
-    labelled,
-    read_cases,
-    read_snapshots,
-    read_table,
-    without_copies,
-)
+from riskscope.sources.tables import labelled, read_cases, read_snapshots, read_table
 
 # A document with a longer table would help nobody; a higher minimum group size shortens it.
 MAX_TABLE_ROWS = 50_000
@@ -75,19 +69,19 @@ class Evidence:
     def test_metrics(self) -> DataFrame:
         """The metric record of the test period, at the locked threshold."""
         log = self._log(self.settings.test)
-        record = metrics.evaluate(without_copies(log), self.lock.operating_threshold, sample_from=log)
+        record = metrics.evaluate(log, self.lock.operating_threshold, once_per=SCORE_ID)
         return record.select(*metrics.METRIC_RECORD)
 
     def test_top_risk(self) -> DataFrame:
         """Capture and lift among the riskiest of the test period."""
         log, fractions = self._log(self.settings.test), self.settings.top_fractions
-        groups = lift.top_risk_groups(without_copies(log), SCORE_ID, (), fractions, log)
+        groups = lift.top_risk_groups(log, SCORE_ID, fractions=fractions, has_copies=True)
         return groups.orderBy("requested_top_percentage")
 
     def validation_errors(self) -> DataFrame:
         """The hits and errors of the validation period, at the locked threshold."""
-        cases = without_copies(self._log(self.settings.validation))
-        counts = metrics.threshold_metrics(cases, self.lock.operating_threshold)
+        log = self._log(self.settings.validation)
+        counts = metrics.threshold_metrics(log, self.lock.operating_threshold, once_per=SCORE_ID)
         return counts.select("row_count", *CONFUSION_COUNTS, "error_count")
 
     def permutation_ranking(self, top: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskscope import cli
 from riskscope.operators import ingest
-from riskscope.session import concurrently
+from riskscope.session import concurrently, spread
 from riskscope.sources.exports import read_export_lines
 from riskscope.sources.outputs import Outputs
 from riskscope.sources.storage import checkpoint
@@ -24,7 +24,7 @@ def snapshot_csv_ingest(
     else:
         lines = read_table(spark, data_dir, "snapshot_lines")
     ingest.check_exports(lines)
-    parsed = checkpoint(ingest.parse_records(lines))
+    parsed = checkpoint(ingest.parse_records(spread(lines)))
     loaded = checkpoint(ingest.latest_records(parsed))
 
     outputs = Outputs(spark, output_dir, "snapshot_csv_ingest")

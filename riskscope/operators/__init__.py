@@ -7,6 +7,9 @@ Conventions that hold throughout:
 * ``by`` names grouping columns, such as a model or a subgroup. All groups are handled in the same
   pass, null is a group like any other, and one group may hold most of the rows.
 * ``id_column`` is unique within a group and breaks ties, so results never depend on partitioning.
+* A log may hold exact copies of rows. Operators that count take ``once_per``, the id column by
+  which copies count once. Those that have an ``id_column`` anyway take ``has_copies``. Either way
+  the copies are dropped more cheaply than by calling ``distinct`` first.
 * ``sample_from`` is an optional cheaper frame with about the same values, such as a log before
-  its copies are dropped. It is sampled to balance the work and has no effect on the result.
+  a join. It is sampled to balance the work and has no effect on the result.
 """

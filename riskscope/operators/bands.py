@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskscope.functions.outcomes import squared_error
 from riskscope.operators.ordering import OrderedGroups
-from riskscope.schema import SCORE
+from riskscope.operators.segments import SegmentRule, segment_totals
+from riskscope.schema import LABEL, SCORE
 from riskscope.settings import check_count
 
 
@@ -25,10 +27,14 @@ def safest_first(id_column: str) -> list[Column]:
     return [F.col(SCORE), F.col(id_column)]
 
 
-def band_of(bands: int, position: str = "position", size: str = "group_size") -> Column:
-    """The band, from 1, of the row at a position, from 1."""
+def equal_counts(bands: int) -> SegmentRule:
+    """The rule that gives the row at a position, from 1, its band, from 1."""
     check_count("bands", bands, minimum=2)
-    return F.expr(f"(({position} - 1) * least({bands}, {size})) div {size} + 1")
+
+    def band_of(position: Column, size: Column) -> Column:
+        return F.call_function("div", (position - 1) * F.least(F.lit(bands), size), size) + 1
+
+    return band_of
 
 
 def with_bands(
@@ -39,6 +45,7 @@ def with_bands(
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's ``risk_rank``, ``risk_band`` and ``calibration_bin``. No label is needed."""
+    band_of, size = equal_counts(bands), F.col("group_size")
     guide = scored if sample_from is None else sample_from
     ranked = (
         OrderedGroups.of(scored, by, riskiest_first(id_column), guide)
@@ -50,6 +57,25 @@ def with_bands(
     return ranked.select(
         *scored.columns,
         "risk_rank",
-        band_of(bands, "risk_rank").alias("risk_band"),
-        band_of(bands).alias("calibration_bin"),
+        band_of(F.col("risk_rank"), size).alias("risk_band"),
+        band_of(F.col("position"), size).alias("calibration_bin"),
     )
+
+
+def band_totals(
+    scored: DataFrame,
+    id_column: str,
+    by: Sequence[str],
+    order: Sequence[Column],
+    band_of: SegmentRule,
+    has_copies: bool = False,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """``segments.segment_totals`` with the sums ``positives``, ``scores``, ``squared_errors``."""
+    amounts = {
+        "positives": F.col(LABEL).cast("long"),
+        "scores": F.col(SCORE),
+        "squared_errors": squared_error(),
+    }
+    narrow = scored.select(*by, id_column, LABEL, SCORE)
+    return segment_totals(narrow, by, order, amounts, band_of, has_copies, sample_from)

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.operators.bands import band_of, safest_first
-from riskscope.operators.metrics import score_summary
-from riskscope.operators.ordering import with_positions
+from riskscope.operators.bands import band_totals, equal_counts, safest_first
 
 # The columns that describe one bin.
 BIN_RECORD = (
@@ -29,28 +27,30 @@ def calibration_bins(
     id_column: str,
     by: Sequence[str] = (),
     bins: int = 10,
+    has_copies: bool = False,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``BIN_RECORD`` and ``brier_score`` for each equal-count bin, lowest scores first.
 
     The gap is observed minus predicted, so a positive one means that risk is underestimated.
     """
-    placed = with_positions(scored, by, safest_first(id_column), sample_from)
-    binned = placed.withColumn("calibration_bin", band_of(bins))
-    names = {"row_count": "record_count", "target_prevalence": "observed_positive_rate"}
+    order = safest_first(id_column)
+    totals = band_totals(scored, id_column, by, order, equal_counts(bins), has_copies, sample_from)
     gap = F.round(F.expr(_GAP), GAP_DECIMALS)
-    return (
-        score_summary(binned, [*by, "calibration_bin"])
-        .withColumnsRenamed(names)
-        .withColumns({"calibration_gap": gap, "absolute_calibration_gap": F.abs(gap)})
-        .select(*by, *BIN_RECORD, "brier_score")
-    )
+    return totals.select(
+        *by,
+        F.expr("segment AS calibration_bin"),
+        F.expr("rows AS record_count"),
+        F.expr("scores / rows AS average_predicted_probability"),
+        F.expr("positives / rows AS observed_positive_rate"),
+        F.expr("squared_errors / rows AS brier_score"),
+    ).withColumns({"calibration_gap": gap, "absolute_calibration_gap": F.abs(gap)})
 
 
 def summarise_calibration(bins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce each group's bins to its totals and its row-weighted mean absolute gap."""
 
-    def weighted(formula: str):
+    def weighted(formula: str) -> Column:
         return F.expr(f"sum({formula} * record_count) / sum(record_count)")
 
     error = F.round(weighted(f"abs({_GAP})"), GAP_DECIMALS)

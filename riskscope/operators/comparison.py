@@ -11,6 +11,7 @@ from riskscope.operators.calibration import GAP_DECIMALS
 from riskscope.operators.joins import broadcast_if_small
 from riskscope.operators.picking import best_per_group
 from riskscope.schema import EMPLOYEE_ID, LABEL, MODEL_ID, SCORE, SCORE_ID
+from riskscope.sources.storage import checkpoint
 
 GAP_METRICS = ("roc_auc", "pr_auc", "brier_score", "precision", "recall", "f1")
 
@@ -38,17 +39,17 @@ def common_cases(cases: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def holdout_gap(
-    scored: DataFrame, key: str, grid: Sequence[float], sample_from: DataFrame | None = None
+    scored: DataFrame, key: str, grid: Sequence[float], once_per: str | None = None
 ) -> DataFrame:
     """Each of ``GAP_METRICS`` on validation and on test, at the threshold chosen on validation.
 
     ``scored`` has a ``split`` column. A value of ``key`` needs both classes in both periods.
     """
     by = [key, "split"]
-    swept = thresholds.sweep(scored, sorted(set(grid)), by)
+    swept = checkpoint(thresholds.sweep(scored, sorted(set(grid)), by, once_per))
     chosen = thresholds.best_threshold(swept.where("split = 'validation'"), [key])
     at_threshold = swept.join(chosen.select(key, "threshold"), [key, "threshold"])
-    ranking = metrics.ranking_metrics(scored, by, sample_from).where(has_both_classes())
+    ranking = checkpoint(metrics.ranking_metrics(scored, by, once_per).where(has_both_classes()))
     return (
         at_threshold.select(*by, "threshold", "precision", "recall", "f1")
         .join(ranking, by)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskscope.errors import ContractError
 from riskscope.functions.outcomes import is_binary, is_probability
 from riskscope.functions.values import fails, first_broken, observed
+from riskscope.operators.copies import distinct_counts
 from riskscope.operators.joins import broadcast_if_small
 from riskscope.schema import (
     EMPLOYEE_ID,
@@ -87,19 +88,24 @@ def score_contract(scored: DataFrame, id_column: str, by: Sequence[str] = ()) ->
 
     Copies and a single class are reported, but do not fail a group.
     """
-    rows = scored.groupBy(*by, id_column, LABEL, SCORE).agg(F.count("*").alias("deliveries"))
     finite, usable = observed(SCORE).isNotNull(), is_binary() & is_probability()
-    positives = F.count_if(usable & (F.col(LABEL) == 1))
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.expr("coalesce(sum(deliveries - 1), 0) AS repeated_rows"),
-        F.count_if(F.isnull(LABEL)).alias("null_labels"),
-        F.count_if(~is_binary()).alias("non_binary_labels"),
-        F.count_if(~finite).alias("non_finite_scores"),
-        F.count_if(finite & ~is_probability()).alias("out_of_range_scores"),
-        F.count_if(usable).alias("usable_rows"),
-        ((positives > 0) & (positives < F.count_if(usable))).alias("has_both_classes"),
-        (F.count_if(usable) == F.count("*")).alias("passed"),
+    kinds = {
+        "null_labels": F.isnull(LABEL),
+        "non_binary_labels": ~is_binary(),
+        "non_finite_scores": ~finite,
+        "out_of_range_scores": finite & ~is_probability(),
+        "usable_rows": usable,
+        "usable_positives": usable & (F.col(LABEL) == 1),
+    }
+    tallies = distinct_counts(scored.withColumns(kinds), [*by, *kinds], id_column)
+    amounts = {"row_count": "rows", "repeated_rows": "deliveries - rows"}
+    amounts |= {kind: f"if({kind}, rows, 0)" for kind in kinds}
+    return (
+        tallies.groupBy(*by)
+        .agg(*(F.expr(f"coalesce(sum({rows}), 0) AS {name}") for name, rows in amounts.items()))
+        .withColumn("has_both_classes", F.expr("usable_positives BETWEEN 1 AND usable_rows - 1"))
+        .withColumn("passed", F.expr("usable_rows = row_count"))
+        .drop("usable_positives")
     )
 
 

@@ -13,14 +13,14 @@ def roc_curve(
     scored: DataFrame,
     by: Sequence[str] = (),
     drop_redundant: bool = True,
-    sample_from: DataFrame | None = None,
+    once_per: str | None = None,
 ) -> DataFrame:
     """The ROC curve of each group that has both classes, from the origin as ``point_no`` 0.
 
     An inner point is redundant if the step that leads to it equals the step that follows it, so
     that the line through its neighbours draws it anyway.
     """
-    levels = score_levels(scored, by, sample_from)
+    levels = score_levels(scored, by, once_per)
     point_no = "running_levels"
     if drop_redundant:
         turns = "running_levels = 1 OR NOT next_step <=> struct(positives, negatives)"
@@ -34,9 +34,7 @@ def roc_curve(
     return _points(drawable, by, point_no, rates)
 
 
-def pr_curve(
-    scored: DataFrame, by: Sequence[str] = (), sample_from: DataFrame | None = None
-) -> DataFrame:
+def pr_curve(scored: DataFrame, by: Sequence[str] = (), once_per: str | None = None) -> DataFrame:
     """The precision-recall curve of each group that has a positive.
 
     ``point_no`` 0 flags nothing, and has precision 1 by convention.
@@ -45,7 +43,7 @@ def pr_curve(
         "precision": ("running_positives / (running_positives + running_negatives)", 1.0),
         "recall": ("running_positives / total_positives", 0.0),
     }
-    drawable = score_levels(scored, by, sample_from).to_frame().where("total_positives > 0")
+    drawable = score_levels(scored, by, once_per).to_frame().where("total_positives > 0")
     return _points(drawable, by, "running_levels", rates)
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskscope.functions.outcomes import class_counts, has_both_classes, score_bin
+from riskscope.functions.outcomes import has_both_classes, score_bin
+from riskscope.operators.copies import class_tallies
 from riskscope.operators.joins import broadcast_if_small, look_up_summary
 from riskscope.operators.metrics import ranking_metrics
 from riskscope.operators.quantiles import SKETCH_ACCURACY
@@ -17,15 +18,20 @@ from riskscope.sources.storage import checkpoint
 BINS_PER_LOG_ODDS = 256
 
 
-def binned_ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Estimate both AUCs from one pass that shuffles only bin counts, and bound their errors.
+def binned_ranking_metrics(
+    scored: DataFrame, by: Sequence[str] = (), once_per: str | None = None
+) -> DataFrame:
+    """Estimate both AUCs from counts per bin of scores, without a sort, and bound their errors.
 
     All that a bin hides is the order of its own rows. Each estimate lies halfway between the best
     and the worst such order, and ``roc_auc_error`` and ``pr_auc_error`` are the distance to either.
     A bin with a single score hides nothing. Groups with one class are left out.
     """
-    bins = scored.groupBy(*by, score_bin(BINS_PER_LOG_ODDS).alias("bin_no")).agg(
-        *class_counts(), F.expr(f"min({SCORE}) < max({SCORE}) AS mixed")
+    tallies = class_tallies(scored, [*by, SCORE], once_per)
+    bins = tallies.groupBy(*by, score_bin(BINS_PER_LOG_ODDS).alias("bin_no")).agg(
+        F.expr("sum(positives) AS positives"),
+        F.expr("sum(negatives) AS negatives"),
+        F.expr(f"min({SCORE}) < max({SCORE}) AS mixed"),
     )
     so_far = Window.partitionBy(*by).orderBy(F.desc("bin_no"))
     running = bins.withColumns(
@@ -54,7 +60,11 @@ def binned_ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 
 def approximate_ranking_metrics(
-    scored: DataFrame, key: str, roc_auc_error: float = 0.002, pr_auc_error: float = 0.005
+    scored: DataFrame,
+    key: str,
+    once_per: str | None = None,
+    roc_auc_error: float = 0.002,
+    pr_auc_error: float = 0.005,
 ) -> DataFrame:
     """Both AUCs per value of a non-null ``key``, certain to be within the errors given.
 
@@ -62,7 +72,7 @@ def approximate_ranking_metrics(
     tightly for :func:`binned_ranking_metrics` to promise that is computed exactly.
     """
     columns = [key, "row_count", "positive_cases", "roc_auc", "pr_auc"]
-    estimates = checkpoint(binned_ranking_metrics(scored, [key]))
+    estimates = checkpoint(binned_ranking_metrics(scored, [key], once_per))
     slack = 1 / F.col("positive_cases")
     close_enough = (F.col("roc_auc_error") <= roc_auc_error + slack) & (
         F.col("pr_auc_error") <= pr_auc_error + slack
@@ -72,7 +82,7 @@ def approximate_ranking_metrics(
     if unsettled.count() == 0:
         return settled
     remaining = scored.join(broadcast_if_small(unsettled), key, "left_semi")
-    return settled.unionByName(ranking_metrics(remaining, [key]).select(*columns))
+    return settled.unionByName(ranking_metrics(remaining, [key], once_per).select(*columns))
 
 
 def with_approximate_bands(
@@ -84,7 +94,8 @@ def with_approximate_bands(
     """
     check_count("bands", bands, minimum=2)
     quantiles = [cut / bands for cut in range(1, bands)]
-    cuts = scored.groupBy(key).agg(F.percentile_approx(SCORE, quantiles, SKETCH_ACCURACY).alias("_cuts"))
+    sketch = F.percentile_approx(SCORE, quantiles, SKETCH_ACCURACY)
+    cuts = scored.groupBy(key).agg(sketch.alias("_cuts"))
     cuts_above = " + ".join(f"bigint(_cuts[{cut}] > {SCORE})" for cut in range(bands - 1))
     joined = look_up_summary(scored, cuts, [key], id_column, key_count)
     return joined.select(*scored.columns, F.expr(f"1 + {cuts_above} AS risk_band"))

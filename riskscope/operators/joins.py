@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskscope.session import core_count
 from riskscope.sources.storage import checkpoint
 
 SAMPLE_FRACTION = 0.001
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
+MIN_LANES = 64
 MAX_LANES = 1_024
 MAX_BROADCAST_ROWS = 100_000
 
@@ -51,18 +53,21 @@ def look_up(
     table: DataFrame,
     on: Sequence[str],
     id_column: str,
+    has_copies: bool = False,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join facts to a table of any size that has at most one row per key.
 
     The facts of a hot key are salted into lanes, and only that key's table row is repeated.
+    Copies share their key, so unless some key is hot they are dropped on the join's own shuffle.
     """
     hot = hot_keys(facts if sample_from is None else sample_from, on)
     if not hot:
-        return facts.join(table, list(on), "left")
-    cores = facts.sparkSession.sparkContext.defaultParallelism
-    lanes = lane_count(on, hot, min(MAX_LANES, max(64, cores)))
-    salted = facts.withColumn("_lane", own_lane(id_column, lanes))
+        distinct = facts.repartition(*on).distinct() if has_copies else facts
+        return distinct.join(table, list(on), "left")
+    lanes = lane_count(on, hot, min(MAX_LANES, max(MIN_LANES, core_count(facts.sparkSession))))
+    distinct = facts.distinct() if has_copies else facts
+    salted = distinct.withColumn("_lane", own_lane(id_column, lanes))
     repeated = table.withColumn("_lane", every_lane(lanes))
     return salted.join(repeated, [*on, "_lane"], "left").drop("_lane")
 

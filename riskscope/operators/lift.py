@@ -1,14 +1,16 @@
-"""How strongly the positives concentrate among the highest scores."""
+"""How strongly the positives concentrate among the highest scores.
+
+Capture is the share of a group's positives that some of its rows hold, and lift is capture over
+the share that those rows have of the group. Both are 0 in a group without positives.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscope.functions.values import share_or_zero
-from riskscope.operators.bands import band_of, riskiest_first
-from riskscope.operators.ordering import OrderedGroups, with_positions
-from riskscope.schema import LABEL, SCORE
+from riskscope.operators.bands import band_totals, equal_counts, riskiest_first
 from riskscope.settings import check_fractions
 
 
@@ -17,35 +19,29 @@ def risk_bands(
     id_column: str,
     by: Sequence[str] = (),
     bands: int = 10,
-    sample_from: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
-    """Capture and lift of each equal-count band, 1 being the riskiest, alone and cumulatively.
-
-    Capture is the share of the group's positives, and lift is capture over the share of its rows.
-    Both are 0 in a group without positives.
-    """
-    ranked = with_positions(scored, by, riskiest_first(id_column), sample_from)
-    totals = _totals(ranked, [*by, band_of(bands).alias("risk_band")])
-
-    # These windows cover one row per band.
-    so_far = Window.partitionBy(*by).orderBy("risk_band")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows, positives = F.sum("record_count"), F.sum("positive_cases")
-    population = F.col("record_count") / rows.over(whole)
-    capture = share_or_zero("positive_cases", positives.over(whole))
-    population_so_far = rows.over(so_far) / rows.over(whole)
-    capture_so_far = share_or_zero(positives.over(so_far), positives.over(whole))
-    return totals.withColumns(
-        {
-            "population_share": population,
-            "band_positive_capture_rate": capture,
-            "lift": capture / population,
-            "cumulative_record_count": rows.over(so_far),
-            "cumulative_population_rate": population_so_far,
-            "cumulative_positive_cases": positives.over(so_far),
-            "cumulative_capture_rate": capture_so_far,
-            "cumulative_lift": capture_so_far / population_so_far,
-        }
+    """Capture and lift of each equal-count band, 1 being the riskiest, alone and cumulatively."""
+    order = riskiest_first(id_column)
+    totals = band_totals(scored, id_column, by, order, equal_counts(bands), has_copies)
+    population, population_so_far = F.expr("rows / group_size"), F.expr("last_position / group_size")
+    capture = share_or_zero("positives", "all_positives")
+    capture_so_far = share_or_zero("positives_so_far", "all_positives")
+    return _accumulated(totals, by).select(
+        *by,
+        F.expr("segment AS risk_band"),
+        F.expr("rows AS record_count"),
+        F.expr("positives AS positive_cases"),
+        F.expr("scores / rows AS average_predicted_probability"),
+        F.expr("positives / rows AS observed_positive_rate"),
+        population.alias("population_share"),
+        capture.alias("band_positive_capture_rate"),
+        (capture / population).alias("lift"),
+        F.expr("last_position AS cumulative_record_count"),
+        population_so_far.alias("cumulative_population_rate"),
+        F.expr("positives_so_far AS cumulative_positive_cases"),
+        capture_so_far.alias("cumulative_capture_rate"),
+        (capture_so_far / population_so_far).alias("cumulative_lift"),
     )
 
 
@@ -54,41 +50,48 @@ def top_risk_groups(
     id_column: str,
     by: Sequence[str] = (),
     fractions: Sequence[float] = (0.05, 0.1, 0.2),
-    sample_from: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Capture and lift among the riskiest share of each group's rows, for each of the fractions.
 
     A share is the group's size times the fraction, as doubles, taken up to a whole row.
     """
     check_fractions(fractions)
-    amounts = {"rows": F.lit(1), "positives": F.col(LABEL)}
-    shares = F.lit(sorted({float(fraction) for fraction in fractions}))
-    members = (
-        OrderedGroups.of(scored, by, riskiest_first(id_column), sample_from)
-        .with_running_totals(amounts)
-        .to_frame()
-        .withColumn("requested_top_percentage", F.explode(shares))
-        .where("running_rows <= ceil(total_rows * requested_top_percentage)")
-    )
-    totals = _totals(members, [*by, "requested_top_percentage", "total_rows", "total_positives"])
-    prevalence = F.expr("total_positives / total_rows")
-    return totals.select(
-        *by,
-        "requested_top_percentage",
-        "record_count",
-        F.expr("record_count / total_rows AS actual_population_rate"),
-        "positive_cases",
-        share_or_zero("positive_cases", "total_positives").alias("positive_capture_rate"),
-        "observed_positive_rate",
-        "average_predicted_probability",
-        share_or_zero("observed_positive_rate", prevalence).alias("lift"),
+    shares = sorted({float(fraction) for fraction in fractions})
+
+    def shares_left_behind(position: Column, size: Column) -> Column:
+        return sum((position > F.ceil(size * share)).cast("int") for share in shares)
+
+    order = riskiest_first(id_column)
+    totals = band_totals(scored, id_column, by, order, shares_left_behind, has_copies)
+    population = F.expr("last_position / group_size")
+    capture = share_or_zero("positives_so_far", "all_positives")
+    return (
+        _accumulated(totals, by)
+        .withColumn("requested_top_percentage", F.explode(F.lit(shares)))
+        .where("last_position = ceil(group_size * requested_top_percentage)")
+        .select(
+            *by,
+            "requested_top_percentage",
+            F.expr("last_position AS record_count"),
+            population.alias("actual_population_rate"),
+            F.expr("positives_so_far AS positive_cases"),
+            capture.alias("positive_capture_rate"),
+            F.expr("positives_so_far / last_position AS observed_positive_rate"),
+            F.expr("scores_so_far / last_position AS average_predicted_probability"),
+            (capture / population).alias("lift"),
+        )
     )
 
 
-def _totals(scored: DataFrame, keys: list) -> DataFrame:
-    return scored.groupBy(*keys).agg(
-        F.count("*").alias("record_count"),
-        F.sum(F.col(LABEL).cast("long")).alias("positive_cases"),
-        F.avg(SCORE).alias("average_predicted_probability"),
-        F.avg(LABEL).alias("observed_positive_rate"),
+def _accumulated(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add running and overall sums. These windows cover one row per band."""
+    so_far = Window.partitionBy(*by).orderBy("segment")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return totals.withColumns(
+        {
+            "positives_so_far": F.sum("positives").over(so_far),
+            "scores_so_far": F.sum("scores").over(so_far),
+            "all_positives": F.sum("positives").over(whole),
+        }
     )

@@ -71,7 +71,9 @@ def score_changes(stored: DataFrame, log: DataFrame, updates: DataFrame) -> Data
     scores = scores.unionByName(stored.withColumn("is_new", F.lit(False)))
 
     unlabelled = as_stored_scores(log).where("label_source != 'log'")
-    waiting = look_up(scores.where("label_source != 'log'"), outcomes, key, SCORE_ID, unlabelled)
+    waiting = look_up(
+        scores.where("label_source != 'log'"), outcomes, key, SCORE_ID, sample_from=unlabelled
+    )
     answers = {LABEL: "outcome", "label_source": "'update'"} | {n: f"version.{n}" for n in VERSION}
     answered = (
         waiting.withColumn("is_newer", F.col("version") > F.struct(*VERSION))

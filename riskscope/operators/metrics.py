@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskscope.functions.outcomes import (
     CONFUSION_COUNTS,
     Threshold,
-    class_counts,
     confusion_counts,
     confusion_rates,
     has_both_classes,
@@ -16,6 +15,7 @@ from riskscope.functions.outcomes import (
     squared_error,
     threshold_column,
 )
+from riskscope.operators.copies import class_counts, class_tallies
 from riskscope.operators.ordering import OrderedGroups
 from riskscope.schema import LABEL, SCORE
 
@@ -43,7 +43,8 @@ _RANKING = {
     "average_precision": """coalesce(try_divide(
         sum(positives * (running_positives / (running_positives + running_negatives))),
         sum(positives)), 0D)""",
-    "brier_score": f"""sum(positives * (1 - {SCORE}) * (1 - {SCORE}) + negatives * {SCORE} * {SCORE})
+    "brier_score": f"""
+        sum(positives * (1 - {SCORE}) * (1 - {SCORE}) + negatives * {SCORE} * {SCORE})
         / sum(positives + negatives)""",
     "average_predicted_probability": f"""sum((positives + negatives) * {SCORE})
         / sum(positives + negatives)""",
@@ -54,7 +55,10 @@ _RANKING = {
 
 
 def score_levels(
-    scored: DataFrame, by: Sequence[str] = (), sample_from: DataFrame | None = None
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    once_per: str | None = None,
+    sample_from: DataFrame | None = None,
 ) -> OrderedGroups:
     """One row per distinct score, highest first: the base of all ranking metrics and curves.
 
@@ -62,16 +66,10 @@ def score_levels(
     ``running_negatives`` count the rows that its score would flag as a threshold, and
     ``running_levels`` numbers it. Ties collapse before the shuffle, so a constant score is cheap.
     """
-    counts = scored.groupBy(*by, SCORE).agg(*class_counts())
-    return levels_of_counts(counts, by, scored if sample_from is None else sample_from)
-
-
-def levels_of_counts(
-    counts: DataFrame, by: Sequence[str] = (), sample_from: DataFrame | None = None
-) -> OrderedGroups:
-    """:func:`score_levels` of a frame that already has one row per group and score."""
+    counts = class_counts(scored, [*by, SCORE], once_per)
+    guide = scored if sample_from is None else sample_from
     amounts = {"positives": F.col("positives"), "negatives": F.col("negatives"), "levels": F.lit(1)}
-    return OrderedGroups.of(counts, by, [-F.col(SCORE)], sample_from).with_running_totals(amounts)
+    return OrderedGroups.of(counts, by, [-F.col(SCORE)], guide).with_running_totals(amounts)
 
 
 def summarise_levels(levels: OrderedGroups, by: Sequence[str], *more: Column) -> DataFrame:
@@ -82,7 +80,10 @@ def summarise_levels(levels: OrderedGroups, by: Sequence[str], *more: Column) ->
 
 
 def ranking_metrics(
-    scored: DataFrame, by: Sequence[str] = (), sample_from: DataFrame | None = None
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    once_per: str | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """The metrics that need no threshold, one row per group.
 
@@ -92,12 +93,16 @@ def ranking_metrics(
     ``roc_auc`` it is null unless both classes occur. With them come ``brier_score``,
     ``average_predicted_probability``, ``max_probability``, ``row_count`` and ``positive_cases``.
     """
-    return summarise_levels(score_levels(scored, by, sample_from), by)
+    return summarise_levels(score_levels(scored, by, once_per, sample_from), by)
 
 
-def threshold_metrics(scored: DataFrame, threshold: Threshold, by: Sequence[str] = ()) -> DataFrame:
+def threshold_metrics(
+    scored: DataFrame, threshold: Threshold, by: Sequence[str] = (), once_per: str | None = None
+) -> DataFrame:
     """The four confusion counts and every rate that follows from them. Nothing is sorted."""
-    counts = scored.groupBy(*by).agg(*confusion_counts(is_flagged(threshold)))
+    judged = scored.withColumn("_flagged", is_flagged(threshold))
+    tallies = class_tallies(judged, [*by, "_flagged"], once_per)
+    counts = tallies.groupBy(*by).agg(*confusion_counts(F.col("_flagged")))
     return counts.withColumns(confusion_rates())
 
 
@@ -105,14 +110,15 @@ def evaluate(
     scored: DataFrame,
     threshold: Threshold,
     by: Sequence[str] = (),
+    once_per: str | None = None,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`ranking_metrics` and :func:`threshold_metrics` together, with the ``threshold``.
 
     To give each group its own threshold, pass a column and name it in ``by`` as well.
     """
-    counts = confusion_counts(is_flagged(threshold), counted=True)
-    summary = summarise_levels(score_levels(scored, by, sample_from), by, *counts)
+    counts = confusion_counts(is_flagged(threshold))
+    summary = summarise_levels(score_levels(scored, by, once_per, sample_from), by, *counts)
     return summary.withColumns({**confusion_rates(), "threshold": threshold_column(threshold)})
 
 

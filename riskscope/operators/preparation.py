@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskscope.functions import sql_text
@@ -117,7 +117,7 @@ def one_hot(rows: DataFrame, train: DataFrame, text: Sequence[str], id_column: s
         "feature", "category", "position - 1 AS hot_index"
     )
 
-    def entry(name: str):
+    def entry(name: str) -> Column:
         mode, width = (fitted[name].mode, fitted[name].width) if name in fitted else (None, 0)
         return F.struct(
             F.lit(name).alias("feature"),
@@ -131,5 +131,25 @@ def one_hot(rows: DataFrame, train: DataFrame, text: Sequence[str], id_column: s
     return encoded.select(*stacked.columns, "hot_index")
 
 
-def _per_feature(statistics: DataFrame, features: Sequence[str]) -> list:
+def slot_lineage(train: DataFrame, numbers: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """The ``slot``, ``slot_name``, ``feature`` and ``category`` of each model input.
+
+    Each number feature with a training value has one slot; then comes one per training value of
+    each text feature, sorted. This is the layout of ``Encoder.fit``, worked out in Spark alone.
+    """
+    names = [*numbers, *text]
+    has_value = [F.when(observed(name).isNotNull(), "").alias(name) for name in numbers]
+    inputs = checkpoint(text_counts(train.select(*has_value, *text), names))
+    order = [F.array_position(F.lit(names), F.col("feature")), F.col("category")]
+    category = F.when(F.col("feature").isin(list(text)), F.col("category"))
+    kind = F.when(category.isNull(), "num_").otherwise("cat_")
+    return with_positions(inputs, [], order).select(
+        F.expr("position - 1 AS slot"),
+        F.concat_ws("_", kind, "feature", category).alias("slot_name"),
+        "feature",
+        category.alias("category"),
+    )
+
+
+def _per_feature(statistics: DataFrame, features: Sequence[str]) -> list[Row]:
     return collect_bounded(statistics, len(features), "rows of per-feature statistics")

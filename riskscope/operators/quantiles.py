@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscope.errors import SettingsError
+from riskscope.operators.metrics import score_levels
 from riskscope.operators.ordering import OrderedGroups
+from riskscope.schema import SCORE
 
 # The percentiles by which a score distribution is described.
 SCORE_PERCENTILES = (0, 25, 50, 75, 90, 95, 99, 100)
@@ -16,11 +18,7 @@ SKETCH_ACCURACY = 5_000
 
 
 def percentiles(
-    frame: DataFrame,
-    column: str,
-    wanted: Sequence[int] = SCORE_PERCENTILES,
-    by: Sequence[str] = (),
-    sample_from: DataFrame | None = None,
+    frame: DataFrame, column: str, wanted: Sequence[int] = SCORE_PERCENTILES, by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles: ``percentile``, ``row_count`` and ``value``.
 
@@ -28,8 +26,7 @@ def percentiles(
     counts the values and reads the wanted ranks off their distributed running total.
     """
     counts = frame.groupBy(*by, column).agg(F.count("*").alias("rows"))
-    guide = frame if sample_from is None else sample_from
-    return percentiles_of_counts(counts, column, wanted, by, guide)
+    return percentiles_of_counts(counts, column, wanted, by, sample_from=frame)
 
 
 def percentiles_of_counts(
@@ -43,17 +40,31 @@ def percentiles_of_counts(
     _check(wanted)
     value = F.col(column)
     ordered = OrderedGroups.of(counts.where(value.isNotNull()), by, [value], sample_from)
-    neighbours = (
-        ordered.with_running_totals({"rows": F.col("rows")})
-        .to_frame()
-        .withColumn("percentile", F.explode(F.lit(list(wanted)).cast("array<bigint>")))
-        .withColumn("place", F.expr("(total_rows - 1) * percentile / 100D"))
-        .where("running_rows > floor(place) AND running_rows - rows <= ceil(place)")
-        .groupBy(*by, "percentile", F.col("total_rows").alias("row_count"), "place")
-        .agg(F.min(value).alias("below"), F.max(value).alias("above"))
+    running = ordered.with_running_totals({"rows": F.col("rows")}).to_frame()
+    values = F.array(*(_percentile(column, percentile) for percentile in wanted))
+    summary = running.groupBy(*by).agg(F.sum("rows").alias("row_count"), values.alias("value"))
+    return _row_per_percentile(summary.where("row_count > 0"), wanted, "value")
+
+
+def score_distribution(
+    scored: DataFrame, by: Sequence[str] = (), once_per: str | None = None
+) -> DataFrame:
+    """One row per group, with exact percentiles ``p0`` to ``p100`` and each class's mean score."""
+    all_rows = "total_positives + total_negatives"
+    from_lowest = {
+        "rows": F.expr("positives + negatives"),
+        "total_rows": F.expr(all_rows),
+        "running_rows": F.expr(
+            f"{all_rows} - (running_positives - positives) - (running_negatives - negatives)"
+        ),
+    }
+    levels = score_levels(scored, by, once_per).to_frame().withColumns(from_lowest)
+    return levels.groupBy(*by).agg(
+        F.expr("coalesce(sum(rows), 0) AS row_count"),
+        *(_percentile(SCORE, wanted).alias(f"p{wanted}") for wanted in SCORE_PERCENTILES),
+        F.expr(f"try_divide(sum(positives * {SCORE}), sum(positives)) AS mean_positive_score"),
+        F.expr(f"try_divide(sum(negatives * {SCORE}), sum(negatives)) AS mean_negative_score"),
     )
-    between = "if(below = above, below, below * (1 - place % 1) + above * (place % 1))"
-    return neighbours.select(*by, "percentile", "row_count", F.expr(between).alias("value"))
 
 
 def approximate_percentiles(
@@ -64,18 +75,30 @@ def approximate_percentiles(
     Each estimate is one of the values, and percentiles 0 and 100 are exact.
     """
     _check(wanted)
-    sketch = F.percentile_approx(column, [percentile / 100 for percentile in wanted], SKETCH_ACCURACY)
+    shares = [percentile / 100 for percentile in wanted]
+    sketch = F.percentile_approx(column, shares, SKETCH_ACCURACY)
+    exact = {0: F.min(column), 100: F.max(column)}
+    estimates = F.array(*(exact.get(percentile, sketch[n]) for n, percentile in enumerate(wanted)))
     summary = frame.groupBy(*by).agg(
-        F.count(column).alias("row_count"),
-        F.min(column).alias("lowest"),
-        F.max(column).alias("highest"),
-        sketch.alias("sketched"),
+        F.count(column).alias("row_count"), estimates.alias("estimate")
     )
-    listed = F.lit(list(wanted)).cast("array<bigint>").alias("percentile")
-    estimate = "CASE percentile WHEN 0 THEN lowest WHEN 100 THEN highest ELSE sketched END"
-    return summary.select("*", listed).select(
-        *by, "row_count", "lowest", "highest", F.inline(F.arrays_zip("percentile", "sketched"))
-    ).select(*by, "percentile", "row_count", F.expr(estimate).alias("estimate"))
+    return _row_per_percentile(summary, wanted, "estimate")
+
+
+def _percentile(column: str, percentile: int) -> Column:
+    """An aggregate over distinct values with their ``rows``, ``running_rows``, ``total_rows``."""
+    place = f"((total_rows - 1) * {percentile} / 100D)"
+    below = f"min(if(running_rows > floor({place}), {column}, NULL))"
+    above = f"min(if(running_rows > ceil({place}), {column}, NULL))"
+    beyond = f"max({place} % 1)"
+    return F.expr(f"if({below} = {above}, {below}, {below} * (1 - {beyond}) + {above} * {beyond})")
+
+
+def _row_per_percentile(summary: DataFrame, wanted: Sequence[int], values: str) -> DataFrame:
+    by = [name for name in summary.columns if name not in ("row_count", values)]
+    listed = summary.withColumn("percentile", F.lit(list(wanted)).cast("array<bigint>"))
+    pairs = listed.select(*by, "row_count", F.inline(F.arrays_zip("percentile", values)))
+    return pairs.select(*by, "percentile", "row_count", values)
 
 
 def _check(wanted: Sequence[int]) -> None:

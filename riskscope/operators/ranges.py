@@ -52,4 +52,6 @@ def with_cuts_reached(
         frame = frame.withColumn(
             name, F.expr(f"if(get(_cuts, {further} - 1) <= _key, {further}, {name})")
         )
-    return frame.drop("_key", "_cuts")
+    # The optimizer traces a join key back through projections, tripling its size with each step
+    # of the search. It does not look behind a generator, so the result is passed through one.
+    return frame.drop("_key", "_cuts").withColumn(name, F.explode(F.array(name)))

@@ -1,4 +1,4 @@
-"""Performance within subgroups. Differences between them are diagnostics, not verdicts on fairness."""
+"""Performance within subgroups. Differences are diagnostics, not verdicts on fairness."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -34,6 +34,9 @@ SUBGROUP_RECORD = (
     *CONFUSION_COUNTS,
 )
 
+# A grouping column with one value, which lets a whole group be measured along with its subgroups.
+_EVERYONE = "_everyone"
+
 
 def subgroup_metrics(
     scored: DataFrame,
@@ -45,7 +48,8 @@ def subgroup_metrics(
 ) -> DataFrame:
     """``SUBGROUP_RECORD`` for each large enough value, null included, of each column on its own."""
     guide = scored if sample_from is None else sample_from
-    records = metrics.evaluate(_stacked(scored, group_columns), threshold, [*by, *SUBGROUP], guide)
+    stacked = _stacked(scored, group_columns)
+    records = metrics.evaluate(stacked, threshold, [*by, *SUBGROUP], sample_from=guide)
     return _large_enough(records, minimum_size).select(*by, *SUBGROUP, *SUBGROUP_RECORD)
 
 
@@ -87,17 +91,29 @@ def subgroup_calibration(
     bins: int = 10,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``calibration_error`` of each large enough subgroup, over bins of its own."""
+    """The ``calibration_error`` of each large enough subgroup, over bins of its own.
+
+    Next to it stands ``overall_calibration_error``, with all rows of the group binned together.
+    """
     keys = [*by, *SUBGROUP]
+    stacked = _stacked(scored.withColumn(_EVERYONE, F.lit("")), [*group_columns, _EVERYONE])
     guide = scored if sample_from is None else sample_from
-    table = calibration.calibration_bins(_stacked(scored, group_columns), id_column, keys, bins, guide)
-    return _large_enough(calibration.summarise_calibration(table, keys), minimum_size).select(
-        *keys,
-        "record_count",
-        F.col("positive_prevalence").alias("observed_positive_rate"),
-        "average_predicted_probability",
-        F.col("weighted_absolute_calibration_error").alias("calibration_error"),
+    table = calibration.calibration_bins(stacked, id_column, keys, bins, sample_from=guide)
+    summary = checkpoint(
+        _large_enough(calibration.summarise_calibration(table, keys), minimum_size).select(
+            F.struct(F.lit(0), *by).alias("_group"),
+            *keys,
+            "record_count",
+            F.col("positive_prevalence").alias("observed_positive_rate"),
+            "average_predicted_probability",
+            F.col("weighted_absolute_calibration_error").alias("calibration_error"),
+        )
+    )
+    is_overall = F.col("group_column") == _EVERYONE
+    overall = summary.where(is_overall).selectExpr(
+        "_group", "calibration_error AS overall_calibration_error"
     )
+    return summary.where(~is_overall).join(overall, "_group").drop("_group")
 
 
 def extremes(subgroups: DataFrame, by: Sequence[str] = (), length: int = 3) -> DataFrame:

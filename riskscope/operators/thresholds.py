@@ -5,12 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.functions.outcomes import (
-    CONFUSION_COUNTS,
-    class_counts,
-    confusion_counts,
-    confusion_rates,
-)
+from riskscope.functions.outcomes import CONFUSION_COUNTS, confusion_counts, confusion_rates
+from riskscope.operators.copies import class_counts
 from riskscope.operators.metrics import score_levels
 from riskscope.operators.picking import best_per_group
 from riskscope.operators.ranges import with_cuts_reached
@@ -31,32 +27,38 @@ TRADE_OFF = (
 LOCKABLE_FAMILIES = ("logistic", "boosting")
 
 
-def sweep(scored: DataFrame, thresholds: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def sweep(
+    scored: DataFrame,
+    thresholds: Sequence[float],
+    by: Sequence[str] = (),
+    once_per: str | None = None,
+) -> DataFrame:
     """Confusion counts and rates of each group at each ``threshold``, from a single pass.
 
-    Rows are counted per gap between neighbouring thresholds, since every threshold treats the
-    rows of a gap alike. Only those few counts are then repeated for each threshold.
+    Rows are counted by how many of the thresholds they reach, since that settles which ones flag
+    them. Only those few counts are then repeated for each threshold.
     """
     check_thresholds(thresholds)
     grid = [float(threshold) for threshold in thresholds]
-    cuts = [(threshold,) for threshold in sorted(set(grid))]
+    ascending = sorted(set(grid))
+    cuts = [(threshold,) for threshold in ascending]
+    placed = with_cuts_reached(scored, "reached", [F.col(SCORE).cast("double")], cuts)
+    flagged = F.col("reached") >= F.array_position(F.lit(ascending), F.col("threshold"))
     return (
-        with_cuts_reached(scored, "gap", [F.col(SCORE).cast("double")], cuts)
-        .groupBy(*by, "gap")
-        .agg(F.min(SCORE).alias("lowest"), *class_counts())
+        class_counts(placed, [*by, "reached"], once_per)
         .select("*", F.posexplode(F.lit(grid)).alias("grid_no", "threshold"))
         .groupBy(*by, "grid_no", "threshold")
-        .agg(*confusion_counts(F.expr("lowest >= threshold"), counted=True))
+        .agg(*confusion_counts(flagged))
         .withColumns(confusion_rates())
         .drop("grid_no")
     )
 
 
 def sweep_every_score(
-    scored: DataFrame, by: Sequence[str] = (), sample_from: DataFrame | None = None
+    scored: DataFrame, by: Sequence[str] = (), once_per: str | None = None
 ) -> DataFrame:
     """:func:`sweep` over each group's own distinct scores; ``thresholds_tried`` counts them."""
-    levels = score_levels(scored, by, sample_from).to_frame()
+    levels = score_levels(scored, by, once_per).to_frame()
     counts = levels.select(
         *by,
         F.col(SCORE).alias("threshold"),

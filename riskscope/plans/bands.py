@@ -62,13 +62,13 @@ def sigmoid_recalibration(
 def risk_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many of the leavers each model's risk deciles capture, and at what lift."""
     log = read_cases(spark, data_dir)
-    return lift.risk_bands(without_copies(log), SCORE_ID, PER_MODEL, settings.bands, log)
+    return lift.risk_bands(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True)
 
 
 def cumulative_gains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace validation gains and lift percent by percent, for fitting a cut-off to a budget."""
     log = read_cases(spark, data_dir, settings.validation)
-    curve = lift.risk_bands(without_copies(log), SCORE_ID, PER_MODEL, GAINS_CURVE_POINTS, log)
+    curve = lift.risk_bands(log, SCORE_ID, PER_MODEL, GAINS_CURVE_POINTS, has_copies=True)
     running = [name for name in curve.columns if name.startswith("cumulative_")]
     return curve.select(MODEL_ID, F.col("risk_band").alias("point_no"), *running)
 
@@ -76,9 +76,9 @@ def cumulative_gains(spark: SparkSession, data_dir: str, settings: Settings = DE
 def top_risk_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many of the leavers each model's riskiest 5, 10 and 20 percent hold."""
     log = read_cases(spark, data_dir)
-    return lift.top_risk_groups(without_copies(log), SCORE_ID, PER_MODEL, settings.top_fractions, log)
+    return lift.top_risk_groups(log, SCORE_ID, PER_MODEL, settings.top_fractions, has_copies=True)
 
 
 def _calibration_bins(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     log = read_cases(spark, data_dir)
-    return calibration.calibration_bins(without_copies(log), SCORE_ID, PER_MODEL, settings.bands, log)
+    return calibration.calibration_bins(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True)

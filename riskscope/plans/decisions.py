@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from riskscope.operators import locks, thresholds
 from riskscope.plans.inputs import PER_MODEL
-from riskscope.schema import MODEL_ID
+from riskscope.schema import MODEL_ID, SCORE_ID
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
 from riskscope.sources.storage import checkpoint
-from riskscope.sources.tables import read_cases, read_table, without_copies
+from riskscope.sources.tables import read_cases, read_table
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what each threshold of the grid would flag and catch, for each model."""
-    cases = without_copies(read_cases(spark, data_dir, settings.validation))
-    return thresholds.sweep(cases, settings.threshold_grid, PER_MODEL).selectExpr(
+    log = read_cases(spark, data_dir, settings.validation)
+    return thresholds.sweep(log, settings.threshold_grid, PER_MODEL, SCORE_ID).selectExpr(
         MODEL_ID, "threshold", *thresholds.TRADE_OFF, "recall AS positive_capture_rate"
     )
 
@@ -30,7 +30,7 @@ def exhaustive_threshold(
 ) -> DataFrame:
     """Try every distinct score as the threshold, to see how much F1 the grid gives away."""
     log = read_cases(spark, data_dir, settings.validation)
-    swept = thresholds.sweep_every_score(without_copies(log), PER_MODEL, log).select(
+    swept = thresholds.sweep_every_score(log, PER_MODEL, SCORE_ID).select(
         MODEL_ID,
         "threshold",
         "precision",

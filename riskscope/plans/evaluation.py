@@ -18,7 +18,8 @@ PER_MODEL_AND_SPLIT = (MODEL_ID, "split")
 
 def score_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model's copies, bad labels and bad probabilities: what evaluations leave out."""
-    return contracts.score_contract(read_table(spark, data_dir, "model_scores"), SCORE_ID, PER_MODEL)
+    log = read_table(spark, data_dir, "model_scores")
+    return contracts.score_contract(log, SCORE_ID, PER_MODEL)
 
 
 def evaluate_classifier(
@@ -26,17 +27,18 @@ def evaluate_classifier(
 ) -> DataFrame:
     """Give each model's full metric record. Models with one class go to ``refused_models``."""
     log = read_cases(spark, data_dir)
-    threshold = settings.operating_threshold
-    records = checkpoint(metrics.evaluate(without_copies(log), threshold, PER_MODEL, log))
+    records = checkpoint(metrics.evaluate(log, settings.operating_threshold, PER_MODEL, SCORE_ID))
     refused = records.where(~has_both_classes()).select(MODEL_ID, "row_count", "positive_cases")
     Outputs(spark, output_dir, "evaluate_classifier").report("refused_models", refused)
     return records.where(has_both_classes()).select(MODEL_ID, *metrics.METRIC_RECORD)
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count each model's cases by actual and predicted class, empty cells included."""
-    cases = without_copies(read_cases(spark, data_dir))
-    counts = metrics.threshold_metrics(cases, settings.operating_threshold, PER_MODEL)
+    log = read_cases(spark, data_dir)
+    counts = metrics.threshold_metrics(log, settings.operating_threshold, PER_MODEL, SCORE_ID)
     return metrics.confusion_cells(counts, PER_MODEL)
 
 
@@ -44,40 +46,45 @@ def precision_recall_f1(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show, per model and split, how pure and how complete the flagged group is."""
-    cases = _by_split(read_cases(spark, data_dir), settings)
-    rates = metrics.threshold_metrics(cases, settings.operating_threshold, PER_MODEL_AND_SPLIT)
+    log, threshold = _cases_by_split(spark, data_dir, settings), settings.operating_threshold
+    rates = metrics.threshold_metrics(log, threshold, PER_MODEL_AND_SPLIT, SCORE_ID)
     return rates.select(*PER_MODEL_AND_SPLIT, "row_count", "precision", "recall", "f1")
 
 
 def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give, per model and split, the chance that a leaver outscores a stayer."""
-    log = read_cases(spark, data_dir)
-    ranking = metrics.ranking_metrics(_by_split(log, settings), PER_MODEL_AND_SPLIT, log)
+    log = _cases_by_split(spark, data_dir, settings)
+    ranking = metrics.ranking_metrics(log, PER_MODEL_AND_SPLIT, SCORE_ID)
     return ranking.select(*PER_MODEL_AND_SPLIT, "row_count", "positive_cases", "roc_auc")
 
 
-def average_precision(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def average_precision(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give average precision per model and split, next to the prevalence that guessing achieves."""
-    log = read_cases(spark, data_dir)
-    ranking = metrics.ranking_metrics(_by_split(log, settings), PER_MODEL_AND_SPLIT, log)
+    log = _cases_by_split(spark, data_dir, settings)
+    ranking = metrics.ranking_metrics(log, PER_MODEL_AND_SPLIT, SCORE_ID)
     prevalence = "positive_cases / row_count AS target_prevalence"
     return ranking.selectExpr(*PER_MODEL_AND_SPLIT, "row_count", prevalence, "average_precision")
 
 
 def brier_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the Brier score per model and split, and its gain over predicting the prevalence."""
-    cases = _by_split(read_cases(spark, data_dir), settings)
-    skill = "1 - try_divide(brier_score, target_prevalence * (1 - target_prevalence)) AS brier_skill"
-    summary = metrics.score_summary(cases, PER_MODEL_AND_SPLIT)
-    return summary.selectExpr(*PER_MODEL_AND_SPLIT, "row_count", "brier_score", skill)
+    cases = without_copies(_cases_by_split(spark, data_dir, settings), "split")
+    skill = "1 - try_divide(brier_score, target_prevalence * (1 - target_prevalence))"
+    return metrics.score_summary(cases, PER_MODEL_AND_SPLIT).selectExpr(
+        *PER_MODEL_AND_SPLIT, "row_count", "brier_score", f"{skill} AS brier_skill"
+    )
 
 
-def model_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare each study's candidates on the validation employees whom all of them scored."""
     log = read_cases(spark, data_dir, settings.validation)
     common = comparison.common_cases(log, read_table(spark, data_dir, "model_registry"))
     candidate = [MODEL_ID, "study", "family"]
-    return metrics.ranking_metrics(common, candidate, log).select(
+    return metrics.ranking_metrics(common, candidate, sample_from=log).select(
         *candidate, "row_count", "roc_auc", "pr_auc", "brier_score", "max_probability"
     )
 
@@ -89,8 +96,7 @@ def monthly_performance(
     dated = read_cases(spark, data_dir).where(F.isnotnull(SNAPSHOT_DATE))
     log = dated.withColumn("month_start", F.trunc(SNAPSHOT_DATE, "month"))
     by = [MODEL_ID, "month_start"]
-    cases = without_copies(log, "month_start")
-    return metrics.evaluate(cases, settings.operating_threshold, by, log).select(
+    return metrics.evaluate(log, settings.operating_threshold, by, SCORE_ID).select(
         *by,
         "row_count",
         "target_prevalence",
@@ -107,37 +113,24 @@ def monthly_performance(
 
 def holdout_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much of each model's validation quality is lost in the test period."""
-    log = read_cases(spark, data_dir).where(settings.validation.holds() | settings.test.holds())
-    return comparison.holdout_gap(_by_split(log, settings), MODEL_ID, settings.threshold_grid, log)
+    in_either = settings.validation.holds() | settings.test.holds()
+    log = _cases_by_split(spark, data_dir, settings).where(in_either)
+    return comparison.holdout_gap(log, MODEL_ID, settings.threshold_grid, SCORE_ID)
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each model's cases by exact score percentiles and the mean score of each class."""
-    log = read_cases(spark, data_dir)
-    cases = without_copies(log)
-    columns = {
-        f"p{percentile}": F.expr(f"max(value) FILTER (WHERE percentile = {percentile})")
-        for percentile in quantiles.SCORE_PERCENTILES
-    }
-    return (
-        quantiles.percentiles(cases, SCORE, by=PER_MODEL, sample_from=log)
-        .groupBy(MODEL_ID)
-        .agg(*(value.alias(name) for name, value in columns.items()))
-        .join(metrics.score_summary(cases, PER_MODEL), MODEL_ID)
-        .select(MODEL_ID, "row_count", *columns, "mean_positive_score", "mean_negative_score")
-    )
+    return quantiles.score_distribution(read_cases(spark, data_dir), PER_MODEL, SCORE_ID)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact ROC curve, without the points that add nothing to its shape."""
-    log = read_cases(spark, data_dir)
-    return curves.roc_curve(without_copies(log), PER_MODEL, sample_from=log)
+    return curves.roc_curve(read_cases(spark, data_dir), PER_MODEL, once_per=SCORE_ID)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact precision-recall curve."""
-    log = read_cases(spark, data_dir)
-    return curves.pr_curve(without_copies(log), PER_MODEL, sample_from=log)
+    return curves.pr_curve(read_cases(spark, data_dir), PER_MODEL, once_per=SCORE_ID)
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +140,9 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each model's ROC-AUC to 0.002 and average precision to 0.005, for frequent checks."""
-    return estimates.approximate_ranking_metrics(without_copies(read_cases(spark, data_dir)), MODEL_ID)
+    """Estimate each model's ROC-AUC to 0.002 and average precision to 0.005, without a sort."""
+    return estimates.approximate_ranking_metrics(read_cases(spark, data_dir), MODEL_ID, SCORE_ID)
 
 
-def _by_split(log: DataFrame, settings: Settings) -> DataFrame:
-    return without_copies(log.withColumn("split", split_of(settings.periods)), "split")
+def _cases_by_split(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return read_cases(spark, data_dir).withColumn("split", split_of(settings.periods))

@@ -1,5 +1,7 @@
 """What the locks permit: flags at frozen thresholds, test results and model cards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from riskscope.functions.values import constant_array, utc_now
 from riskscope.models.store import software_versions
 from riskscope.operators import lift, locks, metrics
 from riskscope.operators.contracts import two_class_groups
+from riskscope.operators.copies import distinct_counts
 from riskscope.operators.features import FeatureSet
 from riskscope.operators.predictions import with_predictions
 from riskscope.plans.inputs import PER_MODEL
 from riskscope.schema import EMPLOYEE_ID, MODEL_ID, SCORE_ID, SNAPSHOT_DATE, SNAPSHOTS
 from riskscope.session import concurrently
-from riskscope.settings import DEFAULTS, Settings
+from riskscope.settings import DEFAULTS, Period, Settings
 from riskscope.sources.outputs import Outputs
+from riskscope.sources.storage import checkpoint
 from riskscope.sources.stored_table import StoredTable
 from riskscope.sources.tables import read_cases, read_scores, read_table, without_copies
 
@@ -40,7 +44,7 @@ def locked_holdout_evaluation(
     cases = outputs.table("test_predictions", _flagged(two_class_groups(permitted, MODEL_ID)))
 
     def write_metrics() -> DataFrame:
-        records = _test_metrics(cases, cases).select(MODEL_ID, *metrics.METRIC_RECORD)
+        records = _test_metrics(cases).select(MODEL_ID, *metrics.METRIC_RECORD)
         written = outputs.json("test_metrics", records)
         outputs.csv("test_confusion_matrix", metrics.confusion_cells(written, PER_MODEL))
         return written
@@ -83,15 +87,15 @@ def model_card(
     )
 
     log = locks.with_locked_threshold(read_cases(spark, data_dir), all_locks)
-    cases = without_copies(log, SNAPSHOT_DATE, _THRESHOLD)
-    for period in (settings.validation, settings.test):
-        span = _observed_span(cases.where(period.holds()), period.name)
-        cards = cards.join(span, MODEL_ID, "left").fillna({f"{period.name}_rows": 0})
-    in_test = settings.test.holds()
-    quality = _test_metrics(cases.where(in_test), log.where(in_test)).selectExpr(
-        MODEL_ID, "roc_auc AS test_roc_auc", "brier_score AS test_brier_score", "f1 AS test_f1"
+    spans = _observed_spans(log, [settings.validation, settings.test])
+    records = _test_metrics(log.where(settings.test.holds()), once_per=SCORE_ID)
+    quality = checkpoint(
+        records.selectExpr(
+            MODEL_ID, "roc_auc AS test_roc_auc", "brier_score AS test_brier_score", "f1 AS test_f1"
+        )
     )
-    cards = cards.join(quality, MODEL_ID, "left")
+    cards = cards.join(spans, MODEL_ID, "left").join(quality, MODEL_ID, "left")
+    cards = cards.fillna(0, ["validation_rows", "test_rows"])
 
     versions = [F.lit(part) for entry in software_versions(spark).items() for part in entry]
     stamped = cards.withColumns({"created_at": utc_now(), "versions": F.create_map(*versions)})
@@ -102,17 +106,23 @@ def model_card(
 
 
 def _flagged(locked_log: DataFrame) -> DataFrame:
-    scores = without_copies(locked_log.withColumnRenamed(_THRESHOLD, "frozen"), EMPLOYEE_ID, SNAPSHOT_DATE, "frozen")
-    return with_predictions(scores, F.col("frozen")).drop("frozen")
-
-
-def _test_metrics(cases: DataFrame, sample_from: DataFrame) -> DataFrame:
-    return metrics.evaluate(cases, F.col(_THRESHOLD), [MODEL_ID, _THRESHOLD], sample_from)
-
-
-def _observed_span(cases: DataFrame, prefix: str) -> DataFrame:
-    return cases.groupBy(MODEL_ID).agg(
-        F.min(SNAPSHOT_DATE).alias(f"{prefix}_start"),
-        F.max(SNAPSHOT_DATE).alias(f"{prefix}_end"),
-        F.count("*").alias(f"{prefix}_rows"),
-    )
+    scores = without_copies(locked_log, EMPLOYEE_ID, SNAPSHOT_DATE, _THRESHOLD)
+    logged = [name for name in scores.columns if name != _THRESHOLD]
+    return with_predictions(scores.select(*logged, _THRESHOLD), F.col(_THRESHOLD))
+
+
+def _test_metrics(cases: DataFrame, once_per: str | None = None) -> DataFrame:
+    return metrics.evaluate(cases, F.col(_THRESHOLD), [MODEL_ID, _THRESHOLD], once_per)
+
+
+def _observed_spans(log: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Each model's first day, last day and number of cases in each of the periods."""
+    figures = []
+    for period in periods:
+        day = F.when(period.holds(), F.col(SNAPSHOT_DATE))
+        figures += [
+            F.min(day).alias(f"{period.name}_start"),
+            F.max(day).alias(f"{period.name}_end"),
+            F.sum(F.when(period.holds(), F.col("rows"))).alias(f"{period.name}_rows"),
+        ]
+    return distinct_counts(log, [MODEL_ID, SNAPSHOT_DATE], SCORE_ID).groupBy(MODEL_ID).agg(*figures)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskscope.models.encoder import Encoder
 from riskscope.operators import attribution
 from riskscope.operators.joins import look_up
-from riskscope.schema import EMPLOYEE_ID, FEATURES, MODEL_ID, SCORE_ID, TEXT_FEATURES
-from riskscope.sources.tables import read_snapshots, read_table, without_copies
+from riskscope.schema import EMPLOYEE_ID, FEATURES, LABEL, MODEL_ID, SCORE, SCORE_ID, TEXT_FEATURES
+from riskscope.sources.tables import read_snapshots, read_table
 
 PER_MODEL = (MODEL_ID,)
 
@@ -18,8 +18,8 @@ def with_employee_columns(
 ) -> DataFrame:
     """Each logged score once, next to columns of its employee's snapshot; null if there is none."""
     employees = read_snapshots(log.sparkSession, data_dir).select(EMPLOYEE_ID, *columns)
-    scores = without_copies(log, EMPLOYEE_ID, *log_columns)
-    return look_up(scores, employees, [EMPLOYEE_ID], SCORE_ID, sample_from=log)
+    scores = log.select(SCORE_ID, MODEL_ID, EMPLOYEE_ID, *log_columns, LABEL, SCORE)
+    return look_up(scores, employees, [EMPLOYEE_ID], SCORE_ID, has_copies=True)
 
 
 def logged_encoder(spark: SparkSession, data_dir: str) -> Encoder:

@@ -19,8 +19,8 @@ def error_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def error_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each model's hits and errors of both kinds."""
-    cases = without_copies(read_cases(spark, data_dir))
-    counts = metrics.threshold_metrics(cases, settings.operating_threshold, PER_MODEL)
+    log = read_cases(spark, data_dir)
+    counts = metrics.threshold_metrics(log, settings.operating_threshold, PER_MODEL, SCORE_ID)
     return counts.select(MODEL_ID, "row_count", *CONFUSION_COUNTS, "error_count")
 
 

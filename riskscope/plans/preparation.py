@@ -58,7 +58,7 @@ def assemble_features(spark: SparkSession, data_dir: str, settings: Settings = D
 def feature_lineage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say which feature and category each position of the model input stands for."""
     _, train, features = _inputs(spark, data_dir, settings)
-    return Encoder.fit(train, features).lineage(spark)
+    return preparation.slot_lineage(train, features.numbers, features.text)
 
 
 def approx_train_medians(

@@ -7,7 +7,6 @@ size are left out, since their rates say little.
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscope.operators import subgroups
-from riskscope.plans.bands import calibration_summary
 from riskscope.plans.inputs import PER_MODEL, with_employee_columns
 from riskscope.schema import MODEL_ID, SCORE_ID, TEXT_FEATURES
 from riskscope.settings import DEFAULTS, Settings
@@ -70,7 +69,7 @@ def subgroup_calibration(
 ) -> DataFrame:
     """Put the calibration error within each group next to that of the model as a whole."""
     log = read_cases(spark, data_dir)
-    within_groups = subgroups.subgroup_calibration(
+    return subgroups.subgroup_calibration(
         with_employee_columns(log, data_dir, TEXT_FEATURES),
         SCORE_ID,
         TEXT_FEATURES,
@@ -78,11 +77,7 @@ def subgroup_calibration(
         PER_MODEL,
         settings.bands,
         sample_from=log,
-    )
-    overall = calibration_summary(spark, data_dir, settings).selectExpr(
-        MODEL_ID, "weighted_absolute_calibration_error AS model_calibration_error"
-    )
-    return within_groups.join(overall, MODEL_ID)
+    ).withColumnRenamed("overall_calibration_error", "model_calibration_error")
 
 
 def _rates(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -20,9 +20,10 @@ class StoredTable:
 
     A folder counts only when its name appears in ``_commits``, which happens last, so a stop
     midway leaves the table as it was. Without a ``key``, commits add rows. With one, a commit's
-    rows replace earlier rows of the same key: a write costs as much as its changes, and once
-    ``compact_after`` commits have piled up, the next one folds them into a whole new copy.
-    Superseded folders stay for readers that still use them. One job writes to a table at a time.
+    rows replace earlier rows of the same key, unless those are higher in the ``version`` columns.
+    A write costs as much as its changes, and once ``compact_after`` commits have piled up, the
+    next one folds them into a whole new copy. Superseded folders stay for readers that still use
+    them. One job writes to a table at a time.
     """
 
     def __init__(
@@ -31,12 +32,14 @@ class StoredTable:
         path: str,
         schema: StructType,
         key: Sequence[str] = (),
+        version: Sequence[str] = (),
         compact_after: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.version = list(version)
         self.compact_after = compact_after
 
     def live_folders(self) -> list[str]:
@@ -53,11 +56,7 @@ class StoredTable:
         if not self.key or len(folders) == 1:
             return self._scan(*folders)
         base, *later = folders
-        versions = [self._scan(name).withColumn("_age", F.lit(n)) for n, name in enumerate(later)]
-        changes = reduce(DataFrame.unionByName, versions)
-        if len(versions) > 1:
-            changes = best_per_group(changes, self.key, ["_age"])
-        return self._overlay(self._scan(base), changes.drop("_age"))
+        return self._overlay(self._scan(base), *map(self._scan, later))
 
     def commit(self, rows: DataFrame, number: int | None = None) -> bool:
         """Add or upsert rows, whose keys must be unique and not null.
@@ -82,6 +81,14 @@ class StoredTable:
         paths = [storage.join(self.path, name) for name in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(changes).select(*self.schema.names)
+    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
+        """The base after the changes, oldest first. Only rows of changed keys are compared."""
+        changed_keys = reduce(DataFrame.unionByName, changes).select(*self.key)
+        if self.version:
+            changes = (base.join(changed_keys, self.key, "left_semi"), *changes)
+        numbered = [rows.withColumn("_commit", F.lit(n)) for n, rows in enumerate(changes)]
+        winners = reduce(DataFrame.unionByName, numbered)
+        if len(numbered) > 1:
+            winners = best_per_group(winners, self.key, [*self.version, "_commit"])
+        untouched = base.join(changed_keys, self.key, "left_anti")
+        return untouched.unionByName(winners.drop("_commit")).select(*self.schema.names)

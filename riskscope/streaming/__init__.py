@@ -4,5 +4,6 @@ A run takes in the files that have arrived since the last run into the same outp
 its stored table and returns it. With ``poll_seconds`` set, it keeps running instead.
 
 The feeds put no bound on lateness, so there is no watermark and no row is ever dropped for being
-late. State therefore grows with the ids seen, and is kept in RocksDB instead of on the heap.
+late. Where copies have to be told from new rows, state therefore grows with the ids seen, and is
+kept in RocksDB instead of on the heap.
 """

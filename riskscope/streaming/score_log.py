@@ -11,9 +11,11 @@ from riskscope.functions.outcomes import (
 )
 from riskscope.operators.locks import with_locked_threshold
 from riskscope.operators.metrics import threshold_metrics
+from riskscope.operators.picking import best_per_group
 from riskscope.schema import EMPLOYEE_ID, LABEL, MODEL_ID, SCORE, SCORE_ID
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
+from riskscope.sources.stored_table import StoredTable
 from riskscope.sources.tables import read_table
 from riskscope.streaming import runtime
 
@@ -41,16 +43,19 @@ def stream_current_scores(
 ) -> DataFrame:
     """Keep each model's latest usable score per employee in the table ``current_scores``.
 
-    Taking a maximum is blind to copies and to arrival order, so no ids have to be remembered.
+    The table itself lets the newest score win, so copies and arrival order do not matter and the
+    query keeps no state.
     """
     log = runtime.stream_table(spark, data_dir, "model_scores", settings)
-    key = [MODEL_ID, EMPLOYEE_ID]
-    current = (
-        log.where(is_probability())
-        .groupBy(*key)
-        .agg(F.max(F.struct("scored_at", SCORE_ID, SCORE)).alias("latest"))
-        .select(*key, f"latest.{SCORE_ID}", "latest.scored_at", f"latest.{SCORE}")
-        .withColumn("predicted_class", predicted_class(settings.operating_threshold))
-    )
+    key, version = [MODEL_ID, EMPLOYEE_ID], ["scored_at", SCORE_ID]
+    flag = predicted_class(settings.operating_threshold).alias("predicted_class")
+    scores = log.where(is_probability()).select(*key, SCORE_ID, "scored_at", SCORE, flag)
+
     outputs = Outputs(spark, output_dir, "stream_current_scores")
-    return runtime.keep_current(current, key, outputs, "current_scores", settings)
+    table = StoredTable(spark, outputs.path("current_scores"), scores.schema, key, version)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.commit(best_per_group(batch, key, version), batch_id)
+
+    runtime.run(scores.writeStream.foreachBatch(upsert), outputs, settings)
+    return table.read()
