@@ -8,8 +8,8 @@ import json
 import platform
 from importlib.metadata import version
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from riskscope import __version__
 from riskscope.errors import ChecksumError, SettingsError
@@ -20,12 +20,11 @@ from riskscope.models.linear import LogisticModel, PrevalenceModel
 from riskscope.models.training import Model
 from riskscope.schema import TEXT_FEATURES
 from riskscope.sources import storage
-from riskscope.sources.local import collect_bounded
 from riskscope.sources.tables import read_table
 
-MAX_MODEL_FILES = 100_000
-
-_CLASSES = {kind.family: kind for kind in (PrevalenceModel, LogisticModel, ForestModel, BoostedTrees)}
+_CLASSES = {
+    kind.family: kind for kind in (PrevalenceModel, LogisticModel, ForestModel, BoostedTrees)
+}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> str:
@@ -41,7 +40,12 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> str:
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Read a saved model. Raises ``ChecksumError`` if a file was changed, added or removed."""
     files = storage.join(folder, "files")
-    if checksum(spark, files) != recorded_checksum(spark, folder):
+    try:
+        intact = recorded_checksum(spark, folder) == checksum(spark, files)
+    except Py4JJavaError as damage:
+        # Some file systems keep checksums of their own, and will not read a changed file at all.
+        raise ChecksumError(f"the model in {folder} cannot be verified") from damage
+    if not intact:
         raise ChecksumError(f"the model in {folder} does not match its checksum")
     document = json.loads(storage.read_text(spark, storage.join(files, "model.json")))
     return _CLASSES[document["family"]].restore(spark, files, document)
@@ -57,10 +61,8 @@ def recorded_checksum(spark: SparkSession, folder: str) -> str:
 
 def checksum(spark: SparkSession, folder: str) -> str:
     """SHA-256 of the sorted list of the folder's files, each with its own SHA-256 and its name."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    name = F.substring_index("path", "/files/", -1)
-    listed = collect_bounded(files.select(name, F.sha2("content", 256)), MAX_MODEL_FILES, "files")
-    manifest = "".join(f"{digest}  {name}\n" for name, digest in sorted(listed))
+    listed = sorted(storage.file_digests(spark, folder).items())
+    manifest = "".join(f"{digest}  {name}\n" for name, digest in listed)
     return hashlib.sha256(manifest.encode("utf-8")).hexdigest()
 
 

@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from riskscope.errors import SettingsError
 from riskscope.schema import SNAPSHOT_DATE
 
+_MAY_BE_ZERO = ("horizon_days", "outcome_window_days", "poll_seconds")
+_AT_LEAST_ONE = (
+    "backtest_months",
+    "minimum_group_size",
+    "permutation_repeats",
+    "logistic_iterations",
+    "forest_trees",
+    "forest_depth",
+    "boosting_trees",
+    "boosting_depth",
+    "files_per_batch",
+)
+
 
 @dataclass(frozen=True)
 class Period:
@@ -103,9 +116,11 @@ class Settings:
         check_thresholds(self.threshold_grid)
         check_fractions(self.top_fractions)
         check_count("bands", self.bands, minimum=2)
-        for name in ("horizon_days", "outcome_window_days", "poll_seconds"):
+        if not 0 < self.learning_rate <= 1:
+            raise SettingsError("learning_rate must be above 0 and at most 1")
+        for name in _MAY_BE_ZERO:
             check_count(name, getattr(self, name), minimum=0)
-        for name in ("backtest_months", "minimum_group_size", "permutation_repeats"):
+        for name in _AT_LEAST_ONE:
             check_count(name, getattr(self, name))
 
     @property

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,14 +72,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_digests(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The SHA-256 of every file below a folder, by its path from there.
+
+    Unlike a ``binaryFile`` scan, this also sees empty files and names that start with ``_``.
+    """
+    system, location = _resolve(spark, folder)
+    root = system.makeQualified(location).toString()
+    files, digests = system.listFiles(location, True), {}
+    while files.hasNext():
+        path = files.next().getPath()
+        with closing(system.open(path)) as stream:
+            digest = spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
+        digests[path.toString().removeprefix(f"{root}/")] = digest
+    return digests
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 document."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
@@ -96,11 +109,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 document."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskscope.catalog import sql_for
-from riskscope.schema import LABEL, SCORE, TABLES, TARGET
+from riskscope.schema import LABEL, SCORE, SNAPSHOTS, TABLES, TARGET
+from riskscope.settings import Settings
 from riskscope.sources.local import local_frame
 
 NAN, INF = math.nan, math.inf
 TRAIN_DAY, VALIDATION_DAY, TEST_DAY = date(2025, 6, 1), date(2026, 2, 1), date(2026, 5, 1)
 
+# For tests of what is done with a model, where its size does not matter.
+SMALL_MODELS = Settings(boosting_trees=8, forest_trees=8, forest_depth=5, permutation_repeats=3)
+
 
 def shared_tables(name: str) -> str:
     """One of the folders of generated tables."""
@@ -37,6 +41,12 @@ def write_table(folder: Path, name: str, rows: Iterable[dict]) -> str:
     return str(folder)
 
 
+def table_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of an input table as a DataFrame; columns that a row lacks are null."""
+    schema = TABLES[name]
+    return local_frame(spark, [[row.get(field) for field in schema.names] for row in rows], schema)
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     """All rows of a small table."""
     return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
@@ -44,7 +54,8 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 
 def snapshot(employee_id: str | None, **columns) -> dict:
     """A snapshot that meets the data contract, unless the columns say otherwise."""
-    return {"employee_id": employee_id, "snapshot_date": TRAIN_DAY, "engagement_score": 50.0} | columns
+    usual = {"employee_id": employee_id, "snapshot_date": TRAIN_DAY, "engagement_score": 50.0}
+    return usual | columns
 
 
 def update(update_id: int, employee_id: str | None, day: int = 1, **columns) -> dict:
@@ -79,6 +90,12 @@ def lock(model_id: int, **columns) -> dict:
     } | columns
 
 
+def csv_line(employee_id: str, **fields: str) -> str:
+    """An acceptable line of an export, unless the fields, written as they are, say otherwise."""
+    fields = {"employee_id": employee_id, "engagement_score": "50"} | fields
+    return ",".join(fields.get(name, "") for name in SNAPSHOTS.names)
+
+
 def workforce(size: int, seed: int = 1) -> list[dict]:
     """Made-up employees over 18 months, with gaps, whose leaving depends mostly on engagement."""
     draw = random.Random(seed)
@@ -108,7 +125,8 @@ def scored_frame(
     spark: SparkSession, labels: Sequence, scores: Sequence, **text_columns: Sequence
 ) -> DataFrame:
     """A scored frame whose ``id`` is the position in the lists."""
-    schema = ", ".join([f"id long, {LABEL} long, {SCORE} double", *(f"{n} string" for n in text_columns)])
+    texts = "".join(f", {name} string" for name in text_columns)
+    schema = f"id long, {LABEL} long, {SCORE} double{texts}"
     rows = zip(range(len(labels)), labels, scores, *text_columns.values(), strict=True)
     return local_frame(spark, rows, schema)
 
@@ -123,6 +141,12 @@ def column(frame: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in frame.orderBy(*(order or [name])).collect()]
 
 
+def written_csv(spark: SparkSession, folder: Path, name: str) -> DataFrame:
+    """A job's CSV output as any other tool would read it."""
+    dialect = {"header": True, "inferSchema": True, "escape": '"', "multiLine": True}
+    return spark.read.csv(str(Path(folder) / name), **dialect)
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """ROC-AUC by its definition, over all pairs of a positive and a negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -151,7 +175,7 @@ def assert_matches_sql(job, result: DataFrame, data_dir: str) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns, types and rows, in any row order. Doubles may differ by 1e-9; NaN is not null."""
+    """Same columns, types and rows, in any order. Doubles may differ by 1e-9; NaN is not null."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)
@@ -173,7 +197,7 @@ def _in_order(table: pa.Table) -> pa.Table:
     exact, inexact = {}, {}
     for name, values in zip(table.column_names, table.columns, strict=True):
         if pa.types.is_floating(values.type):
-            inexact[name] = pc.round(values, 8)
+            inexact[name] = np.clip(values.to_numpy(), -1e200, 1e200).round(8)
         elif not pa.types.is_list(values.type):
             exact[name] = values
     keys = pa.table(exact | inexact)
