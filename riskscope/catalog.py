@@ -19,12 +19,13 @@ def jobs() -> dict[str, Job]:
         for listed in pkgutil.iter_modules(package.__path__):
             if listed.name not in _SUPPORT:
                 module = import_module(f"{package.__name__}.{listed.name}")
-                found |= {n: job for n, job in vars(module).items() if _is_job(job, module.__name__)}
+                members = vars(module).items()
+                found |= {name: job for name, job in members if _is_job(job, module.__name__)}
     return found
 
 
 def sql_for(job: Job) -> str | None:
-    """DuckDB SQL over the input tables for the job's result at default settings, if there is any."""
+    """DuckDB SQL over the input tables for the job's result at default settings, if it has any."""
     package = job.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text("utf-8") if statement.is_file() else None

@@ -78,7 +78,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     group.add_argument("--settings", type=Path, help="JSON file of settings; options override it")
     for field in fields(Settings):
         many = "+" if isinstance(field.default, tuple) else None
-        group.add_argument(_flag(field.name), nargs=many, metavar="X", help=f"default {field.default}")
+        meaning = f"default {field.default}"
+        group.add_argument(_flag(field.name), nargs=many, metavar="X", help=meaning)
 
 
 def _execute(job: Job, options: argparse.Namespace) -> None:
@@ -89,7 +90,8 @@ def _execute(job: Job, options: argparse.Namespace) -> None:
     try:
         if "settings" in vars(options):
             stored = json.loads(options.settings.read_text("utf-8")) if options.settings else {}
-            typed = {field.name: given[field.name] for field in fields(Settings) if field.name in given}
+            names = {field.name for field in fields(Settings)}
+            typed = {name: value for name, value in given.items() if name in names}
             arguments["settings"] = settings_from(stored | typed)
         result = job(start_session(f"riskscope {job.__name__}", options.master), **arguments)
     except RiskscopeError as refusal:

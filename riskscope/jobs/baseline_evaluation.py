@@ -28,7 +28,10 @@ def baseline_evaluation(
             name: {"rows": split.row_count, "prevalence": split.prevalence}
             for name, split in study.splits.items()
         },
-        "features": {"numeric": len(study.features.numbers), "categorical": len(study.features.text)},
+        "features": {
+            "numeric": len(study.features.numbers),
+            "categorical": len(study.features.text),
+        },
     }
     outputs.json_document("overview.json", overview)
 

@@ -18,8 +18,8 @@ def core_chart_data(
 ) -> DataFrame:
     """Write the x and y of six charts to ``points``, with a folder per chart.
 
-    ``target`` and ``monthly`` describe the snapshots. ``roc``, ``pr``, ``confusion`` and ``deciles``
-    describe the test cases of each model that has both classes there.
+    ``target`` and ``monthly`` describe the snapshots. ``roc``, ``pr``, ``confusion`` and
+    ``deciles`` describe the test cases of each model that has both classes there.
     """
     snapshots = contracts.enforce_data_contract(read_snapshots(spark, data_dir))
     studied = Period("studied", None, settings.test_end)

@@ -77,7 +77,8 @@ def _points(source: DataFrame, lines: list[tuple[str, str, str]], label: str = "
         f"'{chart}', bigint({model}), '{y}', string({label}), double({x}), double({y})"
         for chart, x, y in lines
     )
-    return source.selectExpr(f"stack({len(lines)}, {rows}) AS (chart, {MODEL_ID}, series, label, x, y)")
+    columns = f"chart, {MODEL_ID}, series, label, x, y"
+    return source.selectExpr(f"stack({len(lines)}, {rows}) AS ({columns})")
 
 
 if __name__ == "__main__":

@@ -26,14 +26,18 @@ def error_analysis_report(
     threshold = study.best_threshold(scored)
 
     errors = predictions.with_errors(scored, threshold)
-    counts = metrics.threshold_metrics(scored, threshold)
-    examples = predictions.representative_errors(errors, EMPLOYEE_ID)
+    counts = metrics.threshold_metrics(scored, threshold).select(
+        "row_count", *CONFUSION_COUNTS, "error_count"
+    )
+    examples = predictions.representative_errors(errors, EMPLOYEE_ID).select(
+        "list_name", "rank", *errors.columns
+    )
     outputs = Outputs(spark, output_dir, "error_analysis_report")
     written, _, _ = concurrently(
         spark,
         lambda: outputs.csv("validation_errors", errors),
-        lambda: outputs.report("error_counts", counts.select("row_count", *CONFUSION_COUNTS, "error_count")),
-        lambda: outputs.report("representative_errors", examples.select("list_name", "rank", *errors.columns)),
+        lambda: outputs.report("error_counts", counts),
+        lambda: outputs.report("representative_errors", examples),
     )
     return written
 

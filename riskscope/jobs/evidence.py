@@ -24,6 +24,13 @@ from riskscope.sources.tables import labelled, read_cases, read_snapshots, read_
 # A document with a longer table would help nobody; a higher minimum group size shortens it.
 MAX_TABLE_ROWS = 50_000
 
+# Stated in every document, since nothing proves that the saved trees are the locked model's own.
+SOURCES = {
+    "quality": "the locked model's logged scores",
+    "contributions": "the locked model's logged attributions",
+    "permutation_importance": "the saved trees, which may be another model than the locked one",
+}
+
 
 @dataclass(frozen=True)
 class Evidence:

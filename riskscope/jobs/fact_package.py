@@ -1,11 +1,11 @@
-"""The model in service, digested for other systems. It holds aggregates only, so it can be shared."""
+"""The model in service, digested for other systems. It holds aggregates only, to be shareable."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscope import cli
-from riskscope.jobs.evidence import Evidence
+from riskscope.jobs.evidence import SOURCES, Evidence
 from riskscope.operators import subgroups
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.local import local_frame
@@ -45,7 +45,12 @@ def fact_package(
         shap_summary=evidence.contribution_ranking(TOP_FEATURES),
         subgroup_extremes=extremes.select(*_SUBGROUP_FACTS).orderBy("list_name", "rank"),
     )
-    package = {"model": evidence.specification(), **tables, "test_metrics": tables["test_metrics"][0]}
+    package = {
+        "model": evidence.specification(),
+        "sources": SOURCES,
+        **tables,
+        "test_metrics": tables["test_metrics"][0],
+    }
     Outputs(spark, output_dir, "fact_package").json_document("fact_package.json", package)
     schema = "section string, item long, metric string, value double, text string"
     return local_frame(spark, _facts(package), schema)

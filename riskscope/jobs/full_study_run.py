@@ -99,7 +99,8 @@ class _Stages:
 
     def save_winner(self) -> None:
         lock = self._lock()
-        digest = store.save_model(self.spark, self._candidate(lock.family), self.outputs.path("model"))
+        winner = self._candidate(lock.family)
+        digest = store.save_model(self.spark, winner, self.outputs.path("model"))
         metadata = self.study.metadata(lock, digest, self._test_metrics().first())
         self.outputs.json_document("model_metadata.json", metadata)
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscope import cli
-from riskscope.jobs.evidence import Evidence
+from riskscope.jobs.evidence import SOURCES, Evidence
 from riskscope.models.store import software_versions
 from riskscope.operators.subgroups import SUBGROUP
 from riskscope.schema import TEXT_FEATURES
@@ -111,7 +111,8 @@ def _sections(
         "Hits and errors in the test period": _table(tables["test"], _CONFUSION),
         "Lift in the test period": _table(
             tables["top_risk"],
-            "requested_top_percentage record_count observed_positive_rate positive_capture_rate lift",
+            "requested_top_percentage record_count observed_positive_rate "
+            "positive_capture_rate lift",
         ),
         "Hits and errors in validation": _table(tables["errors"], f"{_CONFUSION} error_count"),
         "Features by permutation importance": _table(
@@ -121,6 +122,7 @@ def _sections(
             tables["contributions"], "rank feature mean_abs_shap importance_share"
         ),
         "Workforce groups": by_group,
+        "Where the figures come from": _facts(SOURCES),
         "Software": _facts(versions),
         "Limits": _LIMITS,
     }

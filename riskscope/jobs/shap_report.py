@@ -33,7 +33,8 @@ def shap_report(
     )
 
     ranking = attribution.summarise(explained, features)
-    examples = attribution.strongest_reasons(predictions.exemplars(explained, EMPLOYEE_ID), features)
+    chosen = predictions.exemplars(explained, EMPLOYEE_ID)
+    examples = attribution.strongest_reasons(chosen, features)
     outputs = Outputs(spark, output_dir, "shap_report")
     written, _, _ = concurrently(
         spark,

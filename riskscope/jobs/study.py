@@ -31,7 +31,7 @@ _WRITTEN_LOCK = (
 
 @dataclass(frozen=True)
 class Study:
-    """Snapshots that meet the data contract and have labelled rows in the periods that a job needs."""
+    """Snapshots that meet the data contract, with labelled rows in the periods that a job needs."""
 
     data_dir: str
     snapshots: DataFrame
@@ -40,7 +40,9 @@ class Study:
     splits: Mapping[str, Row]
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, settings: Settings, *judged_on: Period) -> Self:
+    def open(
+        cls, spark: SparkSession, data_dir: str, settings: Settings, *judged_on: Period
+    ) -> Self:
         """Read and check the snapshots. The training period is always needed."""
         snapshots = contracts.enforce_data_contract(read_snapshots(spark, data_dir))
         found = splits.enforce_separation(labelled(snapshots), [settings.train, *judged_on], LABEL)
@@ -67,13 +69,15 @@ class Study:
         return Trainer(train, EMPLOYEE_ID, self.features, self.settings, *counts).fit(families)
 
     def score(self, model: Model, period: Period, context: Sequence[str] = ()) -> DataFrame:
-        """A period's labelled rows, scored once and checkpointed for all that is derived from them."""
-        return checkpoint(model.score(self.rows(period)).select(EMPLOYEE_ID, *context, LABEL, SCORE))
+        """A period's labelled rows, scored once and checkpointed for all that derives from them."""
+        scored = model.score(self.rows(period))
+        return checkpoint(scored.select(EMPLOYEE_ID, *context, LABEL, SCORE))
 
     def score_each(self, models: Mapping[str, Model], period: Period) -> DataFrame:
         """:meth:`score` for several models, stacked and told apart by the column ``model``."""
+        rows = self.rows(period)
         scored = [
-            model.score(self.rows(period)).select(F.lit(name).alias("model"), EMPLOYEE_ID, LABEL, SCORE)
+            model.score(rows).select(F.lit(name).alias("model"), EMPLOYEE_ID, LABEL, SCORE)
             for name, model in models.items()
         ]
         return checkpoint(reduce(DataFrame.unionByName, scored))

@@ -11,7 +11,7 @@ from riskscope.settings import DEFAULTS, Settings
 def threshold_analysis(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show what the logistic and boosting models flag and catch at each threshold, on validation."""
+    """Show what the logistic and boosting models flag and catch on validation, per threshold."""
     study = Study.open(spark, data_dir, settings, settings.validation)
     scored = study.score_each(study.fit(*thresholds.LOCKABLE_FAMILIES), settings.validation)
     swept = thresholds.sweep(scored, settings.threshold_grid, ["model"])

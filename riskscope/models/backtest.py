@@ -41,7 +41,8 @@ def rolling_backtest(
     past = {month: Period(f"before {month.name}", None, month.start - wait) for month in months}
     sizes = _class_sizes(labelled, [*months, *past.values()])
     listed = [(month.start, sizes[past[month]][0], sizes[month][0]) for month in months]
-    folds = local_frame(labelled.sparkSession, listed, "month_start date, train_rows long, row_count long")
+    schema = "month_start date, train_rows long, row_count long"
+    folds = local_frame(labelled.sparkSession, listed, schema)
 
     mixed = {period for period, (rows, positives) in sizes.items() if 0 < positives < rows}
     usable = [month for month in months if {month, past[month]} <= mixed]
@@ -56,7 +57,9 @@ def rolling_backtest(
     ]
     models = fit_logistic(problems, settings.logistic_iterations)
     scored = [
-        model.score(labelled.where(month.holds())).select(F.lit(month.start).alias("month_start"), LABEL, SCORE)
+        model.score(labelled.where(month.holds())).select(
+            F.lit(month.start).alias("month_start"), LABEL, SCORE
+        )
         for month, model in zip(usable, models, strict=True)
     ]
     measured = ranking_metrics(checkpoint(reduce(DataFrame.unionByName, scored)), ["month_start"])

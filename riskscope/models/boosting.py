@@ -38,7 +38,8 @@ class Node:
     @classmethod
     def from_document(cls, document: Mapping) -> Self:
         """A tree from nested plain values."""
-        children = {side: cls.from_document(document[side]) for side in ("left", "right") if document[side]}
+        sides = [side for side in ("left", "right") if document[side]]
+        children = {side: cls.from_document(document[side]) for side in sides}
         return cls(**{**document, **children})
 
     def tested_slots(self) -> Iterator[int]:
@@ -94,7 +95,9 @@ class BoostedTrees:
         return cls.from_mllib(vectors.sparkSession, estimator.fit(vectors), encoder)
 
     @classmethod
-    def from_mllib(cls, spark: SparkSession, model: GBTClassificationModel, encoder: Encoder) -> Self:
+    def from_mllib(
+        cls, spark: SparkSession, model: GBTClassificationModel, encoder: Encoder
+    ) -> Self:
         """Take over a model of :meth:`Encoder.dense_vector`, whose margin is half the log-odds.
 
         It is read from its saved form, the only one that shows the covers.

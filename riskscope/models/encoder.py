@@ -94,12 +94,12 @@ class Encoder:
         rows = sorted(collect_bounded(slots, MAX_SLOTS, "slots"), key=lambda row: row.slot)
         if [row.slot for row in rows] != list(range(len(rows))):
             raise ContractError("slot_numbers", "slots must be numbered from 0 without gaps")
-        return cls(
-            tuple(
-                Slot(row.feature, row.category if row.feature in text_features else None, row.fill_value)
-                for row in rows
-            )
-        )
+
+        def slot_of(row: Row) -> Slot:
+            category = row.category if row.feature in text_features else None
+            return Slot(row.feature, category, row.fill_value)
+
+        return cls(tuple(map(slot_of, rows)))
 
     @classmethod
     def from_document(cls, document: list[dict]) -> Self:
@@ -136,7 +136,8 @@ class Encoder:
 
     def place(self, feature: str) -> Column:
         """Where a row's text is in the feature's vocabulary: from 1, 0 if unseen, null if null."""
-        return F.array_position(constant_array(self.vocabularies[feature], "string"), F.col(feature))
+        categories = constant_array(self.vocabularies[feature], "string")
+        return F.array_position(categories, F.col(feature))
 
     def filled_place(self, feature: str) -> Column:
         """:meth:`place`, with that of the most frequent category for a null."""
@@ -162,9 +163,12 @@ class Encoder:
     def code(self, feature: str) -> Column:
         """A feature as one double: a number as it is, and text by its :meth:`place`."""
         coded = self.place(feature) if feature in self.vocabularies else F.col(feature)
-        return (coded if feature in self.slot_features else F.lit(None)).cast("double").alias(feature)
+        known = coded if feature in self.slot_features else F.lit(None)
+        return known.cast("double").alias(feature)
 
-    def slot_reader(self, wanted: Iterable[int]) -> Callable[[pa.StructArray], dict[int, np.ndarray]]:
+    def slot_reader(
+        self, wanted: Iterable[int]
+    ) -> Callable[[pa.StructArray], dict[int, np.ndarray]]:
         """A function for Arrow tasks, from a struct of :meth:`code` columns to the wanted slots.
 
         It holds plain values only, so executors need not have this package.
@@ -172,7 +176,7 @@ class Encoder:
         recipes = {}
         for number in wanted:
             slot = self.slots[number]
-            place = None if slot.category is None else self.vocabularies[slot.feature][slot.category]
+            place = self.vocabularies.get(slot.feature, {}).get(slot.category)
             recipes[number] = slot.feature, place, slot.fill_value
 
         def value(codes: pa.StructArray, feature: str, place: int | None, fill_value: float):
@@ -196,7 +200,7 @@ class Encoder:
         return array_to_vector(self.dense_array())
 
     def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
-        """Add all slot values of a fitted encoder as a sparse MLlib vector, numbers standardised."""
+        """Add the slot values of a fitted encoder as a sparse MLlib vector, numbers scaled."""
         scaled = self.numbers(standardised=True)
         numbers = {f"_number_{n}": F.expr(sql) for n, sql in enumerate(scaled)}
         indexes = {}

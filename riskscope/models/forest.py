@@ -58,7 +58,8 @@ class ForestModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_probability``."""
         trees = sum(grove.getNumTrees for grove in self.groves)
-        tally = spread(rows).withColumns({VECTOR: self.encoder.dense_vector(), "_votes": F.lit(0.0)})
+        inputs = spread(rows).withColumn(VECTOR, self.encoder.dense_vector())
+        tally = inputs.withColumn("_votes", F.lit(0.0))
         for grove in self.groves:
             votes = F.col("_votes") + vector_to_array(F.col(grove.getRawPredictionCol()))[1]
             tally = grove.transform(tally).select(*rows.columns, VECTOR, votes.alias("_votes"))

@@ -134,4 +134,5 @@ def _fit_wide(problem: LogisticProblem, max_iterations: int) -> LogisticModel:
         tol=1e-12,
     )
     fitted = estimator.fit(problem.encoder.with_sparse_vector(problem.train))
-    return LogisticModel(problem.encoder, (fitted.intercept, *fitted.coefficients.toArray().tolist()))
+    slopes = fitted.coefficients.toArray().tolist()
+    return LogisticModel(problem.encoder, (fitted.intercept, *slopes))

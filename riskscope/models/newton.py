@@ -95,10 +95,12 @@ def _summed_derivatives(
         for batch in batches:
             problems = batch["problem"].to_numpy()
             for key in trials.keys() & np.unique(problems).tolist():
-                sums[key] = sums.get(key, 0) + derivatives(batch.filter(problems == key), trials[key])
+                own = batch.filter(problems == key)
+                sums[key] = sums.get(key, 0) + derivatives(own, trials[key])
         for key, values in sums.items():
             entries = np.arange(len(values))
-            yield pa.record_batch({"problem": np.full_like(entries, key), "entry": entries, "part": values})
+            keys = np.full_like(entries, key)
+            yield pa.record_batch({"problem": keys, "entry": entries, "part": values})
 
     parts = design.mapInArrow(sum_partition, "problem long, entry long, part double")
     totals = parts.groupBy("problem", "entry").agg(F.sum("part").alias("total")).toArrow()

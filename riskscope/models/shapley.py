@@ -69,7 +69,7 @@ def with_slot_contributions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
 
 
 def with_contributions(rows: DataFrame, model: BoostedTrees, features: Sequence[str]) -> DataFrame:
-    """Replace each raw feature by its contribution; with ``base_value`` they sum to the log-odds."""
+    """Replace each feature by its contribution; with ``base_value`` they sum to the log-odds."""
     slot_features = [model.encoder.slots[slot].feature for slot in model.tested_slots]
     rolled = roll_up(with_slot_contributions(rows, model), slot_features, features)
     return rolled.withColumn("base_value", F.lit(base_value(model)))

@@ -31,7 +31,9 @@ def unusable_reason(width: int) -> Column:
     )
 
 
-def roll_up(explained: DataFrame, slot_features: Sequence[str], features: Sequence[str]) -> DataFrame:
+def roll_up(
+    explained: DataFrame, slot_features: Sequence[str], features: Sequence[str]
+) -> DataFrame:
     """Replace ``slot_values`` by a column per feature: the signed sum of its slots, 0 without any.
 
     ``slot_features`` names the feature of each array position. Signs are kept so that opposite
@@ -52,7 +54,9 @@ def to_long(contributions: DataFrame, features: Sequence[str]) -> DataFrame:
     return contributions.unpivot(kept, list(features), "feature", "shap_value")
 
 
-def summarise(contributions: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def summarise(
+    contributions: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Rank each group's features by their mean absolute contribution, ties by name.
 
     Also gives ``row_count``, ``mean_signed_shap`` and the ``importance_share`` of the total.
@@ -72,6 +76,7 @@ def summarise(contributions: DataFrame, features: Sequence[str], by: Sequence[st
     # These windows cover one row per feature.
     ranked = Window.partitionBy(*by).orderBy(F.desc("mean_abs_shap"), "feature")
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("mean_abs_shap").over(whole)
     return per_feature.select(
         *by,
         F.row_number().over(ranked).cast("long").alias("rank"),
@@ -79,7 +84,7 @@ def summarise(contributions: DataFrame, features: Sequence[str], by: Sequence[st
         "row_count",
         "mean_abs_shap",
         "mean_signed_shap",
-        share_or_zero("mean_abs_shap", F.sum("mean_abs_shap").over(whole)).alias("importance_share"),
+        share_or_zero("mean_abs_shap", total).alias("importance_share"),
     )
 
 

@@ -50,7 +50,8 @@ def data_contract(snapshots: DataFrame) -> DataFrame:
     rules take an absent column for a null one.
     """
     absent = _absent_columns(snapshots)
-    rows = snapshots.withColumns({name: F.lit(None).cast(SNAPSHOTS[name].dataType) for name in absent})
+    nulls = {name: F.lit(None).cast(SNAPSHOTS[name].dataType) for name in absent}
+    rows = snapshots.withColumns(nulls)
     rules, total = row_rules(), F.count("*")
     ids = F.count_distinct(EMPLOYEE_ID) + (F.count(EMPLOYEE_ID) < total).cast("long")
     violations = {

@@ -38,7 +38,7 @@ class FeatureSet:
     @classmethod
     def allowed_by(cls, schema: StructType, policy: DataFrame) -> Self:
         """Only the columns that a policy table marks ALLOWED, so that a new column stays out."""
-        entries = policy.where((F.col("policy") == "ALLOWED") & F.col("column_name").isin(schema.names))
+        entries = policy.where("policy = 'ALLOWED'").where(F.col("column_name").isin(schema.names))
         allowed = collect_bounded(entries, len(schema), "policy entries for the table's columns")
         return cls.of(schema, set(schema.names) - {entry.column_name for entry in allowed})
 

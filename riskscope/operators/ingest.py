@@ -44,7 +44,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         }
     )
     readable = {
-        f"unreadable_{field.name}": F.expr(f"{field.name} IS NOT NULL OR get(texts, {place}) IS NULL")
+        f"unreadable_{field.name}": F.isnotnull(field.name) | F.get("texts", place).isNull()
         for place, field in enumerate(SNAPSHOTS)
         if field.dataType != StringType()
     }

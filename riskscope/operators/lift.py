@@ -24,7 +24,8 @@ def risk_bands(
     """Capture and lift of each equal-count band, 1 being the riskiest, alone and cumulatively."""
     order = riskiest_first(id_column)
     totals = band_totals(scored, id_column, by, order, equal_counts(bands), has_copies)
-    population, population_so_far = F.expr("rows / group_size"), F.expr("last_position / group_size")
+    population = F.expr("rows / group_size")
+    population_so_far = F.expr("last_position / group_size")
     capture = share_or_zero("positives", "all_positives")
     capture_so_far = share_or_zero("positives_so_far", "all_positives")
     return _accumulated(totals, by).select(

@@ -78,7 +78,7 @@ def score_changes(stored: DataFrame, log: DataFrame, updates: DataFrame) -> Data
     answered = (
         waiting.withColumn("is_newer", F.col("version") > F.struct(*VERSION))
         .where("is_new OR is_newer")
-        .withColumns({name: F.expr(f"if(is_newer, {new}, {name})") for name, new in answers.items()})
+        .withColumns({old: F.expr(f"if(is_newer, {new}, {old})") for old, new in answers.items()})
     )
     labelled = scores.where("is_new AND label_source = 'log'")
     return labelled.select(*stored.columns).unionByName(answered.select(*stored.columns))

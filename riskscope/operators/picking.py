@@ -34,10 +34,11 @@ def top_lists(
         for name, (enters, key) in lists.items()
     ]
     order = [F.asc_nulls_last(name) for name in ("_key", *tie_break)]
+    in_list = Window.partitionBy(*by, "list_name").orderBy(*order)
     return (
         frame.select("*", F.inline(F.array(*entries)))
         .where("_enters")
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*by, "list_name").orderBy(*order)))
+        .withColumn("rank", F.row_number().over(in_list))
         .where(F.col("rank") <= length)
         .withColumn("rank", F.col("rank").cast("long"))
         .drop("_enters", "_key")

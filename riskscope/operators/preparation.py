@@ -58,7 +58,7 @@ def number_statistics(
 
 
 def approximate_medians(train: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Each feature's ``median_estimate`` from a sketch, with exact counts of present and missing."""
+    """Each feature's ``median_estimate`` from a sketch, and how many rows have and lack a value."""
     values = train.select(*(observed(name).alias(name) for name in numbers))
     summaries = [
         F.struct(
@@ -88,20 +88,22 @@ def modes(counts: DataFrame) -> DataFrame:
 def fill_numbers(rows: DataFrame, train: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Make the features doubles, with the training median wherever one is null, NaN or infinite."""
     fills = dict(_per_feature(medians(number_counts(train, numbers)), numbers))
-    return rows.withColumns({name: F.expr(sql_text.filled(name, fills.get(name))) for name in numbers})
+    filled = {name: F.expr(sql_text.filled(name, fills.get(name))) for name in numbers}
+    return rows.withColumns(filled)
 
 
 def fill_text(rows: DataFrame, train: DataFrame, text: Sequence[str]) -> DataFrame:
     """Put the most frequent training value wherever a text feature is null."""
     fitted = _per_feature(modes(text_counts(train, text)), text)
-    return rows.withColumns({fit.feature: F.coalesce(fit.feature, F.lit(fit.mode)) for fit in fitted})
+    filled = {fit.feature: F.coalesce(fit.feature, F.lit(fit.mode)) for fit in fitted}
+    return rows.withColumns(filled)
 
 
 def standardise(rows: DataFrame, train: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Fill the features, then centre and scale them. One without training values becomes null."""
     scaled = dict.fromkeys(numbers, sql_text.number(None))
-    for fit in _per_feature(number_statistics(train, numbers), numbers):
-        scaled[fit.feature] = sql_text.standardised(fit.feature, fit.median, fit.mean, fit.deviation)
+    for name, *statistics in _per_feature(number_statistics(train, numbers), numbers):
+        scaled[name] = sql_text.standardised(name, *statistics)
     return rows.withColumns({name: F.expr(formula) for name, formula in scaled.items()})
 
 

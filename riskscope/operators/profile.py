@@ -68,5 +68,6 @@ def category_counts(rows: DataFrame, features: Sequence[str], in_training: Colum
         .groupBy("feature", "category")
         .agg(F.count("*").alias("row_count"), F.count_if("in_training").alias("train_rows"))
     )
-    ranked = with_positions(checkpoint(counts), ["feature"], [-F.col("row_count"), F.col("category")])
+    most_frequent_first = [-F.col("row_count"), F.col("category")]
+    ranked = with_positions(checkpoint(counts), ["feature"], most_frequent_first)
     return ranked.select(*counts.columns, F.col("position").alias("rank"))

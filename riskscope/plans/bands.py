@@ -14,20 +14,28 @@ from riskscope.sources.tables import read_cases, read_scores, without_copies
 GAINS_CURVE_POINTS = 100
 
 
-def equal_count_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def equal_count_bands(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give every score its exact risk rank, risk decile and calibration bin within its model."""
     log = read_scores(spark, data_dir).select(SCORE_ID, MODEL_ID, SCORE)
     return bands.with_bands(log.distinct(), SCORE_ID, PER_MODEL, settings.bands, log).drop(SCORE)
 
 
-def approx_risk_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_risk_bands(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Put every score in a risk decile from sketched boundaries, without sorting the log."""
     log = read_scores(spark, data_dir).select(SCORE_ID, MODEL_ID, SCORE)
     models = log.select(MODEL_ID).distinct().count()
-    return estimates.with_approximate_bands(log.distinct(), SCORE_ID, MODEL_ID, models, settings.bands)
+    return estimates.with_approximate_bands(
+        log.distinct(), SCORE_ID, MODEL_ID, models, settings.bands
+    )
 
 
-def calibration_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def calibration_table(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare each model's predicted with its observed rates, in equal-count bins."""
     return _calibration_bins(spark, data_dir, settings).select(MODEL_ID, *calibration.BIN_RECORD)
 
@@ -36,7 +44,8 @@ def calibration_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Reduce each model's calibration to one weighted error, to tell if it needs recalibrating."""
-    return calibration.summarise_calibration(_calibration_bins(spark, data_dir, settings), PER_MODEL)
+    bins = _calibration_bins(spark, data_dir, settings)
+    return calibration.summarise_calibration(bins, PER_MODEL)
 
 
 def sigmoid_recalibration(
@@ -65,7 +74,9 @@ def risk_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return lift.risk_bands(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True)
 
 
-def cumulative_gains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cumulative_gains(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Trace validation gains and lift percent by percent, for fitting a cut-off to a budget."""
     log = read_cases(spark, data_dir, settings.validation)
     curve = lift.risk_bands(log, SCORE_ID, PER_MODEL, GAINS_CURVE_POINTS, has_copies=True)

@@ -20,7 +20,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
-def select_threshold(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def select_threshold(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Pick each model's threshold from the grid by the best F1."""
     return thresholds.best_threshold(threshold_sweep(spark, data_dir, settings), PER_MODEL)
 

@@ -14,7 +14,7 @@ _SCORE_COLUMNS = (SCORE_ID, MODEL_ID, EMPLOYEE_ID, LABEL, SCORE)
 
 
 def shap_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sum slot contributions into raw features. Unusable rows go to ``quarantine``, with a reason."""
+    """Sum slot contributions into raw features. Unusable rows go to ``quarantine``, with why."""
     contributions = logged_contributions(spark, data_dir)
     reason = attribution.unusable_reason(len(logged_encoder(spark, data_dir).slots))
     judged = read_table(spark, data_dir, "slot_attributions").withColumn("reason", reason)
@@ -50,11 +50,12 @@ def exemplar_explanations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Explain each model's two riskiest cases and its two most confident mistakes of each kind."""
-    chosen = predictions.exemplars(_explained_errors(spark, data_dir, settings), SCORE_ID, PER_MODEL)
-    examples = chosen.select(
+    errors = _explained_errors(spark, data_dir, settings)
+    examples = predictions.exemplars(errors, SCORE_ID, PER_MODEL).select(
         MODEL_ID, "example_type", "example_rank", SCORE_ID, EMPLOYEE_ID, SCORE, *FEATURES
     )
-    return attribution.strongest_reasons(examples, FEATURES).drop("absolute_shap_value", "direction")
+    reasons = attribution.strongest_reasons(examples, FEATURES)
+    return reasons.drop("absolute_shap_value", "direction")
 
 
 def error_drivers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -28,7 +28,7 @@ def logged_encoder(spark: SparkSession, data_dir: str) -> Encoder:
 
 
 def logged_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable logged attribution once, rolled up into a column per feature before the shuffle."""
+    """Each usable logged attribution once, rolled up into features ahead of the shuffle."""
     slot_features = logged_encoder(spark, data_dir).slot_features
     logged = read_table(spark, data_dir, "slot_attributions")
     usable = logged.where(attribution.unusable_reason(len(slot_features)).isNull())

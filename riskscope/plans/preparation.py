@@ -48,7 +48,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return preparation.one_hot(snapshots, train, features.text, EMPLOYEE_ID)
 
 
-def assemble_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def assemble_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build each employee's model input: the filled numbers, then the indicators."""
     snapshots, train, features = _inputs(spark, data_dir, settings)
     inputs = Encoder.fit(train, features).dense_array()

@@ -31,7 +31,8 @@ def batch_score(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score and flag the whole workforce into the table ``scores``."""
-    scored = trees_in_service(spark, data_dir, model_dir).with_log_odds(read_snapshots(spark, data_dir))
+    model = trees_in_service(spark, data_dir, model_dir)
+    scored = model.with_log_odds(read_snapshots(spark, data_dir))
     flag = predicted_class(settings.operating_threshold).alias("predicted_class")
     scores = scored.select(EMPLOYEE_ID, SNAPSHOT_DATE, "log_odds", SCORE, flag)
     return Outputs(spark, output_dir, "batch_score").table("scores", scores)
@@ -116,5 +117,6 @@ def top_features(
     validation = read_snapshots(spark, data_dir).where(settings.validation.holds())
     features = FeatureSet.of(validation.schema).names
     model = trees_in_service(spark, data_dir, model_dir)
-    ranked = attribution.summarise(shapley.with_contributions(validation, model, features), features)
+    contributions = shapley.with_contributions(validation, model, features)
+    ranked = attribution.summarise(contributions, features)
     return ranked.where(F.col("rank") <= TOP_FEATURES).drop("row_count")

@@ -77,7 +77,8 @@ def leakage_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     snapshots = read_snapshots(spark, data_dir)
     screened = FeatureSet.of(snapshots.schema, denied=(EMPLOYEE_ID, SNAPSHOT_DATE, TARGET))
-    post_outcome_text = [name for name in screened.text if name in FeatureSet.of(snapshots.schema).excluded]
+    excluded = FeatureSet.of(snapshots.schema).excluded
+    post_outcome_text = [name for name in screened.text if name in excluded]
     train = labelled(snapshots, settings.train)
     return (
         features.leakage_screen(train, screened.numbers, post_outcome_text)
@@ -90,7 +91,8 @@ def chronological_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Assign each snapshot to a split, and store the rows in ``splits`` with a folder for each."""
-    assigned = read_snapshots(spark, data_dir).withColumn("split", splits.split_of(settings.periods))
+    split = splits.split_of(settings.periods)
+    assigned = read_snapshots(spark, data_dir).withColumn("split", split)
     stored = Outputs(spark, output_dir, "chronological_split").table("splits", assigned, ["split"])
     return stored.select(EMPLOYEE_ID, SNAPSHOT_DATE, "split")
 
@@ -100,7 +102,9 @@ def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return splits.split_summary(read_snapshots(spark, data_dir), settings.periods)
 
 
-def split_separation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def split_separation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure the days between the labelled rows of each split and those of the next.
 
     A gap that does not cover the horizon means that some outcomes of the earlier split became known
@@ -108,7 +112,8 @@ def split_separation(spark: SparkSession, data_dir: str, settings: Settings = DE
     """
     rows = labelled(read_snapshots(spark, data_dir))
     gaps = splits.split_gaps(rows, settings.periods, LABEL)
-    return gaps.withColumn("covers_horizon", (F.col("gap_days") > settings.horizon_days).eqNullSafe(True))
+    long_enough = F.col("gap_days") > settings.horizon_days
+    return gaps.withColumn("covers_horizon", long_enough.eqNullSafe(True))
 
 
 def monthly_split_counts(

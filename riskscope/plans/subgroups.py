@@ -13,7 +13,9 @@ from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.tables import read_cases
 
 
-def subgroup_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def subgroup_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give each model's full metric record within each workforce group."""
     log = read_cases(spark, data_dir)
     return subgroups.subgroup_metrics(
@@ -26,7 +28,9 @@ def subgroup_metrics(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
 
 
-def subgroup_extremes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def subgroup_extremes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Name the groups where each model has its best and worst recall and its most false alarms."""
     return subgroups.extremes(_rates(spark, data_dir, settings), PER_MODEL).select(
         MODEL_ID,
@@ -39,7 +43,9 @@ def subgroup_extremes(spark: SparkSession, data_dir: str, settings: Settings = D
     )
 
 
-def subgroup_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def subgroup_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Label all of each model's groups, and order them by recall and by false positive rate."""
     return subgroups.ranking(_rates(spark, data_dir, settings), PER_MODEL)
 

@@ -34,7 +34,9 @@ def random_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return _scores(_trainer(snapshots, settings).forest(), snapshots)
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def gradient_boosting(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit boosted trees and score every employee."""
     snapshots = read_snapshots(spark, data_dir)
     return _scores(_trainer(snapshots, settings).boosting(), snapshots)
@@ -59,8 +61,10 @@ def model_roundtrip(
     )
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Refit the logistic model for each of the last months before the test period, to see it vary."""
+def rolling_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refit the logistic model for each of the last months before the test, to see it vary."""
     snapshots = read_snapshots(spark, data_dir)
     months = backtest.months_until(settings.validation_end, settings.backtest_months)
     features = FeatureSet.of(snapshots.schema)

@@ -21,7 +21,7 @@ LANES = 32
 def stream_label_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Pair each unlabelled score with its employee's outcomes of the next 120 days, in ``matches``."""
+    """Pair each unlabelled score with its employee's outcomes within 120 days, in ``matches``."""
     outputs = Outputs(spark, output_dir, "stream_label_join")
     scores = _waiting(runtime.stream_table(spark, data_dir, "model_scores", settings))
     outcomes = _outcomes(runtime.stream_table(spark, data_dir, "snapshot_updates", settings))

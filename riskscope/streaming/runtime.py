@@ -63,7 +63,7 @@ def commit_batch(table: StoredTable) -> Callable[[DataFrame, int], None]:
 def keep_current(
     aggregated: DataFrame, key: list[str], outputs: Outputs, name: str, settings: Settings
 ) -> DataFrame:
-    """Run a streaming aggregation, upserting its changed rows into a table, and return the table."""
+    """Run a streaming aggregation, upsert its changed rows into a table, and return the table."""
     table = StoredTable(outputs.spark, outputs.path(name), aggregated.schema, key)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(commit_batch(table))
     run(writer, outputs, settings)

@@ -1,4 +1,4 @@
-"""Small versions of all input tables. Every row, the corrupt ones too, is made up for the tests."""
+"""Small versions of all input tables. Every row, corrupt or not, is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -21,6 +21,9 @@ from tests.support import (
 
 HOT_EMPLOYEE = "E00012"
 
+_BAD_SCORES = [None, NAN, INF, -INF, -0.1, 1.5]
+_SCORED_DAYS = [*[VALIDATION_DAY, TEST_DAY] * 4, date(2025, 3, 9), None]
+
 SLOTS = [
     ("engagement_score", "", 50.0),
     ("age", "", 40.0),
@@ -118,7 +121,7 @@ def _scores(draw: random.Random) -> list[dict]:
                 probability(label) if draw.random() < 0.95 else draw.choice(_BAD_SCORES),
                 model_id=model_id,
                 employee_id=draw.choice([HOT_EMPLOYEE, *[f"E{draw.randrange(400):05d}"] * 2]),
-                snapshot_date=draw.choice([*[VALIDATION_DAY, TEST_DAY] * 4, date(2025, 3, 9), None]),
+                snapshot_date=draw.choice(_SCORED_DAYS),
                 scored_at=datetime(2026, 3, 1, 23, 30) + timedelta(days=draw.randrange(4) * 40),
             )
             rows.append(row)
@@ -126,9 +129,6 @@ def _scores(draw: random.Random) -> list[dict]:
     return [*rows, *draw.sample(rows, 100), *[flood] * 900]
 
 
-_BAD_SCORES = [None, NAN, INF, -INF, -0.1, 1.5]
-
-
 def _updates(draw: random.Random) -> list[dict]:
     employees = [None, "new", *[HOT_EMPLOYEE] * 8, *(f"E{n:05d}" for n in range(0, 400, 20))]
     rows = [

@@ -9,6 +9,7 @@ import pytest
 
 from riskscope import catalog, cli
 from riskscope.errors import SettingsError
+from riskscope.settings import Settings
 from tests.support import column, snapshot, write_table
 
 
@@ -36,7 +37,7 @@ def test_help_lists_every_job(capsys):
 
 def test_settings_are_typed_and_checked():
     settings = cli.settings_from({"train_end": "2025-06-30", "seed": "7", "learning_rate": 0.2})
-    assert (settings.train_end, settings.seed, settings.learning_rate) == (date(2025, 6, 30), 7, 0.2)
+    assert settings == Settings(train_end=date(2025, 6, 30), seed=7, learning_rate=0.2)
     for values in ({"sead": 7}, {"seed": 7.5}, {"train_end": "2026-02-01"}):
         with pytest.raises(SettingsError):
             cli.settings_from(values)

@@ -109,7 +109,8 @@ def test_a_new_column_gets_past_the_deny_list_but_not_past_the_policy(spark):
     schema = table_frame(spark, "employee_snapshots", []).selectExpr("*", "1 AS badge").schema
     entries = [{"column_name": name, "policy": "ALLOWED"} for name in FEATURES]
     assert FeatureSet.of(schema).names == (*FEATURES, "badge")
-    assert FeatureSet.allowed_by(schema, table_frame(spark, "feature_policy", entries)).names == FEATURES
+    policy = table_frame(spark, "feature_policy", entries)
+    assert FeatureSet.allowed_by(schema, policy).names == FEATURES
     assert set(POST_OUTCOME_COLUMNS) < set(FeatureSet.of(SNAPSHOTS).excluded)
 
 

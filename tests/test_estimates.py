@@ -86,7 +86,8 @@ def test_estimated_bands(spark, data_dir):
 
 
 def test_estimated_ranking_metrics(spark, data_dir):
-    found = {row.model_id: row for row in evaluation.approx_ranking_metrics(spark, data_dir).collect()}
+    estimated = evaluation.approx_ranking_metrics(spark, data_dir)
+    found = {row.model_id: row for row in estimated.collect()}
     for model_id, rows in scores_by_model(data_dir).items():
         cases = [(row[LABEL], row[SCORE]) for row in rows if row[LABEL] in (0, 1)]
         labels, scores = zip(*cases, strict=True)

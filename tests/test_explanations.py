@@ -23,6 +23,7 @@ from riskscope.sources.tables import labelled, read_snapshots
 from tests import brute_force
 from tests.support import NAN, column, pairwise_auc, records, stepwise_precision
 
+RAW_SCHEMA = "a double, b double, c double, team string"
 SLOTS = (
     Slot("a", None, 0.5),
     Slot("b", None, 0.0),
@@ -45,7 +46,7 @@ def test_contributions_are_the_shapley_values(spark):
     model = BoostedTrees(Encoder(SLOTS), tuple(random_tree(draw, depth) for depth in range(6)))
     numbers, teams = [0.0, 0.25, 0.5, 0.6, 1.0, NAN, None], ["red", "", "Red", None]
     rows = [(*draw.choices(numbers, k=3), draw.choice(teams)) for _ in range(40)]
-    frame = local_frame(spark, rows, "a double, b double, c double, team string")
+    frame = local_frame(spark, rows, RAW_SCHEMA)
 
     explained = records(shapley.with_slot_contributions(model.with_log_odds(frame), model))
     assert len(explained) == len(rows)
@@ -57,7 +58,7 @@ def test_contributions_are_the_shapley_values(spark):
 
 def test_a_model_without_splits_explains_nothing(spark):
     model = BoostedTrees(Encoder(SLOTS), (Node(10, -2.0),))
-    frame = local_frame(spark, [(1.0, 1.0, 1.0, "red")], "a double, b double, c double, team string")
+    frame = local_frame(spark, [(1.0, 1.0, 1.0, "red")], RAW_SCHEMA)
     explained = shapley.with_contributions(frame, model, frame.columns).first()
     assert tuple(explained) == (0, 0, 0, 0, -2)
 
@@ -98,7 +99,7 @@ def validation(spark, odd_dir):
 def test_each_repeat_is_its_own_permutation_under_any_partitioning(spark):
     rows = spark.range(300).withColumn("x", F.col("id"))
     drawn = [
-        importance.with_donors(frame, "id", ["x"], repeats=3, seed=1).orderBy("repeat", "id").collect()
+        importance.with_donors(frame, "id", ["x"], 3, seed=1).orderBy("repeat", "id").collect()
         for frame in (rows, rows.repartition(7))
     ]
     donors = np.array([row.donor.x for row in drawn[0]]).reshape(3, 300)
@@ -111,7 +112,8 @@ def test_importance_equals_rescoring_every_shuffle(spark, odd_dir, validation):
     settings = replace(DEFAULTS, permutation_repeats=4)
     model = trees_in_service(spark, odd_dir)
     repeats = defaultdict(list)
-    for pair in records(importance.with_donors(validation, EMPLOYEE_ID, FEATURES, 4, settings.seed)):
+    shuffled = importance.with_donors(validation, EMPLOYEE_ID, FEATURES, 4, settings.seed)
+    for pair in records(shuffled):
         repeats[pair["repeat"]].append(pair)
 
     def quality(pairs: list[dict], *shuffled: str) -> float:
@@ -136,16 +138,17 @@ def test_the_short_cut_for_trees_equals_the_way_for_any_model(spark, odd_dir, va
     )
     settings = replace(DEFAULTS, permutation_repeats=2)
     quick = shuffling.permutation_importance(validation, model, FEATURES, settings)
-    means = [dict(ranked.select("feature", "importance_mean").collect()) for ranked in (general, quick)]
+    means = [dict(way.select("feature", "importance_mean").collect()) for way in (general, quick)]
     assert means[0] == approx(means[1], abs=1e-11)
     assert all(means[0][name] != 0 for name in features)
 
 
 @pytest.mark.parametrize("quality", list(importance.QUALITY))
 def test_signal_outranks_noise_by_every_measure(spark, quality):
-    rows = spark.range(100).selectExpr("id", f"id div 50 AS {LABEL}", "id AS signal", "id % 2 AS noise")
+    columns = f"id div 50 AS {LABEL}", "id AS signal", "id % 2 AS noise"
+    rows, features = spark.range(100).selectExpr("id", *columns), ["noise", "signal"]
     rescore = importance.rescorer_of(lambda rows: rows.withColumn(SCORE, F.col("signal") / 100))
-    ranked = importance.permutation_importance(rows, "id", ["noise", "signal"], rescore, 3, 1, quality)
+    ranked = importance.permutation_importance(rows, "id", features, rescore, 3, 1, quality)
 
     first, second = records(ranked, "rank")
     labels, scores = np.arange(100) // 50, np.arange(100) / 100

@@ -82,7 +82,8 @@ def test_rejected_updates_are_quarantined_once_with_their_rule(spark, odd_dir, t
     write_table(tmp_path / "data", "snapshot_updates", rows + rows)
     for job in (maintenance.snapshot_upsert, update_feed.stream_score_updates):
         output = tmp_path / job.__name__
-        assert column(job(spark, data_dir, str(output)).where("employee_id = 'A'"), "update_id") == [1]
+        accepted = job(spark, data_dir, str(output)).where("employee_id = 'A'")
+        assert column(accepted, "update_id") == [1]
         quarantine = spark.read.parquet(str(output / "quarantine" / "0*"))
         broken = column(quarantine, "broken_rule", "update_id")
         assert broken == ["id_present", "binary_target", "engagement_range"]

@@ -1,4 +1,4 @@
-"""Loading CSV exports. All lines, the deliberately corrupted ones too, are made up for the tests."""
+"""Loading CSV exports. All lines, the corrupted ones too, are made up for the tests."""
 
 from pathlib import Path
 
@@ -47,8 +47,8 @@ def test_each_refused_line_gets_its_reason(spark):
     lines = [{"line_no": n, "line_text": text} for n, text in enumerate(REASONS, start=2)]
     parsed = records(ingest.parse_records(table_frame(spark, "snapshot_lines", lines)), "line_no")
     assert [row["reason"] for row in parsed] == list(REASONS.values())
-    first = parsed[0]
-    assert (first["department"], first["age"], first["overtime_hours_90d"]) == ('a "b", c', -3, 0.05)
+    typed = [parsed[0][name] for name in ("department", "age", "overtime_hours_90d")]
+    assert typed == ['a "b", c', -3, 0.05]
 
 
 def test_every_record_is_loaded_or_set_aside_and_a_rerun_doubles_nothing(spark, tmp_path):

@@ -35,7 +35,8 @@ def test_a_threshold_must_be_a_probability(spark, threshold):
 
 
 def test_average_precision_is_a_step_sum(spark):
-    found = metrics.ranking_metrics(scored_frame(spark, [0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8])).first()
+    scored = scored_frame(spark, [0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8])
+    found = metrics.ranking_metrics(scored).first()
     assert (found.roc_auc, found.pr_auc) == approx((0.75, 5 / 6))
 
 

@@ -62,7 +62,7 @@ def test_logistic_regression_reaches_the_optimum(spark, odd_dir, monkeypatch, so
     monkeypatch.setattr(linear, "MAX_NEWTON_SLOTS", slots)
     everyone = stored_rows(odd_dir, "employee_snapshots")
     expected = brute_force.logistic_scores(labelled_until(odd_dir, DEFAULTS.train_end), everyone)
-    found = {row.employee_id: row[SCORE] for row in training.logistic_regression(spark, odd_dir).collect()}
+    found = dict(training.logistic_regression(spark, odd_dir).select(EMPLOYEE_ID, SCORE).collect())
     assert len(found) == len(everyone)
     assert [found[row[EMPLOYEE_ID]] for row in everyone] == approx(expected, abs=error)
 
@@ -90,7 +90,7 @@ def test_full_size_tree_models_hold_up_on_later_rows(spark, query, least_auc):
     assert quality.average_predicted_probability == approx(prevalence, abs=0.04)
 
 
-def test_later_rows_leaks_and_file_layout_do_not_affect_any_model(spark, study_dir, fitted, tmp_path):
+def test_later_rows_leaks_and_file_layout_affect_no_model(spark, study_dir, fitted, tmp_path):
     altered = [
         row | {"final_pay_indicator": row[TARGET]}
         if row["snapshot_date"] <= DEFAULTS.train_end
@@ -143,10 +143,11 @@ def test_a_half_saved_model_is_refused(spark, tmp_path):
 
 
 def test_the_round_trip_query_saves_a_model_that_later_jobs_use(spark, study_dir, tmp_path):
-    both = records(training.model_roundtrip(spark, study_dir, str(tmp_path), SMALL_MODELS), EMPLOYEE_ID)
-    model_dir = str(tmp_path / "model")
+    compared = training.model_roundtrip(spark, study_dir, str(tmp_path), SMALL_MODELS)
+    both, model_dir = records(compared, EMPLOYEE_ID), str(tmp_path / "model")
     assert {row["model_sha256"] for row in both} == {Path(model_dir, "sha256.txt").read_text()}
-    later = column(saved_model.predictions(spark, study_dir, model_dir=model_dir), SCORE, EMPLOYEE_ID)
+    predicted = saved_model.predictions(spark, study_dir, model_dir=model_dir)
+    later = column(predicted, SCORE, EMPLOYEE_ID)
     assert [row["fitted_probability"] for row in both] == later
     assert [row["reloaded_probability"] for row in both] == later
 

@@ -44,7 +44,9 @@ def test_dates_and_labels_are_filtered_in_the_scan_and_unused_columns_are_not_re
     assert not re.search("ReadSchema: .*(employee_id|scored_at)", plan)
 
 
-@pytest.mark.parametrize("name", ["predictions", "tree_shap", "standard_scale", "assemble_features"])
+@pytest.mark.parametrize(
+    "name", ["predictions", "tree_shap", "standard_scale", "assemble_features"]
+)
 def test_applying_a_fitted_model_needs_no_shuffle(spark, odd_dir, name):
     assert "Exchange" not in plan_of(spark, odd_dir, name)
 

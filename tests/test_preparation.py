@@ -18,7 +18,8 @@ SCHEMA = "id long, x double, same double, never double, team string"
 @pytest.fixture
 def train(spark):
     pairs = [(1.0, "b"), (2.0, "a"), (3.0, "b"), (4.0, "a"), (NAN, ""), (None, None)]
-    return local_frame(spark, [(n, x, 1e9, None, team) for n, (x, team) in enumerate(pairs)], SCHEMA)
+    rows = [(n, x, 1e9, None, team) for n, (x, team) in enumerate(pairs)]
+    return local_frame(spark, rows, SCHEMA)
 
 
 @pytest.fixture

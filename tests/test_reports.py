@@ -68,7 +68,7 @@ def test_kept_and_dropped_columns_are_noted(spark, odd_dir, tmp_path):
     assert noted["dropped"] == [name for name in SNAPSHOTS.names if name not in FEATURES]
 
 
-def test_the_fact_package_agrees_with_the_queries_and_names_nobody(spark, odd_dir, holdout, tmp_path):
+def test_the_fact_package_matches_the_queries_and_names_nobody(spark, odd_dir, holdout, tmp_path):
     facts = fact_package(spark, odd_dir, str(tmp_path), SETTINGS)
     text = (tmp_path / "fact_package.json").read_text()
     package = json.loads(text)
@@ -77,14 +77,15 @@ def test_the_fact_package_agrees_with_the_queries_and_names_nobody(spark, odd_di
     assert (package["model"]["model_id"], package["model"]["family"]) == (1, "boosting")
     for name, value in package["test_metrics"].items():
         assert value == approx(holdout[1][name])
-    ranking = column(explanations.shap_summary(spark, odd_dir).where("model_id = 1"), "feature", "rank")
+    summary = explanations.shap_summary(spark, odd_dir).where("model_id = 1")
+    ranking = column(summary, "feature", "rank")
     assert [entry["feature"] for entry in package["shap_summary"]] == ranking[:8]
-    sizes = [len(package[name]) for name in ("test_top_risk", "permutation_importance", "subgroup_extremes")]
-    assert sizes == [3, 8, 9]
+    lists = "test_top_risk", "permutation_importance", "subgroup_extremes"
+    assert [len(package[name]) for name in lists] == [3, 8, 9]
     assert facts.where("section = 'test_metrics' AND metric = 'f1'").first().value == holdout[1].f1
 
 
-def test_the_report_shows_the_holdout_and_survives_odd_group_names(spark, odd_dir, holdout, tmp_path):
+def test_the_report_shows_the_holdout_and_odd_group_names(spark, odd_dir, holdout, tmp_path):
     lines = records(model_report(spark, odd_dir, str(tmp_path), SETTINGS), "line_no")
     text = (tmp_path / "model_report.md").read_text()
 

@@ -1,5 +1,6 @@
 """Outputs read back as written, and stored tables survive stops and replays."""
 
+import sys
 from datetime import date, datetime
 
 import pytest
@@ -20,9 +21,9 @@ SCHEMA = StructType().add("key", "string").add("version", "long").add("value", "
 @pytest.mark.parametrize("form", ["csv", "json", "table"])
 def test_awkward_values_come_back_unchanged(spark, tmp_path, form):
     texts = [None, "", " x ", 'a,"b"', "\\", '\\"', "a\r\nb\n", "#c", "null", "NaN", "é\U0001f600"]
-    numbers = [None, NAN, INF, -INF, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e-7, 0.0, 1.0, 2.0]
+    numbers = [None, NAN, INF, -INF, 0.1 + 0.2, 5e-324, sys.float_info.max, -1e-7, 0.0, 1.0, 2.0]
     stamps = date(2026, 3, 8), datetime(2026, 3, 8, 2, 30, 0, 1)
-    rows = [(text, n, number, *stamps) for n, (text, number) in enumerate(zip(texts, numbers, strict=True))]
+    rows = [(text, n, numbers[n], *stamps) for n, text in enumerate(texts)]
     schema = "text string, id long, number double, day date, time timestamp_ntz"
     frame = local_frame(spark, rows, schema)
 

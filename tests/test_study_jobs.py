@@ -58,7 +58,8 @@ VALIDATION_JOBS = [
 def scores(spark, study_dir) -> dict:
     """For each family and period, the labels and scores in order of employee id."""
     found = {}
-    for family, query in ("logistic", training.logistic_regression), ("boosting", training.gradient_boosting):
+    queries = {"logistic": training.logistic_regression, "boosting": training.gradient_boosting}
+    for family, query in queries.items():
         scored = query(spark, study_dir, SMALL_MODELS)
         for period in (SMALL_MODELS.validation, SMALL_MODELS.test):
             rows = scored.where(period.holds()).orderBy(EMPLOYEE_ID).toPandas()
@@ -74,7 +75,8 @@ def f1_at(labels, scores, threshold: float) -> float:
 def best_threshold(labels, scores) -> float:
     def merit(threshold: float) -> tuple:
         hits = labels[scores >= threshold]
-        return f1_at(labels, scores, threshold), hits.sum() / max(len(hits), 1), hits.sum(), threshold
+        precision = hits.sum() / max(len(hits), 1)
+        return f1_at(labels, scores, threshold), precision, hits.sum(), threshold
 
     return max(SMALL_MODELS.threshold_grid, key=merit)
 
@@ -128,7 +130,8 @@ def test_baselines(spark, study_dir, scores, tmp_path):
 
 
 def test_every_candidate_beats_the_prevalence(spark, study_dir, scores):
-    found = {row.model: row for row in candidate_comparison(spark, study_dir, SMALL_MODELS).collect()}
+    compared = candidate_comparison(spark, study_dir, SMALL_MODELS)
+    found = {row.model: row for row in compared.collect()}
     baseline = found.pop("prevalence")
     assert (baseline.train_rows, baseline.row_count, baseline.roc_auc) == (1200, 300, 0.5)
     assert [row.pr_auc > baseline.pr_auc for row in found.values()] == [True] * 3
@@ -190,7 +193,8 @@ def test_the_importance_report(spark, study_dir, scores):
 
 
 def test_contributions_add_up_to_each_score(spark, study_dir, scores, tmp_path):
-    table = shap_report(spark, study_dir, str(tmp_path), SMALL_MODELS).orderBy(EMPLOYEE_ID).toPandas()
+    explained = shap_report(spark, study_dir, str(tmp_path), SMALL_MODELS)
+    table = explained.orderBy(EMPLOYEE_ID).toPandas()
     log_odds = table.base_value + table[list(FEATURES)].sum(axis=1)
     assert list(1 / (1 + np.exp(-log_odds))) == approx(scores["boosting", "validation"][1])
     ranking = column(written_csv(spark, tmp_path, "validation_shap_summary"), "feature", "rank")
@@ -237,7 +241,7 @@ def test_the_final_model_is_saved_with_its_metadata(spark, study_dir, scores, tm
     assert column(reloaded, SCORE, EMPLOYEE_ID) == approx(predicted)
 
 
-def test_a_stopped_study_resumes_and_keeps_its_lock(spark, study_dir, scores, tmp_path, monkeypatch):
+def test_a_stopped_study_resumes_with_its_lock(spark, study_dir, scores, tmp_path, monkeypatch):
     output = tmp_path / "out"
 
     def stop(*arguments):
