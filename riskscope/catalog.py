@@ -9,7 +9,7 @@ from riskscope.cli import Job
 _PACKAGES = ("riskscope.jobs", "riskscope.plans", "riskscope.streaming")
 
 # Modules in those packages that hold shared steps, not jobs.
-_SUPPORT = {"study", "evidence", "inputs", "runtime"}
+_SUPPORT = {"study", "evidence", "score_sources", "inputs", "runtime"}
 
 
 def jobs() -> dict[str, Job]:

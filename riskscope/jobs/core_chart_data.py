@@ -1,30 +1,37 @@
-"""The points behind the charts of the data and of each logged model's test results."""
+"""The points behind the charts of the data and of the models' test results."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscope import cli
+from riskscope.jobs.score_sources import score_source
 from riskscope.operators import contracts, curves, lift, metrics, profile, splits
 from riskscope.plans.inputs import PER_MODEL
 from riskscope.schema import MODEL_ID, SCORE_ID
 from riskscope.settings import DEFAULTS, Period, Settings
 from riskscope.sources.outputs import Outputs
-from riskscope.sources.tables import read_cases, read_snapshots
+from riskscope.sources.tables import read_snapshots
 
 
 def core_chart_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    study_dir: str | None = None,
 ) -> DataFrame:
     """Write the x and y of six charts to ``points``, with a folder per chart.
 
     ``target`` and ``monthly`` describe the snapshots. ``roc``, ``pr``, ``confusion`` and
-    ``deciles`` describe the test cases of each model that has both classes there.
+    ``deciles`` describe the test cases of each logged model that has both classes there, or those
+    of the model that a study saved in ``study_dir``.
     """
     snapshots = contracts.enforce_data_contract(read_snapshots(spark, data_dir))
     studied = Period("studied", None, settings.test_end)
-    log = contracts.two_class_groups(read_cases(spark, data_dir, settings.test), MODEL_ID)
-    counts = metrics.threshold_metrics(log, settings.operating_threshold, PER_MODEL, SCORE_ID)
+    source = score_source(spark, data_dir, settings, study_dir)
+    log = contracts.two_class_groups(source.cases(settings.test), MODEL_ID)
+    counts = metrics.threshold_metrics(log, source.threshold, PER_MODEL, SCORE_ID)
     roc = curves.roc_curve(log, PER_MODEL, drop_redundant=False, once_per=SCORE_ID)
     monthly = splits.monthly_counts(snapshots.where(studied.holds()), [studied])
     deciles = lift.risk_bands(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True)

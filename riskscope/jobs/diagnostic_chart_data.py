@@ -1,64 +1,70 @@
-"""The points behind the validation charts, from logged scores and the saved model."""
+"""The points behind the validation charts. Nothing is fitted for them."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscope import cli
-from riskscope.operators import calibration, lift, subgroups, thresholds
-from riskscope.plans.explanations import shap_summary
+from riskscope.jobs.score_sources import score_source, validation_importance
+from riskscope.operators import attribution, calibration, lift, subgroups, thresholds
+from riskscope.operators.features import FeatureSet
 from riskscope.plans.inputs import PER_MODEL, with_employee_columns
-from riskscope.plans.saved_model import permutation_importance
-from riskscope.schema import MODEL_ID, SCORE_ID, TEXT_FEATURES
+from riskscope.schema import MODEL_ID, SCORE_ID
+from riskscope.session import concurrently
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
-from riskscope.sources.tables import read_cases
+from riskscope.sources.tables import read_snapshots
 
 
 def diagnostic_chart_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    study_dir: str | None = None,
 ) -> DataFrame:
     """Write the points of eight validation charts to ``points``, with a folder per chart.
 
-    ``series`` names what y measures. In the four ranking charts x is the rank and ``label`` names
-    the bar. Permutation importance belongs to the saved model and has no ``model_id``.
+    They cover every logged model, or the one that a study saved in ``study_dir``. ``series`` names
+    what y measures. In the four ranking charts x is the rank and ``label`` names the bar.
+    Permutation importance belongs to the saved model and has no ``model_id``.
     """
-    log = read_cases(spark, data_dir, settings.validation)
+    source = score_source(spark, data_dir, settings, study_dir)
+    log, snapshots = source.cases(settings.validation), read_snapshots(spark, data_dir)
+    groupings = FeatureSet.of(snapshots.schema).text
+    grouped = with_employee_columns(log, data_dir, groupings)
     rates = subgroups.subgroup_rates(
-        with_employee_columns(log, data_dir, TEXT_FEATURES),
-        TEXT_FEATURES,
-        settings.operating_threshold,
-        settings.minimum_group_size,
-        PER_MODEL,
+        grouped, groupings, source.threshold, settings.minimum_group_size, PER_MODEL
+    )
+    banding = log, SCORE_ID, PER_MODEL, settings.bands
+    bins, deciles, importance, ranked_groups = concurrently(
+        spark,
+        lambda: calibration.calibration_bins(*banding, has_copies=True),
+        lambda: lift.risk_bands(*banding, has_copies=True),
+        lambda: validation_importance(source, snapshots),
+        lambda: subgroups.ranking(rates, PER_MODEL),
     )
     charts = [
         _points(
             thresholds.sweep(log, settings.threshold_grid, PER_MODEL, SCORE_ID),
             [("threshold_tradeoff", "threshold", y) for y in ("precision", "recall", "f1")],
         ),
+        _points(bins, [("calibration", "average_predicted_probability", "observed_positive_rate")]),
         _points(
-            calibration.calibration_bins(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True),
-            [("calibration", "average_predicted_probability", "observed_positive_rate")],
-        ),
-        _points(
-            lift.risk_bands(log, SCORE_ID, PER_MODEL, settings.bands, has_copies=True),
+            deciles,
             [
                 ("cumulative_lift", "cumulative_population_rate", "cumulative_lift"),
                 ("cumulative_gains", "cumulative_population_rate", "cumulative_capture_rate"),
             ],
         ),
+        _points(importance, [("permutation_importance", "rank", "importance_mean")], "feature"),
         _points(
-            permutation_importance(spark, data_dir, settings),
-            [("permutation_importance", "rank", "importance_mean")],
-            label="feature",
-        ),
-        _points(
-            shap_summary(spark, data_dir),
+            attribution.summarise(source.contributions(), source.features, PER_MODEL),
             [("shap_importance", "rank", "mean_abs_shap")],
             label="feature",
         ),
         _points(
-            subgroups.ranking(rates, PER_MODEL),
+            ranked_groups,
             [
                 ("subgroup_recall", "recall_rank", "recall"),
                 ("subgroup_false_positive_rate", "false_positive_rank", "false_positive_rate"),

@@ -1,34 +1,36 @@
-"""The aggregate facts about the model in service that reports are written from.
+"""The aggregate facts about one locked model that its report and its fact package are made of.
 
-That model is the one with the newest valid lock. Its quality comes from its logged scores, its
-contributions from its logged attributions, and permutation importance from the saved trees.
 Nothing is fitted, and no fact is about a single employee.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.functions.outcomes import CONFUSION_COUNTS
-from riskscope.operators import attribution, lift, locks, metrics, splits, subgroups
-from riskscope.plans.inputs import logged_contributions, with_employee_columns
-from riskscope.plans.saved_model import permutation_importance
-from riskscope.schema import FEATURES, LABEL, MODEL_ID, SCORE_ID, TARGET, TEXT_FEATURES
+from riskscope.jobs.score_sources import ScoreSource, score_source, validation_importance
+from riskscope.operators import attribution, lift, metrics, splits, subgroups
+from riskscope.operators.features import FeatureSet
+from riskscope.plans.inputs import with_employee_columns
+from riskscope.schema import LABEL, MODEL_ID, SCORE_ID, TARGET
 from riskscope.session import concurrently
-from riskscope.settings import Period, Settings
+from riskscope.settings import Settings
 from riskscope.sources.local import collect_bounded
-from riskscope.sources.tables import labelled, read_cases, read_snapshots, read_table
+from riskscope.sources.tables import labelled, read_snapshots
 
 # A document with a longer table would help nobody; a higher minimum group size shortens it.
 MAX_TABLE_ROWS = 50_000
 
-# Stated in every document, since nothing proves that the saved trees are the locked model's own.
-SOURCES = {
-    "quality": "the locked model's logged scores",
-    "contributions": "the locked model's logged attributions",
-    "permutation_importance": "the saved trees, which may be another model than the locked one",
+# What every reader of these facts, person or program, has to be told.
+LIMITS = {
+    "threshold": "The threshold maximises a statistic. It knows nothing of costs or capacity.",
+    "causes": "Importance and contributions describe the model. They do not show why people leave.",
+    "fairness": "Differences between groups are prompts to investigate, not findings on fairness.",
+    "use": "A score is no ground for a decision against the employee it is about.",
 }
 
 
@@ -36,85 +38,93 @@ SOURCES = {
 class Evidence:
     """Each method describes one small table; :meth:`gather` fetches several of them at once."""
 
-    spark: SparkSession
+    source: ScoreSource
+    decision: Mapping
     data_dir: str
-    settings: Settings
-    lock: Row
+    snapshots: DataFrame
+    validation: DataFrame
+    test: DataFrame
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Self:
-        """Find the model in service. Raises ``LockError`` if no model is validly locked."""
-        lock = locks.current_lock(read_table(spark, data_dir, "model_locks"))
-        return cls(spark, data_dir, settings, lock)
+    def of(
+        cls, spark: SparkSession, data_dir: str, settings: Settings, study_dir: str | None = None
+    ) -> Self:
+        """The evidence on a study's model or, without one, on the logged model in service."""
+        source = score_source(spark, data_dir, settings, study_dir)
+        decision = source.decision()
+        validation, test = (
+            source.cases(period).where(F.col(MODEL_ID) == decision[MODEL_ID])
+            for period in (settings.validation, settings.test)
+        )
+        return cls(source, decision, data_dir, read_snapshots(spark, data_dir), validation, test)
 
-    def gather(self, **tables: DataFrame) -> dict[str, list[dict]]:
-        """The rows of the tables, as plain values."""
+    def gather(self, **tables: Callable[[], DataFrame]) -> dict[str, list[dict]]:
+        """Work the tables out side by side, and give their rows as plain values."""
 
-        def fetch(name: str):
-            return lambda: collect_bounded(tables[name], MAX_TABLE_ROWS, f"rows of {name}")
+        def fetch(name: str) -> list[dict]:
+            rows = collect_bounded(tables[name](), MAX_TABLE_ROWS, f"rows of {name}")
+            return [row.asDict() for row in rows]
 
-        fetched = zip(tables, concurrently(self.spark, *map(fetch, tables)), strict=True)
-        return {name: [row.asDict() for row in rows] for name, rows in fetched}
+        fetches = [partial(fetch, name) for name in tables]
+        return dict(zip(tables, concurrently(self.snapshots.sparkSession, *fetches), strict=True))
 
     def specification(self) -> dict:
         """What the model is and how it was decided on."""
-        registered = self._own(read_table(self.spark, self.data_dir, "model_registry")).first()
         return {
-            **self.lock.asDict(),
-            **{name: registered and registered[name] for name in ("study", "family", "settings")},
+            **self.decision,
             "target": TARGET,
-            "prediction_horizon_days": self.settings.horizon_days,
-            "feature_count": len(FEATURES),
+            "prediction_horizon_days": self.source.settings.horizon_days,
+            "feature_count": len(self.source.features),
         }
 
     def splits(self) -> DataFrame:
         """The labelled snapshots of each period."""
-        rows = labelled(read_snapshots(self.spark, self.data_dir))
-        summary = splits.split_summary(rows, self.settings.periods, LABEL)
+        periods = self.source.settings.periods
+        summary = splits.split_summary(labelled(self.snapshots), periods, LABEL)
         return summary.where(F.col("split") != splits.UNASSIGNED)
 
     def test_metrics(self) -> DataFrame:
         """The metric record of the test period, at the locked threshold."""
-        log = self._log(self.settings.test)
-        record = metrics.evaluate(log, self.lock.operating_threshold, once_per=SCORE_ID)
+        record = metrics.evaluate(self.test, self._threshold, once_per=SCORE_ID)
         return record.select(*metrics.METRIC_RECORD)
 
     def test_top_risk(self) -> DataFrame:
         """Capture and lift among the riskiest of the test period."""
-        log, fractions = self._log(self.settings.test), self.settings.top_fractions
-        groups = lift.top_risk_groups(log, SCORE_ID, fractions=fractions, has_copies=True)
+        fractions = self.source.settings.top_fractions
+        groups = lift.top_risk_groups(self.test, SCORE_ID, fractions=fractions, has_copies=True)
         return groups.orderBy("requested_top_percentage")
 
     def validation_errors(self) -> DataFrame:
         """The hits and errors of the validation period, at the locked threshold."""
-        log = self._log(self.settings.validation)
-        counts = metrics.threshold_metrics(log, self.lock.operating_threshold, once_per=SCORE_ID)
+        counts = metrics.threshold_metrics(self.validation, self._threshold, once_per=SCORE_ID)
         return counts.select("row_count", *CONFUSION_COUNTS, "error_count")
 
     def permutation_ranking(self, top: int) -> DataFrame:
         """The features whose shuffling costs the most validation average precision."""
-        ranked = permutation_importance(self.spark, self.data_dir, self.settings)
-        return ranked.where(F.col("rank") <= top).drop("baseline_pr_auc").orderBy("rank")
+        ranked = validation_importance(self.source, self.snapshots)
+        return ranked.where(F.col("rank") <= top).orderBy("rank")
 
     def contribution_ranking(self, top: int) -> DataFrame:
         """The features with the largest mean absolute contribution."""
-        contributions = self._own(logged_contributions(self.spark, self.data_dir))
-        ranked = attribution.summarise(contributions, FEATURES)
+        own = self.source.contributions().where(F.col(MODEL_ID) == self.decision[MODEL_ID])
+        ranked = attribution.summarise(own, self.source.features)
         return ranked.where(F.col("rank") <= top).drop("row_count").orderBy("rank")
 
     def validation_subgroups(self) -> DataFrame:
         """The metric record of each large enough workforce group, at the locked threshold."""
-        log = self._log(self.settings.validation)
         return subgroups.subgroup_metrics(
-            with_employee_columns(log, self.data_dir, TEXT_FEATURES),
-            TEXT_FEATURES,
-            self.lock.operating_threshold,
-            self.settings.minimum_group_size,
-            sample_from=log,
+            with_employee_columns(self.validation, self.data_dir, self.groupings),
+            self.groupings,
+            self._threshold,
+            self.source.settings.minimum_group_size,
+            sample_from=self.validation,
         )
 
-    def _log(self, period: Period) -> DataFrame:
-        return self._own(read_cases(self.spark, self.data_dir, period))
+    @property
+    def groupings(self) -> tuple[str, ...]:
+        """The columns that divide the workforce into groups."""
+        return FeatureSet.of(self.snapshots.schema).text
 
-    def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(MODEL_ID) == self.lock.model_id)
+    @property
+    def _threshold(self) -> float:
+        return self.decision["operating_threshold"]

@@ -1,11 +1,11 @@
-"""The model in service, digested for other systems. It holds aggregates only, to be shareable."""
+"""A locked model, digested for other systems. It holds aggregates only, so it can be shared."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscope import cli
-from riskscope.jobs.evidence import SOURCES, Evidence
+from riskscope.jobs.evidence import LIMITS, Evidence
 from riskscope.operators import subgroups
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.local import local_frame
@@ -29,27 +29,37 @@ _SUBGROUP_FACTS = (
 
 
 def fact_package(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    study_dir: str | None = None,
 ) -> DataFrame:
-    """Write ``fact_package.json`` for the model with the newest valid lock, and list its facts.
+    """Write ``fact_package.json`` for a locked model, and list its facts.
 
-    Each fact is one row: a number in ``value``, anything else in ``text``. ``item`` numbers the
-    entries of a section.
+    The model is the one that a study saved in ``study_dir``, or else the logged one with the
+    newest valid lock. Each fact is one row: a number in ``value``, anything else in ``text``.
+    ``item`` numbers the entries of a section.
     """
-    evidence = Evidence.of(spark, data_dir, settings)
-    extremes = subgroups.extremes(evidence.validation_subgroups())
+    evidence = Evidence.of(spark, data_dir, settings, study_dir)
+
+    def subgroup_extremes() -> DataFrame:
+        extremes = subgroups.extremes(evidence.validation_subgroups())
+        return extremes.select(*_SUBGROUP_FACTS).orderBy("list_name", "rank")
+
     tables = evidence.gather(
-        test_metrics=evidence.test_metrics(),
-        test_top_risk=evidence.test_top_risk(),
-        permutation_importance=evidence.permutation_ranking(TOP_FEATURES),
-        shap_summary=evidence.contribution_ranking(TOP_FEATURES),
-        subgroup_extremes=extremes.select(*_SUBGROUP_FACTS).orderBy("list_name", "rank"),
+        test_metrics=evidence.test_metrics,
+        test_top_risk=evidence.test_top_risk,
+        permutation_importance=lambda: evidence.permutation_ranking(TOP_FEATURES),
+        shap_summary=lambda: evidence.contribution_ranking(TOP_FEATURES),
+        subgroup_extremes=subgroup_extremes,
     )
     package = {
         "model": evidence.specification(),
-        "sources": SOURCES,
         **tables,
         "test_metrics": tables["test_metrics"][0],
+        "origins": evidence.source.origins,
+        "limits": LIMITS,
     }
     Outputs(spark, output_dir, "fact_package").json_document("fact_package.json", package)
     schema = "section string, item long, metric string, value double, text string"

@@ -1,4 +1,4 @@
-"""The model in service, written up for people."""
+"""A locked model, written up for people."""
 
 import re
 from collections.abc import Mapping, Sequence
@@ -6,10 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscope import cli
-from riskscope.jobs.evidence import SOURCES, Evidence
+from riskscope.jobs.evidence import LIMITS, Evidence
 from riskscope.models.store import software_versions
 from riskscope.operators.subgroups import SUBGROUP
-from riskscope.schema import TEXT_FEATURES
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.local import local_frame
 from riskscope.sources.outputs import Outputs
@@ -56,31 +55,31 @@ _FIGURES = {
 }
 _CONFUSION = "true_positive false_positive true_negative false_negative"
 
-_LIMITS = [
-    "- The threshold maximises a statistic. It knows nothing of costs or of the capacity to act.",
-    "- Importance and contributions describe the model. They do not show why people leave.",
-    "- Differences between groups are prompts to investigate, not findings on fairness.",
-    "- A score is no ground for a decision against the employee it is about.",
-]
-
 
 def model_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    study_dir: str | None = None,
 ) -> DataFrame:
-    """Write ``model_report.md`` for the model with the newest valid lock, and return its lines."""
-    evidence = Evidence.of(spark, data_dir, settings)
+    """Write ``model_report.md`` for a locked model, and return its lines.
+
+    The model is the one that a study saved in ``study_dir``, or else the logged one with the
+    newest valid lock.
+    """
+    evidence = Evidence.of(spark, data_dir, settings, study_dir)
     tables = evidence.gather(
-        splits=evidence.splits(),
-        test=evidence.test_metrics(),
-        top_risk=evidence.test_top_risk(),
-        errors=evidence.validation_errors(),
-        permutation=evidence.permutation_ranking(TOP_FEATURES),
-        contributions=evidence.contribution_ranking(TOP_FEATURES),
-        subgroups=evidence.validation_subgroups().orderBy(*SUBGROUP),
+        splits=evidence.splits,
+        test=evidence.test_metrics,
+        top_risk=evidence.test_top_risk,
+        errors=evidence.validation_errors,
+        permutation=lambda: evidence.permutation_ranking(TOP_FEATURES),
+        contributions=lambda: evidence.contribution_ranking(TOP_FEATURES),
+        subgroups=lambda: evidence.validation_subgroups().orderBy(*SUBGROUP),
     )
-    sections = _sections(evidence.specification(), tables, software_versions(spark), settings)
-    lines = [("Title", f"# Report on model {evidence.lock.model_id}")]
-    for heading, body in sections.items():
+    lines = [("Title", f"# Model report: {_cell(evidence.decision['model_label'], '')}")]
+    for heading, body in _sections(evidence, tables, software_versions(spark)).items():
         lines += [(heading, line) for line in ["", f"## {heading}", "", *body]]
 
     text = "".join(f"{line}\n" for _, line in lines)
@@ -90,10 +89,11 @@ def model_report(
 
 
 def _sections(
-    specification: Mapping, tables: Mapping[str, list[dict]], versions: Mapping, settings: Settings
+    evidence: Evidence, tables: Mapping[str, list[dict]], versions: Mapping[str, str]
 ) -> dict[str, list[str]]:
-    by_group = [f"Validation groups with at least {settings.minimum_group_size} scored rows."]
-    for feature in TEXT_FEATURES:
+    smallest = evidence.source.settings.minimum_group_size
+    by_group = [f"Validation groups with at least {smallest} scored rows."]
+    for feature in evidence.groupings:
         groups = [row for row in tables["subgroups"] if row["group_column"] == feature]
         by_group += ["", f"### {feature}", ""] + _table(
             groups,
@@ -101,7 +101,7 @@ def _sections(
             "roc_auc recall false_positive_rate false_negative_rate",
         )
     return {
-        "Specification": _facts(specification),
+        "Specification": _facts(evidence.specification()),
         "Periods": _table(tables["splits"], "split first_date last_date row_count prevalence"),
         "Quality in the test period": _table(
             tables["test"],
@@ -122,9 +122,9 @@ def _sections(
             tables["contributions"], "rank feature mean_abs_shap importance_share"
         ),
         "Workforce groups": by_group,
-        "Where the figures come from": _facts(SOURCES),
+        "Where the figures come from": _facts(evidence.source.origins),
         "Software": _facts(versions),
-        "Limits": _LIMITS,
+        "Limits": [f"- {limit}" for limit in LIMITS.values()],
     }
 
 

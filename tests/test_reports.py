@@ -1,21 +1,24 @@
-"""What the jobs over logged scores write besides their result, and the reports made from them."""
+"""What jobs write besides their result, and the reports on logged and on saved models."""
 
 import json
 import re
+import shutil
 from dataclasses import replace
 
 import pytest
 from pytest import approx
 
-from riskscope.errors import LockError
+from riskscope.errors import ChecksumError, LockError
+from riskscope.jobs.core_chart_data import core_chart_data
 from riskscope.jobs.diagnostic_chart_data import diagnostic_chart_data
 from riskscope.jobs.fact_package import fact_package
 from riskscope.jobs.model_report import model_report
+from riskscope.jobs.persist_final_model import persist_final_model
 from riskscope.operators.locks import valid_locks
 from riskscope.plans import decisions, evaluation, explanations, governance, snapshots, subgroups
 from riskscope.schema import FEATURES, SNAPSHOTS
 from riskscope.settings import DEFAULTS
-from tests.support import column, lock, records, write_table, written_csv
+from tests.support import SMALL_MODELS, column, lock, records, write_table, written_csv
 
 SETTINGS = replace(DEFAULTS, permutation_repeats=2, minimum_group_size=10)
 
@@ -117,3 +120,28 @@ def test_the_diagnostic_charts_agree_with_the_queries(spark, odd_dir, tmp_path):
     labels = column(subgroups.subgroup_ranking(spark, odd_dir, SETTINGS), "group_label")
     assert column(recalls, "y", "x") == column(recalls, "y")
     assert set(column(recalls, "label")) <= set(labels) and not recalls.isEmpty()
+
+
+@pytest.mark.parametrize("family, explained", [("boosting", 8), ("logistic", 0)])
+def test_a_saved_study_is_reported_without_any_log(spark, study_dir, tmp_path, family, explained):
+    saved, lock_path = str(tmp_path), tmp_path / "lock.json"
+    lock_path.write_text(json.dumps(lock(None, family=family, locked_at=None)))
+    persist_final_model(spark, study_dir, saved, SMALL_MODELS, str(lock_path))
+    metadata = json.loads((tmp_path / "model_metadata.json").read_text())
+    recorded = metadata["test_metrics"]
+
+    fact_package(spark, study_dir, saved, SMALL_MODELS, study_dir=saved)
+    package = json.loads((tmp_path / "fact_package.json").read_text())
+    assert package["test_metrics"] == approx(recorded)
+    assert package["permutation_importance"][0]["feature"] == "engagement_score"
+    assert len(package["shap_summary"]) == explained
+
+    points = core_chart_data(spark, study_dir, saved, SMALL_MODELS, study_dir=saved)
+    cells = "true_negative", "false_positive", "false_negative", "true_positive"
+    assert column(points.where("chart = 'confusion'"), "y", "x") == [recorded[n] for n in cells]
+
+    (tmp_path / "other").mkdir()
+    shutil.copytree(tmp_path / "model", tmp_path / "other" / "model")
+    (tmp_path / "other" / "model_metadata.json").write_text(json.dumps({"model_sha256": "0" * 64}))
+    with pytest.raises(ChecksumError, match="another model"):
+        model_report(spark, study_dir, study_dir=str(tmp_path / "other"))
