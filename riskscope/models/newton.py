@@ -93,10 +93,12 @@ def _summed_derivatives(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            problems = batch["problem"].to_numpy()
-            for key in trials.keys() & np.unique(problems).tolist():
-                own = batch.filter(problems == key)
-                sums[key] = sums.get(key, 0) + derivatives(own, trials[key])
+            ordered = batch.sort_by("problem")
+            runs = np.unique(ordered["problem"].to_numpy(), return_index=True, return_counts=True)
+            for key, start, rows in zip(*runs, strict=True):
+                if key in trials:
+                    own = ordered.slice(start, rows)
+                    sums[key] = sums.get(key, 0) + derivatives(own, trials[key])
         for key, values in sums.items():
             entries = np.arange(len(values))
             keys = np.full_like(entries, key)

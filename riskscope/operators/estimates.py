@@ -90,12 +90,14 @@ def with_approximate_bands(
 ) -> DataFrame:
     """Add a ``risk_band`` from each group's sketched quantiles; equal scores share a band.
 
-    ``key_count`` is the number of values of the non-null ``key``.
+    ``key_count`` is the number of values of the ``key``.
     """
     check_count("bands", bands, minimum=2)
     quantiles = [cut / bands for cut in range(1, bands)]
     sketch = F.percentile_approx(SCORE, quantiles, SKETCH_ACCURACY)
-    cuts = scored.groupBy(key).agg(sketch.alias("_cuts"))
+    # A struct is never null, so the join filters neither side and both reuse one upstream shuffle.
+    group = F.struct(key).alias("_group")
+    cuts = scored.groupBy(key).agg(sketch.alias("_cuts")).select(group, "_cuts")
     cuts_above = " + ".join(f"bigint(_cuts[{cut}] > {SCORE})" for cut in range(bands - 1))
-    joined = look_up_summary(scored, cuts, [key], id_column, key_count)
+    joined = look_up_summary(scored.select("*", group), cuts, ["_group"], id_column, key_count)
     return joined.select(*scored.columns, F.expr(f"1 + {cuts_above} AS risk_band"))

@@ -13,6 +13,9 @@ from riskscope.operators.quantiles import SKETCH_ACCURACY, percentiles_of_counts
 from riskscope.sources.local import collect_bounded
 from riskscope.sources.storage import checkpoint
 
+# Spark's own exact percentile holds a group's distinct values in one task. More are ranked instead.
+MAX_VALUES_PER_TASK = 250_000
+
 
 def number_counts(train: DataFrame, numbers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` of each ``feature`` and ``value``, null standing for all missing values.
@@ -26,8 +29,11 @@ def number_counts(train: DataFrame, numbers: Sequence[str], by: Sequence[str] =
 
 def medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From :func:`number_counts`, the exact ``median`` of each feature that has a value."""
-    middle = percentiles_of_counts(counts, "value", [50], [*by, "feature"])
-    return middle.select(*by, "feature", F.col("value").alias("median"))
+    present, keys = counts.where("value IS NOT NULL"), [*by, "feature"]
+    if present.count() <= MAX_VALUES_PER_TASK:
+        return present.groupBy(*keys).agg(F.expr("percentile(value, 0.5, rows) AS median"))
+    middle = percentiles_of_counts(present, "value", [50], keys)
+    return middle.select(*keys, F.col("value").alias("median"))
 
 
 def number_statistics(

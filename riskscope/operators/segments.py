@@ -39,19 +39,21 @@ def segment_totals(
     """
     fewest = max(FEWEST_RANGES, RANGES_PER_CORE * core_count(frame.sparkSession))
     cuts = sample_cuts(frame if sample_from is None else sample_from, order, fewest)
-    placed = with_cuts_reached(frame, "_range", order, cuts)
     cell, summed = [*by, "_range"], {"rows": F.lit(1).cast("long"), **amounts}
     last, size = F.col("last_position"), F.col("group_size")
 
     def once(rows: DataFrame) -> DataFrame:
         return rows.distinct() if has_copies else rows
 
+    def placed(rows: DataFrame) -> DataFrame:
+        return with_cuts_reached(rows, "_range", order, cuts)
+
     # These windows cover one row per range.
     so_far = Window.partitionBy(*by).orderBy("_range")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = F.sum("rows")
     cells = checkpoint(
-        once(placed)
+        placed(once(frame))
         .groupBy(*cell)
         .agg(*(F.sum(amount).alias(name) for name, amount in summed.items()))
         .withColumns({"last_position": rows.over(so_far), "group_size": rows.over(whole)})
@@ -63,7 +65,7 @@ def segment_totals(
     key = F.struct(*cell).alias("_cell")
     divided = broadcast_if_small(cells.where(is_divided).select(key, "_before", size))
     in_cell = Window.partitionBy("_cell").orderBy(*order)
-    single_rows = once(placed.select("*", key).join(divided, "_cell")).select(
+    single_rows = once(placed(frame).select("*", key).join(divided, "_cell")).select(
         *by,
         *(amount.alias(name) for name, amount in summed.items()),
         (F.col("_before") + F.row_number().over(in_cell)).alias("last_position"),

@@ -24,12 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        if not (in_use and in_use.startswith(_qualified(spark, configured))):
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise SettingsError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskscope-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskscope-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -78,7 +82,7 @@ def file_digests(spark: SparkSession, folder: str) -> dict[str, str]:
     Unlike a ``binaryFile`` scan, this also sees empty files and names that start with ``_``.
     """
     system, location = _resolve(spark, folder)
-    root = system.makeQualified(location).toString()
+    root = _qualified(spark, folder)
     files, digests = system.listFiles(location, True), {}
     while files.hasNext():
         path = files.next().getPath()
@@ -113,6 +117,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects; PySpark has no wrapper for them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

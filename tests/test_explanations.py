@@ -108,6 +108,29 @@ def test_each_repeat_is_its_own_permutation_under_any_partitioning(spark):
     assert np.abs(np.corrcoef([np.arange(300), *donors]) - np.eye(4)).max() < 0.25
 
 
+@pytest.mark.parametrize("size", [1, 3, 8])
+def test_a_table_with_fewer_rows_than_repeats_is_still_permuted(spark, size):
+    pairs = importance.with_donors(spark.range(size), "id", ["id"], repeats=8, seed=1)
+    donors = np.array(column(pairs, "donor", "repeat", "id")).reshape(8, size)
+    assert (np.sort(donors) == np.arange(size)).all()
+
+
+def test_importance_agrees_with_independent_shuffles(spark):
+    draw = np.random.default_rng(1)
+    signal, other = draw.random((2, 400))
+    labels = (draw.random(400) < signal * other).astype(int)
+    rows = zip(range(400), labels.tolist(), signal.tolist(), other.tolist(), strict=True)
+    frame = local_frame(spark, rows, f"id long, {LABEL} long, signal double, other double")
+    rescore = importance.rescorer_of(lambda rows: rows.withColumn(SCORE, F.expr("signal * other")))
+    found = importance.permutation_importance(frame, "id", ["signal", "other"], rescore, 100)
+
+    shuffled = [stepwise_precision(labels, draw.permutation(signal) * other) for _ in range(1000)]
+    losses = stepwise_precision(labels, signal * other) - np.array(shuffled)
+    measured = found.where("feature = 'signal'").first()
+    assert measured.importance_mean == approx(losses.mean(), abs=4 * losses.std() / np.sqrt(100))
+    assert measured.importance_std == approx(losses.std(), rel=0.25)
+
+
 def test_importance_equals_rescoring_every_shuffle(spark, odd_dir, validation):
     settings = replace(DEFAULTS, permutation_repeats=4)
     model = trees_in_service(spark, odd_dir)
@@ -126,7 +149,7 @@ def test_importance_equals_rescoring_every_shuffle(spark, odd_dir, validation):
     assert found[0]["feature"] == "engagement_score"
     for row in found:
         losses = [quality(pairs) - quality(pairs, row["feature"]) for pairs in repeats.values()]
-        assert row["baseline_pr_auc"] == approx(quality(repeats[1]))
+        assert row["baseline_pr_auc"] == approx(quality(repeats[0]))
         assert row["importance_mean"] == approx(np.mean(losses), abs=1e-11)
         assert row["importance_std"] == approx(np.std(losses), abs=1e-11)
 

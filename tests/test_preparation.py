@@ -15,8 +15,9 @@ from tests.support import INF, NAN, column, records
 SCHEMA = "id long, x double, same double, never double, team string"
 
 
-@pytest.fixture
-def train(spark):
+@pytest.fixture(params=[preparation.MAX_VALUES_PER_TASK, 0], ids=["few values", "many values"])
+def train(spark, request, monkeypatch):
+    monkeypatch.setattr(preparation, "MAX_VALUES_PER_TASK", request.param)
     pairs = [(1.0, "b"), (2.0, "a"), (3.0, "b"), (4.0, "a"), (NAN, ""), (None, None)]
     rows = [(n, x, 1e9, None, team) for n, (x, team) in enumerate(pairs)]
     return local_frame(spark, rows, SCHEMA)

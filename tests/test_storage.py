@@ -41,6 +41,16 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_changed_shared_folder_is_followed(spark, tmp_path):
+    before = spark.conf.get("spark.checkpoint.dir")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        kept = storage.checkpoint(spark.range(3))
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
+    assert kept.count() == 3 and list(tmp_path.rglob("part-*"))
+
+
 def test_a_published_document_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "lock.json")
     storage.publish_text(spark, path, "first é")
