@@ -39,7 +39,6 @@ train_text AS (
 ),
 vocabulary AS (
     SELECT feature, category,
-        row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS hot_index,
         row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) = 1 AS is_mode
     FROM train_text
     WHERE category IS NOT NULL

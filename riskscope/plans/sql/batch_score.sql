@@ -45,7 +45,7 @@ sums AS (
     GROUP BY employee_id
 ),
 scored AS (
-    SELECT *, attrition_within_90_days AS y, 1 / (1 + exp(-log_odds)) AS p
+    SELECT *, 1 / (1 + exp(-log_odds)) AS p
     FROM people JOIN sums USING (employee_id)
 )
 SELECT employee_id, snapshot_date, log_odds, p AS predicted_probability,

@@ -17,9 +17,10 @@ cleaned AS (
     FROM cells JOIN table_columns USING (column_name)
 ),
 counted AS (
-    SELECT column_name, column_no, column_type,
-        count(*) - count(value) AS missing_rows, count(DISTINCT value) AS distinct_values
-    FROM cleaned
+    SELECT column_name, table_columns.column_no, column_type,
+        count(cleaned.column_no) - count(value) AS missing_rows,
+        count(DISTINCT value) AS distinct_values
+    FROM table_columns LEFT JOIN cleaned USING (column_name, column_type)
     GROUP BY ALL
 )
 SELECT column_name, column_no, policy,

@@ -7,16 +7,19 @@ WITH train AS (
     FROM employee_snapshots
     WHERE snapshot_date <= '2025-12-31' AND attrition_within_90_days IN (0, 1)
 ),
+screened AS (
+    SELECT [
+        'age', 'tenure_months', 'monthly_salary_annualized', 'overtime_hours_90d',
+        'absences_90d', 'performance_score', 'engagement_score', 'manager_changes_12m',
+        'months_since_promotion', 'commute_minutes', 'training_hours_12m',
+        'remote_work_ratio', 'salary_change_pct_12m', 'internal_moves_24m',
+        'exit_interview_complete', 'final_pay_indicator', 'termination_date',
+        'termination_reason'
+    ] AS names
+),
 stacked AS (
     SELECT attrition_within_90_days AS y,
-        unnest([
-            'age', 'tenure_months', 'monthly_salary_annualized', 'overtime_hours_90d',
-            'absences_90d', 'performance_score', 'engagement_score', 'manager_changes_12m',
-            'months_since_promotion', 'commute_minutes', 'training_hours_12m',
-            'remote_work_ratio', 'salary_change_pct_12m', 'internal_moves_24m',
-            'exit_interview_complete', 'final_pay_indicator', 'termination_date',
-            'termination_reason'
-        ]) AS column_name,
+        unnest((FROM screened)) AS column_name,
         unnest([
             age, tenure_months, monthly_salary_annualized, overtime_hours_90d, absences_90d,
             performance_score, engagement_score, manager_changes_12m, months_since_promotion,
@@ -28,7 +31,6 @@ stacked AS (
 ),
 ranked AS (
     SELECT *,
-        avg(y) OVER (PARTITION BY column_name ORDER BY p DESC) AS precision_here,
         (sum(1 - y) OVER (PARTITION BY column_name ORDER BY p)
             - sum(1 - y) OVER (PARTITION BY column_name, p) / 2)
             / nullif(sum(1 - y) OVER (PARTITION BY column_name), 0) AS negatives_beaten
@@ -45,5 +47,5 @@ measured AS (
 SELECT column_name, policy, coalesce(row_count, 0) AS row_count, roc_auc,
     greatest(roc_auc, 1 - roc_auc) AS strength,
     row_number() OVER (ORDER BY round(strength, 10) DESC NULLS LAST, column_name) AS rank
-FROM (SELECT DISTINCT column_name FROM stacked)
+FROM (SELECT unnest(names) AS column_name FROM screened)
     LEFT JOIN measured USING (column_name) LEFT JOIN feature_policy USING (column_name)

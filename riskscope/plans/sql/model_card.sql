@@ -10,7 +10,6 @@ dated AS (
 ),
 ranked AS (
     SELECT *,
-        avg(y) OVER (PARTITION BY model_id, period ORDER BY p DESC) AS precision_here,
         (sum(1 - y) OVER (PARTITION BY model_id, period ORDER BY p)
             - sum(1 - y) OVER (PARTITION BY model_id, period, p) / 2)
             / nullif(sum(1 - y) OVER (PARTITION BY model_id, period), 0) AS negatives_beaten

@@ -1,6 +1,6 @@
 -- Every case with some of its employee's features.
 WITH cases AS (
-    SELECT DISTINCT *, actual_target AS y, predicted_probability AS p
+    SELECT DISTINCT *
     FROM model_scores
     WHERE actual_target IN (0, 1) AND predicted_probability BETWEEN 0 AND 1
 )

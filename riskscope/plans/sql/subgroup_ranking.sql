@@ -13,7 +13,6 @@ members AS (
 ),
 rates AS (
     SELECT model_id, group_column, group_value,
-        count(*) AS record_count,
         coalesce(avg((p >= 0.125)::INT) FILTER (y = 1), 0) AS recall,
         avg((p >= 0.125)::INT) FILTER (y = 0) AS false_positive_rate
     FROM members

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 TUNING = {
     # HotSpot does not compile longer methods, so very wide stages run faster split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stages that generate the same code share one compiled class, and it stays compiled.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -16,7 +16,7 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     Known columns get their declared types. Only if there are others is a pass spent on inference.
     Empty fields are null.
     """
-    dialect = {"header": True, "escape": '"', "multiLine": True}
+    dialect = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
     found = spark.read.csv(path, **dialect).schema
     if set(found.names) - set(SNAPSHOTS.names):
         found = spark.read.csv(path, inferSchema=True, **dialect).schema

@@ -48,7 +48,7 @@ sums AS (
     GROUP BY update_id
 ),
 scored AS (
-    SELECT *, attrition_within_90_days AS y, 1 / (1 + exp(-log_odds)) AS p
+    SELECT *, 1 / (1 + exp(-log_odds)) AS p
     FROM people JOIN sums USING (update_id)
 )
 SELECT update_id, employee_id, snapshot_date, p AS predicted_probability,

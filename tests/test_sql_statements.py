@@ -3,7 +3,8 @@
 import pytest
 
 from riskscope import catalog
-from tests.support import assert_matches_sql, shared_tables
+from riskscope.schema import TABLES
+from tests.support import assert_matches_sql, shared_tables, write_table
 
 STATED = {name: job for name, job in catalog.jobs().items() if catalog.sql_for(job)}
 
@@ -17,3 +18,12 @@ def test_on_generated_tables(spark, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_tables(spark, odd_dir, name):
     assert_matches_sql(STATED[name], STATED[name](spark, odd_dir), odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["data_contract", "feature_kinds", "leakage_screen", "risk_bands", "split_summary"]
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    for table in TABLES:
+        data_dir = write_table(tmp_path, table, [])
+    assert_matches_sql(STATED[name], STATED[name](spark, data_dir), data_dir)

@@ -1,5 +1,7 @@
 """Outputs read back as written, and stored tables survive stops and replays."""
 
+import csv
+import random
 import sys
 from datetime import date, datetime
 
@@ -34,6 +36,19 @@ def test_awkward_values_come_back_unchanged(spark, tmp_path, form):
     assert list(map(repr, column(written, "number", "id"))) == list(map(repr, numbers))
 
 
+def test_hostile_text_is_written_as_standard_csv(spark, tmp_path):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices('"",\\\r\n \t\0#a', k=draw.randrange(5))) for _ in range(2000)]
+    frame = local_frame(spark, enumerate(texts), "id long, text string")
+    assert column(Outputs(spark, str(tmp_path), "test").csv("result", frame), "text", "id") == texts
+
+    found = {}
+    for part in (tmp_path / "result").glob("*.csv"):
+        with part.open(newline="", encoding="utf-8") as file:
+            found |= {int(row["id"]): row["text"] for row in csv.DictReader(file)}
+    assert found == dict(enumerate(texts))
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Outputs(spark, None, "test").folder.startswith(shared)
