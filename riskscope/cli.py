@@ -70,6 +70,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, meaning in _PATHS.items():
         if name in accepted:
             parser.add_argument(_flag(name), required=name in _REQUIRED_PATHS, help=meaning)
+    if "enforce" in accepted:
+        parser.add_argument("--enforce", action="store_true", help="stop if a rule is broken")
     parser.add_argument("--save-result", help="new folder to write the result to, as Parquet")
     parser.add_argument("--show", type=int, default=30, help="rows of the result to print")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
@@ -87,7 +89,7 @@ def _execute(job: Job, options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("riskscope").setLevel(logging.INFO)
     given = {name: value for name, value in vars(options).items() if value is not None}
-    arguments = {name: given[name] for name in _PATHS if name in given}
+    arguments = {name: given[name] for name in (*_PATHS, "enforce") if name in given}
     try:
         if "settings" in vars(options):
             stored = json.loads(options.settings.read_text("utf-8")) if options.settings else {}

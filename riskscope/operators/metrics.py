@@ -35,6 +35,9 @@ METRIC_RECORD = (
     *CONFUSION_COUNTS,
 )
 
+# A normal value lies within this many deviations of its mean 95% of the time.
+_Z_95 = 1.96
+
 # Aggregates over score levels. Counts are multiplied as doubles, since pairs overflow a long.
 _RANKING = {
     "roc_auc": """try_divide(
@@ -96,6 +99,36 @@ def ranking_metrics(
     return summarise_levels(score_levels(scored, by, once_per, sample_from), by)
 
 
+def roc_auc_interval(
+    scored: DataFrame, by: Sequence[str] = (), once_per: str | None = None
+) -> DataFrame:
+    """:func:`ranking_metrics` with the ``standard_error`` of ROC-AUC and its 95% bounds.
+
+    The error is that of DeLong, DeLong and Clarke-Pearson (1988): it follows from how much the
+    rows of each class differ in the share of the other class that they outscore. It treats rows
+    as independent, and a group needs two of each class.
+    """
+
+    def variance_of_mean(own: str, other: str) -> str:
+        beaten = f"try_divide(running_{other} - {other} / 2D, total_{other})"
+        mean, mean_square = (
+            f"try_divide(sum({own} * pow({beaten}, {power})), sum({own}))" for power in (1, 2)
+        )
+        # Rounding would leave a trace of variance where there is none.
+        present = f"if({own} > 0, {beaten}, NULL)"
+        spread = f"if(min({present}) = max({present}), 0D, abs({mean_square} - pow({mean}, 2)))"
+        return f"try_divide({spread}, sum({own}) - 1)"
+
+    sides = variance_of_mean("positives", "negatives"), variance_of_mean("negatives", "positives")
+    error = F.expr(f"sqrt({' + '.join(sides)}) AS standard_error")
+    bounds = {
+        "lower_bound": F.expr(f"greatest(roc_auc - {_Z_95} * standard_error, 0D)"),
+        "upper_bound": F.expr(f"least(roc_auc + {_Z_95} * standard_error, 1D)"),
+    }
+    summary = summarise_levels(score_levels(scored, by, once_per), by, error)
+    return summary.where("positive_cases BETWEEN 2 AND row_count - 2").withColumns(bounds)
+
+
 def threshold_metrics(
     scored: DataFrame, threshold: Threshold, by: Sequence[str] = (), once_per: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from riskscope.operators.metrics import score_levels
 from riskscope.operators.picking import best_per_group
 from riskscope.operators.ranges import with_cuts_reached
 from riskscope.schema import SCORE
-from riskscope.settings import check_thresholds
+from riskscope.settings import check_fractions, check_thresholds
 
 # The columns that describe what a threshold flags and catches.
 TRADE_OFF = (
@@ -76,6 +76,34 @@ def best_threshold(swept: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return best_per_group(swept, by, ["f1", "precision", "recall", "threshold"])
 
 
+def cheapest_threshold(
+    swept: DataFrame, miss_cost: float, capacity: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's row of a sweep with the lowest ``cost``, counted in false alarms.
+
+    A missed positive costs ``miss_cost``, and at most the share ``capacity`` of the rows may be
+    flagged. Of equal costs, the one with fewer flags wins. Where no threshold does better than the
+    ``cost_of_no_action``, the threshold is null and nothing is flagged.
+    """
+    check_fractions([capacity])
+    weight = F.lit(float(miss_cost))
+    pays = weight * F.col("true_positive") > F.col("false_positive")
+    worthwhile = pays & (F.col("predicted_positive_count") <= capacity * F.col("row_count"))
+    hits, alarms = (
+        F.when(worthwhile, F.col(name)).otherwise(0) for name in ("true_positive", "false_positive")
+    )
+    choices = swept.select(
+        *by,
+        F.when(worthwhile, F.col("threshold")).alias("threshold"),
+        hits.alias("true_positive"),
+        alarms.alias("false_positive"),
+        (F.expr("row_count - positive_cases") - alarms).alias("true_negative"),
+        (F.col("positive_cases") - hits).alias("false_negative"),
+    ).withColumn("cost", weight * F.col("false_negative") + F.col("false_positive"))
+    best = best_per_group(choices, by, [-F.col("cost"), "threshold"]).withColumns(confusion_rates())
+    return best.withColumn("cost_of_no_action", weight * F.col("positive_cases"))
+
+
 def best_model(
     candidates: DataFrame, family_column: str, id_column: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -45,6 +45,27 @@ def exhaustive_threshold(
     return thresholds.best_threshold(swept, PER_MODEL).join(on_grid, MODEL_ID)
 
 
+def cost_threshold(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Pick each model's threshold by what its errors cost and how many flags can be followed up.
+
+    F1 knows neither. ``miss_cost`` is how many false alarms one missed leaver is worth, and
+    ``capacity`` the largest share that may be flagged.
+    """
+    log = read_cases(spark, data_dir, settings.validation)
+    swept = thresholds.sweep_every_score(log, PER_MODEL, SCORE_ID)
+    best = thresholds.cheapest_threshold(swept, settings.miss_cost, settings.capacity, PER_MODEL)
+    return best.select(
+        MODEL_ID,
+        "threshold",
+        "row_count",
+        "predicted_positive_count",
+        "precision",
+        "recall",
+        "cost",
+        "cost_of_no_action",
+    )
+
+
 def select_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

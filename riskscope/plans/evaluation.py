@@ -16,9 +16,14 @@ from riskscope.sources.tables import read_cases, read_scores, read_table, withou
 PER_MODEL_AND_SPLIT = (MODEL_ID, "split")
 
 
-def score_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each model's copies, bad labels and bad probabilities: what evaluations leave out."""
+def score_contract(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """Count each model's copies, bad labels and bad probabilities: what evaluations leave out.
+
+    With ``enforce``, an empty log or any fault stops the job.
+    """
     log = read_table(spark, data_dir, "model_scores")
+    if enforce:
+        contracts.enforce_score_contract(log, SCORE_ID)
     return contracts.score_contract(log, SCORE_ID, PER_MODEL)
 
 
@@ -58,6 +63,22 @@ def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
     return ranking.select(*PER_MODEL_AND_SPLIT, "row_count", "positive_cases", "roc_auc")
 
 
+def roc_auc_interval(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each ROC-AUC its 95% bounds, to tell real differences and decay from noise."""
+    log = _cases_by_split(spark, data_dir, settings)
+    return metrics.roc_auc_interval(log, PER_MODEL_AND_SPLIT, SCORE_ID).select(
+        *PER_MODEL_AND_SPLIT,
+        "row_count",
+        "positive_cases",
+        "roc_auc",
+        "standard_error",
+        "lower_bound",
+        "upper_bound",
+    )
+
+
 def average_precision(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscope.operators import contracts, features, profile, splits
+from riskscope.operators import contracts, drift, features, profile, splits
 from riskscope.operators.features import FeatureSet
 from riskscope.schema import EMPLOYEE_ID, LABEL, SNAPSHOT_DATE, TARGET
 from riskscope.settings import DEFAULTS, Settings
@@ -12,13 +12,19 @@ from riskscope.sources.outputs import Outputs
 from riskscope.sources.tables import labelled, read_as_stored, read_snapshots, read_table
 
 
-def data_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the violations of each snapshot rule, in the table and in its unchecked update feed."""
+def data_contract(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """Count the violations of each snapshot rule, in the table and in its unchecked update feed.
+
+    With ``enforce``, the first rule that the table breaks stops the job.
+    """
+    snapshots = read_snapshots(spark, data_dir)
+    if enforce:
+        contracts.enforce_data_contract(snapshots)
 
     def check(name: str, rows: DataFrame) -> DataFrame:
         return contracts.data_contract(rows).select(F.lit(name).alias("source_table"), "*")
 
-    table = check("employee_snapshots", read_snapshots(spark, data_dir))
+    table = check("employee_snapshots", snapshots)
     feed = check("snapshot_updates", read_as_stored(spark, data_dir, "snapshot_updates"))
     return table.unionByName(feed)
 
@@ -87,6 +93,14 @@ def leakage_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far each feature has moved since training, to explain a drop in quality."""
+    snapshots = read_snapshots(spark, data_dir)
+    train, *later = settings.periods
+    roles = FeatureSet.of(snapshots.schema)
+    return drift.feature_drift(snapshots, roles, train, later, settings.bands)
+
+
 def chronological_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -97,9 +111,17 @@ def chronological_split(
     return stored.select(EMPLOYEE_ID, SNAPSHOT_DATE, "split")
 
 
-def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each split's size, prevalence and dates, and whether it follows the one before it."""
-    return splits.split_summary(read_snapshots(spark, data_dir), settings.periods)
+def split_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, enforce: bool = False
+) -> DataFrame:
+    """Give each split's size, prevalence and dates, and whether it follows the one before it.
+
+    With ``enforce``, a split that is empty or does not follow stops the job.
+    """
+    snapshots = read_snapshots(spark, data_dir)
+    if enforce:
+        splits.enforce_separation(snapshots, settings.periods)
+    return splits.split_summary(snapshots, settings.periods)
 
 
 def split_separation(

@@ -1,5 +1,6 @@
 """Run settings: the periods of the study, its thresholds and the sizes of its models."""
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -90,6 +91,8 @@ class Settings:
         0.4,
         0.5,
     )
+    miss_cost: float = 5.0
+    capacity: float = 0.2
     bands: int = 10
     top_fractions: tuple[float, ...] = (0.05, 0.1, 0.2)
     minimum_group_size: int = 50
@@ -115,7 +118,10 @@ class Settings:
         check_thresholds([self.operating_threshold, self.baseline_threshold])
         check_thresholds(self.threshold_grid)
         check_fractions(self.top_fractions)
+        check_fractions([self.capacity])
         check_count("bands", self.bands, minimum=2)
+        if not 0 < self.miss_cost < math.inf:
+            raise SettingsError("miss_cost must be a positive number")
         if not 0 < self.learning_rate <= 1:
             raise SettingsError("learning_rate must be above 0 and at most 1")
         for name in _MAY_BE_ZERO:

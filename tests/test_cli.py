@@ -10,7 +10,7 @@ import pytest
 from riskscope import catalog, cli
 from riskscope.errors import SettingsError
 from riskscope.settings import Settings
-from tests.support import column, snapshot, write_table
+from tests.support import column, logged, snapshot, write_table
 
 
 def test_options_override_the_settings_file(spark, odd_dir, tmp_path):
@@ -41,3 +41,20 @@ def test_settings_are_typed_and_checked():
     for values in ({"sead": 7}, {"seed": 7.5}, {"train_end": "2026-02-01"}):
         with pytest.raises(SettingsError):
             cli.settings_from(values)
+
+
+@pytest.mark.parametrize(
+    "job, rule",
+    [
+        ("data_contract", "unique_id"),
+        ("score_contract", "null_labels"),
+        ("split_summary", "empty_split"),
+    ],
+)
+def test_a_check_stops_the_run_only_if_enforced(spark, tmp_path, job, rule):
+    write_table(tmp_path, "employee_snapshots", [snapshot("A"), snapshot("A")])
+    write_table(tmp_path, "snapshot_updates", [])
+    arguments = [job, "--data-dir", write_table(tmp_path, "model_scores", [logged(1, None, 0.5)])]
+    cli.run_any(catalog.jobs(), arguments)
+    with pytest.raises(SystemExit, match=rule):
+        cli.run_any(catalog.jobs(), [*arguments, "--enforce"])

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pytest import approx
 
@@ -68,6 +69,18 @@ def test_tied_scores_and_copies_match_the_definitions(spark):
         assert (row.roc_auc, row.pr_auc) == approx((pairwise_auc(y, p), stepwise_precision(y, p)))
 
 
+def test_the_standard_error_of_roc_auc_follows_from_all_pairs(spark):
+    draw = np.random.default_rng(2)
+    labels = (draw.random(300) < 0.2).astype(int)
+    scores = np.round(draw.random(300) * 0.7 + labels * 0.2, 1)
+    wins = (np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2
+    variance = sum(shares.var(ddof=1) / len(shares) for shares in (wins.mean(0), wins.mean(1)))
+
+    found = metrics.roc_auc_interval(scored_frame(spark, labels.tolist(), scores.tolist())).first()
+    assert found.standard_error == approx(np.sqrt(variance))
+    assert found.upper_bound - found.lower_bound == approx(2 * 1.96 * found.standard_error)
+
+
 def test_the_confusion_matrix_keeps_empty_cells(spark):
     counts = metrics.threshold_metrics(scored_frame(spark, [1, 1, 0], [0.9, 0.8, 0.7]), 0.5)
     cells = metrics.confusion_cells(counts).orderBy("actual", "predicted").collect()

@@ -8,9 +8,11 @@ from riskscope.errors import SizeError
 from riskscope.models import encoder as encoding
 from riskscope.models.encoder import Encoder, Slot
 from riskscope.operators import preparation
+from riskscope.operators.drift import feature_drift
 from riskscope.operators.features import FeatureSet
+from riskscope.settings import DEFAULTS
 from riskscope.sources.local import local_frame
-from tests.support import INF, NAN, column, records
+from tests.support import INF, NAN, TEST_DAY, TRAIN_DAY, column, records
 
 SCHEMA = "id long, x double, same double, never double, team string"
 
@@ -64,6 +66,21 @@ def test_the_encoder_and_the_lineage_lay_slots_out_alike(train, later):
     assert encoder.slots[3] == Slot("team", "a", fill_value=1.0)
 
 
+def test_only_a_shifted_feature_drifts(spark):
+    rows = [
+        (day, float(n), float(n + shift), "a" if n % 2 else None)
+        for day, shift in ((TRAIN_DAY, 0), (TEST_DAY, 50))
+        for n in range(100)
+    ]
+    frame = local_frame(spark, rows, "snapshot_date date, steady double, moved double, team string")
+    train, *later = DEFAULTS.periods
+    found = records(feature_drift(frame, FeatureSet.of(frame.schema), train, later), "feature")
+    assert [row["split"] for row in found] == ["test"] * 3
+    assert [row["missing_rate"] for row in found] == [0, 0, 0.5]
+    assert [row["stability_index"] > 0.25 for row in found] == [True, False, False]
+    assert [row["stability_index"] for row in found[1:]] == approx([0, 0])
+
+
 def test_a_model_with_too_many_inputs_is_refused_and_not_cut(train, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_SLOTS", 2)
     with pytest.raises(SizeError):

@@ -64,3 +64,14 @@ def test_boosting_needs_a_strictly_higher_f1_and_a_forest_cannot_win(spark):
     candidates = local_frame(spark, rows, "study string, id long, family string, f1 double")
     best = records(thresholds.best_model(candidates, "family", "id", ["study"]), "study")
     assert [(row["id"], row["candidate_count"]) for row in best] == [(2, 3), (5, 2)]
+
+
+@pytest.mark.parametrize(
+    "miss_cost, capacity, threshold, cost",
+    [(5, 1.0, 0.4, 2), (5, 0.5, 0.8, 6), (1, 1.0, None, 2), (5, 0.1, None, 10)],
+)
+def test_the_cheapest_threshold_keeps_to_the_capacity(spark, miss_cost, capacity, threshold, cost):
+    scored = scored_frame(spark, [0, 1, 0, 1, 0], [0.9, 0.8, 0.6, 0.4, 0.1])
+    swept = thresholds.sweep_every_score(scored)
+    best = thresholds.cheapest_threshold(swept, miss_cost, capacity).first()
+    assert (best.threshold, best.cost, best.row_count) == (threshold, cost, 5)
