@@ -41,7 +41,8 @@ def run_any(jobs: Mapping[str, Job], arguments: Sequence[str] | None = None) ->
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         text = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+        summary = text.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=text), job)
     options = parser.parse_args(arguments)
     _execute(jobs[options.job], options)
 

@@ -1,6 +1,7 @@
 """Scoring and explaining with a model that is already saved; nothing is fitted here.
 
-The model is the one in ``model_dir`` or, by default, the one in the slot and tree tables.
+The model is the one in ``model_dir`` or, by default, the one in the slot and tree tables. Rows are
+flagged at the ``operating_threshold`` of the settings, so pass the one that was locked for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from riskscope.functions.outcomes import predicted_class
 from riskscope.functions.values import constant_array
 from riskscope.models import shapley, shuffling
+from riskscope.models.boosting import BoostedTrees
 from riskscope.models.store import model_in_service, trees_in_service
 from riskscope.operators import attribution, metrics, quantiles, subgroups
 from riskscope.operators.features import FeatureSet
@@ -31,8 +33,11 @@ def batch_score(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score and flag the whole workforce into the table ``scores``."""
-    model = trees_in_service(spark, data_dir, model_dir)
-    scored = model.with_log_odds(read_snapshots(spark, data_dir))
+    model, snapshots = model_in_service(spark, data_dir, model_dir), read_snapshots(spark, data_dir)
+    if isinstance(model, BoostedTrees):
+        scored = model.with_log_odds(snapshots)
+    else:
+        scored = model.score(snapshots).withColumn("log_odds", F.ln(SCORE) - F.log1p(-F.col(SCORE)))
     flag = predicted_class(settings.operating_threshold).alias("predicted_class")
     scores = scored.select(EMPLOYEE_ID, SNAPSHOT_DATE, "log_odds", SCORE, flag)
     return Outputs(spark, output_dir, "batch_score").table("scores", scores)

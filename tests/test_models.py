@@ -152,6 +152,14 @@ def test_the_round_trip_query_saves_a_model_that_later_jobs_use(spark, study_dir
     assert [row["reloaded_probability"] for row in both] == later
 
 
+@pytest.mark.parametrize("family", ["logistic", "boosting"])
+def test_either_winner_of_a_study_can_score_everyone(spark, study_dir, fitted, tmp_path, family):
+    store.save_model(spark, fitted[family], str(tmp_path))
+    scores = saved_model.batch_score(spark, study_dir, model_dir=str(tmp_path)).toPandas()
+    assert len(scores) == 1800
+    assert list(1 / (1 + np.exp(-scores.log_odds))) == approx(list(scores[SCORE]))
+
+
 def test_only_trees_can_be_explained_by_their_paths(spark, study_dir, fitted, tmp_path):
     store.save_model(spark, fitted["logistic"], str(tmp_path))
     with pytest.raises(SettingsError, match="needs a boosting model"):

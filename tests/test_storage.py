@@ -56,14 +56,11 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_changed_shared_folder_is_followed(spark, tmp_path):
-    before = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        kept = storage.checkpoint(spark.range(3))
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
-    assert kept.count() == 3 and list(tmp_path.rglob("part-*"))
+def test_checkpoints_stay_in_the_shared_folder_if_other_code_points_elsewhere(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    kept = storage.checkpoint(spark.range(3))
+    assert kept.count() == 3 and not list(tmp_path.rglob("part-*"))
+    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
 
 
 def test_a_published_document_is_never_replaced(spark, tmp_path):
