@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskscope.functions.outcomes import has_both_classes
 from riskscope.operators import metrics, thresholds
 from riskscope.operators.calibration import GAP_DECIMALS
-from riskscope.operators.joins import broadcast_if_small
+from riskscope.operators.joins import broadcast_if_small, look_up
 from riskscope.operators.picking import best_per_group
 from riskscope.schema import EMPLOYEE_ID, LABEL, MODEL_ID, SCORE, SCORE_ID
 from riskscope.sources.storage import checkpoint
@@ -38,6 +38,71 @@ def common_cases(cases: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def auc_shortfalls(common: DataFrame) -> DataFrame:
+    """How far each candidate's ROC-AUC is behind its study's leader, and whether that is chance.
+
+    ``common`` comes from :func:`common_cases`. Models that score the same people err together, so
+    the ``standard_error`` is that of the paired differences (DeLong, DeLong and Clarke-Pearson,
+    1988). The lowest model id leads a tie. An employee counts if all candidates logged the same
+    label, and a study needs two of each class.
+    """
+    # This window covers at most one row per model.
+    employee = Window.partitionBy(EMPLOYEE_ID, "study")
+    undisputed = F.min(LABEL).over(employee) == F.max(LABEL).over(employee)
+    cases = common.withColumn("undisputed", undisputed).where("undisputed")
+    narrow = checkpoint(cases.select("study", MODEL_ID, EMPLOYEE_ID, LABEL, SCORE))
+    placed = checkpoint(_with_points(narrow).drop(SCORE))
+
+    # A study's candidates share their pairs, so exact totals rank them as their ROC-AUC does.
+    total = F.sum(F.col("points").cast("decimal(38, 0)")).alias("points")
+    totals = placed.groupBy("study", MODEL_ID).agg(total)
+    leaders = totals.groupBy("study").agg(
+        F.min_by(MODEL_ID, F.struct(-F.col("points"), MODEL_ID)).alias("leader_id")
+    )
+    of_leader = F.max(F.when(F.col(MODEL_ID) == F.col("leader_id"), F.col("points")))
+    paired = placed.join(broadcast_if_small(checkpoint(leaders)), "study")
+    return (
+        paired.withColumn("behind", of_leader.over(employee) - F.col("points"))
+        .groupBy("study", MODEL_ID, "leader_id")
+        .agg(
+            F.expr(f"count_if({LABEL} = 1) AS positives"),
+            F.expr(f"count_if({LABEL} = 0) AS negatives"),
+            F.expr(f"avg(points / 2) FILTER (WHERE {LABEL} = 1) AS pairs_won"),
+            F.expr(f"avg(behind / 2) FILTER (WHERE {LABEL} = 1) AS pairs_behind"),
+            F.expr(f"var_samp(behind / 2) FILTER (WHERE {LABEL} = 1) AS among_positives"),
+            F.expr(f"var_samp(behind / 2) FILTER (WHERE {LABEL} = 0) AS among_negatives"),
+        )
+        .where("positives > 1 AND negatives > 1")
+        .selectExpr(
+            "study",
+            MODEL_ID,
+            "leader_id",
+            "positives + negatives AS row_count",
+            "pairs_won / negatives AS roc_auc",
+            "pairs_behind / negatives AS shortfall",
+            """sqrt((among_positives / negatives + among_negatives / positives)
+                / positives / negatives) AS standard_error""",
+        )
+        .withColumn("z_score", F.try_divide("shortfall", "standard_error"))
+    )
+
+
+def _with_points(cases: DataFrame) -> DataFrame:
+    """Add a case's ``points`` against the other class: 2 per rightly ordered pair, 1 per tie.
+
+    They follow from running totals, so no pair is ever formed.
+    """
+    levels = metrics.score_levels(cases, [MODEL_ID]).to_frame()
+    points = levels.selectExpr(
+        MODEL_ID,
+        SCORE,
+        "2 * (total_negatives - running_negatives) + negatives AS if_positive",
+        "2 * running_positives - positives AS if_negative",
+    )
+    own = f"if({LABEL} = 1, if_positive, if_negative) AS points"
+    return look_up(cases, points, [MODEL_ID, SCORE], EMPLOYEE_ID).selectExpr(*cases.columns, own)
+
+
 def holdout_gap(
     scored: DataFrame, key: str, grid: Sequence[float], once_per: str | None = None
 ) -> DataFrame:

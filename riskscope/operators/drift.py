@@ -1,14 +1,16 @@
-"""How far the features of later rows have moved from those that a model was trained on."""
+"""How far the features and scores of later rows have moved from those a model was built on."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscope.functions.values import observed
+from riskscope.operators.copies import distinct_counts
 from riskscope.operators.features import FeatureSet
-from riskscope.operators.ordering import OrderedGroups
+from riskscope.operators.ordering import with_value_bins
+from riskscope.schema import SCORE, SNAPSHOT_DATE
 from riskscope.settings import Period, check_count
 from riskscope.sources.storage import checkpoint
 
@@ -38,6 +40,52 @@ def feature_drift(
     return _compared(pairs.where("fitted + rows > 0"))
 
 
+def score_drift(
+    log: DataFrame, id_column: str, baseline: Period, by: Sequence[str] = (), bins: int = 10
+) -> DataFrame:
+    """The ``stability_index`` of each group's scores in each month after the baseline period.
+
+    It needs no labels, so it warns a whole horizon before any quality metric can. Scores are binned
+    like the numbers of :func:`feature_drift`, and rows that share an id count once. A group without
+    baseline scores has nothing to be compared with, and gives no rows.
+    """
+    is_later = F.to_date(SNAPSHOT_DATE) > baseline.end
+    month = F.when(is_later, F.trunc(SNAPSHOT_DATE, "month"))
+    scores = log.where(baseline.holds() | is_later).withColumn("month_start", month)
+    levels = (
+        distinct_counts(scores, [*by, "month_start", SCORE], id_column)
+        .groupBy(*by, "month_start", SCORE)
+        .agg(F.sum("rows").alias("rows"))
+        .withColumn("fitted", F.expr("if(month_start IS NULL, rows, 0)"))
+    )
+
+    # The baseline, which has no month, comes last among equal scores, so that all get the same bin.
+    order = [F.col(SCORE), F.isnull("month_start"), F.expr("coalesce(unix_date(month_start), 0)")]
+    in_bins = [F.expr(f"sum(if(value_bin = {number + 1}, rows, 0))") for number in range(bins)]
+    months = (
+        with_value_bins(levels, by, order, "fitted", bins, sample_from=scores)
+        .groupBy(*by, "month_start")
+        .agg(F.array(*in_bins).alias("counts"), F.expr(f"sum(rows * {SCORE}) / sum(rows) AS mean"))
+    )
+
+    # This window covers one row per month.
+    of_baseline = F.max(F.when(F.isnull("month_start"), F.struct("counts", "mean")))
+    return (
+        months.withColumn("baseline", of_baseline.over(Window.partitionBy(*by)))
+        .where("month_start IS NOT NULL AND baseline IS NOT NULL")
+        .selectExpr("*", "inline(arrays_zip(baseline.counts, counts)) AS (fitted, rows)")
+        .where("fitted + rows > 0")
+        .groupBy(*by, "month_start")
+        .agg(
+            F.sum("fitted").alias("baseline_rows"),
+            F.sum("rows").alias("row_count"),
+            _stability_index().alias("stability_index"),
+            F.first("baseline.mean").alias("baseline_mean_score"),
+            F.first("mean").alias("mean_score"),
+        )
+    )
+
+
 def _value_counts(
     rows: DataFrame, values: Sequence[Column | str], periods: Sequence[Period]
 ) -> DataFrame:
@@ -51,38 +99,39 @@ def _value_counts(
 def _in_bins(counts: DataFrame, train: str, bins: int) -> DataFrame:
     """Merge the counts of numbers into bins of about equally many training rows."""
     counts = checkpoint(counts)
-    ordered = OrderedGroups.of(counts.where("value IS NOT NULL"), ["feature"], [F.col("value")])
-    running = ordered.with_running_totals({"fitted": F.col(train)}).to_frame()
-    below = f"(running_fitted - {train}) * {bins} div greatest(total_fitted, 1)"
-    binned = running.withColumn("value", F.expr(f"least({below}, {bins - 1})"))
+    known = counts.where("value IS NOT NULL")
+    binned = with_value_bins(known, ["feature"], [F.col("value")], train, bins)
     periods = [name for name in counts.columns if name not in ("feature", "value")]
     return (
-        binned.select(*counts.columns)
+        binned.select("feature", F.col("value_bin").alias("value"), *periods)
         .unionByName(counts.where("value IS NULL"))
         .groupBy("feature", F.col("value").cast("string").alias("value"))
         .agg(*(F.sum(period).alias(period) for period in periods))
     )
 
 
+def _stability_index() -> Column:
+    """An aggregate over bins with their ``fitted`` and their later ``rows``.
+
+    The shares of either side add up to 1, so the totals cancel out of the logarithm.
+    """
+    fitted, later = F.col("fitted") + 0.5, F.col("rows") + 0.5
+    ratio = F.ln(later / fitted)
+    return F.sum(later * ratio) / F.sum(later) - F.sum(fitted * ratio) / F.sum(fitted)
+
+
 def _compared(pairs: DataFrame) -> DataFrame:
-    """The shares of either side add up to 1, so the totals cancel out of the logarithm."""
-    ratio = "ln((rows + 0.5D) / (fitted + 0.5D))"
-
-    def mean_ratio(side: str) -> str:
-        return f"sum(({side} + 0.5D) * {ratio}) / sum({side} + 0.5D)"
-
-    def missing_share(side: str) -> str:
-        return f"try_divide(sum(if(value IS NULL, {side}, 0)), sum({side}))"
-
-    figures = {
-        "train_rows": "sum(fitted)",
-        "row_count": "sum(rows)",
-        "stability_index": f"{mean_ratio('rows')} - {mean_ratio('fitted')}",
-        "train_missing_rate": missing_share("fitted"),
-        "missing_rate": missing_share("rows"),
-    }
+    def missing_share(side: str) -> Column:
+        return F.expr(f"try_divide(sum(if(value IS NULL, {side}, 0)), sum({side}))")
+
     return (
         pairs.groupBy("split", "feature")
-        .agg(*(F.expr(f"{formula} AS {name}") for name, formula in figures.items()))
+        .agg(
+            F.sum("fitted").alias("train_rows"),
+            F.sum("rows").alias("row_count"),
+            _stability_index().alias("stability_index"),
+            missing_share("fitted").alias("train_missing_rate"),
+            missing_share("rows").alias("missing_rate"),
+        )
         .where("train_rows > 0 AND row_count > 0")
     )

@@ -15,6 +15,7 @@ from riskscope.functions.outcomes import (
     squared_error,
     threshold_column,
 )
+from riskscope.functions.uncertainty import Z_95
 from riskscope.operators.copies import class_counts, class_tallies
 from riskscope.operators.ordering import OrderedGroups
 from riskscope.schema import LABEL, SCORE
@@ -35,9 +36,6 @@ METRIC_RECORD = (
     *CONFUSION_COUNTS,
 )
 
-# A normal value lies within this many deviations of its mean 95% of the time.
-_Z_95 = 1.96
-
 # Aggregates over score levels. Counts are multiplied as doubles, since pairs overflow a long.
 _RANKING = {
     "roc_auc": """try_divide(
@@ -122,8 +120,8 @@ def roc_auc_interval(
     sides = variance_of_mean("positives", "negatives"), variance_of_mean("negatives", "positives")
     error = F.expr(f"sqrt({' + '.join(sides)}) AS standard_error")
     bounds = {
-        "lower_bound": F.expr(f"greatest(roc_auc - {_Z_95} * standard_error, 0D)"),
-        "upper_bound": F.expr(f"least(roc_auc + {_Z_95} * standard_error, 1D)"),
+        "lower_bound": F.expr(f"greatest(roc_auc - {Z_95} * standard_error, 0D)"),
+        "upper_bound": F.expr(f"least(roc_auc + {Z_95} * standard_error, 1D)"),
     }
     summary = summarise_levels(score_levels(scored, by, once_per), by, error)
     return summary.where("positive_cases BETWEEN 2 AND row_count - 2").withColumns(bounds)

@@ -14,7 +14,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskscope.functions.sql_text import quoted
 from riskscope.operators.ranges import sample_cuts, with_cuts_reached
+from riskscope.settings import check_count
 
 _RANGE, _GROUP = "_range", "_group"
 
@@ -135,3 +137,24 @@ def with_positions(
 ) -> DataFrame:
     """Add ``position``, from 1 within each group by the ascending keys, and ``group_size``."""
     return OrderedGroups.of(frame, by, order, sample_from).with_positions().to_frame()
+
+
+def with_value_bins(
+    counts: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    weight: str,
+    bins: int,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``value_bin``, from 1 to ``bins``, by the share of the group's weight before each row.
+
+    Each row stands for ``weight`` rows of one value. Equal values therefore share a bin, and a
+    frequent one leaves the bins after it empty.
+    """
+    check_count("bins", bins, minimum=2)
+    ordered = OrderedGroups.of(counts, by, order, sample_from)
+    running = ordered.with_running_totals({"weight": F.col(weight)}).to_frame()
+    before = f"(running_weight - {quoted(weight)}) * {bins} div greatest(total_weight, 1)"
+    binned = running.withColumn("value_bin", F.expr(f"least({before} + 1, {bins})"))
+    return binned.drop("running_weight", "total_weight")

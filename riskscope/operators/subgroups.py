@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscope.functions.outcomes import CONFUSION_COUNTS, Threshold
+from riskscope.functions.uncertainty import gap_z_score, wilson_bounds
 from riskscope.operators import calibration, metrics
+from riskscope.operators.joins import broadcast_if_small
 from riskscope.operators.ordering import OrderedGroups
 from riskscope.operators.picking import top_lists
 from riskscope.settings import check_count
@@ -37,6 +39,13 @@ SUBGROUP_RECORD = (
 # A grouping column with one value, which lets a whole group be measured along with its subgroups.
 _EVERYONE = "_everyone"
 
+# Three rates, each the flagged share of some cases: all of them, the positives, the negatives.
+_FLAGGED_SHARES = """stack(3,
+    'predicted_positive_rate', predicted_positive_count, row_count,
+    'recall', true_positive, positive_cases,
+    'false_positive_rate', false_positive, row_count - positive_cases
+) AS (metric, flagged_count, case_count)"""
+
 
 def subgroup_metrics(
     scored: DataFrame,
@@ -116,6 +125,48 @@ def subgroup_calibration(
     return summary.where(~is_overall).join(overall, "_group").drop("_group")
 
 
+def subgroup_disparity(
+    scored: DataFrame,
+    group_columns: Sequence[str],
+    threshold: Threshold,
+    minimum_size: int,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Flag rate, recall and false positive rate of each large enough subgroup, against the rest.
+
+    Each ``metric`` that has cases is a row, with its ``rate`` and 95% bounds, the ``rest_rate`` of
+    everyone outside the subgroup, and the ``z_score`` of the gap. Rows are treated as independent.
+    About one z-score in twenty lies beyond 2 by chance, so many subgroups call for a higher bar.
+    """
+    stacked = _stacked(scored.withColumn(_EVERYONE, F.lit("")), [*group_columns, _EVERYONE])
+    counts = metrics.threshold_metrics(stacked, threshold, [*by, *SUBGROUP])
+    shares = counts.select(*by, *SUBGROUP, "row_count", F.expr(_FLAGGED_SHARES))
+    measured = checkpoint(_large_enough(shares, minimum_size).where("case_count > 0"))
+
+    # As one struct, null group values match in the join.
+    keyed = measured.withColumn("_measure", F.struct(*by, "metric"))
+    is_overall = F.col("group_column") == _EVERYONE
+    overall = keyed.where(is_overall).selectExpr(
+        "_measure", "flagged_count AS all_flagged", "case_count AS all_cases"
+    )
+    compared = keyed.where(~is_overall).join(broadcast_if_small(overall), "_measure")
+
+    flagged, cases = F.col("flagged_count"), F.col("case_count")
+    all_flagged, all_cases = F.col("all_flagged"), F.col("all_cases")
+    lower, upper = wilson_bounds(flagged, cases)
+    return compared.select(
+        *by,
+        *SUBGROUP,
+        "metric",
+        cases,
+        (flagged / cases).alias("rate"),
+        lower.alias("lower_bound"),
+        upper.alias("upper_bound"),
+        F.try_divide(all_flagged - flagged, all_cases - cases).alias("rest_rate"),
+        gap_z_score(flagged, cases, all_flagged, all_cases).alias("z_score"),
+    )
+
+
 def extremes(subgroups: DataFrame, by: Sequence[str] = (), length: int = 3) -> DataFrame:
     """The subgroups with the best and the worst recall and with the most false alarms."""
     everyone, recall = F.lit(True), F.col("recall")

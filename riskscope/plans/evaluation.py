@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.functions.outcomes import has_both_classes
-from riskscope.operators import comparison, contracts, curves, estimates, metrics, quantiles
+from riskscope.operators import comparison, contracts, curves, drift, estimates, metrics, quantiles
 from riskscope.operators.splits import split_of
 from riskscope.plans.inputs import PER_MODEL
 from riskscope.schema import MODEL_ID, SCORE, SCORE_ID, SNAPSHOT_DATE
@@ -110,6 +110,15 @@ def model_comparison(
     )
 
 
+def candidate_shortfalls(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test each candidate's validation ROC-AUC against its study's best, on the same employees."""
+    log = read_cases(spark, data_dir, settings.validation)
+    common = comparison.common_cases(log, read_table(spark, data_dir, "model_registry"))
+    return comparison.auc_shortfalls(common)
+
+
 def monthly_performance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -132,6 +141,12 @@ def monthly_performance(
     )
 
 
+def score_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how far each model's monthly scores have moved since validation, without any labels."""
+    log = read_scores(spark, data_dir)
+    return drift.score_drift(log, SCORE_ID, settings.validation, PER_MODEL, settings.bands)
+
+
 def holdout_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much of each model's validation quality is lost in the test period."""
     in_either = settings.validation.holds() | settings.test.holds()

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscope.functions.outcomes import is_flagged
-from riskscope.operators import attribution, predictions
+from riskscope.operators import attribution, effects, predictions
+from riskscope.operators.features import FeatureSet
+from riskscope.operators.joins import look_up
 from riskscope.plans.inputs import PER_MODEL, logged_contributions, logged_encoder
 from riskscope.schema import EMPLOYEE_ID, FEATURES, LABEL, MODEL_ID, SCORE, SCORE_ID
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
-from riskscope.sources.tables import read_cases, read_scores, read_table
+from riskscope.sources.tables import read_cases, read_scores, read_snapshots, read_table
 
 _SCORE_COLUMNS = (SCORE_ID, MODEL_ID, EMPLOYEE_ID, LABEL, SCORE)
 
@@ -67,6 +69,20 @@ def error_drivers(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
 
 
+def feature_effects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which values of each feature raise each explained model's scores, and which lower them.
+
+    Values come from the employee's snapshot as it is now, and are missing if there is none.
+    """
+    contribution_of = {name: f"{name}_contribution" for name in FEATURES}
+    log = read_scores(spark, data_dir)
+    explained = _explained(log, data_dir).withColumnsRenamed(contribution_of)
+    employees = read_snapshots(spark, data_dir).select(EMPLOYEE_ID, *FEATURES)
+    rows = look_up(explained, employees, [EMPLOYEE_ID], SCORE_ID, sample_from=log)
+    features = FeatureSet.of(employees.schema)
+    return effects.feature_effects(rows, features, contribution_of, PER_MODEL, settings.bands)
+
+
 def _explained(log: DataFrame, data_dir: str) -> DataFrame:
     """Both sides drop their copies by score id, so the join needs no shuffle of its own."""
     scores = log.select(*_SCORE_COLUMNS).dropDuplicates([SCORE_ID])

@@ -86,6 +86,16 @@ def subgroup_calibration(
     ).withColumnRenamed("overall_calibration_error", "model_calibration_error")
 
 
+def subgroup_disparity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test each group's flag and error rates against everyone else's, to tell gaps from noise."""
+    cases = with_employee_columns(read_cases(spark, data_dir), data_dir, TEXT_FEATURES)
+    return subgroups.subgroup_disparity(
+        cases, TEXT_FEATURES, settings.operating_threshold, settings.minimum_group_size, PER_MODEL
+    )
+
+
 def _rates(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     cases = with_employee_columns(read_cases(spark, data_dir), data_dir, TEXT_FEATURES)
     return subgroups.subgroup_rates(
