@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope import cli
-from riskscope.errors import SettingsError
+from riskscope.errors import ContractError, SettingsError
 from riskscope.functions.outcomes import CONFUSION_COUNTS
 from riskscope.jobs.study import Study, lock_of, read_lock, write_test_results
 from riskscope.models import store
@@ -17,7 +17,7 @@ from riskscope.operators import lift, subgroups
 from riskscope.operators.predictions import with_errors
 from riskscope.operators.thresholds import LOCKABLE_FAMILIES
 from riskscope.schema import EMPLOYEE_ID, SNAPSHOT_DATE
-from riskscope.settings import DEFAULTS, Settings
+from riskscope.settings import DEFAULTS, Period, Settings
 from riskscope.sources import storage
 from riskscope.sources.outputs import Outputs, json_text
 
@@ -30,11 +30,14 @@ def full_study_run(
     """Fit, select, lock, diagnose, evaluate on the test period, and save the winner.
 
     Run again into the same folder, it picks up after the last finished stage. A lock, once written,
-    is never replaced: a new decision needs a new folder.
+    is never replaced: a new decision needs a new folder. So do other settings, and any change to
+    the rows that an earlier stage has used.
     """
     study = Study.open(spark, data_dir, settings, settings.validation, settings.test)
     stages = _Stages(spark, study, Outputs(spark, output_dir, "full_study_run"))
     stages.pin_settings()
+    stages.pin_rows(settings.train)
+    stages.pin_rows(settings.validation)
     for stage in (
         stages.fit_candidates,
         stages.write_lock,
@@ -56,11 +59,15 @@ class _Stages:
 
     def pin_settings(self) -> None:
         """Refuse to mix stages that were run with different settings."""
-        path, wanted = self.outputs.path("settings.json"), json_text(asdict(self.study.settings))
-        storage.publish_text(self.spark, path, wanted)
-        if storage.read_text(self.spark, path) != wanted:
+        if not self._pin("settings.json", json_text(asdict(self.study.settings))):
             raise SettingsError(f"the study in {self.outputs.folder} began with other settings")
 
+    def pin_rows(self, period: Period) -> None:
+        """Refuse to mix stages that saw different rows in the period."""
+        if not self._pin(f"_fingerprints/{period.name}", self.study.fingerprint(period)):
+            detail = f"the study in {self.outputs.folder} has used other {period.name} rows"
+            raise ContractError("changed_rows", detail)
+
     def once(self, stage: Callable[[], None]) -> None:
         """Run a stage unless an earlier run has finished it."""
         marker = self.outputs.path(f"_finished/{stage.__name__}")
@@ -94,11 +101,14 @@ class _Stages:
         )
 
     def evaluate_test(self) -> None:
+        """Until this stage begins, test rows may still change, as when their outcomes come in."""
         lock = self._lock()
+        self.pin_rows(self.study.settings.test)
         write_test_results(self.study, self._candidate(lock.family), lock, self.outputs)
 
     def save_winner(self) -> None:
         lock = self._lock()
+        self.pin_rows(self.study.settings.test)
         winner = self._candidate(lock.family)
         digest = store.save_model(self.spark, winner, self.outputs.path("model"))
         metadata = self.study.metadata(lock, digest, self._test_metrics().first())
@@ -119,6 +129,12 @@ class _Stages:
             *CONFUSION_COUNTS,
         )
 
+    def _pin(self, name: str, text: str) -> bool:
+        """Record the text unless an earlier run has recorded one; true if the record equals it."""
+        path = self.outputs.path(name)
+        storage.publish_text(self.spark, path, text)
+        return storage.read_text(self.spark, path) == text
+
     def _candidate(self, family: str) -> Model:
         return store.load_model(self.spark, self.outputs.path(f"candidates/{family}"))
 

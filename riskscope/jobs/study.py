@@ -14,6 +14,7 @@ from riskscope.models import store, training
 from riskscope.models.training import Model, Trainer
 from riskscope.operators import contracts, lift, locks, metrics, splits, thresholds
 from riskscope.operators.features import FeatureSet
+from riskscope.operators.fingerprint import fingerprint
 from riskscope.operators.predictions import with_predictions
 from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE, SNAPSHOT_DATE, TABLES, TARGET
 from riskscope.settings import Period, Settings
@@ -57,6 +58,11 @@ class Study:
         """A period's labelled rows."""
         return labelled(self.snapshots, period)
 
+    def fingerprint(self, period: Period) -> str:
+        """A digest of all that the study uses of a period's labelled rows."""
+        used = EMPLOYEE_ID, SNAPSHOT_DATE, LABEL, *self.features.names
+        return fingerprint(self.rows(period).select(*used))
+
     def require_both_classes(self, period: Period) -> None:
         """Stop, before anything is fitted, if ranking metrics would be undefined in the period."""
         found = self.splits[period.name]
@@ -112,6 +118,7 @@ class Study:
             "feature_list": self.features.names,
             "excluded_feature_list": self.features.excluded,
             "data_dir": str(self.data_dir),
+            "training_fingerprint": self.fingerprint(self.settings.train),
             "splits": {
                 row.split: {"start": row.first_date, "end": row.last_date, "rows": row.row_count}
                 for row in observed

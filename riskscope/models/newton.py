@@ -5,6 +5,7 @@ those sums up, and only one small linear system per regression is solved outside
 Newton's method needs about seven passes where L-BFGS needs a hundred for the same accuracy.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Convergence is quadratic, so after a step this small the remaining error is about its square.
 FINAL_STEP = 1e-5
 
@@ -65,6 +68,8 @@ def minimise_log_loss(
             break
         sums = _summed_derivatives(design, {key: searches[key].trial for key in unfinished})
         unfinished = {key for key in unfinished if not searches[key].advance(sums[key], penalty)}
+    if unfinished:
+        log.warning("regressions %s did not converge in %d passes", sorted(unfinished), max_passes)
     return {key: search.trial for key, search in searches.items()}
 
 

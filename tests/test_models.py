@@ -67,6 +67,11 @@ def test_logistic_regression_reaches_the_optimum(spark, odd_dir, monkeypatch, so
     assert [found[row[EMPLOYEE_ID]] for row in everyone] == approx(expected, abs=error)
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(spark, study_dir, caplog):
+    trainer_of(spark, study_dir, replace(DEFAULTS, logistic_iterations=2)).logistic()
+    assert "did not converge in 2 passes" in caplog.text
+
+
 def test_boosted_trees_score_as_mllib_does(spark, study_dir):
     trainer = trainer_of(spark, study_dir)
     rows = labelled(read_snapshots(spark, study_dir))

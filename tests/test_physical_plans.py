@@ -20,13 +20,17 @@ def plan_of(spark, data_dir: str, name: str) -> str:
 @pytest.mark.parametrize(
     "name",
     [
+        "candidate_shortfalls",
         "equal_count_bands",
         "error_table",
+        "feature_effects",
         "local_explanations",
         "monthly_performance",
         "predictions",
         "roc_curve",
         "score_distribution",
+        "score_drift",
+        "subgroup_disparity",
         "subgroup_metrics",
         "threshold_sweep",
     ],

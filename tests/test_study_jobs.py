@@ -27,6 +27,7 @@ from riskscope.schema import EMPLOYEE_ID, FEATURES, LABEL, SCORE, TARGET
 from tests.support import (
     SMALL_MODELS,
     TEST_DAY,
+    TRAIN_DAY,
     VALIDATION_DAY,
     column,
     lock,
@@ -237,6 +238,7 @@ def test_the_final_model_is_saved_with_its_metadata(spark, study_dir, scores, tm
     assert summary.model_sha256 == store.recorded_checksum(spark, str(tmp_path / "model"))
     assert metadata["parameters"]["trees"] == SMALL_MODELS.boosting_trees
     assert (metadata["random_seed"], metadata["prediction_horizon_days"]) == (42, 90)
+    assert metadata["training_fingerprint"].startswith("1200-")
     reloaded = saved_model.predictions(spark, study_dir, model_dir=str(tmp_path / "model"))
     assert column(reloaded, SCORE, EMPLOYEE_ID) == approx(predicted)
 
@@ -264,6 +266,25 @@ def test_a_stopped_study_resumes_with_its_lock(spark, study_dir, scores, tmp_pat
         full_study.full_study_run(spark, study_dir, str(output), replace(SMALL_MODELS, seed=1))
 
 
+@pytest.mark.parametrize(
+    "day, refused", [(TRAIN_DAY, "train"), (VALIDATION_DAY, "validation"), (TEST_DAY, None)]
+)
+def test_a_study_resumes_only_on_the_rows_it_began_with(spark, tmp_path, monkeypatch, day, refused):
+    def stop(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(full_study.Study, "fit", stop)
+    data_dir = write_table(tmp_path, "employee_snapshots", workforce(90))
+    with pytest.raises(InterruptedError):
+        full_study.full_study_run(spark, data_dir, str(tmp_path / "out"))
+
+    late = snapshot("late", snapshot_date=day, **{TARGET: 1})
+    write_table(tmp_path, "employee_snapshots", [late])
+    refusal = pytest.raises(ContractError, match=f"other {refused} rows")
+    with refusal if refused else pytest.raises(InterruptedError):
+        full_study.full_study_run(spark, data_dir, str(tmp_path / "out"))
+
+
 def test_test_rows_have_no_say_in_the_decision(spark, study_dir, tmp_path):
     altered = [
         row | {TARGET: 1 - row[TARGET], "age": 99} if row["snapshot_date"] >= TEST_DAY else row
