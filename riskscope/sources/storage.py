@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskscope.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def join(folder: str, *names: str) -> str:
@@ -41,6 +42,41 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), "riskscope", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, removed with all it holds when the block ends."""
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
+
+
+def write_table(frame: DataFrame, path: str) -> None:
+    """Write a new Parquet table, and free the shuffle files that led to it at once.
+
+    So a job of many steps needs scratch disk for one step at a time.
+    """
+    conf = frame.sparkSession.conf
+    usual = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, usual)
+
+
+def materialise(frame: DataFrame, folder: str) -> DataFrame:
+    """Compute a frame once, into a new table below a folder that executors share.
+
+    Unlike a checkpoint, the table can be counted and read by column cheaply.
+    """
+    path = join(folder, uuid.uuid4().hex)
+    write_table(frame, path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -94,9 +130,14 @@ def file_digests(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 document."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(content))
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
