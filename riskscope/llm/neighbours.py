@@ -107,7 +107,7 @@ def calibrate(
         for batch in batches:
             yield from _nearest(ids, sample, pa.table(batch), k).to_batches()
 
-    truth = _best(index.rows.mapInArrow(scan, _FOUND), k).toArrow()
+    truth = _best(index.rows.mapInArrow(scan, _FOUND).distinct(), k).toArrow()
     if len(truth) == 0:
         return Calibration(1, 1.0)
     turn_of = np.argsort(index.preferences(sample), axis=1)
