@@ -26,7 +26,8 @@ def jobs() -> dict[str, Job]:
 
 def sql_for(job: Job) -> str | None:
     """DuckDB SQL over the input tables for the job's result at default settings, if it has any."""
-    package = job.__module__.rpartition(".")[0]
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text("utf-8") if statement.is_file() else None
 

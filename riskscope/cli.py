@@ -20,7 +20,7 @@ type Job = Callable[..., DataFrame]
 _PATHS = {
     "data_dir": "folder that holds the input tables",
     "output_dir": "folder to write to; use the same one again to replace or resume",
-    "model_dir": "a model that an earlier job saved, in place of the slot and tree tables",
+    "model_dir": "a model that an earlier job saved, in place of a new fit or the tree tables",
     "study_dir": "the output folder of a study that saved its model, in place of the logs",
     "lock_path": "a lock that an earlier job wrote, in place of the model_locks table",
     "exports": "CSV files to load, in place of the snapshot_lines table",

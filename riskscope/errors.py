@@ -27,3 +27,7 @@ class ChecksumError(RiskscopeError):
 
 class SizeError(RiskscopeError):
     """Something that has to fit in one process is larger than its stated bound."""
+
+
+class ConvergenceError(RiskscopeError):
+    """A fit used up its passes without reaching its optimum."""

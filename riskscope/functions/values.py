@@ -1,6 +1,7 @@
 """Missing values, constants, guarded division and ordered rule checks."""
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -19,6 +20,15 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 
 
+def constant_lookup(numbers: Mapping[str, int], text: Column) -> Column:
+    """The number of a text, or null. A map literal is searched in turn, so this hashes it first."""
+    buckets = [{} for _ in range(len(numbers) // 2 + 1)]
+    for key, number in numbers.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = number
+    bucket = (F.crc32(text) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(constant_array(buckets, "map<string, int>"), bucket), text)
+
+
 def fails(condition: Column) -> Column:
     """Whether a condition is false or null: an unknown never passes a check."""
     return ~condition.eqNullSafe(True)

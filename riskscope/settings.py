@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskscope.errors import SettingsError
-from riskscope.schema import SNAPSHOT_DATE
+from riskscope.schema import EMPLOYEE_ID, SNAPSHOT_DATE, TARGET
 
 _MAY_BE_ZERO = ("horizon_days", "outcome_window_days", "poll_seconds")
 _AT_LEAST_ONE = (
@@ -22,7 +22,16 @@ _AT_LEAST_ONE = (
     "boosting_trees",
     "boosting_depth",
     "files_per_batch",
+    "table_buckets",
+    "top_features",
+    "max_model_inputs",
+    "max_tree_nodes",
+    "max_model_entries",
 )
+_CHOICES = {
+    "threshold_source": ("model", "settings"),
+    "permutation_metric": ("average_precision", "roc_auc", "negative_brier_score"),
+}
 
 
 @dataclass(frozen=True)
@@ -67,6 +76,11 @@ def check_count(name: str, value: int, minimum: int = 1) -> None:
 class Settings:
     """Everything that a run can be configured with. Each field is also a command-line option."""
 
+    # What the snapshots call their id, date and label. Results always use the standard names.
+    id_column: str = EMPLOYEE_ID
+    date_column: str = SNAPSHOT_DATE
+    label_column: str = TARGET
+
     train_end: date = date(2025, 12, 31)
     validation_start: date = date(2026, 1, 1)
     validation_end: date = date(2026, 3, 31)
@@ -75,6 +89,8 @@ class Settings:
     horizon_days: int = 90
     backtest_months: int = 6
 
+    # A model that was saved with a locked threshold flags at that, unless the source is "settings".
+    threshold_source: str = "model"
     operating_threshold: float = 0.125
     baseline_threshold: float = 0.5
     threshold_grid: tuple[float, ...] = (
@@ -97,6 +113,8 @@ class Settings:
     top_fractions: tuple[float, ...] = (0.05, 0.1, 0.2)
     minimum_group_size: int = 50
     permutation_repeats: int = 20
+    permutation_metric: str = "average_precision"
+    top_features: int = 10
 
     seed: int = 42
     logistic_iterations: int = 1000
@@ -105,7 +123,15 @@ class Settings:
     boosting_trees: int = 100
     boosting_depth: int = 3
     learning_rate: float = 0.1
+    tree_bins: int = 32
+
+    # A model has to fit in one process. A larger one is refused with SizeError, never cut down.
+    # Entries are those of its explanation tables, or the pairs of its inputs that occur together.
+    max_model_inputs: int = 250_000
+    max_tree_nodes: int = 200_000
+    max_model_entries: int = 20_000_000
 
+    table_buckets: int = 4
     outcome_window_days: int = 120
     files_per_batch: int = 1000
     poll_seconds: int = 0
@@ -120,6 +146,12 @@ class Settings:
         check_fractions(self.top_fractions)
         check_fractions([self.capacity])
         check_count("bands", self.bands, minimum=2)
+        check_count("tree_bins", self.tree_bins, minimum=2)
+        if len(self.roles) < 3:
+            raise SettingsError("the id, the date and the label must be three different columns")
+        for name, choices in _CHOICES.items():
+            if getattr(self, name) not in choices:
+                raise SettingsError(f"{name} must be one of {', '.join(choices)}")
         if not 0 < self.miss_cost < math.inf:
             raise SettingsError("miss_cost must be a positive number")
         if not 0 < self.learning_rate <= 1:
@@ -129,6 +161,12 @@ class Settings:
         for name in _AT_LEAST_ONE:
             check_count(name, getattr(self, name))
 
+    @property
+    def roles(self) -> dict[str, str]:
+        """The standard name of each of the three columns that have a role."""
+        named = self.id_column, self.date_column, self.label_column
+        return dict(zip(named, (EMPLOYEE_ID, SNAPSHOT_DATE, TARGET), strict=True))
+
     @property
     def train(self) -> Period:
         """The period that preprocessing and models are fitted on."""

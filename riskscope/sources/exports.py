@@ -2,25 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from riskscope.operators.joins import broadcast_if_small
 from riskscope.operators.ordering import OrderedGroups
 from riskscope.schema import SNAPSHOTS
+from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.storage import checkpoint
 
 
-def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_snapshot_csv(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A headered CSV file or folder, with its columns in any order; a bad field is an error.
 
     Known columns get their declared types. Only if there are others is a pass spent on inference.
     Empty fields are null.
     """
     dialect = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+    declared = {field.name: field.dataType for field in SNAPSHOTS}
+    declared |= {name: declared[standard] for name, standard in settings.roles.items()}
     found = spark.read.csv(path, **dialect).schema
-    if set(found.names) - set(SNAPSHOTS.names):
+    if set(found.names) - set(declared):
         found = spark.read.csv(path, inferSchema=True, **dialect).schema
-    fields = [SNAPSHOTS[field.name] if field.name in SNAPSHOTS.names else field for field in found]
+    fields = [StructField(field.name, declared.get(field.name, field.dataType)) for field in found]
     return spark.read.csv(path, StructType(fields), enforceSchema=False, mode="FAILFAST", **dialect)
 
 

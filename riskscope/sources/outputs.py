@@ -28,10 +28,14 @@ _CSV_DIALECT = {
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _LOGGED_ROWS = 50
 
+# Fields may hold line breaks, so a CSV file cannot be split and is read by a single task.
+CSV_FILE_ROWS = 500_000
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write headered CSV. A null is an empty field and empty text is a pair of quotes."""
-    frame.write.mode("overwrite").options(**_CSV_DIALECT, **_MICROSECONDS).csv(path)
+    writer = frame.write.mode("overwrite").option("maxRecordsPerFile", CSV_FILE_ROWS)
+    writer.options(**_CSV_DIALECT, **_MICROSECONDS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,9 +1,12 @@
 """The shared folder, reliable checkpoints, and small files on any file system Spark can reach."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; also turns on checkpointing into it.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a session on a single machine may leave
-    it unset, and then gets a temporary folder.
+    it unset, and then gets a temporary folder that lasts as long as this process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -33,7 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
     if in_use is None:
         if not context.master.startswith("local"):
             raise SettingsError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskscope-"))
+        temporary = tempfile.mkdtemp(prefix="riskscope-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -42,15 +47,31 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), "riskscope", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@dataclass
+class NewFolder:
+    """A folder under a name that was just made up. Set ``keep`` to let it outlast its block."""
+
+    path: str
+    keep: bool = False
+
+
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared one, removed with all it holds when the block ends."""
-    folder = fresh_folder(spark, purpose)
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[NewFolder]:
+    """A new folder below the parent, removed when the block ends unless it is to be kept."""
+    folder = NewFolder(join(parent, f"{prefix}-{uuid.uuid4().hex}"))
+    system, location = _resolve(spark, folder.path)
     try:
         yield folder
     finally:
-        system, location = _resolve(spark, folder)
-        system.delete(location, True)
+        if not folder.keep:
+            system.delete(location, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, removed with all it holds when the block ends."""
+    with new_folder(spark, join(shared_folder(spark), "riskscope"), purpose) as folder:
+        yield folder.path
 
 
 def write_table(frame: DataFrame, path: str) -> None:
@@ -104,6 +125,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder; 0 if it is not there."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is not there."""
     system, location = _resolve(spark, folder)
@@ -140,6 +167,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a sorted column of text as one document, which no process holds in memory."""
+    spark = lines.sparkSession
+    with scratch_folder(spark, "lines") as folder:
+        lines.write.text(folder)
+        parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
+        system, location = _resolve(spark, path)
+        with closing(system.create(location, True)) as document:
+            for name in sorted(parts, key=lambda name: int(name.split("-")[1])):
+                source, part = _resolve(spark, join(folder, name))
+                with closing(source.open(part)) as stream:
+                    stream.transferTo(document)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a document appear whole or not at all. One that is already there stays as it is."""
     if exists(spark, path):

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskscope.errors import ContractError
 from riskscope.functions.outcomes import is_binary, is_probability
 from riskscope.schema import LABEL, MODEL_ID, SCORE, SCORE_ID, TABLES, TARGET
-from riskscope.settings import Period
+from riskscope.settings import DEFAULTS, Period, Settings
 from riskscope.sources import storage
 from riskscope.sources.exports import read_snapshot_csv
 
@@ -24,16 +25,31 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The snapshot table, from Parquet or else from a headered ``employee_snapshots.csv``.
 
-    Columns beyond the required ones may come and go.
+    Columns beyond the required ones may come and go. A CSV file is parsed once, into Parquet.
     """
     as_csv = storage.join(data_dir, "employee_snapshots.csv")
     has_parquet = storage.exists(spark, table_path(data_dir, "employee_snapshots"))
     if not has_parquet and storage.exists(spark, as_csv):
-        return read_snapshot_csv(spark, as_csv)
-    return read_as_stored(spark, data_dir, "employee_snapshots")
+        parsed = read_snapshot_csv(spark, as_csv, settings)
+        stored = storage.materialise(parsed, storage.fresh_folder(spark, "snapshots"))
+    else:
+        stored = read_as_stored(spark, data_dir, "employee_snapshots")
+    return with_standard_roles(stored, settings)
+
+
+def with_standard_roles(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Give the id, date and label columns that the settings name their standard names.
+
+    A column that has a standard name without having that role is left out.
+    """
+    renamed = {name: standard for name, standard in settings.roles.items() if name != standard}
+    if absent := [name for name in renamed if name not in rows.columns]:
+        raise ContractError("required_columns", f"the table lacks {', '.join(absent)}")
+    kept = rows.drop(*(set(renamed.values()) - set(renamed))) if renamed else rows
+    return kept.toDF(*(renamed.get(name, name) for name in kept.columns)) if renamed else rows
 
 
 def labelled(snapshots: DataFrame, period: Period | None = None) -> DataFrame:

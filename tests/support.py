@@ -29,6 +29,7 @@ SMALL_MODELS = Settings(boosting_trees=8, forest_trees=8, forest_depth=5, permut
 
 def shared_tables(name: str) -> str:
     """One of the folders of generated tables."""
+    assert "TEST_DATA_DIR" in os.environ, "set TEST_DATA_DIR to the folder of generated tables"
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -147,6 +148,14 @@ def written_csv(spark: SparkSession, folder: Path, name: str) -> DataFrame:
     return spark.read.csv(str(Path(folder) / name), **dialect)
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks. A local session keeps both under one id."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs().keys()):
+        environment.blockManager().removeRdd(rdd_id)
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """ROC-AUC by its definition, over all pairs of a positive and a negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -3,19 +3,11 @@
 import pytest
 
 from riskscope import catalog
-from tests.support import assert_same_table
+from tests.support import assert_same_table, lose_executor
 
 JOBS = catalog.jobs()
 
 
-def lose_executor(spark) -> None:
-    """Forget all shuffle output and cached blocks. A local session keeps both under one id."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs().keys()):
-        environment.blockManager().removeRdd(rdd_id)
-
-
 @pytest.mark.parametrize("name", ["risk_bands", "roc_curve", "subgroup_ranking", "snapshot_upsert"])
 def test_a_result_can_be_computed_again_after_a_loss(spark, odd_dir, name):
     result = JOBS[name](spark, odd_dir)
