@@ -1,41 +1,40 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows."""
+"""Joins that stay balanced when some keys hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.session import core_count
 from riskscope.sources.storage import checkpoint
 
 SAMPLE_FRACTION = 0.001
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
-MIN_LANES = 64
-MAX_LANES = 1_024
 MAX_BROADCAST_ROWS = 100_000
 
+# A lane holds a fraction of what makes a key hot, so that a few in one task do no harm.
+_LANES_PER_LIMIT = 4
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a narrow table and mark it for broadcast if it is small; else leave it to a shuffle."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def hot_keys(frame: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys among those with about ``HOT_KEY_ROWS`` rows or more.
+def hot_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The hash of every hot ``key``, with ``lanes`` in proportion to its rows; none if none is hot.
 
-    Any key beyond the first ``MAX_HOT_KEYS`` holds under a thousandth of the rows, and is joined
-    in the ordinary way.
+    A key is hot from about ``HOT_KEY_ROWS`` rows on or, in a table of billions, from two
+    hundred-thousandths of the rows. So few enough keys can be hot to broadcast all of them.
     """
     sampled = frame.sample(fraction=SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("key"))
     counts = sampled.groupBy("key").count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row.key for row in frequent.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
-
-
-def lane_count(on: Sequence[str], hot: Sequence[int], lanes: int) -> Column:
-    """Over how many lanes a row's key is spread: ``lanes`` if it is hot, else one."""
-    return F.when(F.xxhash64(*on).isin(list(hot)), lanes).otherwise(1)
+    total, most = counts.agg(F.sum("count"), F.max("count")).first()
+    limit = max(HOT_KEY_ROWS * SAMPLE_FRACTION, 2 * (total or 0) / MAX_BROADCAST_ROWS)
+    if (most or 0) < limit:
+        return None
+    lanes = F.ceil(F.col("count") * _LANES_PER_LIMIT / limit).cast("int").alias("lanes")
+    hot = counts.where(F.col("count") >= limit).select("key", lanes)
+    return broadcast_if_small(checkpoint(hot))
 
 
 def own_lane(id_column: str, lanes: Column) -> Column:
@@ -62,13 +61,11 @@ def look_up(
     Copies share their key, so unless some key is hot they are dropped on the join's own shuffle.
     """
     hot = hot_keys(facts if sample_from is None else sample_from, on)
-    if not hot:
+    if hot is None:
         distinct = facts.repartition(*on).distinct() if has_copies else facts
         return distinct.join(table, list(on), "left")
-    lanes = lane_count(on, hot, min(MAX_LANES, max(MIN_LANES, core_count(facts.sparkSession))))
     distinct = facts.distinct() if has_copies else facts
-    salted = distinct.withColumn("_lane", own_lane(id_column, lanes))
-    repeated = table.withColumn("_lane", every_lane(lanes))
+    salted, repeated = _in_lanes(distinct, table, on, id_column, hot, "_lane")
     return salted.join(repeated, [*on, "_lane"], "left").drop("_lane")
 
 
@@ -83,3 +80,40 @@ def look_up_summary(
     if summary_rows <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(summary), list(on), "left")
     return look_up(facts, checkpoint(summary), on, id_column)
+
+
+def join_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """Inner-join two frames that may both have many rows per key.
+
+    Where a key is hot on one side, those rows are salted into lanes and the other side's are
+    repeated for each lane. A pair still meets exactly once.
+    """
+    hot_left, hot_right, lanes = hot_keys(left, on), hot_keys(right, on), []
+    if hot_left is not None:
+        lanes.append("_left_lane")
+        left, right = _in_lanes(left, right, on, left_id, hot_left, lanes[-1])
+    if hot_right is not None:
+        lanes.append("_right_lane")
+        right, left = _in_lanes(right, left, on, right_id, hot_right, lanes[-1])
+    return left.join(right, [*on, *lanes]).drop(*lanes)
+
+
+def _in_lanes(
+    salted: DataFrame,
+    repeated: DataFrame,
+    on: Sequence[str],
+    id_column: str,
+    hot: DataFrame,
+    name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Add the lane column ``name`` to both sides of a join."""
+    known = hot.toDF("_hot_key", "_hot_lanes")
+    lanes = F.coalesce("_hot_lanes", F.lit(1))
+
+    def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
+        counted = rows.withColumn("_hot_key", F.xxhash64(*on)).join(known, "_hot_key", "left")
+        return counted.withColumn(name, lane).drop(*known.columns)
+
+    return with_lane(salted, own_lane(id_column, lanes)), with_lane(repeated, every_lane(lanes))

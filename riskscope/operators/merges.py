@@ -23,6 +23,11 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return judged.where("broken_rule IS NOT NULL").dropDuplicates([UPDATE_ID])
 
 
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """Each employee's newest update among those that break no rule."""
+    return best_per_group(updates.where(broken_row_rule().isNull()), [EMPLOYEE_ID], VERSION)
+
+
 def as_stored_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots as they are stored before any update has touched them."""
     return snapshots.withColumns({**_no_version(), "merge_action": F.lit("kept")})
@@ -33,7 +38,7 @@ def snapshot_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     Of the stored table only the key and the version are read.
     """
-    winners = best_per_group(updates.where(broken_row_rule().isNull()), [EMPLOYEE_ID], VERSION)
+    winners = newest_updates(updates)
     known = stored.select(EMPLOYEE_ID, "merge_action", F.struct(*VERSION).alias("stored_version"))
     action = F.when(F.col("merge_action") != "inserted", "updated").otherwise("inserted")
     return (

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from riskscope.operators import merges
 from riskscope.schema import EMPLOYEE_ID, LABEL, MODEL_ID, SCORE_ID, UPDATE_ID
 from riskscope.session import concurrently
+from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
 from riskscope.sources.stored_table import StoredTable
 from riskscope.sources.tables import read_table
 
 
-def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def snapshot_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge corrections, outcomes and new employees into the stored table ``snapshots``.
 
     An update that would break the data contract goes to ``quarantine``, with the rule it breaks.
@@ -21,9 +24,11 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     outputs = Outputs(spark, output_dir, "snapshot_upsert")
     updates = read_table(spark, data_dir, "snapshot_updates")
     original = merges.as_stored_snapshots(read_table(spark, data_dir, "employee_snapshots"))
-    table = StoredTable(spark, outputs.path("snapshots"), original.schema, key=[EMPLOYEE_ID])
+    path, buckets = outputs.path("snapshots"), settings.table_buckets
+    table = StoredTable(spark, path, original.schema, [EMPLOYEE_ID], buckets=buckets)
     rejected = merges.rejected_updates(updates)
-    quarantine = StoredTable(spark, outputs.path("quarantine"), rejected.schema, key=[UPDATE_ID])
+    quarantine = StoredTable(spark, outputs.path("quarantine"), rejected.schema)
+    rejected = rejected.join(quarantine.read(), UPDATE_ID, "left_anti")
 
     def merge() -> None:
         if not table.live_folders():
@@ -34,11 +39,14 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read().drop("updated_at")
 
 
-def label_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give unlabelled rows of the stored table ``scores`` the outcomes that have become known."""
     log = read_table(spark, data_dir, "model_scores")
     updates = read_table(spark, data_dir, "snapshot_updates")
     path = Outputs(spark, output_dir, "label_backfill").path("scores")
-    table = StoredTable(spark, path, merges.as_stored_scores(log).schema, key=[SCORE_ID])
+    schema = merges.as_stored_scores(log).schema
+    table = StoredTable(spark, path, schema, [SCORE_ID], buckets=settings.table_buckets)
     table.commit(merges.score_changes(table.read(), log, updates))
     return table.read().select(SCORE_ID, MODEL_ID, EMPLOYEE_ID, LABEL, "label_source", UPDATE_ID)

@@ -1,29 +1,32 @@
 """A Parquet table that jobs can append to or upsert into without ever leaving it half written."""
 
-import uuid
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskscope.operators.picking import best_per_group
+from riskscope.settings import DEFAULTS
 from riskscope.sources import storage
 from riskscope.sources.local import local_frame
 
-_WHOLE, _CHANGES = "whole", "changes"
+# A bucket's pieces, oldest first: each one's folder below the table, and its bytes.
+type Pieces = list[tuple[str, int]]
 
 
 class StoredTable:
-    """A table made of numbered Parquet folders that are written once and never changed.
-
-    A folder counts only when its name appears in ``_commits``, which happens last, so a stop
-    midway leaves the table as it was. Without a ``key``, commits add rows. With one, a commit's
-    rows replace earlier rows of the same key, unless those are higher in the ``version`` columns.
-    A write costs as much as its changes, and once ``compact_after`` commits have piled up, the
-    next one folds them into a whole new copy. Superseded folders stay for readers that still use
-    them. One job writes to a table at a time.
+    """A table made of Parquet folders that are written once and never changed.
+
+    A folder counts only when the latest list in ``_commits`` names it. That list is written last,
+    so a stop midway leaves the table as it was. Without a ``key``, commits add rows. With one, a
+    commit's rows replace earlier rows of the same key, unless those are higher in ``version``.
+
+    Keys are hashed into buckets, whose number the first commit fixes. A write costs as much as its
+    changes. Once a bucket has more than ``compact_after`` pieces, its newest are folded into one,
+    reaching back only to pieces that are not much larger than they are together. Superseded folders
+    stay for readers that still use them. One job writes to a table at a time.
     """
 
     def __init__(
@@ -33,6 +36,7 @@ class StoredTable:
         schema: StructType,
         key: Sequence[str] = (),
         version: Sequence[str] = (),
+        buckets: int = DEFAULTS.table_buckets,
         compact_after: int = 16,
     ):
         self.spark = spark
@@ -40,55 +44,87 @@ class StoredTable:
         self.schema = schema
         self.key = list(key)
         self.version = list(version)
+        self.buckets = buckets if key else 1
         self.compact_after = compact_after
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table, oldest first. No other is read again."""
-        names = storage.list_names(self.spark, storage.join(self.path, "_commits"))
-        wholes = [index for index, name in enumerate(names) if name.endswith(_WHOLE)]
-        return names[wholes[-1] :] if wholes else names
+        """The folders that make up the table. No other is read again."""
+        return [folder for pieces in self._latest()[1] for folder, _ in pieces]
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        folders = self.live_folders()
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        if not self.key or len(folders) == 1:
-            return self._scan(*folders)
-        base, *later = folders
-        return self._overlay(self._scan(base), *map(self._scan, later))
+        return self._merged(self._latest()[1]).select(*self.schema.names)
 
     def commit(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Add or upsert rows, whose keys must be unique and not null.
+        """Add or upsert rows, whose keys must be unique and not null. No rows leave no trace.
 
         A stream passes its batch id as ``number``. A number that the table has already passed is
-        a replay: nothing is written and the answer is ``False``.
+        a replay: the rows are not even read, and the answer is ``False``.
         """
-        folders = self.live_folders()
-        following = int(folders[-1].split("-")[0]) + 1 if folders else 0
+        following, buckets = self._latest()
         if number is not None and number < following:
             return False
-        compact = bool(self.key) and len(folders) > self.compact_after
-        if compact:
-            rows = self._overlay(self.read(), storage.checkpoint(rows))
-        kind = _WHOLE if compact or not folders else _CHANGES
-        name = f"{following if number is None else number:012d}-{uuid.uuid4().hex}-{kind}"
-        rows.select(*self.schema.names).write.parquet(storage.join(self.path, name))
-        storage.write_text(self.spark, storage.join(self.path, "_commits", name), "")
+        number = following if number is None else number
+        stamped = rows.select(*self.schema.names, F.lit(number).cast("long").alias("_commit"))
+        added = self._write(stamped, number, len(buckets))
+        if any(added):
+            buckets = self._compacted([old + new for old, new in zip(buckets, added)], number)
+            listed = storage.join(self.path, "_commits", f"{number:012d}.json")
+            storage.publish_text(self.spark, listed, json.dumps(buckets))
         return True
 
-    def _scan(self, *folders: str) -> DataFrame:
-        paths = [storage.join(self.path, name) for name in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _latest(self) -> tuple[int, list[Pieces]]:
+        """The next commit's number, and the pieces of each bucket."""
+        folder = storage.join(self.path, "_commits")
+        names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
+        if not names:
+            return 0, [[] for _ in range(self.buckets)]
+        buckets = json.loads(storage.read_text(self.spark, storage.join(folder, names[-1])))
+        return int(names[-1].removesuffix(".json")) + 1, buckets
+
+    def _write(self, rows: DataFrame, number: int, buckets: int) -> list[Pieces]:
+        """Write rows to a new folder; for each bucket, its new piece if it has one."""
+        bucket = F.pmod(F.hash(F.lit(0), *self.key), F.lit(buckets))
+        with storage.new_folder(self.spark, self.path, f"{number:012d}") as new:
+            rows.withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(new.path)
+            folders = [f"{new.path.rpartition('/')[2]}/_bucket={n}" for n in range(buckets)]
+            sizes = [storage.size(self.spark, storage.join(self.path, name)) for name in folders]
+            new.keep = any(sizes)
+        return [[(folder, size)] if size else [] for folder, size in zip(folders, sizes)]
 
-    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
-        """The base after the changes, oldest first. Only rows of changed keys are compared."""
-        changed_keys = reduce(DataFrame.unionByName, changes).select(*self.key)
+    def _compacted(self, buckets: list[Pieces], number: int) -> list[Pieces]:
+        starts = [self._fold_start(pieces) for pieces in buckets]
+        folded = [pieces[start:] for pieces, start in zip(buckets, starts)]
+        if not any(folded):
+            return buckets
+        written = self._write(self._merged(folded), number, len(buckets))
+        return [pieces[:start] + new for pieces, start, new in zip(buckets, starts, written)]
+
+    def _fold_start(self, pieces: Pieces) -> int:
+        """The first of a bucket's pieces to fold; past the last if the bucket needs no folding."""
+        if len(pieces) <= self.compact_after:
+            return len(pieces)
+        start = len(pieces) - 2
+        while start and pieces[start - 1][1] <= 2 * sum(size for _, size in pieces[start:]):
+            start -= 1
+        return start
+
+    def _merged(self, buckets: list[Pieces]) -> DataFrame:
+        """The rows that hold. Only buckets with changes are joined, and only changed keys sorted."""
+        changed = [pieces for pieces in buckets if self.key and len(pieces) > 1]
+        settled = self._scan(piece for each in buckets if each not in changed for piece in each)
+        if not changed:
+            return settled
+        base = self._scan(pieces[0] for pieces in changed)
+        changes = self._scan(piece for pieces in changed for piece in pieces[1:])
+        keys = changes.select(*self.key)
         if self.version:
-            changes = (base.join(changed_keys, self.key, "left_semi"), *changes)
-        numbered = [rows.withColumn("_commit", F.lit(n)) for n, rows in enumerate(changes)]
-        winners = reduce(DataFrame.unionByName, numbered)
-        if len(numbered) > 1:
-            winners = best_per_group(winners, self.key, [*self.version, "_commit"])
-        untouched = base.join(changed_keys, self.key, "left_anti")
-        return untouched.unionByName(winners.drop("_commit")).select(*self.schema.names)
+            changes = changes.unionByName(base.join(keys, self.key, "left_semi"))
+        winners = best_per_group(changes, self.key, [*self.version, "_commit"])
+        return settled.unionByName(base.join(keys, self.key, "left_anti")).unionByName(winners)
+
+    def _scan(self, pieces: Iterable[tuple[str, int]]) -> DataFrame:
+        schema = StructType([*self.schema]).add("_commit", "long")
+        if paths := [storage.join(self.path, folder) for folder, _ in pieces]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return local_frame(self.spark, [], schema)

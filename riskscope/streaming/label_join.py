@@ -1,75 +1,85 @@
-"""Matching scores that were logged without a label with the outcomes that arrive for them."""
+"""Matching scores that were logged without a label with the outcomes that arrive for them.
 
-import json
+Rows may be late without bound, so both sides are kept for good. They are kept in tables and not
+in the state of a stream join, whose keys could never be split after the fact. Each batch is
+joined with the stored rows that lie near it in time, salted by whoever is hot just then.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.functions.outcomes import error_category, is_binary, is_probability
-from riskscope.operators.joins import every_lane, hot_keys, lane_count, own_lane
+from riskscope.operators.joins import join_many
 from riskscope.schema import EMPLOYEE_ID, LABEL, MODEL_ID, SCORE, SCORE_ID, TARGET, UPDATE_ID
 from riskscope.settings import DEFAULTS, Settings
-from riskscope.sources import storage
 from riskscope.sources.outputs import Outputs
-from riskscope.sources.tables import read_table
+from riskscope.sources.storage import cached, checkpoint
+from riskscope.sources.stored_table import StoredTable
 from riskscope.streaming import runtime
 
-# Over how many lanes a hot employee's rows are spread, on each side of the join.
-LANES = 32
-
 
 def stream_label_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pair each unlabelled score with its employee's outcomes within 120 days, in ``matches``."""
-    outputs = Outputs(spark, output_dir, "stream_label_join")
+    outputs, days = Outputs(spark, output_dir, "stream_label_join"), settings.outcome_window_days
     scores = _waiting(runtime.stream_table(spark, data_dir, "model_scores", settings))
     outcomes = _outcomes(runtime.stream_table(spark, data_dir, "snapshot_updates", settings))
-    pairs = match_outcomes(
-        runtime.first_deliveries(scores, SCORE_ID),
-        runtime.first_deliveries(outcomes, UPDATE_ID),
-        settings.outcome_window_days,
-        **_hot_employees(spark, data_dir, outputs),
-    )
+    both = scores.unionByName(outcomes, allowMissingColumns=True)
     category = error_category(settings.operating_threshold).alias("error_category")
-    matches = pairs.select(SCORE_ID, UPDATE_ID, MODEL_ID, EMPLOYEE_ID, SCORE, LABEL, category)
-    path = outputs.path("matches")
-    runtime.run(matches.writeStream.format("parquet").option("path", path), outputs, settings)
-    return spark.read.schema(matches.schema).parquet(path)
-
-
-def match_outcomes(
-    scores: DataFrame,
-    outcomes: DataFrame,
-    window_days: int,
-    hot_in_scores: list[int],
-    hot_in_outcomes: list[int],
-) -> DataFrame:
+    record = SCORE_ID, UPDATE_ID, MODEL_ID, EMPLOYEE_ID, SCORE, LABEL, category
+
+    matches = StoredTable(spark, outputs.path("matches"), both.select(*record).schema)
+    known_scores = StoredTable(spark, outputs.path("waiting_scores"), scores.schema)
+    known_outcomes = StoredTable(spark, outputs.path("outcomes"), outcomes.schema)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            new_scores = checkpoint(runtime.not_yet_stored(rows, known_scores, SCORE_ID))
+            new_outcomes = checkpoint(runtime.not_yet_stored(rows, known_outcomes, UPDATE_ID))
+        old_scores = known_scores.read().where(_near("scored_at", new_outcomes, "updated_at", days))
+        old_outcomes = known_outcomes.read().where(_near("updated_at", new_scores, "scored_at", days))
+        pairs = match_outcomes(new_scores, old_outcomes.union(new_outcomes), days)
+        pairs = pairs.unionByName(match_outcomes(old_scores, new_outcomes, days))
+
+        # Matches come first: once the rows are stored, a replay would no longer find them new.
+        matches.commit(pairs.select(*record), batch_id)
+        known_scores.commit(new_scores, batch_id)
+        known_outcomes.commit(new_outcomes, batch_id)
+
+    runtime.run(both.writeStream.foreachBatch(take_in), outputs, settings)
+    return matches.read()
+
+
+def match_outcomes(scores: DataFrame, outcomes: DataFrame, window_days: int) -> DataFrame:
     """Join on the employee, where the outcome comes at most ``window_days`` after the score.
 
     Time is cut into stretches as long as the window, so a score is compared only with the outcomes
-    of its own stretch and the next. Where an employee is hot on one side, those rows are salted
-    into lanes and the other side's are repeated for each lane; a pair still meets exactly once.
+    of its own stretch and the next.
     """
 
     def stretch(time: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / max(window_days, 1))
-
-    score_lanes = lane_count([EMPLOYEE_ID], hot_in_scores, LANES)
-    outcome_lanes = lane_count([EMPLOYEE_ID], hot_in_outcomes, LANES)
-    left = (
-        scores.withColumn("stretch", stretch("scored_at"))
-        .withColumn("score_lane", own_lane(SCORE_ID, score_lanes))
-        .withColumn("outcome_lane", every_lane(outcome_lanes))
-    )
-    right = (
-        outcomes.withColumn("stretch", stretch("updated_at"))
-        .withColumn("stretch", F.expr("explode(array(stretch - 1, stretch))"))
-        .withColumn("score_lane", every_lane(score_lanes))
-        .withColumn("outcome_lane", own_lane(UPDATE_ID, outcome_lanes))
+        return F.floor(_day(time) / max(window_days, 1))
+
+    left = scores.withColumn("stretch", stretch("scored_at"))
+    right = outcomes.withColumn(
+        "stretch", F.explode(F.array(stretch("updated_at") - 1, stretch("updated_at")))
     )
     in_window = f"updated_at BETWEEN scored_at AND scored_at + INTERVAL {window_days} DAYS"
-    return left.join(right, [EMPLOYEE_ID, "stretch", "score_lane", "outcome_lane"]).where(in_window)
+    return join_many(left, right, [EMPLOYEE_ID, "stretch"], SCORE_ID, UPDATE_ID).where(in_window)
+
+
+def _near(time: str, others: DataFrame, their_time: str, days: int) -> Column:
+    """Whether a time is within so many days of the others' span, as a filter for the scan."""
+    first, last = others.agg(F.min(_day(their_time)), F.max(_day(their_time))).first()
+    if first is None:
+        return F.lit(False)
+    ends = first - days, last + days + 1
+    return F.col(time).between(*(F.date_from_unix_date(F.lit(n)).cast("timestamp_ntz") for n in ends))
+
+
+def _day(time: str) -> Column:
+    return F.unix_date(F.to_date(time))
 
 
 def _waiting(log: DataFrame) -> DataFrame:
@@ -80,16 +90,3 @@ def _waiting(log: DataFrame) -> DataFrame:
 def _outcomes(feed: DataFrame) -> DataFrame:
     known = feed.where(is_binary(TARGET))
     return known.select(UPDATE_ID, EMPLOYEE_ID, F.col(TARGET).alias(LABEL), "updated_at")
-
-
-def _hot_employees(spark: SparkSession, data_dir: str, outputs: Outputs) -> dict[str, list[int]]:
-    """Found on the first run and then kept, since the lanes are part of the join's stored keys."""
-    path = outputs.path("hot_employees.json")
-    if not storage.exists(spark, path):
-        sides = {
-            "hot_in_scores": _waiting(read_table(spark, data_dir, "model_scores")),
-            "hot_in_outcomes": _outcomes(read_table(spark, data_dir, "snapshot_updates")),
-        }
-        found = {side: hot_keys(rows, [EMPLOYEE_ID]) for side, rows in sides.items()}
-        storage.publish_text(spark, path, json.dumps(found))
-    return json.loads(storage.read_text(spark, path))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskscope.schema import TABLES
@@ -39,7 +40,8 @@ def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
     """Each row of a stream once, however late its copies come. Only the ids are kept as state.
 
     Unlike its batch form, a streaming ``dropDuplicates`` shuffles every row, so a flood of copies
-    would land on one task. They are thinned out within each Arrow batch before that.
+    would land on one task. They are thinned out within each Arrow batch before that, so keep the
+    rows narrow.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,6 +51,18 @@ def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
 
 
+def not_yet_stored(batch: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
+    """The rows of a batch that have an id which the table lacks, once each, in the table's columns.
+
+    Copies collapse within each task, and only the stored ids within the batch's span are read.
+    """
+    rows = batch.where(F.isnotnull(id_column)).select(*table.schema.names)
+    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
+    stored = table.read().where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
+    unseen = rows.dropDuplicates([id_column]).join(stored, id_column, "left_anti")
+    return unseen.select(*table.schema.names)
+
+
 def commit_batch(table: StoredTable) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that commits each batch to the table once."""
 
@@ -64,7 +78,8 @@ def keep_current(
     aggregated: DataFrame, key: list[str], outputs: Outputs, name: str, settings: Settings
 ) -> DataFrame:
     """Run a streaming aggregation, upsert its changed rows into a table, and return the table."""
-    table = StoredTable(outputs.spark, outputs.path(name), aggregated.schema, key)
+    path, buckets = outputs.path(name), settings.table_buckets
+    table = StoredTable(outputs.spark, path, aggregated.schema, key, buckets=buckets)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(commit_batch(table))
     run(writer, outputs, settings)
     return table.read()

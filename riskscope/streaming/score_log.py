@@ -52,7 +52,8 @@ def stream_current_scores(
     scores = log.where(is_probability()).select(*key, SCORE_ID, "scored_at", SCORE, flag)
 
     outputs = Outputs(spark, output_dir, "stream_current_scores")
-    table = StoredTable(spark, outputs.path("current_scores"), scores.schema, key, version)
+    path = outputs.path("current_scores")
+    table = StoredTable(spark, path, scores.schema, key, version, settings.table_buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.commit(best_per_group(batch, key, version), batch_id)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskscope.functions.outcomes import predicted_class
 from riskscope.functions.values import fails
-from riskscope.models.store import model_in_service
+from riskscope.models.store import flagging_model
 from riskscope.operators.contracts import broken_row_rule, row_rules
 from riskscope.schema import EMPLOYEE_ID, SCORE, SNAPSHOT_DATE, UPDATE_ID
 from riskscope.settings import DEFAULTS, Settings
@@ -34,12 +34,12 @@ def stream_score_updates(
     An update that breaks a row rule goes to ``quarantine`` instead, with that rule.
     """
     outputs = Outputs(spark, output_dir, "stream_score_updates")
-    model = model_in_service(spark, data_dir, model_dir)
+    model, threshold = flagging_model(spark, data_dir, model_dir, settings)
     feed = runtime.stream_table(spark, data_dir, "snapshot_updates", settings)
-    judged = runtime.first_deliveries(feed, UPDATE_ID).withColumn("broken_rule", broken_row_rule())
+    judged = feed.withColumn("broken_rule", broken_row_rule())
 
     def scores_of(updates: DataFrame) -> DataFrame:
-        flag = predicted_class(settings.operating_threshold).alias("predicted_class")
+        flag = predicted_class(threshold).alias("predicted_class")
         scored = model.score(updates.where("broken_rule IS NULL"))
         return scored.select(UPDATE_ID, EMPLOYEE_ID, SNAPSHOT_DATE, SCORE, flag)
 
@@ -48,8 +48,9 @@ def stream_score_updates(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as updates:
-            runtime.commit_batch(scores)(scores_of(updates), batch_id)
-            quarantine.commit(updates.where("broken_rule IS NOT NULL"), batch_id)
+            rejected = updates.where("broken_rule IS NOT NULL")
+            for table, rows in ((scores, scores_of(updates)), (quarantine, rejected)):
+                table.commit(runtime.not_yet_stored(rows, table, UPDATE_ID), batch_id)
 
     runtime.run(judged.writeStream.foreachBatch(write), outputs, settings)
     return scores.read()

@@ -8,11 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskscope.operators.joins import hot_keys
+from riskscope.operators import joins
 from riskscope.plans import governance, maintenance
-from riskscope.schema import EMPLOYEE_ID, TARGET
+from riskscope.schema import TARGET
 from riskscope.settings import DEFAULTS
-from riskscope.sources.local import local_frame
 from riskscope.sources.stored_table import StoredTable
 from riskscope.streaming import label_join, score_log, update_feed
 from tests.support import (
@@ -51,11 +50,13 @@ def test_runs_over_arriving_files_add_up_to_one_run(spark, odd_dir, tmp_path, jo
     output = str(tmp_path / "out")
     for parts in ([2], [0, 1], []):
         data_dir = deliver(odd_dir, tmp_path / "data", *parts)
+        commits = set(tmp_path.rglob("_commits/*"))
         result = job(spark, data_dir, output)
+    assert set(tmp_path.rglob("_commits/*")) == commits
     assert_matches_sql(job, result, odd_dir)
 
 
-@pytest.mark.parametrize("job", STREAMS[1:])
+@pytest.mark.parametrize("job", STREAMS)
 def test_a_stop_just_after_a_write_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, job):
     settings, commit = replace(DEFAULTS, files_per_batch=1), StoredTable.commit
 
@@ -84,26 +85,38 @@ def test_rejected_updates_are_quarantined_once_with_their_rule(spark, odd_dir, t
         output = tmp_path / job.__name__
         accepted = job(spark, data_dir, str(output)).where("employee_id = 'A'")
         assert column(accepted, "update_id") == [1]
-        quarantine = spark.read.parquet(str(output / "quarantine" / "0*"))
+        quarantine = spark.read.parquet(str(output / "quarantine" / "0*" / "*=*"))
         broken = column(quarantine, "broken_rule", "update_id")
         assert broken == ["id_present", "binary_target", "engagement_range"]
 
 
-def test_outcomes_match_to_the_microsecond_and_hot_employees_lose_none(spark, tmp_path):
+def test_an_employee_who_turns_hot_later_is_split_and_matched_to_the_microsecond(
+    spark, tmp_path, monkeypatch
+):
     start, tick, window = datetime(2026, 7, 1), timedelta(microseconds=1), timedelta(days=120)
     scores = [logged(n, None, 0.5, employee_id="hot", scored_at=start) for n in range(40)]
-    times = [start - tick, start, start + window, start + window + tick]
+    times = [start - tick, start, start + window, start + window + tick] * 6
     outcomes = [update(n, "hot", updated_at=time, **{TARGET: 1}) for n, time in enumerate(times)]
-    write_table(tmp_path, "model_scores", scores)
-    write_table(tmp_path, "snapshot_updates", outcomes)
 
-    everyone = local_frame(spark, [("hot",)], f"{EMPLOYEE_ID} string")
-    hot = hot_keys(everyone.selectExpr("*", "explode(sequence(1, 50000))"), [EMPLOYEE_ID])
-    sides = [spark.read.parquet(str(tmp_path / f"{name}.parquet")) for name in FEEDS]
-    for hot_sides in ([[], []], [hot, []], [hot, hot]):
-        pairs = label_join.match_outcomes(*sides, 120, *hot_sides).select("score_id", "update_id")
-        assert sorted(map(tuple, pairs.collect())) == [(n, m) for n in range(40) for m in (1, 2)]
-    assert len(hot) == 1
+    find_hot_keys, splits = joins.hot_keys, []
+
+    def note_hot_keys(*arguments):
+        hot = find_hot_keys(*arguments)
+        splits[-1] += hot is not None
+        return hot
+
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(joins, "hot_keys", note_hot_keys)
+    for part in (slice(4), slice(4, None)):
+        splits.append(0)
+        write_table(tmp_path, "model_scores", scores[part])
+        data_dir = write_table(tmp_path, "snapshot_updates", outcomes[part])
+        pairs = label_join.stream_label_join(spark, data_dir, str(tmp_path / "out"))
+
+    expected = [(n, m) for n in range(40) for m in range(24) if m % 4 in (1, 2)]
+    assert sorted(map(tuple, pairs.select("score_id", "update_id").collect())) == expected
+    assert splits == [0, 3]
 
 
 def test_model_cards_are_upserted_and_other_models_keep_theirs(spark, odd_dir, tmp_path):
@@ -115,7 +128,7 @@ def test_model_cards_are_upserted_and_other_models_keep_theirs(spark, odd_dir, t
     write_table(later, "model_locks", [lock(1, operating_threshold=0.3)])
     assert column(governance.model_card(spark, str(later), str(output)), "model_id") == [1]
 
-    schema = spark.read.parquet(str(output / "model_cards" / "0*")).schema
+    schema = spark.read.parquet(str(output / "model_cards" / "0*" / "*=*")).schema
     table = StoredTable(spark, str(output / "model_cards"), schema, ["model_id"])
     cards = records(table.read(), "model_id")
     thresholds = {card["model_id"]: card["operating_threshold"] for card in cards}

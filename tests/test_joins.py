@@ -29,12 +29,33 @@ def test_a_hot_key_is_spread_and_nothing_is_lost(spark, shuffle_joins_only):
     facts = spark.range(120_000).selectExpr("id", "if(id % 4 > 0, 7, nullif(id % 1000, 0)) AS key")
     joined = joins.look_up(facts.union(facts.limit(50)), table_of(spark), ["key"], "id", True)
 
-    assert len(joins.hot_keys(facts, ["key"])) == 1
+    assert joins.hot_keys(facts, ["key"]).count() == 1
     assert_same_rows(joined, facts.join(table_of(spark), "key", "left"))
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in per_task.collect()) < 0.4 * 120_000
 
 
+def test_any_number_of_hot_keys_is_split_each_by_its_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    facts = spark.range(20_005).selectExpr("id", "if(id < 15005, id div 10, -1) AS key")
+    lanes = joins.hot_keys(facts, ["key"]).groupBy("lanes").count()
+    assert dict(lanes.collect()) == {4: 1500, 2000: 1}
+    joined = joins.look_up(facts, table_of(spark), ["key"], "id")
+    assert_same_rows(joined, facts.join(table_of(spark), "key", "left"))
+
+
+def test_a_key_that_is_hot_on_both_sides_pairs_once(spark, shuffle_joins_only, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
+    left = spark.range(150).selectExpr("id AS a", "greatest(id - 90, 0) div 2 AS key")
+    right = spark.range(120).selectExpr("id AS b", "id div 50 AS key")
+    joined = joins.join_many(left, right, ["key"], "a", "b")
+    assert_same_rows(joined, left.join(right, "key"))
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in per_task.collect()) < 0.45 * joined.count()
+
+
 def test_without_hot_keys_copies_cost_no_shuffle_of_their_own(spark, shuffle_joins_only):
     facts = spark.range(2000).selectExpr("id", "id % 700 AS key")
     joined = joins.look_up(facts.union(facts), table_of(spark), ["key"], "id", has_copies=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskscope.errors import SizeError
-from riskscope.sources import storage
+from riskscope.sources import outputs, storage
 from riskscope.sources.local import collect_bounded, local_frame
 from riskscope.sources.outputs import Outputs
 from riskscope.sources.stored_table import StoredTable
@@ -49,6 +49,18 @@ def test_hostile_text_is_written_as_standard_csv(spark, tmp_path):
     assert found == dict(enumerate(texts))
 
 
+def test_csv_files_are_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "CSV_FILE_ROWS", 40)
+    written = Outputs(spark, str(tmp_path), "test").csv("result", spark.range(0, 100, 1, 1))
+    assert (written.count(), len(written.inputFiles())) == (100, 3)
+
+
+def test_a_scratch_folder_is_gone_after_its_block(spark):
+    with storage.scratch_folder(spark, "test") as folder:
+        assert storage.materialise(spark.range(3).distinct(), folder).count() == 3
+    assert not storage.exists(spark, folder)
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Outputs(spark, None, "test").folder.startswith(shared)
@@ -82,7 +94,7 @@ def contents(table: StoredTable) -> list[tuple]:
 
 @pytest.mark.parametrize("version", [(), ("version",)])
 def test_upserts_across_compactions(spark, tmp_path, version):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], version, compact_after=2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], version, buckets=1, compact_after=2)
     expected = {}
     for value, number in enumerate([5, 3, 5, 9, 1, 2]):
         rows = [("always", number, value), (f"some {value % 4}", number, value)]
@@ -94,6 +106,27 @@ def test_upserts_across_compactions(spark, tmp_path, version):
         assert len(table.live_folders()) <= 3
 
 
+def test_small_changes_rewrite_neither_the_base_nor_other_buckets(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table.commit(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS version", "id AS value"))
+    base = set(table.live_folders())
+    for value in range(4):
+        table.commit(local_frame(spark, [("changing", 0, value)], SCHEMA))
+    assert base < set(table.live_folders()) and len(table.live_folders()) == len(base) + 1
+    assert column(table.read().where("key = 'changing'"), "value") == [3]
+    assert table.read().count() == 20_001
+
+
+def test_appended_rows_are_compacted_too_and_no_rows_leave_no_trace(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, compact_after=2)
+    for _ in range(4):
+        table.commit(local_frame(spark, [("a", 1, 1)], SCHEMA))
+    files = set(tmp_path.rglob("*"))
+    table.commit(local_frame(spark, [], SCHEMA))
+    assert set(tmp_path.rglob("*")) == files
+    assert len(table.live_folders()) <= 2 and len(contents(table)) == 4
+
+
 def test_a_replayed_batch_is_not_appended_again(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     rows = local_frame(spark, [("a", 1, 1)], SCHEMA)
