@@ -70,6 +70,7 @@ def band_totals(
     band_of: SegmentRule,
     has_copies: bool = False,
     sample_from: DataFrame | None = None,
+    bands: int = 1,
 ) -> DataFrame:
     """``segments.segment_totals`` with the sums ``positives``, ``scores``, ``squared_errors``."""
     amounts = {
@@ -78,4 +79,4 @@ def band_totals(
         "squared_errors": squared_error(),
     }
     narrow = scored.select(*by, id_column, LABEL, SCORE)
-    return segment_totals(narrow, by, order, amounts, band_of, has_copies, sample_from)
+    return segment_totals(narrow, by, order, amounts, band_of, has_copies, sample_from, bands)

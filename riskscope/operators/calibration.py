@@ -34,8 +34,8 @@ def calibration_bins(
 
     The gap is observed minus predicted, so a positive one means that risk is underestimated.
     """
-    order = safest_first(id_column)
-    totals = band_totals(scored, id_column, by, order, equal_counts(bins), has_copies, sample_from)
+    order, bin_of = safest_first(id_column), equal_counts(bins)
+    totals = band_totals(scored, id_column, by, order, bin_of, has_copies, sample_from, bins)
     gap = F.round(F.expr(_GAP), GAP_DECIMALS)
     return totals.select(
         *by,

@@ -16,6 +16,12 @@ from riskscope.sources.storage import checkpoint
 GAP_METRICS = ("roc_auc", "pr_auc", "brier_score", "precision", "recall", "f1")
 
 
+def latest_cases(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each employee's latest case in each group. Scoring someone again is no new evidence."""
+    narrow = cases.select(*by, EMPLOYEE_ID, "scored_at", SCORE_ID, LABEL, SCORE)
+    return best_per_group(narrow, [*by, EMPLOYEE_ID], ["scored_at", SCORE_ID])
+
+
 def common_cases(cases: DataFrame, registry: DataFrame) -> DataFrame:
     """Each registered model's latest case for the employees whom its whole study has scored.
 
@@ -25,8 +31,7 @@ def common_cases(cases: DataFrame, registry: DataFrame) -> DataFrame:
     candidates = scoring.select(
         MODEL_ID, "study", "family", F.count("*").over(Window.partitionBy("study")).alias("rivals")
     )
-    narrow = cases.select(MODEL_ID, EMPLOYEE_ID, "scored_at", SCORE_ID, LABEL, SCORE)
-    latest = best_per_group(narrow, [MODEL_ID, EMPLOYEE_ID], ["scored_at", SCORE_ID])
+    latest = latest_cases(cases, [MODEL_ID])
 
     # Rescorings are gone by now, so this window covers at most one row per model.
     scored_by = F.count("*").over(Window.partitionBy(EMPLOYEE_ID, "study"))

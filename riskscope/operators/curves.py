@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.operators.metrics import score_levels
+from riskscope.operators.copies import class_counts
+from riskscope.operators.metrics import ordered_levels, score_levels
 from riskscope.schema import SCORE
+from riskscope.sources.storage import checkpoint
 
 
 def roc_curve(
@@ -20,7 +22,7 @@ def roc_curve(
     An inner point is redundant if the step that leads to it equals the step that follows it, so
     that the line through its neighbours draws it anyway.
     """
-    levels = score_levels(scored, by, once_per)
+    levels = ordered_levels(checkpoint(class_counts(scored, [*by, SCORE], once_per)), by)
     point_no = "running_levels"
     if drop_redundant:
         turns = "running_levels = 1 OR NOT next_step <=> struct(positives, negatives)"

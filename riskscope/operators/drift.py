@@ -20,9 +20,10 @@ def feature_drift(
 ) -> DataFrame:
     """The population ``stability_index`` of each feature in each later period that has rows.
 
-    A number is binned by the share of training values below it, each text is a bin of its own, and
-    so are missing values. Every bin that either side uses gets half a row on both, which keeps the
-    index finite. By custom, below 0.1 is no drift and above 0.25 is a lot.
+    A number is binned by the share of training values below it. A frequent number is a bin of its
+    own, and so are each text and the missing values. Every bin that either side uses gets half a
+    row on both, which keeps the index finite. By custom, below 0.1 is no drift and above 0.25 is
+    a lot.
     """
     check_count("bins", bins, minimum=2)
     periods = [train, *later]
@@ -56,14 +57,16 @@ def score_drift(
         distinct_counts(scores, [*by, "month_start", SCORE], id_column)
         .groupBy(*by, "month_start", SCORE)
         .agg(F.sum("rows").alias("rows"))
-        .withColumn("fitted", F.expr("if(month_start IS NULL, rows, 0)"))
+        .groupBy(*by, SCORE)
+        .agg(
+            F.expr("sum(if(month_start IS NULL, rows, 0)) AS fitted"),
+            F.expr("collect_list(struct(month_start, rows)) AS by_month"),
+        )
     )
-
-    # The baseline, which has no month, comes last among equal scores, so that all get the same bin.
-    order = [F.col(SCORE), F.isnull("month_start"), F.expr("coalesce(unix_date(month_start), 0)")]
-    in_bins = [F.expr(f"sum(if(value_bin = {number + 1}, rows, 0))") for number in range(bins)]
+    in_bins = [F.expr(f"sum(if(value_bin = {number}, rows, 0))") for number in range(2 * bins)]
     months = (
-        with_value_bins(levels, by, order, "fitted", bins, sample_from=scores)
+        with_value_bins(checkpoint(levels), by, [F.col(SCORE)], "fitted", bins)
+        .select(*by, SCORE, "value_bin", F.inline("by_month"))
         .groupBy(*by, "month_start")
         .agg(F.array(*in_bins).alias("counts"), F.expr(f"sum(rows * {SCORE}) / sum(rows) AS mean"))
     )

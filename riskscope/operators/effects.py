@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscope.functions.values import observed
@@ -22,8 +22,9 @@ def feature_effects(
 
     ``explained`` has the raw features, and each one's contribution in the column that
     ``contribution_of`` names. Text gives a row per ``category``. Numbers give one per
-    ``value_bin`` of about equally many rows, from ``lowest_value`` to ``highest_value``. A
-    feature's missing values share one row, in which those four columns are null.
+    ``value_bin`` (from 1) of about equally many rows, from ``lowest_value`` to ``highest_value``;
+    a frequent number has a bin to itself. A feature's missing values share one row, in which those
+    four columns are null.
     """
     entries = [
         F.struct(
@@ -46,14 +47,17 @@ def feature_effects(
     )
     numbers = values.where("value IS NOT NULL")
     binned = with_value_bins(numbers, keys, [F.col("value")], "rows", bins)
-    return (
-        binned.unionByName(values.where("value IS NULL"), allowMissingColumns=True)
-        .groupBy(*keys, "category", "value_bin")
-        .agg(
+    others = values.where("value IS NULL").withColumn("value_bin", F.lit(None).cast("long"))
+
+    def effects(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "category", "value_bin").agg(
             F.min("value").alias("lowest_value"),
             F.max("value").alias("highest_value"),
             F.sum("rows").alias("record_count"),
             F.expr("sum(signed) / sum(rows) AS mean_signed_shap"),
             F.expr("sum(absolute) / sum(rows) AS mean_abs_shap"),
         )
-    )
+
+    # This window covers one row per bin.
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("value_bin")).cast("long")
+    return effects(binned).withColumn("value_bin", number).unionByName(effects(others))

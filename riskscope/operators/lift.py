@@ -23,7 +23,7 @@ def risk_bands(
 ) -> DataFrame:
     """Capture and lift of each equal-count band, 1 being the riskiest, alone and cumulatively."""
     order = riskiest_first(id_column)
-    totals = band_totals(scored, id_column, by, order, equal_counts(bands), has_copies)
+    totals = band_totals(scored, id_column, by, order, equal_counts(bands), has_copies, bands=bands)
     population = F.expr("rows / group_size")
     population_so_far = F.expr("last_position / group_size")
     capture = share_or_zero("positives", "all_positives")

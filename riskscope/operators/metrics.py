@@ -68,15 +68,21 @@ def score_levels(
     ``running_levels`` numbers it. Ties collapse before the shuffle, so a constant score is cheap.
     """
     counts = class_counts(scored, [*by, SCORE], once_per)
-    guide = scored if sample_from is None else sample_from
+    return ordered_levels(counts, by, scored if sample_from is None else sample_from)
+
+
+def ordered_levels(
+    counts: DataFrame, by: Sequence[str], sample_from: DataFrame | None = None
+) -> OrderedGroups:
+    """:func:`score_levels` from the ``positives`` and ``negatives`` of each group and score."""
     amounts = {"positives": F.col("positives"), "negatives": F.col("negatives"), "levels": F.lit(1)}
-    return OrderedGroups.of(counts, by, [-F.col(SCORE)], guide).with_running_totals(amounts)
+    return OrderedGroups.of(counts, by, [-F.col(SCORE)], sample_from).with_running_totals(amounts)
 
 
-def summarise_levels(levels: OrderedGroups, by: Sequence[str], *more: Column) -> DataFrame:
+def summarise_levels(levels: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """The columns of :func:`ranking_metrics`, and ``more`` aggregates, from score levels."""
     ranking = [F.expr(f"{formula} AS {name}") for name, formula in _RANKING.items()]
-    summary = levels.to_frame().groupBy(*by).agg(*ranking, *more)
+    summary = levels.groupBy(*by).agg(*ranking, *more)
     return summary.withColumn("pr_auc", F.when(has_both_classes(), F.col("average_precision")))
 
 
@@ -94,7 +100,7 @@ def ranking_metrics(
     ``roc_auc`` it is null unless both classes occur. With them come ``brier_score``,
     ``average_predicted_probability``, ``max_probability``, ``row_count`` and ``positive_cases``.
     """
-    return summarise_levels(score_levels(scored, by, once_per, sample_from), by)
+    return summarise_levels(score_levels(scored, by, once_per, sample_from).to_frame(), by)
 
 
 def roc_auc_interval(
@@ -123,7 +129,7 @@ def roc_auc_interval(
         "lower_bound": F.expr(f"greatest(roc_auc - {Z_95} * standard_error, 0D)"),
         "upper_bound": F.expr(f"least(roc_auc + {Z_95} * standard_error, 1D)"),
     }
-    summary = summarise_levels(score_levels(scored, by, once_per), by, error)
+    summary = summarise_levels(score_levels(scored, by, once_per).to_frame(), by, error)
     return summary.where("positive_cases BETWEEN 2 AND row_count - 2").withColumns(bounds)
 
 
@@ -148,8 +154,13 @@ def evaluate(
 
     To give each group its own threshold, pass a column and name it in ``by`` as well.
     """
-    counts = confusion_counts(is_flagged(threshold))
-    summary = summarise_levels(score_levels(scored, by, once_per, sample_from), by, *counts)
+    levels = score_levels(scored, by, once_per, sample_from).to_frame()
+    return evaluate_levels(levels, threshold, by)
+
+
+def evaluate_levels(levels: DataFrame, threshold: Threshold, by: Sequence[str]) -> DataFrame:
+    """:func:`evaluate` from score levels."""
+    summary = summarise_levels(levels, by, *confusion_counts(is_flagged(threshold)))
     return summary.withColumns({**confusion_rates(), "threshold": threshold_column(threshold)})
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskscope.functions.sql_text import quoted
-from riskscope.operators.ranges import sample_cuts, with_cuts_reached
+from riskscope.operators.ranges import Ranges
 from riskscope.settings import check_count
 
 _RANGE, _GROUP = "_range", "_group"
@@ -54,10 +54,9 @@ class OrderedGroups:
 
     def reordered(self, order: Sequence[Column], sample_from: DataFrame) -> Self:
         """The same rows in another order, keeping the columns added so far."""
-        cuts = sample_cuts(sample_from, order)
-        plain = with_cuts_reached(self.plain, _RANGE, order, cuts)
-        untouched = self.rows is self.plain
-        rows = plain if untouched else with_cuts_reached(self.rows, _RANGE, order, cuts)
+        ranges = Ranges.of(sample_from, order)
+        plain = ranges.place(self.plain, _RANGE)
+        rows = plain if self.rows is self.plain else ranges.place(self.rows, _RANGE)
         return replace(self, rows=rows, plain=plain, order=tuple(order))
 
     def with_running_totals(self, amounts: Mapping[str, Column]) -> Self:
@@ -121,7 +120,7 @@ class OrderedGroups:
 
     @property
     def _across_cells(self) -> WindowSpec:
-        """Covers one row per range, so never more than ``ranges.MAX_RANGES``."""
+        """Covers one row per range, so about one for a million rows."""
         return Window.partitionBy(*self.group).orderBy(_RANGE)
 
     def _join(self, rows: DataFrame, per_cell: DataFrame) -> DataFrame:
@@ -147,14 +146,16 @@ def with_value_bins(
     bins: int,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``value_bin``, from 1 to ``bins``, by the share of the group's weight before each row.
+    """Add ``value_bin``, a number below ``2 * bins``, to rows that each count one distinct value.
 
-    Each row stands for ``weight`` rows of one value. Equal values therefore share a bin, and a
-    frequent one leaves the bins after it empty.
+    Values are binned by the share of the group's ``weight`` that lies below them. A value that
+    fills a bin by itself gets one of its own, so that a move between it and its rarer neighbours
+    shows, on either side. Many numbers stay unused.
     """
     check_count("bins", bins, minimum=2)
     ordered = OrderedGroups.of(counts, by, order, sample_from)
     running = ordered.with_running_totals({"weight": F.col(weight)}).to_frame()
-    before = f"(running_weight - {quoted(weight)}) * {bins} div greatest(total_weight, 1)"
-    binned = running.withColumn("value_bin", F.expr(f"least({before} + 1, {bins})"))
-    return binned.drop("running_weight", "total_weight")
+    own, total = quoted(weight), "greatest(total_weight, 1)"
+    before = f"least((running_weight - {own}) * {bins} div {total}, {bins} - 1)"
+    number = F.expr(f"2 * {before} + int({own} * {bins} >= {total})")
+    return running.withColumn("value_bin", number).drop("running_weight", "total_weight")

@@ -1,31 +1,67 @@
-"""Cutting a sort order into ranges that hold about equally many rows."""
+"""Cutting a sort order into ranges that hold about equally many rows, however many there are.
+
+Up to ``MAX_RANGES`` cuts are a literal of the plan. Where those ranges would be too large, each is
+cut again by a row of a table, so that a range stays near ``ROWS_PER_RANGE`` rows at any size.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscope.functions.values import constant_array
+from riskscope.operators.joins import look_up_summary
 from riskscope.session import core_count
+from riskscope.sources.storage import checkpoint
 
 ROWS_PER_RANGE = 1_000_000
 RANGES_PER_CORE = 4
-MAX_RANGES = 16_384
+MAX_RANGES = 2_048
 SAMPLES_PER_RANGE = 16
 
 
-def sample_cuts(
-    frame: DataFrame, order: Sequence[Column], fewest_ranges: int | None = None
-) -> list[tuple]:
-    """Ascending values of the sort key that cut the frame into even ranges.
+@dataclass(frozen=True)
+class Ranges:
+    """About ``count`` ranges: the first ``cuts``, and for each of their ranges any ``finer`` ones."""
 
-    By default there are at least a few ranges per core. The cuts come from a sample of about
-    ``MAX_RANGES * SAMPLES_PER_RANGE`` keys at the very most.
-    """
-    rows = frame.count()
-    fewest = fewest_ranges or RANGES_PER_CORE * core_count(frame.sparkSession)
-    ranges = min(MAX_RANGES, max(fewest, rows // ROWS_PER_RANGE))
-    if rows == 0 or ranges == 1:
+    order: Sequence[Column]
+    count: int
+    cuts: Sequence[tuple]
+    finer: DataFrame | None = None
+
+    @classmethod
+    def of(cls, frame: DataFrame, order: Sequence[Column], fewest: int = 1) -> Self:
+        """Sample the ascending keys of a frame. There are at least a few ranges per core."""
+        rows = frame.count()
+        per_core = RANGES_PER_CORE * core_count(frame.sparkSession)
+        count = max(min(max(fewest, per_core), MAX_RANGES), rows // ROWS_PER_RANGE)
+        cuts = sample_cuts(frame, order, rows, count)
+        if count <= MAX_RANGES:
+            return cls(order, count, cuts)
+        sample = frame.sample(fraction=min(1.0, count * SAMPLES_PER_RANGE / rows), seed=1)
+        keys = F.sort_array(F.collect_list(_key(order)))
+        spaced = F.filter(keys, lambda _, place: (place + 1) % SAMPLES_PER_RANGE == 0)
+        by_range = with_cuts_reached(sample, "_coarse", order, cuts).groupBy("_coarse")
+        return cls(order, count, cuts, checkpoint(by_range.agg(spaced.alias("_cuts"))))
+
+    def place(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``, a number for each row's range that rises with its key."""
+        if self.finer is None:
+            return with_cuts_reached(frame, name, self.order, self.cuts)
+        coarse = with_cuts_reached(frame, "_coarse", self.order, self.cuts)
+        keyed = coarse.withColumn("_key", _key(self.order))
+        with_cuts = look_up_summary(keyed, self.finer, ["_coarse"], "_key", self.count)
+        most = self.finer.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        number = F.col("_coarse").cast("long") * (most + 1) + F.col(name)
+        return _search(with_cuts, name, most).withColumn(name, number).drop("_coarse")
+
+
+def sample_cuts(frame: DataFrame, order: Sequence[Column], rows: int, ranges: int) -> list[tuple]:
+    """Ascending keys that cut a frame of so many rows into even ranges, ``MAX_RANGES`` at most."""
+    ranges = min(MAX_RANGES, ranges)
+    if rows == 0 or ranges <= 1:
         return []
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / rows)
     sample = frame.select(*order).sample(fraction=fraction, seed=0).collect()
@@ -39,15 +75,23 @@ def with_cuts_reached(
     """Add the column ``name``: how many of the ascending cuts lie at or below the row's key.
 
     The cuts become one literal of the plan, so a task that is run again places its rows exactly
-    as before. The binary search takes one projection per step, which keeps it in generated code.
+    as before.
     """
-    fields = [f"key_{index}" for index in range(len(order))]
-    key = F.struct(*(part.alias(field) for part, field in zip(order, fields, strict=True)))
-    frame = frame.withColumns({"_key": key, name: F.lit(0)})
-    records = [dict(zip(fields, cut, strict=True)) for cut in cuts]
-    key_type = frame.schema["_key"].dataType.simpleString()
-    frame = frame.withColumn("_cuts", constant_array(records, key_type))
-    for bit in reversed(range(len(cuts).bit_length())):
+    keyed = frame.withColumn("_key", _key(order))
+    key_type = keyed.schema["_key"].dataType
+    records = [dict(zip(key_type.names, cut, strict=True)) for cut in cuts]
+    with_cuts = keyed.withColumn("_cuts", constant_array(records, key_type.simpleString()))
+    return _search(with_cuts, name, len(cuts))
+
+
+def _key(order: Sequence[Column]) -> Column:
+    return F.struct(*(part.alias(f"key_{index}") for index, part in enumerate(order)))
+
+
+def _search(frame: DataFrame, name: str, most_cuts: int) -> DataFrame:
+    """Find ``_key`` among ``_cuts``, with one projection per step so that it is generated code."""
+    frame = frame.withColumn(name, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         further = f"{name} + {1 << bit}"
         frame = frame.withColumn(
             name, F.expr(f"if(get(_cuts, {further} - 1) <= _key, {further}, {name})")

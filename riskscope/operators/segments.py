@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscope.operators.joins import broadcast_if_small
-from riskscope.operators.ranges import RANGES_PER_CORE, sample_cuts, with_cuts_reached
-from riskscope.session import core_count
+from riskscope.operators.ranges import Ranges
 from riskscope.sources.storage import checkpoint
 
 # From a row's position in its group, from 1, and the size of the group: the row's segment.
@@ -21,6 +20,7 @@ from riskscope.sources.storage import checkpoint
 type SegmentRule = Callable[[Column, Column], Column]
 
 FEWEST_RANGES = 128
+RANGES_PER_SEGMENT = 8
 
 
 def segment_totals(
@@ -31,14 +31,16 @@ def segment_totals(
     segment_of: SegmentRule,
     has_copies: bool = False,
     sample_from: DataFrame | None = None,
+    segments: int = 1,
 ) -> DataFrame:
     """One row per group and ``segment``, with its ``rows`` and the sum of each amount.
 
     ``group_size`` and the segment's ``last_position`` come with them. The ascending keys of
-    ``order`` must be unique within a group, apart from exact copies if ``has_copies`` is set.
+    ``order`` must be unique within a group, apart from exact copies if ``has_copies`` is set. Name
+    the number of ``segments`` if it is large, so that most ranges still lie inside one.
     """
-    fewest = max(FEWEST_RANGES, RANGES_PER_CORE * core_count(frame.sparkSession))
-    cuts = sample_cuts(frame if sample_from is None else sample_from, order, fewest)
+    fewest = max(FEWEST_RANGES, RANGES_PER_SEGMENT * segments)
+    ranges = Ranges.of(frame if sample_from is None else sample_from, order, fewest)
     cell, summed = [*by, "_range"], {"rows": F.lit(1).cast("long"), **amounts}
     last, size = F.col("last_position"), F.col("group_size")
 
@@ -46,7 +48,7 @@ def segment_totals(
         return rows.distinct() if has_copies else rows
 
     def placed(rows: DataFrame) -> DataFrame:
-        return with_cuts_reached(rows, "_range", order, cuts)
+        return ranges.place(rows, "_range")
 
     # These windows cover one row per range.
     so_far = Window.partitionBy(*by).orderBy("_range")

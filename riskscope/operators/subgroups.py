@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscope.functions.outcomes import CONFUSION_COUNTS, Threshold
 from riskscope.functions.uncertainty import gap_z_score, wilson_bounds
 from riskscope.operators import calibration, metrics
+from riskscope.operators.copies import class_counts
 from riskscope.operators.joins import broadcast_if_small
 from riskscope.operators.ordering import OrderedGroups
 from riskscope.operators.picking import top_lists
+from riskscope.operators.ranges import Ranges
+from riskscope.schema import LABEL, SCORE
 from riskscope.settings import check_count
 from riskscope.sources.storage import checkpoint
 
@@ -53,12 +56,10 @@ def subgroup_metrics(
     threshold: Threshold,
     minimum_size: int,
     by: Sequence[str] = (),
-    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``SUBGROUP_RECORD`` for each large enough value, null included, of each column on its own."""
-    guide = scored if sample_from is None else sample_from
-    stacked = _stacked(scored, group_columns)
-    records = metrics.evaluate(stacked, threshold, [*by, *SUBGROUP], sample_from=guide)
+    levels = _subgroup_levels(scored, group_columns, by)
+    records = metrics.evaluate_levels(levels, threshold, [*by, *SUBGROUP])
     return _large_enough(records, minimum_size).select(*by, *SUBGROUP, *SUBGROUP_RECORD)
 
 
@@ -98,16 +99,15 @@ def subgroup_calibration(
     minimum_size: int,
     by: Sequence[str] = (),
     bins: int = 10,
-    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """The ``calibration_error`` of each large enough subgroup, over bins of its own.
 
     Next to it stands ``overall_calibration_error``, with all rows of the group binned together.
     """
     keys = [*by, *SUBGROUP]
-    stacked = _stacked(scored.withColumn(_EVERYONE, F.lit("")), [*group_columns, _EVERYONE])
-    guide = scored if sample_from is None else sample_from
-    table = calibration.calibration_bins(stacked, id_column, keys, bins, sample_from=guide)
+    cases = checkpoint(scored.select(*by, *group_columns, id_column, LABEL, SCORE))
+    stacked = _stacked(cases.withColumn(_EVERYONE, F.lit("")), [*group_columns, _EVERYONE])
+    table = calibration.calibration_bins(stacked, id_column, keys, bins, sample_from=cases)
     summary = checkpoint(
         _large_enough(calibration.summarise_calibration(table, keys), minimum_size).select(
             F.struct(F.lit(0), *by).alias("_group"),
@@ -207,6 +207,38 @@ def ranking(subgroups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _subgroup_levels(
+    scored: DataFrame, group_columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """The score levels of every subgroup. Rows are stacked only after their last large shuffle.
+
+    Rows with equal values and score collapse first. They are then dealt by group and range of
+    scores, along with one opening row per subgroup that holds its counts in all higher ranges.
+    """
+    classes, names = ("positives", "negatives"), list(group_columns)
+    as_text = scored.withColumns({name: F.col(name).cast("string") for name in names})
+    counts = checkpoint(class_counts(as_text, [*by, *names, SCORE]))
+    counts = Ranges.of(counts, [-F.col(SCORE)]).place(counts, "_range")
+    cell, sums = ["_range", *by, *SUBGROUP], [F.sum(name).alias(name) for name in classes]
+
+    # This window covers one row per range.
+    so_far = Window.partitionBy(*by, *SUBGROUP).orderBy("_range")
+    cells = _stacked(counts, names).groupBy(*cell).agg(*sums)
+    openings = cells.select(
+        *("_range", *by),
+        F.col("group_column").alias("_opens"),
+        *(F.col("group_value").alias(name) for name in names),
+        *((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in classes),
+    )
+
+    dealt = counts.unionByName(openings, allowMissingColumns=True).repartition("_range", *by)
+    members = _stacked(dealt, names).where("_opens IS NULL OR _opens = group_column")
+    in_cell = Window.partitionBy(*cell).orderBy(F.desc_nulls_first(SCORE))
+    in_cell = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {f"running_{name}": F.sum(name).over(in_cell) for name in classes}
+    return members.groupBy(*cell, SCORE).agg(*sums).withColumns(running).where(F.isnotnull(SCORE))
+
+
 def _named_value(column: str, prefix: str) -> tuple[Column, Column]:
     value = F.col(column).cast("string")
     return F.lit(column).alias(f"{prefix}_column"), value.alias(f"{prefix}_value")

@@ -66,9 +66,13 @@ def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 def roc_auc_interval(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each ROC-AUC its 95% bounds, to tell real differences and decay from noise."""
+    """Give each ROC-AUC its 95% bounds, to tell real differences and decay from noise.
+
+    An employee counts once per model and split, with the latest case.
+    """
     log = _cases_by_split(spark, data_dir, settings)
-    return metrics.roc_auc_interval(log, PER_MODEL_AND_SPLIT, SCORE_ID).select(
+    latest = checkpoint(comparison.latest_cases(log, PER_MODEL_AND_SPLIT))
+    return metrics.roc_auc_interval(latest, PER_MODEL_AND_SPLIT).select(
         *PER_MODEL_AND_SPLIT,
         "row_count",
         "positive_cases",

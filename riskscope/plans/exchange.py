@@ -18,7 +18,7 @@ def result_csv_roundtrip(
 ) -> DataFrame:
     """Export every case with some context to ``predictions`` as CSV, losing no value on the way."""
     log = read_cases(spark, data_dir)
-    cases = with_employee_columns(log, data_dir, CONTEXT_COLUMNS, SNAPSHOT_DATE).select(
+    cases = with_employee_columns(log, data_dir, settings, CONTEXT_COLUMNS, SNAPSHOT_DATE).select(
         SCORE_ID, MODEL_ID, EMPLOYEE_ID, SNAPSHOT_DATE, *CONTEXT_COLUMNS, LABEL, SCORE
     )
     return Outputs(spark, output_dir, "result_csv_roundtrip").csv("predictions", cases)

@@ -77,7 +77,7 @@ def feature_effects(spark: SparkSession, data_dir: str, settings: Settings = DEF
     contribution_of = {name: f"{name}_contribution" for name in FEATURES}
     log = read_scores(spark, data_dir)
     explained = _explained(log, data_dir).withColumnsRenamed(contribution_of)
-    employees = read_snapshots(spark, data_dir).select(EMPLOYEE_ID, *FEATURES)
+    employees = read_snapshots(spark, data_dir, settings).select(EMPLOYEE_ID, *FEATURES)
     rows = look_up(explained, employees, [EMPLOYEE_ID], SCORE_ID, sample_from=log)
     features = FeatureSet.of(employees.schema)
     return effects.feature_effects(rows, features, contribution_of, PER_MODEL, settings.bands)

@@ -8,16 +8,17 @@ from riskscope.models.encoder import Encoder
 from riskscope.operators import attribution
 from riskscope.operators.joins import look_up
 from riskscope.schema import EMPLOYEE_ID, FEATURES, LABEL, MODEL_ID, SCORE, SCORE_ID, TEXT_FEATURES
+from riskscope.settings import Settings
 from riskscope.sources.tables import read_snapshots, read_table
 
 PER_MODEL = (MODEL_ID,)
 
 
 def with_employee_columns(
-    log: DataFrame, data_dir: str, columns: Sequence[str], *log_columns: str
+    log: DataFrame, data_dir: str, settings: Settings, columns: Sequence[str], *log_columns: str
 ) -> DataFrame:
     """Each logged score once, next to columns of its employee's snapshot; null if there is none."""
-    employees = read_snapshots(log.sparkSession, data_dir).select(EMPLOYEE_ID, *columns)
+    employees = read_snapshots(log.sparkSession, data_dir, settings).select(EMPLOYEE_ID, *columns)
     scores = log.select(SCORE_ID, MODEL_ID, EMPLOYEE_ID, *log_columns, LABEL, SCORE)
     return look_up(scores, employees, [EMPLOYEE_ID], SCORE_ID, has_copies=True)
 

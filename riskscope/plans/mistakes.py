@@ -12,7 +12,8 @@ from riskscope.sources.tables import read_cases, without_copies
 
 def error_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mark every case as a hit or a kind of error, next to the employee's features."""
-    cases = with_employee_columns(read_cases(spark, data_dir), data_dir, FEATURES, SNAPSHOT_DATE)
+    log = read_cases(spark, data_dir)
+    cases = with_employee_columns(log, data_dir, settings, FEATURES, SNAPSHOT_DATE)
     ordered = cases.select(SCORE_ID, MODEL_ID, EMPLOYEE_ID, SNAPSHOT_DATE, *FEATURES, LABEL, SCORE)
     return predictions.with_errors(ordered, settings.operating_threshold)
 

@@ -9,15 +9,23 @@ from riskscope.schema import EMPLOYEE_ID, LABEL, SNAPSHOT_DATE, TARGET
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.local import local_frame
 from riskscope.sources.outputs import Outputs
-from riskscope.sources.tables import labelled, read_as_stored, read_snapshots, read_table
+from riskscope.sources.tables import (
+    labelled,
+    read_as_stored,
+    read_snapshots,
+    read_table,
+    with_standard_roles,
+)
 
 
-def data_contract(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+def data_contract(
+    spark: SparkSession, data_dir: str, enforce: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the violations of each snapshot rule, in the table and in its unchecked update feed.
 
     With ``enforce``, the first rule that the table breaks stops the job.
     """
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     if enforce:
         contracts.enforce_data_contract(snapshots)
 
@@ -25,34 +33,36 @@ def data_contract(spark: SparkSession, data_dir: str, enforce: bool = False) ->
         return contracts.data_contract(rows).select(F.lit(name).alias("source_table"), "*")
 
     table = check("employee_snapshots", snapshots)
-    feed = check("snapshot_updates", read_as_stored(spark, data_dir, "snapshot_updates"))
-    return table.unionByName(feed)
+    feed = with_standard_roles(read_as_stored(spark, data_dir, "snapshot_updates"), settings)
+    return table.unionByName(check("snapshot_updates", feed))
 
 
-def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the snapshots' size, date range and share of leavers in one row."""
-    return profile.dataset_profile(read_snapshots(spark, data_dir))
+    return profile.dataset_profile(read_snapshots(spark, data_dir, settings))
 
 
-def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_distribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count stayers and leavers, to show how unbalanced the classes are."""
-    return profile.target_distribution(read_snapshots(spark, data_dir))
+    return profile.target_distribution(read_snapshots(spark, data_dir, settings))
 
 
 def category_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count and rank the values of each text feature, with how often training saw each."""
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     text = FeatureSet.of(snapshots.schema).text
     return profile.category_counts(snapshots, text, settings.train.holds())
 
 
-def feature_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_kinds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every column with its policy, its kind, its gaps and its number of values.
 
     A column that the policy does not know has a null policy; an entry without a column is
     ``absent``. Either means that policy and table have drifted apart.
     """
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     roles = FeatureSet.of(snapshots.schema)
     listed = [(name, no, roles.kind_of(name)) for no, name in enumerate(snapshots.columns, start=1)]
     return (
@@ -66,10 +76,10 @@ def feature_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_safe_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep only what a model may see, and note in ``columns.json`` what was kept and dropped."""
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     roles = FeatureSet.of(snapshots.schema)
     outputs = Outputs(spark, output_dir, "leakage_safe_features")
     outputs.json_document("columns.json", {"kept": roles.names, "dropped": roles.excluded})
@@ -81,7 +91,7 @@ def leakage_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     An allowed column that ranks among the post-outcome ones deserves a second look.
     """
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     screened = FeatureSet.of(snapshots.schema, denied=(EMPLOYEE_ID, SNAPSHOT_DATE, TARGET))
     excluded = FeatureSet.of(snapshots.schema).excluded
     post_outcome_text = [name for name in screened.text if name in excluded]
@@ -95,7 +105,7 @@ def leakage_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how far each feature has moved since training, to explain a drop in quality."""
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     train, *later = settings.periods
     roles = FeatureSet.of(snapshots.schema)
     return drift.feature_drift(snapshots, roles, train, later, settings.bands)
@@ -106,7 +116,7 @@ def chronological_split(
 ) -> DataFrame:
     """Assign each snapshot to a split, and store the rows in ``splits`` with a folder for each."""
     split = splits.split_of(settings.periods)
-    assigned = read_snapshots(spark, data_dir).withColumn("split", split)
+    assigned = read_snapshots(spark, data_dir, settings).withColumn("split", split)
     stored = Outputs(spark, output_dir, "chronological_split").table("splits", assigned, ["split"])
     return stored.select(EMPLOYEE_ID, SNAPSHOT_DATE, "split")
 
@@ -118,7 +128,7 @@ def split_summary(
 
     With ``enforce``, a split that is empty or does not follow stops the job.
     """
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     if enforce:
         splits.enforce_separation(snapshots, settings.periods)
     return splits.split_summary(snapshots, settings.periods)
@@ -132,7 +142,7 @@ def split_separation(
     A gap that does not cover the horizon means that some outcomes of the earlier split became known
     only during the later one.
     """
-    rows = labelled(read_snapshots(spark, data_dir))
+    rows = labelled(read_snapshots(spark, data_dir, settings))
     gaps = splits.split_gaps(rows, settings.periods, LABEL)
     long_enough = F.col("gap_days") > settings.horizon_days
     return gaps.withColumn("covers_horizon", long_enough.eqNullSafe(True))
@@ -142,4 +152,4 @@ def monthly_split_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how many snapshots and leavers each calendar month adds to its split."""
-    return splits.monthly_counts(read_snapshots(spark, data_dir), settings.periods)
+    return splits.monthly_counts(read_snapshots(spark, data_dir, settings), settings.periods)

@@ -29,12 +29,16 @@ placed AS (
         count(*) FILTER (split = 'train' AND isfinite(x)) OVER (
             PARTITION BY feature ORDER BY x RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
         ) AS below,
+        count(*) FILTER (split = 'train') OVER (PARTITION BY feature, x) AS tied,
         count(*) FILTER (split = 'train' AND isfinite(x)) OVER (PARTITION BY feature) AS known
     FROM numbers
 ),
 binned AS (
     SELECT split, feature,
-        if(isfinite(x), least(below * 10 // greatest(known, 1), 9), NULL)::VARCHAR AS bin
+        if(isfinite(x), concat(
+            least(below * 10 // greatest(known, 1), 9),
+            if(tied * 10 >= greatest(known, 1), ' alone', '')
+        ), NULL) AS bin
     FROM placed
     UNION ALL
     SELECT split,

@@ -39,12 +39,19 @@ contributions AS (
     FROM raw LEFT JOIN feature_slots USING (feature)
     GROUP BY ALL
 ),
-binned AS (
+placed AS (
     SELECT *,
-        if(number IS NULL, NULL,
-            (rank() OVER (PARTITION BY model_id, feature ORDER BY number NULLS LAST) - 1) * 10
-                // count(number) OVER (PARTITION BY model_id, feature) + 1) AS value_bin
+        rank() OVER (PARTITION BY model_id, feature ORDER BY number NULLS LAST) - 1 AS below,
+        count(*) OVER (PARTITION BY model_id, feature, number) AS tied,
+        greatest(count(number) OVER (PARTITION BY model_id, feature), 1) AS known
     FROM contributions
+),
+binned AS (
+    SELECT *,
+        if(number IS NULL, NULL, dense_rank() OVER (
+            PARTITION BY model_id, feature ORDER BY below * 10 // known, tied * 10 >= known
+        )) AS value_bin
+    FROM placed
 )
 SELECT model_id, feature, category, value_bin,
     min(number) AS lowest_value,

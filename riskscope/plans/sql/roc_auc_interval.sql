@@ -1,6 +1,6 @@
--- ROC-AUC per model and split with DeLong's standard error, from each case's own share of wins.
+-- ROC-AUC per model and split with DeLong's standard error, from each employee's latest case.
 WITH cases AS (
-    SELECT DISTINCT *, actual_target AS y, predicted_probability AS p,
+    SELECT *, actual_target AS y, predicted_probability AS p,
         CASE
             WHEN snapshot_date <= '2025-12-31' THEN 'train'
             WHEN snapshot_date <= '2026-03-31' THEN 'validation'
@@ -9,6 +9,9 @@ WITH cases AS (
         END AS split
     FROM model_scores
     WHERE actual_target IN (0, 1) AND predicted_probability BETWEEN 0 AND 1
+    QUALIFY row_number() OVER (
+        PARTITION BY model_id, split, employee_id ORDER BY scored_at DESC, score_id DESC
+    ) = 1
 ),
 placed AS (
     SELECT *,

@@ -10,6 +10,7 @@ placed AS (
         count(*) FILTER (later IS NULL) OVER (
             PARTITION BY model_id ORDER BY p RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
         ) AS below,
+        count(*) FILTER (later IS NULL) OVER (PARTITION BY model_id, p) AS tied,
         count(*) FILTER (later IS NULL) OVER (PARTITION BY model_id) AS known
     FROM scores
 ),
@@ -17,7 +18,7 @@ months AS (
     SELECT DISTINCT model_id, later AS month_start FROM scores WHERE later IS NOT NULL
 ),
 counted AS (
-    SELECT model_id, month_start, least(below * 10 // known, 9) AS bin,
+    SELECT model_id, month_start, least(below * 10 // known, 9) AS bin, tied * 10 >= known AS alone,
         count(*) - count(later) AS a,
         count(later) AS b,
         sum(p) FILTER (later IS NULL) AS a_scores,

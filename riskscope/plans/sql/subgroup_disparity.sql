@@ -1,8 +1,11 @@
 -- Three flagged shares per model and group, with Wilson bounds and a z-test against the rest.
 WITH cases AS (
-    SELECT DISTINCT *, actual_target AS y, (predicted_probability >= 0.125)::INT AS flag
+    SELECT *, actual_target AS y, (predicted_probability >= 0.125)::INT AS flag
     FROM model_scores
     WHERE actual_target IN (0, 1) AND predicted_probability BETWEEN 0 AND 1
+    QUALIFY row_number() OVER (
+        PARTITION BY model_id, employee_id ORDER BY scored_at DESC, score_id DESC
+    ) = 1
 ),
 members AS (
     SELECT model_id, y, flag,

@@ -6,10 +6,11 @@ size are left out, since their rates say little.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskscope.operators import subgroups
+from riskscope.operators import comparison, subgroups
 from riskscope.plans.inputs import PER_MODEL, with_employee_columns
 from riskscope.schema import MODEL_ID, SCORE_ID, TEXT_FEATURES
 from riskscope.settings import DEFAULTS, Settings
+from riskscope.sources.storage import checkpoint
 from riskscope.sources.tables import read_cases
 
 
@@ -17,14 +18,12 @@ def subgroup_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each model's full metric record within each workforce group."""
-    log = read_cases(spark, data_dir)
     return subgroups.subgroup_metrics(
-        with_employee_columns(log, data_dir, TEXT_FEATURES),
+        _grouped_cases(spark, data_dir, settings),
         TEXT_FEATURES,
         settings.operating_threshold,
         settings.minimum_group_size,
         PER_MODEL,
-        sample_from=log,
     )
 
 
@@ -54,7 +53,7 @@ def subgroup_intersections(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give error rates for every pair of groupings, to find weak spots that either one hides."""
-    cases = with_employee_columns(read_cases(spark, data_dir), data_dir, TEXT_FEATURES)
+    cases = _grouped_cases(spark, data_dir, settings)
     rates = subgroups.intersection_rates(
         cases, TEXT_FEATURES, settings.operating_threshold, settings.minimum_group_size, PER_MODEL
     )
@@ -74,30 +73,36 @@ def subgroup_calibration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Put the calibration error within each group next to that of the model as a whole."""
-    log = read_cases(spark, data_dir)
     return subgroups.subgroup_calibration(
-        with_employee_columns(log, data_dir, TEXT_FEATURES),
+        _grouped_cases(spark, data_dir, settings),
         SCORE_ID,
         TEXT_FEATURES,
         settings.minimum_group_size,
         PER_MODEL,
         settings.bands,
-        sample_from=log,
     ).withColumnRenamed("overall_calibration_error", "model_calibration_error")
 
 
 def subgroup_disparity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Test each group's flag and error rates against everyone else's, to tell gaps from noise."""
-    cases = with_employee_columns(read_cases(spark, data_dir), data_dir, TEXT_FEATURES)
+    """Test each group's flag and error rates against everyone else's, to tell gaps from noise.
+
+    An employee counts once per model, with the latest case.
+    """
+    latest = checkpoint(comparison.latest_cases(read_cases(spark, data_dir), PER_MODEL))
+    cases = with_employee_columns(latest, data_dir, settings, TEXT_FEATURES)
     return subgroups.subgroup_disparity(
         cases, TEXT_FEATURES, settings.operating_threshold, settings.minimum_group_size, PER_MODEL
     )
 
 
+def _grouped_cases(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return with_employee_columns(read_cases(spark, data_dir), data_dir, settings, TEXT_FEATURES)
+
+
 def _rates(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    cases = with_employee_columns(read_cases(spark, data_dir), data_dir, TEXT_FEATURES)
+    cases = _grouped_cases(spark, data_dir, settings)
     return subgroups.subgroup_rates(
         cases, TEXT_FEATURES, settings.operating_threshold, settings.minimum_group_size, PER_MODEL
     )

@@ -91,11 +91,23 @@ def test_empty_frames_keep_their_columns(spark):
 
 def test_ranges_are_even_although_most_keys_tie(spark, rows):
     frame = local_frame(spark, rows, SCHEMA)
-    cuts = ranges.sample_cuts(frame, key_order(), fewest_ranges=20)
+    cuts = ranges.sample_cuts(frame, key_order(), len(rows), ranges=20)
     sizes = ranges.with_cuts_reached(frame, "range", key_order(), cuts).groupBy("range").count()
     assert max(row["count"] for row in sizes.collect()) < 2.5 * len(rows) / 20
 
 
+def test_ranges_stay_small_and_ranks_exact_past_the_cuts_of_one_level(spark, rows, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_RANGES", 4)
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 50)
+    frame = local_frame(spark, rows, SCHEMA)
+    sizes = ranges.Ranges.of(frame, key_order()).place(frame, "range").groupBy("range").count()
+    assert max(row["count"] for row in sizes.collect()) < 2.5 * 50
+
+    ranked = OrderedGroups.of(frame, ["team"], key_order()).with_positions().to_frame()
+    expected = {row[2]: n for team in by_team(rows).values() for n, row in enumerate(team, start=1)}
+    assert dict(ranked.select("id", "position").collect()) == expected
+
+
 def test_the_largest_number_of_ranges_can_be_planned_and_joined_on(spark):
     cuts = [(3 * number,) for number in range(ranges.MAX_RANGES - 1)]
     keys = spark.range(-5, 3 * ranges.MAX_RANGES + 5, 101)

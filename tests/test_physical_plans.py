@@ -52,11 +52,17 @@ def test_dates_and_labels_are_filtered_in_the_scan_and_unused_columns_are_not_re
     "name", ["predictions", "tree_shap", "standard_scale", "assemble_features"]
 )
 def test_applying_a_fitted_model_needs_no_shuffle(spark, odd_dir, name):
-    assert "Exchange" not in plan_of(spark, odd_dir, name)
+    assert not re.search(r"\) Exchange", plan_of(spark, odd_dir, name))
+
+
+@pytest.mark.parametrize("name", ["roc_curve", "subgroup_metrics", "subgroup_calibration"])
+def test_the_log_is_joined_and_counted_by_score_once_ahead_of_all_that_follows(spark, odd_dir, name):
+    plan = plan_of(spark, odd_dir, name)
+    assert "Scan parquet" not in plan
+    assert not re.search(r"hashpartitioning\(.*predicted_probability", plan)
 
 
 def test_the_sample_behind_the_ranges_is_bounded(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 1)
     monkeypatch.setattr(ranges, "MAX_RANGES", 8)
     cases = read_cases(spark, odd_dir)
-    assert len(ranges.sample_cuts(cases, [cases.score_id])) < 8
+    assert len(ranges.sample_cuts(cases, [cases.score_id], cases.count(), 1000)) < 8

@@ -3,9 +3,10 @@
 import math
 from datetime import date
 
+import pytest
 from pytest import approx
 
-from riskscope.operators.drift import score_drift
+from riskscope.operators.drift import feature_drift, score_drift
 from riskscope.operators.effects import feature_effects
 from riskscope.operators.features import FeatureSet
 from riskscope.settings import DEFAULTS
@@ -47,3 +48,29 @@ def test_effects_keep_ties_together_and_missing_values_apart(spark):
         ("team", "", None, None, None, 2, 1.0, 1.0),
         ("team", "red", None, None, None, 4, 2.0, 3.0),
     ]
+
+
+# The index when shares of 8 and 92 in 100 become 100 and 0, with half a row added to each.
+ALL_TO_THE_RARE_VALUE = 92 / 101 * (math.log(100.5 / 8.5) + math.log(92.5 / 0.5))
+
+
+@pytest.mark.parametrize("rare, frequent", [(0.05, 0.3), (0.3, 0.05)])
+def test_a_move_to_a_rare_neighbour_shows_in_both_directions(spark, rare, frequent):
+    values = [rare] * 8 + [frequent] * 92 + [rare] * 100
+    days = [TRAIN_DAY] * 100 + [VALIDATION_DAY] * 100
+    rows = [logged(n, None, x, snapshot_date=day) for n, (x, day) in enumerate(zip(values, days))]
+    log = table_frame(spark, "model_scores", rows)
+    features = FeatureSet.of(log.select("predicted_probability").schema)
+    for found in (
+        feature_drift(log, features, DEFAULTS.train, [DEFAULTS.validation]),
+        score_drift(log, "score_id", DEFAULTS.train),
+    ):
+        assert [row.stability_index for row in found.collect()] == approx([ALL_TO_THE_RARE_VALUE])
+
+
+def test_rare_values_on_either_side_of_a_frequent_one_keep_their_own_effects(spark):
+    rows = [(0.0, 2.3)] * 8 + [(1.0, -0.2)] * 89 + [(2.0, 0.7)] * 3
+    frame = local_frame(spark, rows, "flag double, push double")
+    found = feature_effects(frame, FeatureSet.of(frame.drop("push").schema), {"flag": "push"})
+    effects = found.orderBy("value_bin").select("value_bin", "record_count", "mean_signed_shap")
+    assert effects.collect() == [approx(row) for row in [(1, 8, 2.3), (2, 89, -0.2), (3, 3, 0.7)]]
