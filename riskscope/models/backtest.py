@@ -50,12 +50,12 @@ def rolling_backtest(
         return folds.withColumns(dict.fromkeys(METRICS, F.lit(None).cast("double")))
 
     training_sets = [labelled.where(past[month].holds()) for month in usable]
-    encoders = Encoder.fit_each(training_sets, features)
+    encoders = Encoder.fit_each(training_sets, features, settings)
     problems = [
         LogisticProblem(train, encoder, *sizes[past[month]])
         for month, train, encoder in zip(usable, training_sets, encoders, strict=True)
     ]
-    models = fit_logistic(problems, settings.logistic_iterations)
+    models = fit_logistic(problems, settings)
     scored = [
         model.score(labelled.where(month.holds())).select(
             F.lit(month.start).alias("month_start"), LABEL, SCORE

@@ -14,12 +14,10 @@ from riskscope.functions.outcomes import sigmoid
 from riskscope.functions.values import constant_array
 from riskscope.models.encoder import VECTOR, Encoder
 from riskscope.schema import LABEL, SCORE
-from riskscope.settings import Settings
+from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources import storage
 from riskscope.sources.local import collect_bounded
 
-MAX_NODES = 200_000
-
 
 @dataclass(frozen=True)
 class Node:
@@ -67,9 +65,9 @@ class BoostedTrees:
     trees: tuple[Node, ...]
 
     @classmethod
-    def from_table(cls, nodes: DataFrame, encoder: Encoder) -> Self:
+    def from_table(cls, nodes: DataFrame, encoder: Encoder, settings: Settings = DEFAULTS) -> Self:
         """Load a ``saved_trees`` table, which has one row per node."""
-        rows = collect_bounded(nodes, MAX_NODES, "tree nodes")
+        rows = collect_bounded(nodes, settings.max_tree_nodes, "tree nodes; see max_tree_nodes")
         by_number = {(row.tree_no, row.node_no): row for row in rows}
 
         def build(tree_no: int, node_no: int) -> Node:
@@ -89,26 +87,29 @@ class BoostedTrees:
             labelCol=LABEL,
             maxIter=settings.boosting_trees,
             maxDepth=settings.boosting_depth,
+            maxBins=settings.tree_bins,
             stepSize=settings.learning_rate,
             seed=settings.seed,
         )
-        return cls.from_mllib(vectors.sparkSession, estimator.fit(vectors), encoder)
+        return cls.from_mllib(vectors.sparkSession, estimator.fit(vectors), encoder, settings)
 
     @classmethod
     def from_mllib(
-        cls, spark: SparkSession, model: GBTClassificationModel, encoder: Encoder
+        cls,
+        spark: SparkSession,
+        model: GBTClassificationModel,
+        encoder: Encoder,
+        settings: Settings = DEFAULTS,
     ) -> Self:
-        """Take over a model of :meth:`Encoder.dense_vector`, whose margin is half the log-odds.
+        """Take over a model of the encoder's vectors, whose margin is half the log-odds.
 
         It is read from its saved form, the only one that shows the covers.
         """
-        folder = storage.fresh_folder(spark, "mllib-trees")
-        model.save(folder)
         weight = F.get(constant_array(model.treeWeights, "double"), F.col("treeID"))
-        nodes = (
-            spark.read.parquet(storage.join(folder, "data"))
-            .select("treeID", "nodeData.*", weight.alias("weight"))
-            .selectExpr(
+        with storage.scratch_folder(spark, "mllib-trees") as folder:
+            model.save(folder)
+            saved = spark.read.parquet(storage.join(folder, "data"))
+            nodes = saved.select("treeID", "nodeData.*", weight.alias("weight")).selectExpr(
                 "treeID AS tree_no",
                 "id AS node_no",
                 "leftChild AS left_no",
@@ -118,8 +119,7 @@ class BoostedTrees:
                 "rawCount AS cover",
                 "2 * weight * prediction AS leaf_value",
             )
-        )
-        return cls.from_table(nodes, encoder)
+            return cls.from_table(nodes, encoder, settings)
 
     @cached_property
     def tested_slots(self) -> list[int]:

@@ -9,22 +9,20 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskscope.errors import ContractError
 from riskscope.functions import sql_text
-from riskscope.functions.values import constant_array
+from riskscope.functions.values import constant_lookup
 from riskscope.operators import preparation
 from riskscope.operators.features import FeatureSet
 from riskscope.session import concurrently
+from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.local import collect_bounded
 
-# Every slot is a column of the model, so their number is limited like any other part of a model.
-MAX_SLOTS = 50_000
-
 VECTOR = "_vector"
+_TOO_MANY = "model inputs; see max_model_inputs"
 
 
 @dataclass(frozen=True)
@@ -32,7 +30,8 @@ class Slot:
     """One model input: a number feature or, with a ``category``, one indicator of a text feature.
 
     It takes ``fill_value`` when the feature is missing: the training median for a number, and for
-    an indicator 1 if its category was the most frequent one, else 0.
+    an indicator 1 if its category was the most frequent one, else 0. ``mean`` is its mean over the
+    training rows once they are filled.
     """
 
     feature: str
@@ -49,12 +48,14 @@ class Encoder:
     slots: tuple[Slot, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame, features: FeatureSet) -> Self:
+    def fit(cls, train: DataFrame, features: FeatureSet, settings: Settings = DEFAULTS) -> Self:
         """Learn medians, scales and sorted vocabularies. A feature without values gets no slot."""
-        return cls.fit_each([train], features)[0]
+        return cls.fit_each([train], features, settings)[0]
 
     @classmethod
-    def fit_each(cls, training_sets: Sequence[DataFrame], features: FeatureSet) -> list[Self]:
+    def fit_each(
+        cls, training_sets: Sequence[DataFrame], features: FeatureSet, settings: Settings
+    ) -> list[Self]:
         """:meth:`fit` for several training sets, in the same Spark jobs."""
         tagged = [
             train.select(F.lit(index).alias("_set"), *features.names)
@@ -65,13 +66,13 @@ class Encoder:
         def learn(statistics, names: Sequence[str]) -> list[Row]:
             if not names:
                 return []
-            bound = MAX_SLOTS * len(training_sets)
-            return collect_bounded(statistics(rows, names, ["_set"]), bound, "model inputs")
+            bound = settings.max_model_inputs * len(training_sets)
+            return collect_bounded(statistics(rows, names, ["_set"]), bound, _TOO_MANY)
 
         numbers, categories = concurrently(
             rows.sparkSession,
             lambda: learn(preparation.number_statistics, features.numbers),
-            lambda: learn(preparation.text_counts, features.text),
+            lambda: learn(preparation.all_text_counts, features.text),
         )
         learned = defaultdict(list)
         for row in numbers + categories:
@@ -82,16 +83,22 @@ class Encoder:
                 for fit in learned[index, name]:
                     yield Slot(name, None, fit.median, fit.mean, fit.deviation)
             for name in features.text:
-                counts = dict(sorted((row.category, row.rows) for row in learned[index, name]))
-                mode = max(counts, key=counts.get, default=None)
-                yield from (Slot(name, category, float(category == mode)) for category in counts)
+                counts = {row.category: row.rows for row in learned[index, name]}
+                total, missing = sum(counts.values()), counts.pop(None, 0)
+                mode = max(sorted(counts), key=counts.get, default=None)
+                for category, count in sorted(counts.items()):
+                    is_mode = float(category == mode)
+                    yield Slot(name, category, is_mode, (count + is_mode * missing) / total)
 
         return [cls(tuple(slots_of(index))) for index in range(len(training_sets))]
 
     @classmethod
-    def from_table(cls, slots: DataFrame, text_features: Sequence[str]) -> Self:
+    def from_table(
+        cls, slots: DataFrame, text_features: Sequence[str], settings: Settings = DEFAULTS
+    ) -> Self:
         """Load a ``feature_slots`` table."""
-        rows = sorted(collect_bounded(slots, MAX_SLOTS, "slots"), key=lambda row: row.slot)
+        rows = collect_bounded(slots, settings.max_model_inputs, _TOO_MANY)
+        rows.sort(key=lambda row: row.slot)
         if [row.slot for row in rows] != list(range(len(rows))):
             raise ContractError("slot_numbers", "slots must be numbered from 0 without gaps")
 
@@ -136,8 +143,8 @@ class Encoder:
 
     def place(self, feature: str) -> Column:
         """Where a row's text is in the feature's vocabulary: from 1, 0 if unseen, null if null."""
-        categories = constant_array(self.vocabularies[feature], "string")
-        return F.array_position(categories, F.col(feature))
+        known = constant_lookup(self.vocabularies[feature], F.col(feature))
+        return F.coalesce(known, F.when(F.isnotnull(feature), 0))
 
     def filled_place(self, feature: str) -> Column:
         """:meth:`place`, with that of the most frequent category for a null."""
@@ -185,24 +192,9 @@ class Encoder:
 
         return lambda codes: {number: value(codes, *recipe) for number, recipe in recipes.items()}
 
-    def dense_array(self) -> Column:
-        """All slot values of a fitted encoder as one array, numbers unscaled."""
-        blocks = [F.expr(f"array({', '.join(self.numbers())})").cast("array<double>")]
-        for feature, vocabulary in self.vocabularies.items():
-            # Every block of indicators is a stretch of this ruler; an unseen value misses the 1.
-            width = len(vocabulary)
-            ruler = constant_array([0] * (width - 1) + [1] + [0] * width, "double")
-            blocks.append(F.slice(ruler, width + 1 - self.filled_place(feature), width))
-        return F.concat(*blocks)
-
-    def dense_vector(self) -> Column:
-        """:meth:`dense_array` as an MLlib vector, for tree learners, which read every slot."""
-        return array_to_vector(self.dense_array())
-
     def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the slot values of a fitted encoder as a sparse MLlib vector, numbers scaled."""
-        scaled = self.numbers(standardised=True)
-        numbers = {f"_number_{n}": F.expr(sql) for n, sql in enumerate(scaled)}
+        """Add the slot values of a fitted encoder as a sparse MLlib vector of plain numbers."""
+        numbers = {f"_number_{n}": F.expr(sql) for n, sql in enumerate(self.numbers())}
         indexes = {}
         for feature, vocabulary in self.vocabularies.items():
             # An unseen value gets the last index, whose indicator the encoder drops.
@@ -215,7 +207,9 @@ class Encoder:
             one_hot = OneHotEncoder(inputCols=list(indexes), outputCols=indicators, dropLast=True)
             prepared = one_hot.fit(prepared).transform(prepared)
         assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR)
-        return assembler.transform(prepared).select(*rows.columns, VECTOR)
+        # Without the assembler's notes on indicators, trees split every slot at a threshold.
+        plain = F.col(VECTOR).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.slots)}})
+        return assembler.transform(prepared).select(*rows.columns, plain)
 
 
 def nominal(levels: int) -> dict:

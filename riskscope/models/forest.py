@@ -43,6 +43,7 @@ class ForestModel:
                 labelCol=LABEL,
                 numTrees=len(range(grove, settings.forest_trees, groves)),
                 maxDepth=settings.forest_depth,
+                maxBins=settings.tree_bins,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
                 # MLlib adds the partition number to the seed, so seeds must lie far apart.
@@ -58,7 +59,7 @@ class ForestModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_probability``."""
         trees = sum(grove.getNumTrees for grove in self.groves)
-        inputs = spread(rows).withColumn(VECTOR, self.encoder.dense_vector())
+        inputs = self.encoder.with_sparse_vector(spread(rows))
         tally = inputs.withColumn("_votes", F.lit(0.0))
         for grove in self.groves:
             votes = F.col("_votes") + vector_to_array(F.col(grove.getRawPredictionCol()))[1]

@@ -1,11 +1,11 @@
 """The two baselines: everyone gets the training prevalence, and penalised logistic regression."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, Self
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +13,11 @@ from riskscope.functions import sql_text
 from riskscope.functions.outcomes import sigmoid
 from riskscope.functions.values import constant_array
 from riskscope.models import newton
-from riskscope.models.encoder import VECTOR, Encoder
+from riskscope.models.encoder import Encoder
 from riskscope.schema import LABEL, SCORE
+from riskscope.settings import Settings
 from riskscope.sources.storage import cached
 
-# A Hessian grows with the square of the slots. Wider models go to MLlib's L-BFGS.
-MAX_NEWTON_SLOTS = 512
-
 
 @dataclass(frozen=True)
 class PrevalenceModel:
@@ -53,15 +51,42 @@ class LogisticModel:
     weights: tuple[float, ...]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_probability``. An indicator's weight is looked up, not multiplied."""
-        intercept, *slopes = map(sql_text.number, self.weights)
+        """Add ``predicted_probability``."""
+        return rows.withColumn(SCORE, sigmoid(sum(self._terms().values(), F.lit(self.weights[0]))))
+
+    @property
+    def base_value(self) -> float:
+        """The mean log-odds of the training rows."""
+        return self.weights[0] + sum(self._mean_terms().values())
+
+    def with_contributions(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Replace each feature by its contribution; with ``base_value`` they sum to the log-odds.
+
+        A contribution is the feature's term less that term's training mean, 0 without slots.
+        """
+        terms, means = self._terms(), self._mean_terms()
+        pushes = {name: terms.get(name, F.lit(0.0)) - means[name] for name in features}
+        return rows.withColumns(pushes | {"base_value": F.lit(self.base_value)})
+
+    def _terms(self) -> dict[str, Column]:
+        """What each feature adds to the log-odds. An indicator's weight is looked up."""
         numbers = self.encoder.numbers(standardised=True)
-        products = [f"{slope} * {number}" for slope, number in zip(slopes, numbers, strict=False)]
+        terms = {
+            slot.feature: F.expr(f"{sql_text.number(slope)} * {number}")
+            for slot, slope, number in zip(self.encoder.slots, self.weights[1:], numbers)
+        }
         by_position = constant_array([0.0, *self.weights[1:]], "double")
-        log_odds = F.expr(sql_text.total([intercept, *products]))
-        for position in _hot_positions(self.encoder):
-            log_odds += F.get(by_position, position)
-        return rows.withColumn(SCORE, sigmoid(log_odds))
+        for feature, position in zip(self.encoder.vocabularies, _hot_positions(self.encoder)):
+            terms[feature] = F.get(by_position, position)
+        return terms
+
+    def _mean_terms(self) -> dict[str, float]:
+        """The training mean of each feature's term. That of a standardised number is 0."""
+        means = defaultdict(float)
+        for slot, weight in zip(self.encoder.slots, self.weights[1:], strict=True):
+            if slot.category is not None:
+                means[slot.feature] += weight * slot.mean
+        return means
 
     def dump(self, spark: SparkSession, folder: str) -> dict:
         """The model as plain values."""
@@ -83,20 +108,18 @@ class LogisticProblem:
     positives: int
 
 
-def fit_logistic(problems: Sequence[LogisticProblem], max_iterations: int) -> list[LogisticModel]:
+def fit_logistic(problems: Sequence[LogisticProblem], settings: Settings) -> list[LogisticModel]:
     """Minimise summed log loss plus half the squared weights, the intercept going unpenalised.
 
-    All problems share their passes over the data.
+    All problems share their passes over the data, and none affects another's result.
     """
-    if any(len(problem.encoder.slots) > MAX_NEWTON_SLOTS for problem in problems):
-        return [_fit_wide(problem, max_iterations) for problem in problems]
     starts = {
         key: newton.starting_weights(len(problem.encoder.slots), problem.positives / problem.rows)
         for key, problem in enumerate(problems)
     }
     designs = [_design(key, problem) for key, problem in enumerate(problems)]
     with cached(reduce(DataFrame.unionByName, designs)) as design:
-        solved = newton.minimise_log_loss(design, starts, penalty=1.0, max_passes=max_iterations)
+        solved = newton.minimise_log_loss(design, starts, settings)
     return [
         LogisticModel(problem.encoder, tuple(solved[key].tolist()))
         for key, problem in enumerate(problems)
@@ -121,18 +144,3 @@ def _design(key: int, problem: LogisticProblem) -> DataFrame:
         F.expr(f"array({numbers})").cast("array<double>").alias("numbers"),
         F.array(*_hot_positions(problem.encoder)).cast("array<int>").alias("hot"),
     )
-
-
-def _fit_wide(problem: LogisticProblem, max_iterations: int) -> LogisticModel:
-    """MLlib penalises the mean loss, so the same objective takes a penalty of one over the rows."""
-    estimator = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        regParam=1 / problem.rows,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-12,
-    )
-    fitted = estimator.fit(problem.encoder.with_sparse_vector(problem.train))
-    slopes = fitted.coefficients.toArray().tolist()
-    return LogisticModel(problem.encoder, (fitted.intercept, *slopes))

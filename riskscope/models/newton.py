@@ -1,11 +1,11 @@
-"""Logistic regressions fitted to their exact optimum, many at once, in a handful of passes.
+"""Logistic regressions of any width fitted to their exact optimum, many at once, in a few passes.
 
-Each pass is one Spark job: tasks sum loss, gradient and Hessian over their rows, a shuffle adds
-those sums up, and only one small linear system per regression is solved outside the cluster.
-Newton's method needs about seven passes where L-BFGS needs a hundred for the same accuracy.
+Each pass is one Spark job: tasks sum loss, gradient and Hessian over their rows, and a shuffle adds
+those sums up. Rows and Hessians stay sparse, so the work follows from a row's few inputs and not
+from the number of categories. Newton's method needs about seven passes where L-BFGS needs hundreds
+for the same accuracy.
 """
 
-import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -14,11 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from riskscope.errors import ConvergenceError, SizeError
+from riskscope.settings import Settings
 
 # Convergence is quadratic, so after a step this small the remaining error is about its square.
 FINAL_STEP = 1e-5
 
+# Sums are entries of a sparse matrix. This row holds the gradient, and in this column the loss.
+_MARGIN = -1
+
 
 @dataclass
 class _Search:
@@ -32,18 +36,18 @@ class _Search:
     def trial(self) -> np.ndarray:
         return self.weights - self.step
 
-    def advance(self, sums: np.ndarray, penalty: float) -> bool:
+    def advance(self, rows: np.ndarray, columns: np.ndarray, sums: np.ndarray) -> bool:
         """Take in the sums at the trial weights and choose the next; true once converged."""
-        weights, width = self.trial, len(self.weights)
-        ridge = np.full(width, penalty)
-        ridge[0] = 0
-        loss = sums[0] + ridge @ weights**2 / 2
+        weights = self.trial
+        ridge = np.sign(np.arange(len(weights)))
+        margin = np.bincount(columns[rows == _MARGIN] + 1, sums[rows == _MARGIN], len(weights) + 1)
+        loss = margin[0] + ridge @ weights**2 / 2
         if loss > self.loss * (1 + 1e-12):
             self.step = self.step / 2
             return False
-        gradient = sums[1 : width + 1] + ridge * weights
-        hessian = sums[width + 1 :].reshape(width, width) + np.diag(ridge)
-        self.weights, self.loss, self.step = weights, loss, np.linalg.solve(hessian, gradient)
+        hessian = (part[rows != _MARGIN] for part in (rows, columns, sums))
+        self.weights, self.loss = weights, loss
+        self.step = _solve(*hessian, ridge, margin[1:] + ridge * weights)
         return np.abs(self.step).max() < FINAL_STEP
 
 
@@ -53,63 +57,88 @@ def starting_weights(width: int, positive_share: float) -> np.ndarray:
 
 
 def minimise_log_loss(
-    design: DataFrame, starts: Mapping[int, np.ndarray], penalty: float, max_passes: int
+    design: DataFrame, starts: Mapping[int, np.ndarray], settings: Settings
 ) -> dict[int, np.ndarray]:
-    """Minimise summed log loss plus ``penalty / 2`` times the squared weights, per problem.
+    """Minimise summed log loss plus half the squared weights, per problem, or raise an error.
 
     Weight 0 is the unpenalised intercept. ``design`` should be cached, and has the columns
     ``problem`` (a key of ``starts``), ``target`` (from 0 to 1), ``numbers`` (the inputs of weights
-    1, 2, ...) and ``hot`` (the positions of further weights whose input is 1; 0 stands for none).
+    1, 2, ...) and ``hot`` (the ascending positions of further weights whose input is 1).
     """
     searches = {key: _Search(start, np.zeros_like(start)) for key, start in starts.items()}
     unfinished = set(searches)
-    for _ in range(max_passes):
+    for _ in range(settings.logistic_iterations):
+        trials = {key: searches[key].trial for key in unfinished}
+        sums = _summed_derivatives(design, trials, settings.max_model_entries)
+        unfinished = {key for key in unfinished if not searches[key].advance(*sums[key])}
         if not unfinished:
+            return {key: search.trial for key, search in searches.items()}
+    raise ConvergenceError(f"the fit did not converge in {settings.logistic_iterations} passes")
+
+
+def _solve(rows, columns, sums, ridge: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step from the Hessian's upper triangle, by preconditioned conjugate gradients."""
+    width, below = len(gradient), sums * (rows != columns)
+    diagonal = np.bincount(rows, sums - below, width) + ridge
+    step, residual, direction = np.zeros(width), gradient, gradient / diagonal
+    error = first_error = residual @ direction
+    for _ in range(10 * width):
+        if error <= 1e-24 * first_error:
             break
-        sums = _summed_derivatives(design, {key: searches[key].trial for key in unfinished})
-        unfinished = {key for key in unfinished if not searches[key].advance(sums[key], penalty)}
-    if unfinished:
-        log.warning("regressions %s did not converge in %d passes", sorted(unfinished), max_passes)
-    return {key: search.trial for key, search in searches.items()}
+        image = ridge * direction + np.bincount(rows, sums * direction[columns], width)
+        image += np.bincount(columns, below * direction[rows], width)
+        length = error / (direction @ image)
+        step, residual = step + length * direction, residual - length * image
+        error, before = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / before * direction
+    return step
 
 
 def _summed_derivatives(
-    design: DataFrame, trials: Mapping[int, np.ndarray]
-) -> dict[int, np.ndarray]:
-    """Per problem, the loss, the gradient and the flattened Hessian at its trial weights."""
+    design: DataFrame, trials: Mapping[int, np.ndarray], max_entries: int
+) -> dict[int, list[np.ndarray]]:
+    """Per problem, the rows, columns and values of its sums at its trial weights."""
+    entry = ["problem", "row", "column"]
 
     def matrix(column: pa.Array) -> np.ndarray:
         flat = column.flatten().to_numpy()
         return flat.reshape(len(column), len(flat) // len(column))
 
-    def derivatives(rows: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
-        numbers, target = matrix(rows["numbers"]), rows["target"].to_numpy()
-        inputs = np.zeros((rows.num_rows, len(weights)))
-        inputs[:, 0] = 1
-        inputs[:, 1 : 1 + numbers.shape[1]] = numbers
-        np.put_along_axis(inputs, matrix(rows["hot"]), 1, axis=1)
-        log_odds = inputs @ weights
+    def derivatives(rows: pa.RecordBatch, weights: np.ndarray) -> Iterator[tuple]:
+        dense = np.column_stack([np.ones(len(rows)), matrix(rows["numbers"])])
+        hot, target = matrix(rows["hot"]).astype(np.int64).T, rows["target"].to_numpy()
+        log_odds = dense @ weights[: dense.shape[1]] + weights[hot].sum(axis=0)
         normaliser = np.logaddexp(0, log_odds)
-        chance = np.exp(log_odds - normaliser)
-        weighted = inputs * np.exp(log_odds / 2 - normaliser)[:, None]
-        loss = np.sum(normaliser - target * log_odds)
-        return np.r_[loss, (chance - target) @ inputs, (weighted.T @ weighted).ravel()]
+        miss, curvature = np.exp(log_odds - normaliser) - target, np.exp(log_odds - 2 * normaliser)
+        yield _MARGIN, _MARGIN, [np.sum(normaliser - target * log_odds)]
+
+        # The factors of the gradient, and of the Hessian's rows for the intercept and the numbers.
+        factors = list(enumerate([miss, *(dense.T * curvature)], start=_MARGIN))
+        for row, factor in factors:
+            onward = np.arange(max(row, 0), dense.shape[1])
+            yield row, onward, (factor @ dense)[onward]
+        for feature, positions in enumerate(hot):
+            seen, local = np.unique(positions, return_inverse=True)
+            yield from ((row, seen, np.bincount(local, factor)) for row, factor in factors)
+            for later in hot[feature:]:
+                pairs, local = np.unique(positions * len(weights) + later, return_inverse=True)
+                yield *np.divmod(pairs, len(weights)), np.bincount(local, curvature)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
         for batch in batches:
-            ordered = batch.sort_by("problem")
-            runs = np.unique(ordered["problem"].to_numpy(), return_index=True, return_counts=True)
-            for key, start, rows in zip(*runs, strict=True):
-                if key in trials:
-                    own = ordered.slice(start, rows)
-                    sums[key] = sums.get(key, 0) + derivatives(own, trials[key])
-        for key, values in sums.items():
-            entries = np.arange(len(values))
-            keys = np.full_like(entries, key)
-            yield pa.record_batch({"problem": keys, "entry": entries, "part": values})
-
-    parts = design.mapInArrow(sum_partition, "problem long, entry long, part double")
-    totals = parts.groupBy("problem", "entry").agg(F.sum("part").alias("total")).toArrow()
-    ordered = totals.to_pandas().sort_values("entry")
-    return {key: group["total"].to_numpy() for key, group in ordered.groupby("problem")}
+            problems = batch["problem"].to_numpy()
+            for key in trials.keys() & set(np.unique(problems).tolist()):
+                found = derivatives(batch.filter(problems == key), trials[key])
+                blocks = [np.broadcast_arrays(key, *block) for block in found]
+                yield pa.record_batch(list(map(np.concatenate, zip(*blocks))), [*entry, "part"])
+
+    parts = design.mapInArrow(sum_partition, "problem long, row long, column long, part double")
+    totals = parts.groupBy(*entry).agg(F.sum("part").alias("total"))
+    if sum(len(trial) ** 2 for trial in trials.values()) > max_entries:
+        if totals.count() > max_entries:
+            raise SizeError(f"more than {max_entries:,} pairs of inputs; see max_model_entries")
+    ordered = totals.toArrow().to_pandas().sort_values(entry)
+    return {
+        key: [group[name].to_numpy() for name in ("row", "column", "total")]
+        for key, group in ordered.groupby("problem")
+    }

@@ -1,58 +1,110 @@
-"""Sigmoid (Platt) recalibration of many models' scores, fitted in shared passes."""
+"""Sigmoid (Platt) recalibration of any number of models' scores, fitted in shared passes.
+
+Each model's two weights are a row of a table. A pass is one aggregation, and Newton's step for two
+weights has a closed form, so nothing but a count of unfinished models ever leaves Spark.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskscope.errors import ConvergenceError
 from riskscope.functions.outcomes import clipped_log_odds, has_both_classes, sigmoid
-from riskscope.models import newton
-from riskscope.schema import LABEL
-from riskscope.sources.local import collect_bounded, local_frame
-from riskscope.sources.storage import cached
+from riskscope.models.newton import FINAL_STEP
+from riskscope.operators.copies import class_counts
+from riskscope.operators.joins import look_up_summary
+from riskscope.settings import DEFAULTS
+from riskscope.sources.storage import checkpoint
 
-MAX_LAYERS = 100_000
-MAX_PASSES = 200
+# A search stands at the accepted weights (a, b), and tries the step (da, db) back from them.
+_START = {
+    "a": "ln(positive_cases / (row_count - positive_cases))",
+    **dict.fromkeys(["b", "da", "db"], "0D"),
+    "loss": "double('Infinity')",
+    "done": "false",
+}
+_TERMS = {
+    "u": "(x - centre) / span",
+    "z": "a - da + (b - db) * u",
+    "target": """positives * ((positive_cases + 1) / (positive_cases + 2))
+        + negatives / (row_count - positive_cases + 2)""",
+    "normaliser": "greatest(z, 0D) + log1p(exp(-abs(z)))",
+    "miss": "(positives + negatives) * exp(z - normaliser) - target",
+    "curvature": "(positives + negatives) * exp(z - 2 * normaliser)",
+}
+_SUMS = {
+    "tried_loss": "(positives + negatives) * normaliser - target * z",
+    "ga": "miss",
+    "gb": "miss * u",
+    "haa": "curvature",
+    "hab": "curvature * u",
+    "hbb": "curvature * u * u",
+}
+_NEXT = {
+    "a": "if(better, a - da, a)",
+    "b": "if(better, b - db, b)",
+    "da": "if(better, (hbb * ga - hab * gb) / (haa * hbb - hab * hab), if(done, da, da / 2))",
+    "db": "if(better, (haa * gb - hab * ga) / (haa * hbb - hab * hab), if(done, db, db / 2))",
+    "loss": "if(better, tried_loss, loss)",
+}
 
 
-def fit_sigmoid_layers(scored: DataFrame, key: str, minimum_rows: int = 50) -> DataFrame:
-    """The ``slope`` and ``intercept`` on the log-odds scale for each value of a whole-number key.
+def fit_sigmoid_layers(
+    scored: DataFrame,
+    key: str,
+    minimum_rows: int = DEFAULTS.minimum_group_size,
+    max_passes: int = DEFAULTS.logistic_iterations,
+) -> DataFrame:
+    """The ``slope`` and ``intercept`` on the log-odds scale for each value of a non-null key.
 
     A group needs ``minimum_rows``, both classes and two different scores. The targets are pulled
     slightly away from 0 and 1, so that the fit stays finite even if the classes are separable.
+    Raises ``ConvergenceError`` unless every fit reaches its minimum.
     """
-    with cached(scored.select(key, LABEL, clipped_log_odds().alias("x"))) as rows:
-        summary = rows.groupBy(key).agg(
-            F.count("*").alias("row_count"),
-            F.sum(F.col(LABEL).cast("long")).alias("positive_cases"),
-            F.avg("x").alias("centre"),
-            F.expr("max(x) - min(x) AS span"),
-        )
-        eligible = (F.col("row_count") >= minimum_rows) & has_both_classes() & (F.col("span") > 0)
-        groups = collect_bounded(summary.where(eligible), MAX_LAYERS, "models to recalibrate")
-        known = local_frame(rows.sparkSession, groups, summary.schema)
-        design = rows.join(F.broadcast(known), key).selectExpr(
-            f"{key} AS problem",
-            f"""if({LABEL} = 1, (positive_cases + 1) / (positive_cases + 2),
-                   1 / (row_count - positive_cases + 2)) AS target""",
-            "array((x - centre) / span) AS numbers",
-            "CAST(array() AS array<int>) AS hot",
-        )
-        starts = {
-            group[key]: newton.starting_weights(1, group.positive_cases / group.row_count)
-            for group in groups
-        }
-        solved = newton.minimise_log_loss(design, starts, penalty=0.0, max_passes=MAX_PASSES)
-
-    layers = []
-    for group in groups:
-        at_centre, per_span = solved[group[key]]
-        slope = per_span / group.span
-        layers.append((group[key], group.row_count, slope, at_centre - slope * group.centre))
-    schema = f"{key} long, fitted_rows long, slope double, intercept double"
-    return local_frame(scored.sparkSession, layers, schema)
-
-
-def with_recalibrated(scored: DataFrame, layers: DataFrame, key: str) -> DataFrame:
+    levels = checkpoint(class_counts(scored.withColumn("x", clipped_log_odds()), [key, "x"]))
+    groups = levels.groupBy(key).agg(
+        F.expr("sum(positives + negatives) AS row_count"),
+        F.expr("sum(positives) AS positive_cases"),
+        F.expr("sum((positives + negatives) * x) / sum(positives + negatives) AS centre"),
+        F.expr("max(x) - min(x) AS span"),
+    )
+    eligible = (F.col("row_count") >= minimum_rows) & has_both_classes() & (F.col("span") > 0)
+    searches, passes = checkpoint(groups.where(eligible).withColumns(_columns(_START))), 0
+    while unfinished := searches.where("NOT done").count():
+        if passes == max_passes:
+            raise ConvergenceError(f"{unfinished} layers did not converge in {passes} passes")
+        searches, passes = checkpoint(_advance(searches, levels, key, unfinished)), passes + 1
+    return searches.selectExpr(
+        key,
+        "row_count AS fitted_rows",
+        "(b - db) / span AS slope",
+        "a - da - (b - db) / span * centre AS intercept",
+    )
+
+
+def with_recalibrated(scored: DataFrame, layers: DataFrame, key: str, id_column: str) -> DataFrame:
     """Add ``recalibrated_probability`` to the scores whose group has one of the fitted layers."""
     adjusted = sigmoid(F.col("slope") * clipped_log_odds() + F.col("intercept"))
-    joined = scored.join(F.broadcast(layers), key)
-    return joined.select(*scored.columns, adjusted.alias("recalibrated_probability"))
+    joined = look_up_summary(scored, layers, [key], id_column, layers.count())
+    fitted = joined.where("slope IS NOT NULL")
+    return fitted.select(*scored.columns, adjusted.alias("recalibrated_probability"))
+
+
+def _advance(searches: DataFrame, levels: DataFrame, key: str, unfinished: int) -> DataFrame:
+    """Accept each step that did not raise the loss and choose the next; halve any other."""
+    terms = look_up_summary(levels, searches.where("NOT done"), [key], "x", unfinished)
+    terms = terms.where("NOT done")
+    for name, formula in _TERMS.items():
+        terms = terms.withColumn(name, F.expr(formula))
+    sums = terms.groupBy(key).agg(*(F.expr(f"sum({s}) AS {name}") for name, s in _SUMS.items()))
+    is_last = f"done OR better AND greatest(abs(da), abs(db)) < {FINAL_STEP}"
+    return (
+        searches.join(sums, key, "left")
+        .withColumn("better", F.expr("NOT done AND tried_loss <= loss * (1 + 1e-12)"))
+        .withColumns(_columns(_NEXT))
+        .withColumn("done", F.expr(is_last))
+        .select(*searches.columns)
+    )
+
+
+def _columns(formulas: dict[str, str]) -> dict:
+    return {name: F.expr(formula) for name, formula in formulas.items()}

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.errors import SizeError
+from riskscope.errors import SettingsError, SizeError
 from riskscope.models.boosting import BoostedTrees, Node
+from riskscope.models.linear import LogisticModel
+from riskscope.models.training import Model
 from riskscope.operators.attribution import SLOT_VALUES, roll_up
-
-# The tables travel with every task. A leaf's doubles in size with each slot on its path.
-MAX_TABLE_ENTRIES = 20_000_000
+from riskscope.settings import DEFAULTS, Settings
 
 
 class Condition(NamedTuple):
@@ -39,12 +39,15 @@ def base_value(model: BoostedTrees) -> float:
     return fsum(value * prod(step.share for step in path.values()) for value, path in leaves)
 
 
-def with_slot_contributions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
+def with_slot_contributions(
+    rows: DataFrame, model: BoostedTrees, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add ``slot_values``: the contribution, in log-odds, of each of ``model.tested_slots``."""
     tested = model.tested_slots
     leaves = [(value, path) for value, path in _leaves(model) if path]
-    if sum(len(path) << len(path) for _, path in leaves) > MAX_TABLE_ENTRIES:
-        raise SizeError("the trees are too deep for tabulated explanations")
+    # The tables travel with every task. A leaf's doubles in size with each slot on its path.
+    if sum(len(path) << len(path) for _, path in leaves) > settings.max_model_entries:
+        raise SizeError("the trees are too deep for tabulated explanations; see max_model_entries")
     line_of = {slot: line for line, slot in enumerate(tested)}
     lookups = [
         ([(line_of[slot], step.low, step.high) for slot, step in path.items()], _table(value, path))
@@ -68,10 +71,16 @@ def with_slot_contributions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
     return rows.withColumn(SLOT_VALUES, explain(codes))
 
 
-def with_contributions(rows: DataFrame, model: BoostedTrees, features: Sequence[str]) -> DataFrame:
+def with_contributions(
+    rows: DataFrame, model: Model, features: Sequence[str], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace each feature by its contribution; with ``base_value`` they sum to the log-odds."""
+    if isinstance(model, LogisticModel):
+        return model.with_contributions(rows, features)
+    if not isinstance(model, BoostedTrees):
+        raise SettingsError(f"the scores of a {model.family} model cannot be split by feature")
     slot_features = [model.encoder.slots[slot].feature for slot in model.tested_slots]
-    rolled = roll_up(with_slot_contributions(rows, model), slot_features, features)
+    rolled = roll_up(with_slot_contributions(rows, model, settings), slot_features, features)
     return rolled.withColumn("base_value", F.lit(base_value(model)))
 
 

@@ -6,6 +6,7 @@ A model folder has ``files/``, with ``model.json`` and any MLlib data, and ``sha
 import hashlib
 import json
 import platform
+from dataclasses import asdict, dataclass
 from importlib.metadata import version
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +20,7 @@ from riskscope.models.forest import ForestModel
 from riskscope.models.linear import LogisticModel, PrevalenceModel
 from riskscope.models.training import Model
 from riskscope.schema import TEXT_FEATURES
+from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources import storage
 from riskscope.sources.tables import read_table
 
@@ -27,10 +29,21 @@ _CLASSES = {
 }
 
 
-def save_model(spark: SparkSession, model: Model, folder: str) -> str:
+@dataclass(frozen=True)
+class Terms:
+    """How a locked model is to be used. They are saved with it, under the same checksum."""
+
+    lock_model_id: int | None
+    operating_threshold: float
+    features: list[str]
+
+
+def save_model(spark: SparkSession, model: Model, folder: str, terms: Terms | None = None) -> str:
     """Write the model and return its checksum. The checksum is written last."""
     files = storage.join(folder, "files")
     document = {"family": model.family, **model.dump(spark, files)}
+    if terms:
+        document["terms"] = asdict(terms)
     storage.write_text(spark, storage.join(files, "model.json"), json.dumps(document))
     digest = checksum(spark, files)
     storage.write_text(spark, storage.join(folder, "sha256.txt"), digest)
@@ -39,6 +52,11 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> str:
 
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Read a saved model. Raises ``ChecksumError`` if a file was changed, added or removed."""
+    return load_with_terms(spark, folder)[0]
+
+
+def load_with_terms(spark: SparkSession, folder: str) -> tuple[Model, Terms | None]:
+    """:func:`load_model`, and the model's terms if it was saved with any."""
     files = storage.join(folder, "files")
     try:
         intact = recorded_checksum(spark, folder) == checksum(spark, files)
@@ -48,7 +66,8 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     if not intact:
         raise ChecksumError(f"the model in {folder} does not match its checksum")
     document = json.loads(storage.read_text(spark, storage.join(files, "model.json")))
-    return _CLASSES[document["family"]].restore(spark, files, document)
+    terms = Terms(**document["terms"]) if "terms" in document else None
+    return _CLASSES[document["family"]].restore(spark, files, document), terms
 
 
 def recorded_checksum(spark: SparkSession, folder: str) -> str:
@@ -66,19 +85,34 @@ def checksum(spark: SparkSession, folder: str) -> str:
     return hashlib.sha256(manifest.encode("utf-8")).hexdigest()
 
 
-def model_in_service(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Model:
-    """The model saved in ``model_dir`` or, without one, that of the slot and tree tables."""
+def flagging_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, settings: Settings
+) -> tuple[Model, float]:
+    """The model saved in ``model_dir``, or else in the slot and tree tables, and its threshold.
+
+    That is the one locked for it, unless it has none or ``threshold_source`` says otherwise.
+    """
     if model_dir:
-        return load_model(spark, model_dir)
-    encoder = Encoder.from_table(read_table(spark, data_dir, "feature_slots"), TEXT_FEATURES)
-    return BoostedTrees.from_table(read_table(spark, data_dir, "saved_trees"), encoder)
+        model, terms = load_with_terms(spark, model_dir)
+        is_locked = terms and settings.threshold_source == "model"
+        return model, (terms if is_locked else settings).operating_threshold
+    slots, nodes = (read_table(spark, data_dir, name) for name in ("feature_slots", "saved_trees"))
+    encoder = Encoder.from_table(slots, TEXT_FEATURES, settings)
+    return BoostedTrees.from_table(nodes, encoder, settings), settings.operating_threshold
+
+
+def model_in_service(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: Settings = DEFAULTS
+) -> Model:
+    """The model of :func:`flagging_model`, for jobs that need no threshold."""
+    return flagging_model(spark, data_dir, model_dir, settings)[0]
 
 
 def trees_in_service(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> BoostedTrees:
     """:func:`model_in_service`, for jobs that look inside the trees."""
-    model = model_in_service(spark, data_dir, model_dir)
+    model = model_in_service(spark, data_dir, model_dir, settings)
     if not isinstance(model, BoostedTrees):
         raise SettingsError(f"this job needs a boosting model, not a {model.family} one")
     return model

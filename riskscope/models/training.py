@@ -39,12 +39,14 @@ def parameters(family: str, settings: Settings) -> dict:
             "max_depth": settings.forest_depth,
             "inputs_per_split": "sqrt",
             "bootstrap": True,
+            "bins": settings.tree_bins,
         },
         "boosting": {
             "trees": settings.boosting_trees,
             "max_depth": settings.boosting_depth,
             "learning_rate": settings.learning_rate,
             "loss": "log_loss",
+            "bins": settings.tree_bins,
         },
     }[family]
 
@@ -71,7 +73,7 @@ class Trainer:
     @cached_property
     def encoder(self) -> Encoder:
         """The preprocessing that the training rows give."""
-        return Encoder.fit(self.train, self.features)
+        return Encoder.fit(self.train, self.features, self.settings)
 
     def fit(self, families: Sequence[str]) -> dict[str, Model]:
         """Fit several families side by side."""
@@ -92,7 +94,7 @@ class Trainer:
         """L2-penalised logistic regression on standardised numbers."""
         require_both_classes("training", self.rows, self.positives)
         problem = LogisticProblem(self.train, self.encoder, self.rows, self.positives)
-        return fit_logistic([problem], self.settings.logistic_iterations)[0]
+        return fit_logistic([problem], self.settings)[0]
 
     def forest(self) -> ForestModel:
         """A random forest. Every partition reports on every node, so there are few partitions."""
@@ -116,13 +118,10 @@ class Trainer:
         on any cluster. The number of partitions is a power of two, which most core counts divide.
         """
         partitions = 1 << (math.ceil(self.rows / partition_rows) - 1).bit_length()
-        placed = self.train.repartition(partitions, self.id_column)
-        return storage.checkpoint(
-            placed.sortWithinPartitions(self.id_column).select(
-                self.encoder.dense_vector().alias(VECTOR),
-                F.col(LABEL).cast("double").alias(LABEL, metadata=nominal(2)),
-            )
-        )
+        encoded = self.encoder.with_sparse_vector(self.train).select(self.id_column, VECTOR, LABEL)
+        placed = encoded.repartition(partitions, self.id_column)
+        label = F.col(LABEL).cast("double").alias(LABEL, metadata=nominal(2))
+        return storage.checkpoint(placed.sortWithinPartitions(self.id_column).select(VECTOR, label))
 
     def _require_rows(self) -> None:
         if self.rows == 0:

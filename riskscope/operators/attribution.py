@@ -90,14 +90,9 @@ def summarise(
 
 def strongest_reasons(contributions: DataFrame, features: Sequence[str], top: int = 5) -> DataFrame:
     """Each row's ``top`` features by absolute contribution, ties by name, as rows of their own."""
-    check_count("top", top)
     kept = [name for name in contributions.columns if name not in features]
     names = sorted(features)
-    entries = ", ".join(
-        f"struct(-abs({column}) AS weakness, {place} AS place, {column} AS shap_value)"
-        for place, column in enumerate(map(sql_text.quoted, names))
-    )
-    strongest = F.expr(f"slice(sort_array(array({entries})), 1, {top})")
+    strongest = _strongest(names, top)
     return contributions.select(*kept, F.posexplode(strongest).alias("before", "reason")).select(
         *kept,
         F.expr("before + 1L AS local_rank"),
@@ -108,5 +103,20 @@ def strongest_reasons(contributions: DataFrame, features: Sequence[str], top: in
     )
 
 
-def _name_at(names: Sequence[str], place: str) -> Column:
-    return F.get(constant_array(names, "string"), F.col(place))
+def strongest_features(features: Sequence[str], top: int = 5) -> Column:
+    """The names of :func:`strongest_reasons` as one array, strongest first."""
+    names = sorted(features)
+    return F.transform(_strongest(names, top), lambda reason: _name_at(names, reason["place"]))
+
+
+def _strongest(names: Sequence[str], top: int) -> Column:
+    check_count("top", top)
+    entries = ", ".join(
+        f"struct(-abs({column}) AS weakness, {place} AS place, {column} AS shap_value)"
+        for place, column in enumerate(map(sql_text.quoted, names))
+    )
+    return F.expr(f"slice(sort_array(array({entries})), 1, {top})")
+
+
+def _name_at(names: Sequence[str], place: Column | str) -> Column:
+    return F.get(constant_array(names, "string"), place)

@@ -10,6 +10,7 @@ from riskscope.functions.values import observed
 from riskscope.operators.joins import look_up_summary
 from riskscope.operators.ordering import with_positions
 from riskscope.operators.quantiles import SKETCH_ACCURACY, percentiles_of_counts
+from riskscope.session import concurrently
 from riskscope.sources.local import collect_bounded
 from riskscope.sources.storage import checkpoint
 
@@ -78,11 +79,15 @@ def approximate_medians(train: DataFrame, numbers: Sequence[str]) -> DataFrame:
     return values.agg(F.array(*summaries).alias("features")).select(F.inline("features"))
 
 
-def text_counts(train: DataFrame, text: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``rows`` of each ``feature`` and non-null ``category``."""
+def all_text_counts(train: DataFrame, text: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``rows`` of each ``feature`` and ``category``, null included."""
     stacked = train.unpivot(list(by), list(text), "feature", "category")
-    present = stacked.where("category IS NOT NULL")
-    return present.groupBy(*by, "feature", "category").agg(F.count("*").alias("rows"))
+    return stacked.groupBy(*by, "feature", "category").agg(F.count("*").alias("rows"))
+
+
+def text_counts(train: DataFrame, text: Sequence[str]) -> DataFrame:
+    """The ``rows`` of each ``feature`` and non-null ``category``."""
+    return all_text_counts(train, text).where("category IS NOT NULL")
 
 
 def modes(counts: DataFrame) -> DataFrame:
@@ -119,11 +124,7 @@ def one_hot(rows: DataFrame, train: DataFrame, text: Sequence[str], id_column: s
     ``hot_index`` is its place among the feature's ``width`` sorted training values, and null for a
     value that training never saw. The vocabulary stays in Spark, so it can be of any size.
     """
-    counts = checkpoint(text_counts(train, text))
-    fitted = {fit.feature: fit for fit in _per_feature(modes(counts), text)}
-    vocabulary = with_positions(counts, ["feature"], [F.col("category")]).selectExpr(
-        "feature", "category", "position - 1 AS hot_index"
-    )
+    fitted, vocabulary = _vocabulary(train, text)
 
     def entry(name: str) -> Column:
         mode, width = (fitted[name].mode, fitted[name].width) if name in fitted else (None, 0)
@@ -139,6 +140,31 @@ def one_hot(rows: DataFrame, train: DataFrame, text: Sequence[str], id_column: s
     return encoded.select(*stacked.columns, "hot_index")
 
 
+def assemble(
+    rows: DataFrame, train: DataFrame, numbers: Sequence[str], text: Sequence[str], id_column: str
+) -> DataFrame:
+    """Each id with its ``features``: the filled numbers, then the indicators of each text feature.
+
+    A feature without training values adds nothing. The vocabulary stays in Spark, so it can be of
+    any size.
+    """
+    fills, (fitted, vocabulary) = concurrently(
+        rows.sparkSession,
+        lambda: dict(_per_feature(medians(number_counts(train, numbers)), numbers)),
+        lambda: _vocabulary(train, text),
+    )
+    filled = [sql_text.filled(name, fills[name]) for name in numbers if name in fills]
+    blocks = [F.expr(f"array({', '.join(filled)})").cast("array<double>")]
+    size = sum(fit.width for fit in fitted.values())
+    for number, fit in enumerate(fitted[name] for name in text if name in fitted):
+        key, hot = ["_feature", "_category"], f"_hot_{number}"
+        values = F.lit(fit.feature), F.coalesce(fit.feature, F.lit(fit.mode))
+        keyed = rows.withColumns(dict(zip(key, values, strict=True)))
+        rows = look_up_summary(keyed, vocabulary.toDF(*key, hot), key, id_column, size)
+        blocks.append(_indicators(F.col(hot), fit.width))
+    return rows.select(id_column, F.concat(*blocks).alias("features"))
+
+
 def slot_lineage(train: DataFrame, numbers: Sequence[str], text: Sequence[str]) -> DataFrame:
     """The ``slot``, ``slot_name``, ``feature`` and ``category`` of each model input.
 
@@ -159,5 +185,20 @@ def slot_lineage(train: DataFrame, numbers: Sequence[str], text: Sequence[str])
     )
 
 
+def _vocabulary(train: DataFrame, text: Sequence[str]) -> tuple[dict[str, Row], DataFrame]:
+    """The :func:`modes` by feature, and the ``hot_index`` of each ``feature`` and ``category``."""
+    counts = checkpoint(text_counts(train, text))
+    fitted = {fit.feature: fit for fit in _per_feature(modes(counts), text)}
+    ranked = with_positions(counts, ["feature"], [F.col("category")])
+    return fitted, checkpoint(ranked.selectExpr("feature", "category", "position - 1 AS hot_index"))
+
+
+def _indicators(hot_index: Column, width: int) -> Column:
+    """``width`` zeros, but for a one at the index unless that is null."""
+    zero, before = F.lit(0.0), hot_index.cast("int")
+    parts = F.array_repeat(zero, before), F.lit([1.0]), F.array_repeat(zero, width - 1 - before)
+    return F.coalesce(F.concat(*parts), F.array_repeat(zero, width))
+
+
 def _per_feature(statistics: DataFrame, features: Sequence[str]) -> list[Row]:
     return collect_bounded(statistics, len(features), "rows of per-feature statistics")

@@ -53,10 +53,12 @@ def sigmoid_recalibration(
 ) -> DataFrame:
     """Fit a sigmoid layer per model on validation, and show whether it helps in the test period."""
     validation = without_copies(read_cases(spark, data_dir, settings.validation))
-    layers = recalibration.fit_sigmoid_layers(validation, MODEL_ID, settings.minimum_group_size)
+    layers = recalibration.fit_sigmoid_layers(
+        validation, MODEL_ID, settings.minimum_group_size, settings.logistic_iterations
+    )
     test = without_copies(read_cases(spark, data_dir, settings.test))
     effect = (
-        recalibration.with_recalibrated(test, layers, MODEL_ID)
+        recalibration.with_recalibrated(test, layers, MODEL_ID, SCORE_ID)
         .groupBy(MODEL_ID)
         .agg(
             F.count("*").alias("test_rows"),

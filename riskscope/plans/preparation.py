@@ -6,7 +6,6 @@ snapshot. Later rows never affect them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskscope.models.encoder import Encoder
 from riskscope.operators import preparation
 from riskscope.operators.features import FeatureSet
 from riskscope.schema import EMPLOYEE_ID
@@ -53,8 +52,7 @@ def assemble_features(
 ) -> DataFrame:
     """Build each employee's model input: the filled numbers, then the indicators."""
     snapshots, train, features = _inputs(spark, data_dir, settings)
-    inputs = Encoder.fit(train, features).dense_array()
-    return snapshots.select(EMPLOYEE_ID, inputs.alias("features"))
+    return preparation.assemble(snapshots, train, features.numbers, features.text, EMPLOYEE_ID)
 
 
 def feature_lineage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,5 +72,5 @@ def approx_train_medians(
 def _inputs(
     spark: SparkSession, data_dir: str, settings: Settings
 ) -> tuple[DataFrame, DataFrame, FeatureSet]:
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     return snapshots, snapshots.where(settings.train.holds()), FeatureSet.of(snapshots.schema)

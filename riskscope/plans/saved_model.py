@@ -1,7 +1,7 @@
 """Scoring and explaining with a model that is already saved; nothing is fitted here.
 
 The model is the one in ``model_dir`` or, by default, the one in the slot and tree tables. Rows are
-flagged at the ``operating_threshold`` of the settings, so pass the one that was locked for it.
+flagged at the threshold that was locked for it or, if it has none, at ``operating_threshold``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,8 @@ from riskscope.functions.outcomes import predicted_class
 from riskscope.functions.values import constant_array
 from riskscope.models import shapley, shuffling
 from riskscope.models.boosting import BoostedTrees
-from riskscope.models.store import model_in_service, trees_in_service
-from riskscope.operators import attribution, metrics, quantiles, subgroups
+from riskscope.models.store import flagging_model, model_in_service, trees_in_service
+from riskscope.operators import attribution, importance, metrics, quantiles, subgroups
 from riskscope.operators.features import FeatureSet
 from riskscope.operators.predictions import with_predictions
 from riskscope.operators.splits import split_of
@@ -22,8 +22,6 @@ from riskscope.sources.outputs import Outputs
 from riskscope.sources.storage import checkpoint
 from riskscope.sources.tables import labelled, read_snapshots
 
-TOP_FEATURES = 10
-
 
 def batch_score(
     spark: SparkSession,
@@ -33,12 +31,13 @@ def batch_score(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score and flag the whole workforce into the table ``scores``."""
-    model, snapshots = model_in_service(spark, data_dir, model_dir), read_snapshots(spark, data_dir)
+    model, threshold = flagging_model(spark, data_dir, model_dir, settings)
+    snapshots = read_snapshots(spark, data_dir, settings)
     if isinstance(model, BoostedTrees):
         scored = model.with_log_odds(snapshots)
     else:
         scored = model.score(snapshots).withColumn("log_odds", F.ln(SCORE) - F.log1p(-F.col(SCORE)))
-    flag = predicted_class(settings.operating_threshold).alias("predicted_class")
+    flag = predicted_class(threshold).alias("predicted_class")
     scores = scored.select(EMPLOYEE_ID, SNAPSHOT_DATE, "log_odds", SCORE, flag)
     return Outputs(spark, output_dir, "batch_score").table("scores", scores)
 
@@ -47,17 +46,19 @@ def predictions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Put each test-period employee's score and flag next to the outcome, known or not."""
-    test = read_snapshots(spark, data_dir).where(settings.test.holds())
-    scored = model_in_service(spark, data_dir, model_dir).score(test)
+    test = read_snapshots(spark, data_dir, settings).where(settings.test.holds())
+    model, threshold = flagging_model(spark, data_dir, model_dir, settings)
+    scored = model.score(test)
     narrow = scored.select(EMPLOYEE_ID, SNAPSHOT_DATE, F.col(TARGET).alias(LABEL), SCORE)
-    return with_predictions(narrow, settings.operating_threshold)
+    return with_predictions(narrow, threshold)
 
 
 def score_percentiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Give exact score percentiles per split, to show whether scores shift over time."""
-    scored = model_in_service(spark, data_dir, model_dir).score(read_snapshots(spark, data_dir))
+    snapshots = read_snapshots(spark, data_dir, settings)
+    scored = model_in_service(spark, data_dir, model_dir, settings).score(snapshots)
     scores = checkpoint(scored.select(split_of(settings.periods).alias("split"), SCORE))
     return quantiles.percentiles(scores, SCORE, by=["split"])
 
@@ -66,8 +67,9 @@ def score_by_class(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Give the mean score of leavers and of stayers per split; the further apart, the better."""
-    rows = labelled(read_snapshots(spark, data_dir)).withColumn("split", split_of(settings.periods))
-    scored = model_in_service(spark, data_dir, model_dir).score(rows)
+    snapshots = read_snapshots(spark, data_dir, settings)
+    rows = labelled(snapshots).withColumn("split", split_of(settings.periods))
+    scored = model_in_service(spark, data_dir, model_dir, settings).score(rows)
     summary = metrics.score_summary(scored, ["split"])
     return summary.select("split", "row_count", "mean_positive_score", "mean_negative_score")
 
@@ -76,12 +78,12 @@ def multi_subgroup_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Measure validation performance within each large enough value of every text feature."""
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     text = FeatureSet.of(snapshots.schema).text
-    model = model_in_service(spark, data_dir, model_dir)
+    model, threshold = flagging_model(spark, data_dir, model_dir, settings)
     scored = model.score(labelled(snapshots, settings.validation)).select(*text, LABEL, SCORE)
     return subgroups.subgroup_metrics(
-        checkpoint(scored), text, settings.operating_threshold, settings.minimum_group_size
+        checkpoint(scored), text, threshold, settings.minimum_group_size
     )
 
 
@@ -89,10 +91,10 @@ def permutation_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Rank the features by the validation average precision that shuffling each one costs."""
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, settings)
     ranked = shuffling.permutation_importance(
         labelled(snapshots, settings.validation),
-        model_in_service(spark, data_dir, model_dir),
+        model_in_service(spark, data_dir, model_dir, settings),
         FeatureSet.of(snapshots.schema).names,
         settings,
     )
@@ -103,12 +105,12 @@ def tree_shap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Split each validation score into exact contributions of the slots that the trees test."""
-    model = trees_in_service(spark, data_dir, model_dir)
-    validation = read_snapshots(spark, data_dir).where(settings.validation.holds())
+    model = trees_in_service(spark, data_dir, model_dir, settings)
+    validation = read_snapshots(spark, data_dir, settings).where(settings.validation.holds())
     tested = [{"slot": n, "feature": model.encoder.slots[n].feature} for n in model.tested_slots]
     origin = F.get(constant_array(tested, "struct<slot: bigint, feature: string>"), F.col("place"))
     return (
-        shapley.with_slot_contributions(validation, model)
+        shapley.with_slot_contributions(validation, model, settings)
         .select(EMPLOYEE_ID, F.posexplode(attribution.SLOT_VALUES).alias("place", "shap_value"))
         .withColumns({"origin": origin, "base_value": F.lit(shapley.base_value(model))})
         .select(EMPLOYEE_ID, "origin.*", "shap_value", "base_value")
@@ -118,10 +120,10 @@ def tree_shap(
 def top_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
-    """Name the ten raw features that move validation scores most, by exact contributions."""
-    validation = read_snapshots(spark, data_dir).where(settings.validation.holds())
+    """Name the raw features that move validation scores most, by exact contributions."""
+    validation = read_snapshots(spark, data_dir, settings).where(settings.validation.holds())
     features = FeatureSet.of(validation.schema).names
-    model = trees_in_service(spark, data_dir, model_dir)
-    contributions = shapley.with_contributions(validation, model, features)
+    model = model_in_service(spark, data_dir, model_dir, settings)
+    contributions = shapley.with_contributions(validation, model, features, settings)
     ranked = attribution.summarise(contributions, features)
-    return ranked.where(F.col("rank") <= TOP_FEATURES).drop("row_count")
+    return importance.top(ranked, settings.top_features).drop("row_count")

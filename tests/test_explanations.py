@@ -13,8 +13,9 @@ from riskscope.errors import ContractError, SettingsError
 from riskscope.models import shapley, shuffling
 from riskscope.models.boosting import BoostedTrees, Node
 from riskscope.models.encoder import Encoder, Slot
+from riskscope.models.linear import LogisticModel
 from riskscope.models.store import trees_in_service
-from riskscope.operators import attribution, importance
+from riskscope.operators import attribution, importance, trials
 from riskscope.plans import explanations, saved_model
 from riskscope.schema import EMPLOYEE_ID, FEATURES, LABEL, SCORE
 from riskscope.settings import DEFAULTS
@@ -115,6 +116,23 @@ def test_a_table_with_fewer_rows_than_repeats_is_still_permuted(spark, size):
     assert (np.sort(donors) == np.arange(size)).all()
 
 
+def test_repeats_are_drawn_independently_even_from_three_rows(spark):
+    pairs = importance.with_donors(spark.range(3), "id", ["id"], repeats=60, seed=1)
+    donors = np.array(column(pairs, "donor", "repeat", "id")).reshape(60, 3)
+    assert len(np.unique(donors, axis=0)) == 6
+
+
+def test_a_thousand_ranges_give_few_packed_rows_and_the_same_metrics(spark, monkeypatch):
+    monkeypatch.setattr(trials, "PACK_ROWS", 1)
+    scores = "transform(sequence(0, 4), place -> pmod(xxhash64(id, place), 50000) / 5e4) AS scores"
+    pairs = spark.range(0, 64_000, 1, 2).selectExpr("id div 32000 AS repeat", f"id % 2 AS {LABEL}", scores)
+    cuts = np.linspace(0, 1, 1001)[1:-1]
+    assert trials.packed_trials(pairs, cuts).count() <= 64_000 / trials.PACK_ROWS_PER_RANGE
+
+    one, many = (records(trials.trial_metrics(pairs, 5, n), "repeat", "place") for n in (cuts[:0], cuts))
+    assert len(one) == 5 + 4 and many == [approx(trial, abs=1e-12) for trial in one]
+
+
 def test_importance_agrees_with_independent_shuffles(spark):
     draw = np.random.default_rng(1)
     signal, other = draw.random((2, 400))
@@ -166,6 +184,18 @@ def test_the_short_cut_for_trees_equals_the_way_for_any_model(spark, odd_dir, va
     assert all(means[0][name] != 0 for name in features)
 
 
+def test_the_short_cut_for_linear_models_equals_the_way_for_any_model(validation, monkeypatch):
+    slots = Slot("age", None, 40.0, 38.0, 9.0), Slot("department", "Sales", 1.0, 0.3)
+    model, features = LogisticModel(Encoder(slots), (-1.0, 0.7, 0.4)), ["age", "department"]
+    general = importance.permutation_importance(
+        validation, EMPLOYEE_ID, features, importance.rescorer_of(model.score), repeats=2
+    )
+    monkeypatch.setattr(trials, "ROWS_PER_RANGE", 10)
+    settings = replace(DEFAULTS, permutation_repeats=2)
+    quick = shuffling.permutation_importance(validation, model, features, settings)
+    assert records(quick, "rank") == [approx(row, abs=1e-11) for row in records(general, "rank")]
+
+
 @pytest.mark.parametrize("quality", list(importance.QUALITY))
 def test_signal_outranks_noise_by_every_measure(spark, quality):
     columns = f"id div 50 AS {LABEL}", "id AS signal", "id % 2 AS noise"

@@ -9,17 +9,21 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pytest import approx
 
-from riskscope.errors import ChecksumError, ContractError, SettingsError
-from riskscope.models import linear, store
+from riskscope.errors import ChecksumError, ContractError, ConvergenceError, SettingsError
+from riskscope.models import shuffling, store
 from riskscope.models.boosting import BoostedTrees
+from riskscope.models.encoder import VECTOR
 from riskscope.models.training import FAMILIES, Trainer
+from riskscope.operators import calibration, lift, thresholds
 from riskscope.operators.features import FeatureSet
 from riskscope.operators.metrics import ranking_metrics
 from riskscope.plans import bands, saved_model, training
-from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE, SNAPSHOTS, TARGET
+from riskscope.schema import EMPLOYEE_ID, FEATURES, LABEL, SCORE, SNAPSHOTS, TARGET
 from riskscope.settings import DEFAULTS
+from riskscope.sources.storage import checkpoint
 from riskscope.sources.tables import labelled, read_snapshots
 from tests import brute_force
 from tests.support import (
@@ -57,44 +61,79 @@ def fitted(spark, study_dir) -> dict:
     return trainer_of(spark, study_dir).fit(FAMILIES)
 
 
-@pytest.mark.parametrize("solver, slots, error", [("newton", 512, 1e-9), ("mllib", 0, 1e-5)])
-def test_logistic_regression_reaches_the_optimum(spark, odd_dir, monkeypatch, solver, slots, error):
-    monkeypatch.setattr(linear, "MAX_NEWTON_SLOTS", slots)
-    everyone = stored_rows(odd_dir, "employee_snapshots")
-    expected = brute_force.logistic_scores(labelled_until(odd_dir, DEFAULTS.train_end), everyone)
-    found = dict(training.logistic_regression(spark, odd_dir).select(EMPLOYEE_ID, SCORE).collect())
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory) -> str:
+    """Employees whose departments and sites make over 600 inputs."""
+    spread = [
+        row | {"department": f"D{number % 401}", "location": f"L{number % 211}"}
+        for number, row in enumerate(workforce(1800))
+    ]
+    return write_table(tmp_path_factory.mktemp("wide"), "employee_snapshots", spread)
+
+
+@pytest.mark.parametrize("tables", ["odd", "generated", "wide"])
+def test_logistic_regression_reaches_the_optimum(spark, odd_dir, wide_dir, tables):
+    data_dir = {"odd": odd_dir, "generated": shared_tables("sf0.001"), "wide": wide_dir}[tables]
+    everyone = stored_rows(data_dir, "employee_snapshots")
+    expected = brute_force.logistic_scores(labelled_until(data_dir, DEFAULTS.train_end), everyone)
+    found = dict(training.logistic_regression(spark, data_dir).select(EMPLOYEE_ID, SCORE).collect())
     assert len(found) == len(everyone)
-    assert [found[row[EMPLOYEE_ID]] for row in everyone] == approx(expected, abs=error)
+    assert [found[row[EMPLOYEE_ID]] for row in everyone] == approx(expected, abs=1e-9)
 
 
-def test_a_fit_that_runs_out_of_passes_says_so(spark, study_dir, caplog):
-    trainer_of(spark, study_dir, replace(DEFAULTS, logistic_iterations=2)).logistic()
-    assert "did not converge in 2 passes" in caplog.text
+@pytest.mark.parametrize("query", [training.logistic_regression, bands.sigmoid_recalibration])
+def test_a_fit_that_runs_out_of_passes_is_refused(spark, odd_dir, query):
+    with pytest.raises(ConvergenceError, match="did not converge in 2 passes"):
+        query(spark, odd_dir, replace(DEFAULTS, logistic_iterations=2))
 
 
 def test_boosted_trees_score_as_mllib_does(spark, study_dir):
     trainer = trainer_of(spark, study_dir)
     rows = labelled(read_snapshots(spark, study_dir))
-    vectors = rows.withColumn("features", trainer.encoder.dense_vector())
-    original = GBTClassifier(labelCol=LABEL, maxIter=5, maxDepth=3).fit(vectors)
+    vectors = trainer.encoder.with_sparse_vector(rows)
+    original = GBTClassifier(featuresCol=VECTOR, labelCol=LABEL, maxIter=5, maxDepth=3).fit(vectors)
     taken_over = BoostedTrees.from_mllib(spark, original, trainer.encoder)
 
     both = taken_over.score(original.transform(vectors))
     pairs = both.select(SCORE, vector_to_array("probability")[1]).collect()
     assert [ours for ours, _ in pairs] == approx([theirs for _, theirs in pairs], abs=1e-12)
     assert {tree.cover for tree in taken_over.trees} == {rows.count()}
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/mllib-trees-*"))
 
 
-@pytest.mark.parametrize("query, least_auc", [("gradient_boosting", 0.65), ("random_forest", 0.6)])
-def test_full_size_tree_models_hold_up_on_later_rows(spark, query, least_auc):
-    scored = getattr(training, query)(spark, shared_tables("sf0.01"))
-    later = scored.where(DEFAULTS.validation.holds()).where(f"{LABEL} IS NOT NULL")
+def assert_holds_up(later: DataFrame, least_auc: float) -> None:
     quality = ranking_metrics(later).first()
     assert quality.roc_auc > least_auc
     prevalence = quality.positive_cases / quality.row_count
     assert quality.average_predicted_probability == approx(prevalence, abs=0.04)
 
 
+def test_the_full_size_forest_holds_up_on_later_rows(spark):
+    scored = training.random_forest(spark, shared_tables("sf0.01"))
+    later = scored.where(DEFAULTS.validation.holds()).where(f"{LABEL} IS NOT NULL")
+    assert_holds_up(checkpoint(later), least_auc=0.6)
+
+
+def test_the_full_size_boosted_model_ranks_flags_and_explains_well(spark):
+    data_dir = shared_tables("sf0.01")
+    model = trainer_of(spark, data_dir, DEFAULTS).boosting()
+    validation = labelled(read_snapshots(spark, data_dir), DEFAULTS.validation)
+    later = checkpoint(model.score(validation).select(EMPLOYEE_ID, LABEL, SCORE))
+    assert len(model.trees) == 100
+    assert_holds_up(later, least_auc=0.65)
+
+    swept = thresholds.sweep(later, DEFAULTS.threshold_grid)
+    assert thresholds.best_threshold(swept).first().f1 > 0.25
+    assert lift.risk_bands(later, EMPLOYEE_ID).where("risk_band = 1").first().lift > 2
+    bins = checkpoint(calibration.calibration_bins(later, EMPLOYEE_ID))
+    assert calibration.summarise_calibration(bins).first().weighted_absolute_calibration_error < 0.06
+    rates = column(bins, "observed_positive_rate", "calibration_bin")
+    assert rates[-1] > 2 * rates[0]
+    ranked = shuffling.permutation_importance(validation, model, FEATURES, DEFAULTS)
+    engagement = ranked.where("feature = 'engagement_score'").first()
+    assert engagement.rank <= 3 and engagement.importance_mean > 0
+
+
 def test_later_rows_leaks_and_file_layout_affect_no_model(spark, study_dir, fitted, tmp_path):
     altered = [
         row | {"final_pay_indicator": row[TARGET]}

@@ -1,12 +1,13 @@
 """Preprocessing is fitted on training rows alone, and its two forms agree."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from riskscope.errors import SizeError
-from riskscope.models import encoder as encoding
-from riskscope.models.encoder import Encoder, Slot
+from riskscope.models.encoder import VECTOR, Encoder, Slot
 from riskscope.operators import preparation
 from riskscope.operators.drift import feature_drift
 from riskscope.operators.features import FeatureSet
@@ -61,9 +62,11 @@ def test_the_encoder_and_the_lineage_lay_slots_out_alike(train, later):
     assert [(slot["feature"], slot["category"]) for slot in lineage] == [
         (slot.feature, slot.category) for slot in encoder.slots
     ]
-    inputs = column(later.withColumn("inputs", encoder.dense_array()), "inputs", "id")
+    assembled = preparation.assemble(later, train, features.numbers, features.text, "id")
+    inputs = column(assembled, "features", "id")
+    assert list(map(list, column(encoder.with_sparse_vector(later), VECTOR, "id"))) == inputs
     assert inputs == [[2.5, 1e9 + 2, 0, 1, 0], [900, 1e9, 0, 0, 0]]
-    assert encoder.slots[3] == Slot("team", "a", fill_value=1.0)
+    assert encoder.slots[3] == Slot("team", "a", fill_value=1.0, mean=0.5)
 
 
 def test_only_a_shifted_feature_drifts(spark):
@@ -81,7 +84,15 @@ def test_only_a_shifted_feature_drifts(spark):
     assert [row["stability_index"] for row in found[1:]] == approx([0, 0])
 
 
-def test_a_model_with_too_many_inputs_is_refused_and_not_cut(train, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_SLOTS", 2)
+def test_a_model_with_too_many_inputs_is_refused_and_not_cut(train):
+    settings = replace(DEFAULTS, max_model_inputs=2)
     with pytest.raises(SizeError):
-        Encoder.fit(train, FeatureSet.of(train.schema, ["id"]))
+        Encoder.fit(train, FeatureSet.of(train.schema, ["id"]), settings)
+
+
+@pytest.mark.parametrize("width", [50_001, 120_000])
+def test_inputs_are_assembled_for_a_vocabulary_of_any_size(spark, width):
+    train = spark.range(width).selectExpr("id", "format_string('%06d', id) AS team")
+    assembled = preparation.assemble(train.where("id % 25000 = 0"), train, [], ["team"], "id")
+    for number, inputs in assembled.collect():
+        assert (len(inputs), sum(inputs), inputs[number]) == (width, 1, 1)
