@@ -125,6 +125,24 @@ def enforce_score_contract(
     return scored
 
 
+def checked_scores(scored: DataFrame) -> DataFrame:
+    """The scores, such that any job that reads a bad label or probability from them fails.
+
+    Unlike :func:`enforce_score_contract`, this takes no pass of its own and also works on streams.
+    """
+
+    def checked(name: str, holds: Column, demand: str) -> Column:
+        found = F.coalesce(F.col(name).cast("string"), F.lit("null"))
+        return F.when(holds, F.col(name)).otherwise(F.raise_error(F.concat(F.lit(demand), found)))
+
+    return scored.withColumns(
+        {
+            LABEL: checked(LABEL, is_binary(), "labels must be 0 or 1, not "),
+            SCORE: checked(SCORE, is_probability(), "probabilities must be from 0 to 1, not "),
+        }
+    )
+
+
 def two_class_groups(scored: DataFrame, key: str) -> DataFrame:
     """Keep the rows of those values of a non-null key that have both labels among them."""
     classes = scored.groupBy(key).agg((F.min(LABEL) < F.max(LABEL)).alias("both"))

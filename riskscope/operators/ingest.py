@@ -1,22 +1,21 @@
 """Turning the lines of CSV exports into typed snapshot rows, with a reason for each one refused."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riskscope.errors import ContractError
 from riskscope.functions import csv_fields
-from riskscope.functions.values import first_broken
+from riskscope.functions.values import constant_array, first_broken
 from riskscope.operators.contracts import row_rules
+from riskscope.operators.joins import look_up_summary
 from riskscope.operators.picking import best_per_group
 from riskscope.schema import EMPLOYEE_ID, REQUIRED_COLUMNS, SNAPSHOTS
 
 
 def check_exports(lines: DataFrame) -> None:
     """Stop if a file's header lacks a required column, or if no file holds a record."""
-    header = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
-    names = F.transform(csv_fields.raw_fields(header), csv_fields.unquoted)
-    absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)
+    absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), _header_names())
     incomplete = (F.col("line_no") == 1) & (F.size(absent) > 0)
     found = lines.agg(
         F.count_if(F.col("line_no") > 1).alias("records"),
@@ -33,10 +32,12 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """Add the typed snapshot columns to each line below a header, and the ``reason`` to refuse it.
 
     Each line is a record of its own, so an unclosed quote spoils one line and not the whole file.
+    Fields are read by name where a header holds the usual names in another order, else by position.
     """
     line = F.col("line_text")
     split = lines.where("line_no > 1").withColumn("raw", csv_fields.raw_fields(line))
     texts = split.withColumn("texts", F.transform("raw", csv_fields.unquoted))
+    texts = _in_usual_order(texts, lines.where("line_no = 1"))
     values = texts.withColumns(
         {
             field.name: csv_fields.typed(F.get("texts", place), field.dataType)
@@ -68,3 +69,22 @@ def set_aside(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
     records = parsed.select("line_id", "file_name", "line_no", "reason", "line_text")
     left_out = records.join(loaded.select("line_id"), "line_id", "left_anti")
     return left_out.fillna({"reason": "superseded"})
+
+
+def _header_names() -> Column:
+    header = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
+    return F.transform(csv_fields.raw_fields(header), csv_fields.unquoted)
+
+
+def _in_usual_order(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Rearrange the ``texts`` of the files whose header has the usual names in another order."""
+    usual, names = constant_array(SNAPSHOTS.names, "string"), F.col("names")
+    is_reordered = (names != usual) & (F.array_sort(names) == F.array_sort(usual))
+    places = F.transform(usual, lambda name: F.array_position(names, name).cast("int") - 1)
+    named = headers.select("file_name", _header_names().alias("names")).where(is_reordered)
+    reordered = named.groupBy("file_name").agg(F.min(places).alias("places"))
+    if not (files := reordered.count()):
+        return records
+    placed = look_up_summary(records, reordered, ["file_name"], "line_id", files)
+    moved = F.transform("places", lambda place: F.get("texts", place))
+    return placed.withColumn("texts", F.coalesce(moved, "texts")).drop("places")

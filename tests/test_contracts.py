@@ -3,9 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from riskscope.errors import ContractError, LockError, SettingsError
-from riskscope.operators import contracts, locks, splits
+from riskscope.operators import contracts, locks, metrics, splits
 from riskscope.operators.features import FeatureSet
 from riskscope.schema import FEATURES, POST_OUTCOME_COLUMNS, SNAPSHOTS, TARGET
 from riskscope.settings import DEFAULTS, Period, Settings
@@ -131,3 +132,13 @@ def test_a_flawed_lock_is_passed_over(spark, flaw):
     assert current.model_id == 2
     with pytest.raises(LockError):
         locks.current_lock(table_frame(spark, "model_locks", [flawed]))
+
+
+@pytest.mark.parametrize(
+    "label, score, fault", [(2, 0.5, "0 or 1, not 2"), (None, 0.5, "not null"), (1, NAN, "not NaN")]
+)
+def test_checked_scores_fail_the_job_that_reads_a_bad_row(spark, label, score, fault):
+    checked = contracts.checked_scores(scored_frame(spark, [0, label], [0.1, score]).checkpoint())
+    assert metrics.threshold_metrics(checked.where("id = 0"), 0.5).first().true_negative == 1
+    with pytest.raises(PySparkException, match=fault):
+        metrics.threshold_metrics(checked, 0.5).collect()

@@ -71,6 +71,15 @@ def test_every_record_is_loaded_or_set_aside_and_a_rerun_doubles_nothing(spark,
     ]
 
 
+def test_a_header_in_another_order_is_read_by_name(spark, tmp_path):
+    line = csv_line("A", department="Sales", location="Paris", age="41")
+    backwards = [",".join(reversed(text.split(","))) for text in (HEADER, line.replace("A", "B"))]
+    exports = write_exports(tmp_path / "exports", usual=[HEADER, line], other=[*backwards, "1,2"])
+    loaded = snapshot_csv_ingest(spark, "unused", str(tmp_path / "out"), exports)
+    found = loaded.orderBy("employee_id").select("employee_id", "department", "location", "age")
+    assert list(map(tuple, found.collect())) == [(who, "Sales", "Paris", 41) for who in "AB"]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     lines = [f"line {number}" for number in range(1, 2001)]
     exports = write_exports(tmp_path / "exports", a=lines, b=lines[:700])
