@@ -27,7 +27,7 @@ def core_chart_data(
     ``deciles`` describe the test cases of each logged model that has both classes there, or those
     of the model that a study saved in ``study_dir``.
     """
-    snapshots = contracts.enforce_data_contract(read_snapshots(spark, data_dir))
+    snapshots = contracts.enforce_data_contract(read_snapshots(spark, data_dir, settings))
     studied = Period("studied", None, settings.test_end)
     source = score_source(spark, data_dir, settings, study_dir)
     log = contracts.two_class_groups(source.cases(settings.test), MODEL_ID)

@@ -30,9 +30,9 @@ def diagnostic_chart_data(
     Permutation importance belongs to the saved model and has no ``model_id``.
     """
     source = score_source(spark, data_dir, settings, study_dir)
-    log, snapshots = source.cases(settings.validation), read_snapshots(spark, data_dir)
+    log, snapshots = source.cases(settings.validation), read_snapshots(spark, data_dir, settings)
     groupings = FeatureSet.of(snapshots.schema).text
-    grouped = with_employee_columns(log, data_dir, groupings)
+    grouped = with_employee_columns(log, data_dir, settings, groupings)
     rates = subgroups.subgroup_rates(
         grouped, groupings, source.threshold, settings.minimum_group_size, PER_MODEL
     )

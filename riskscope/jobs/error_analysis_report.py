@@ -13,7 +13,11 @@ from riskscope.sources.outputs import Outputs
 
 
 def error_analysis_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Write each validation row, its features and its kind of error to ``validation_errors``.
 
@@ -21,7 +25,7 @@ def error_analysis_report(
     report the totals and the mistakes most worth reading.
     """
     study = Study.open(spark, data_dir, settings, settings.validation)
-    model = study.fit("boosting")["boosting"]
+    model = study.reported_model(model_dir)
     scored = study.score(model, settings.validation, [SNAPSHOT_DATE, *study.features.names])
     threshold = study.best_threshold(scored)
 

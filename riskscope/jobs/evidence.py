@@ -13,18 +13,14 @@ from pyspark.sql import functions as F
 
 from riskscope.functions.outcomes import CONFUSION_COUNTS
 from riskscope.jobs.score_sources import ScoreSource, score_source, validation_importance
-from riskscope.operators import attribution, lift, metrics, splits, subgroups
+from riskscope.operators import attribution, importance, lift, metrics, splits, subgroups
 from riskscope.operators.features import FeatureSet
 from riskscope.plans.inputs import with_employee_columns
-from riskscope.schema import LABEL, MODEL_ID, SCORE_ID, TARGET
+from riskscope.schema import LABEL, MODEL_ID, SCORE_ID
 from riskscope.session import concurrently
 from riskscope.settings import Settings
-from riskscope.sources.local import collect_bounded
 from riskscope.sources.tables import labelled, read_snapshots
 
-# A document with a longer table would help nobody; a higher minimum group size shortens it.
-MAX_TABLE_ROWS = 50_000
-
 # What every reader of these facts, person or program, has to be told.
 LIMITS = {
     "threshold": "The threshold maximises a statistic. It knows nothing of costs or capacity.",
@@ -36,7 +32,7 @@ LIMITS = {
 
 @dataclass(frozen=True)
 class Evidence:
-    """Each method describes one small table; :meth:`gather` fetches several of them at once."""
+    """Each method describes one table; :meth:`gather` fetches several small ones at once."""
 
     source: ScoreSource
     decision: Mapping
@@ -56,14 +52,13 @@ class Evidence:
             source.cases(period).where(F.col(MODEL_ID) == decision[MODEL_ID])
             for period in (settings.validation, settings.test)
         )
-        return cls(source, decision, data_dir, read_snapshots(spark, data_dir), validation, test)
+        return cls(source, decision, data_dir, read_snapshots(spark, data_dir, settings), validation, test)
 
     def gather(self, **tables: Callable[[], DataFrame]) -> dict[str, list[dict]]:
-        """Work the tables out side by side, and give their rows as plain values."""
+        """Work out tables whose length the settings fix, and give their rows as plain values."""
 
         def fetch(name: str) -> list[dict]:
-            rows = collect_bounded(tables[name](), MAX_TABLE_ROWS, f"rows of {name}")
-            return [row.asDict() for row in rows]
+            return [row.asDict() for row in tables[name]().collect()]
 
         fetches = [partial(fetch, name) for name in tables]
         return dict(zip(tables, concurrently(self.snapshots.sparkSession, *fetches), strict=True))
@@ -72,7 +67,7 @@ class Evidence:
         """What the model is and how it was decided on."""
         return {
             **self.decision,
-            "target": TARGET,
+            "target": self.source.settings.label_column,
             "prediction_horizon_days": self.source.settings.horizon_days,
             "feature_count": len(self.source.features),
         }
@@ -102,22 +97,22 @@ class Evidence:
     def permutation_ranking(self, top: int) -> DataFrame:
         """The features whose shuffling costs the most validation average precision."""
         ranked = validation_importance(self.source, self.snapshots)
-        return ranked.where(F.col("rank") <= top).orderBy("rank")
+        return importance.top(ranked, top)
 
     def contribution_ranking(self, top: int) -> DataFrame:
         """The features with the largest mean absolute contribution."""
         own = self.source.contributions().where(F.col(MODEL_ID) == self.decision[MODEL_ID])
         ranked = attribution.summarise(own, self.source.features)
-        return ranked.where(F.col("rank") <= top).drop("row_count").orderBy("rank")
+        return importance.top(ranked, top).drop("row_count")
 
     def validation_subgroups(self) -> DataFrame:
         """The metric record of each large enough workforce group, at the locked threshold."""
+        settings = self.source.settings
         return subgroups.subgroup_metrics(
-            with_employee_columns(self.validation, self.data_dir, self.groupings),
+            with_employee_columns(self.validation, self.data_dir, settings, self.groupings),
             self.groupings,
             self._threshold,
-            self.source.settings.minimum_group_size,
-            sample_from=self.validation,
+            settings.minimum_group_size,
         )
 
     @property

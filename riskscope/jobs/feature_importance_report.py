@@ -12,11 +12,15 @@ from riskscope.sources.outputs import Outputs
 
 
 def feature_importance_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Write ``validation_permutation_importance``: the average precision lost by each shuffle."""
     study = Study.open(spark, data_dir, settings, settings.validation)
-    model = study.fit("boosting")["boosting"]
+    model = study.reported_model(model_dir)
     unshuffled = ranking_metrics(study.score(model, settings.validation)).first()
     validation = study.rows(settings.validation)
     ranked = permutation_importance(validation, model, study.features.names, settings)

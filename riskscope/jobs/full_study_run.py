@@ -109,8 +109,8 @@ class _Stages:
     def save_winner(self) -> None:
         lock = self._lock()
         self.pin_rows(self.study.settings.test)
-        winner = self._candidate(lock.family)
-        digest = store.save_model(self.spark, winner, self.outputs.path("model"))
+        winner, terms = self._candidate(lock.family), self.study.terms(lock)
+        digest = store.save_model(self.spark, winner, self.outputs.path("model"), terms)
         metadata = self.study.metadata(lock, digest, self._test_metrics().first())
         self.outputs.json_document("model_metadata.json", metadata)
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from riskscope import cli
 from riskscope.operators import profile
 from riskscope.operators.contracts import enforce_data_contract
+from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.tables import read_snapshots, read_table
 
 
-def inspect_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the data contract, then list size, dates, class balance, departments and policies."""
-    snapshots = enforce_data_contract(read_snapshots(spark, data_dir))
+    snapshots = enforce_data_contract(read_snapshots(spark, data_dir, settings))
     summary = profile.dataset_profile(snapshots).selectExpr(
         "'summary' AS section",
         """stack(5, 'rows', double(row_count), date(NULL),

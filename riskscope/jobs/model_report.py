@@ -3,18 +3,19 @@
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskscope import cli
 from riskscope.jobs.evidence import LIMITS, Evidence
 from riskscope.models.store import software_versions
-from riskscope.operators.subgroups import SUBGROUP
+from riskscope.operators.ordering import with_positions
+from riskscope.session import concurrently
 from riskscope.settings import DEFAULTS, Settings
+from riskscope.sources import storage
 from riskscope.sources.local import local_frame
 from riskscope.sources.outputs import Outputs
 
-TOP_FEATURES = 10
-
 # How a figure is headed and formatted in a table.
 _FIGURES = {
     "split": ("Period", ""),
@@ -54,6 +55,11 @@ _FIGURES = {
     "value": ("Value", ""),
 }
 _CONFUSION = "true_positive false_positive true_negative false_negative"
+_GROUP_FIGURES = (
+    "group_value record_count positive_prevalence predicted_positive_rate "
+    "roc_auc recall false_positive_rate false_negative_rate"
+)
+_MARKUP = r"([\\|<\[`*])"
 
 
 def model_report(
@@ -69,23 +75,48 @@ def model_report(
     newest valid lock.
     """
     evidence = Evidence.of(spark, data_dir, settings, study_dir)
-    tables = evidence.gather(
-        splits=evidence.splits,
-        test=evidence.test_metrics,
-        top_risk=evidence.test_top_risk,
-        errors=evidence.validation_errors,
-        permutation=lambda: evidence.permutation_ranking(TOP_FEATURES),
-        contributions=lambda: evidence.contribution_ranking(TOP_FEATURES),
-        subgroups=lambda: evidence.validation_subgroups().orderBy(*SUBGROUP),
+    tables, groups = concurrently(
+        spark,
+        lambda: evidence.gather(
+            splits=evidence.splits,
+            test=evidence.test_metrics,
+            top_risk=evidence.test_top_risk,
+            errors=evidence.validation_errors,
+            permutation=lambda: evidence.permutation_ranking(settings.top_features),
+            contributions=lambda: evidence.contribution_ranking(settings.top_features),
+        ),
+        lambda: storage.checkpoint(evidence.validation_subgroups()),
     )
     lines = [("Title", f"# Model report: {_cell(evidence.decision['model_label'], '')}")]
     for heading, body in _sections(evidence, tables, software_versions(spark)).items():
         lines += [(heading, line) for line in ["", f"## {heading}", "", *body]]
 
-    text = "".join(f"{line}\n" for _, line in lines)
-    Outputs(spark, output_dir, "model_report").document("model_report.md", text)
-    numbered = [(number, *line) for number, line in enumerate(lines, start=1)]
-    return local_frame(spark, numbered, "line_no long, section string, line string")
+    report = storage.checkpoint(_with_group_lines(lines, groups, evidence.groupings))
+    path = Outputs(spark, output_dir, "model_report").path("model_report.md")
+    storage.write_lines(report.orderBy("line_no").select("line"), path)
+    return report.orderBy("line_no")
+
+
+def _with_group_lines(
+    lines: Sequence[tuple[str, str]], groups: DataFrame, groupings: Sequence[str]
+) -> DataFrame:
+    """Number the lines, with a line per group below its table's head. Groups stay in Spark."""
+    spark, texts = groups.sparkSession, [line for _, line in lines]
+    numbered = [(place, 0, "", *line) for place, line in enumerate(lines)]
+    schema = "place int, kind int, name string, section string, line string"
+    fixed = local_frame(spark, numbered, schema)
+    heads = [(name, texts.index(f"### {name}") + 3) for name in groupings]
+    heads = F.broadcast(local_frame(spark, heads, "group_column string, place int"))
+    cells = F.concat_ws(" | ", *map(_cell_column, _GROUP_FIGURES.split()))
+    rows = groups.join(heads, "group_column").select(
+        "place",
+        F.when(F.isnull("group_value"), 1).otherwise(2),
+        F.coalesce("group_value", F.lit("")),
+        F.lit("Workforce groups"),
+        F.concat(F.lit("| "), cells, F.lit(" |")),
+    )
+    ordered = with_positions(fixed.union(rows), [], list(map(F.col, ["place", "kind", "name"])))
+    return ordered.selectExpr("position AS line_no", "section", "line")
 
 
 def _sections(
@@ -94,12 +125,7 @@ def _sections(
     smallest = evidence.source.settings.minimum_group_size
     by_group = [f"Validation groups with at least {smallest} scored rows."]
     for feature in evidence.groupings:
-        groups = [row for row in tables["subgroups"] if row["group_column"] == feature]
-        by_group += ["", f"### {feature}", ""] + _table(
-            groups,
-            "group_value record_count positive_prevalence predicted_positive_rate "
-            "roc_auc recall false_positive_rate false_negative_rate",
-        )
+        by_group += ["", f"### {feature}", "", *_head(_GROUP_FIGURES)]
     return {
         "Specification": _facts(evidence.specification()),
         "Periods": _table(tables["splits"], "split first_date last_date row_count prevalence"),
@@ -137,22 +163,36 @@ def _table(rows: Sequence[Mapping], figures: str) -> list[str]:
     """A Markdown table of the figures named, with numbers set flush right."""
     if not rows:
         return ["There is nothing to show."]
-    columns = [(name, *_FIGURES[name]) for name in figures.split()]
-    cells = [
-        [heading for _, heading, _ in columns],
-        ["---:" if style else "---" for _, _, style in columns],
-        *([_cell(row[name], style) for name, _, style in columns] for row in rows),
-    ]
-    return [f"| {' | '.join(line)} |" for line in cells]
+    cells = ([_cell(row[name], _FIGURES[name][1]) for name in figures.split()] for row in rows)
+    return _head(figures) + [f"| {' | '.join(line)} |" for line in cells]
+
+
+def _head(figures: str) -> list[str]:
+    headings, styles = zip(*(_FIGURES[name] for name in figures.split()), strict=True)
+    rulers = ["---:" if style else "---" for style in styles]
+    return [f"| {' | '.join(line)} |" for line in (headings, rulers)]
 
 
 def _cell(value: object, style: str) -> str:
     """Text from the data is escaped, so that it cannot break the table or pass for markup."""
     if value is None:
         return "(none)"
-    escaped = re.sub(r"([\\|<\[`*])", r"\\\1", format(value, style))
+    escaped = re.sub(_MARKUP, r"\\\1", format(value, style))
     return "<br>".join(escaped.splitlines()) or "(empty)"
 
 
+def _cell_column(name: str) -> Column:
+    """:func:`_cell` for a figure that stays in Spark."""
+    value, style = F.col(name), _FIGURES[name][1]
+    if style.endswith("%"):
+        shown = F.format_string(f"%{style[:-1]}f%%", value * 100)
+    elif style:
+        shown = F.format_string("%,d" if style == "," else f"%{style}", value)
+    else:
+        escaped = F.regexp_replace(F.regexp_replace(value, _MARKUP, r"\\$1"), r"\R", "<br>")
+        shown = F.when(value == "", "(empty)").otherwise(escaped)
+    return F.when(value.isNull(), "(none)").otherwise(shown)
+
+
 if __name__ == "__main__":
     cli.run(model_report)

@@ -27,7 +27,7 @@ def persist_final_model(
 ) -> DataFrame:
     """Refit the locked model on the training rows, and write ``model`` and ``model_metadata.json``.
 
-    Later jobs take the saved folder as their ``model_dir``.
+    Later jobs take the saved folder as their ``model_dir``, and flag at the locked threshold.
     """
     lock = read_lock(spark, data_dir, lock_path)
     study = Study.open(spark, data_dir, settings)
@@ -35,7 +35,7 @@ def persist_final_model(
     record = metrics.evaluate(study.score(model, settings.test), lock.operating_threshold)
 
     outputs = Outputs(spark, output_dir, "persist_final_model")
-    digest = save_model(spark, model, outputs.path("model"))
+    digest = save_model(spark, model, outputs.path("model"), study.terms(lock))
     metadata = study.metadata(lock, digest, record.select(*metrics.METRIC_RECORD).first())
     outputs.json_document("model_metadata.json", metadata)
 

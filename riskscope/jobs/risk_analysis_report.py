@@ -12,11 +12,15 @@ from riskscope.sources.outputs import Outputs
 
 
 def risk_analysis_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Write lift and gains to ``validation_risk_deciles``, and report ``validation_top_risk``."""
     study = Study.open(spark, data_dir, settings, settings.validation)
-    scored = study.score(study.fit("boosting")["boosting"], settings.validation)
+    scored = study.score(study.reported_model(model_dir), settings.validation)
     deciles = lift.risk_bands(scored, EMPLOYEE_ID, bands=settings.bands)
     top_groups = lift.top_risk_groups(scored, EMPLOYEE_ID, fractions=settings.top_fractions)
 

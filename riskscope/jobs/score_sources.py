@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from riskscope.errors import ChecksumError
 from riskscope.models import shapley, shuffling, store
-from riskscope.models.boosting import BoostedTrees
 from riskscope.models.training import Model
 from riskscope.operators import locks
 from riskscope.plans.inputs import logged_contributions
@@ -73,7 +72,7 @@ class Logs:
 
     def model(self) -> Model:
         """The model whose features can be shuffled."""
-        return store.model_in_service(self.spark, self.data_dir)
+        return store.model_in_service(self.spark, self.data_dir, settings=self.settings)
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ class SavedStudy:
         metadata = json.loads(text)
         if metadata["model_sha256"] != store.recorded_checksum(spark, model_dir):
             raise ChecksumError(f"the metadata in {study_dir} describes another model")
-        return cls(read_snapshots(spark, data_dir), settings, saved, metadata)
+        return cls(read_snapshots(spark, data_dir, settings), settings, saved, metadata)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -119,11 +118,9 @@ class SavedStudy:
         return storage.checkpoint(scored.select(SCORE_ID, MODEL_ID, EMPLOYEE_ID, LABEL, SCORE))
 
     def contributions(self) -> DataFrame:
-        """The validation rows' contributions. Only boosted trees have them."""
+        """The validation rows' contributions."""
         rows = self._rows(self.settings.validation).select(MODEL_ID, *self.features)
-        if isinstance(self.saved, BoostedTrees):
-            return shapley.with_contributions(rows, self.saved, self.features)
-        return rows.withColumns(dict.fromkeys(self.features, F.lit(0.0))).where(F.lit(False))
+        return shapley.with_contributions(rows, self.saved, self.features, self.settings)
 
     def model(self) -> Model:
         """The model whose features can be shuffled."""

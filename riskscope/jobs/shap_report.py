@@ -14,7 +14,11 @@ from riskscope.sources.storage import checkpoint
 
 
 def shap_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Write every validation row's exact feature contributions to ``validation_shap_values``.
 
@@ -23,11 +27,11 @@ def shap_report(
     """
     study = Study.open(spark, data_dir, settings, settings.validation)
     features = study.features.names
-    model = study.fit("boosting")["boosting"]
+    model = study.reported_model(model_dir)
     scored = study.score(model, settings.validation, features)
     errors = predictions.with_errors(scored, study.best_threshold(scored))
     explained = checkpoint(
-        shapley.with_contributions(errors, model, features).select(
+        shapley.with_contributions(errors, model, features, settings).select(
             EMPLOYEE_ID, LABEL, SCORE, "predicted_class", "error_category", "base_value", *features
         )
     )

@@ -16,7 +16,7 @@ from riskscope.operators import contracts, lift, locks, metrics, splits, thresho
 from riskscope.operators.features import FeatureSet
 from riskscope.operators.fingerprint import fingerprint
 from riskscope.operators.predictions import with_predictions
-from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE, SNAPSHOT_DATE, TABLES, TARGET
+from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE, SNAPSHOT_DATE, TABLES
 from riskscope.settings import Period, Settings
 from riskscope.sources.outputs import Outputs, read_json
 from riskscope.sources.storage import checkpoint
@@ -45,7 +45,7 @@ class Study:
         cls, spark: SparkSession, data_dir: str, settings: Settings, *judged_on: Period
     ) -> Self:
         """Read and check the snapshots. The training period is always needed."""
-        snapshots = contracts.enforce_data_contract(read_snapshots(spark, data_dir))
+        snapshots = contracts.enforce_data_contract(read_snapshots(spark, data_dir, settings))
         found = splits.enforce_separation(labelled(snapshots), [settings.train, *judged_on], LABEL)
         return cls(data_dir, snapshots, FeatureSet.of(snapshots.schema), settings, found)
 
@@ -74,6 +74,16 @@ class Study:
         train = self.rows(self.settings.train)
         return Trainer(train, EMPLOYEE_ID, self.features, self.settings, *counts).fit(families)
 
+    def reported_model(self, model_dir: str | None) -> Model:
+        """The model saved in ``model_dir``, which spares a fit, or else freshly boosted trees."""
+        if model_dir:
+            return store.load_model(self.snapshots.sparkSession, model_dir)
+        return self.fit(FINAL_FAMILY)[FINAL_FAMILY]
+
+    def terms(self, lock: Row) -> store.Terms:
+        """What is saved with a model of this study that has been locked."""
+        return store.Terms(lock.model_id, lock.operating_threshold, list(self.features.names))
+
     def score(self, model: Model, period: Period, context: Sequence[str] = ()) -> DataFrame:
         """A period's labelled rows, scored once and checkpointed for all that derives from them."""
         scored = model.score(self.rows(period))
@@ -109,7 +119,7 @@ class Study:
             "model_label": lock.model_label,
             "parameters": training.parameters(lock.family, self.settings),
             "random_seed": self.settings.seed,
-            "target": TARGET,
+            "target": self.settings.label_column,
             "prediction_horizon_days": self.settings.horizon_days,
             "lock_model_id": lock.model_id,
             "operating_threshold": lock.operating_threshold,

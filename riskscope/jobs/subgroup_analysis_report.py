@@ -11,7 +11,11 @@ from riskscope.sources.outputs import Outputs
 
 
 def subgroup_analysis_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Write ``validation_subgroup_metrics`` for each large enough value of every text feature.
 
@@ -19,7 +23,7 @@ def subgroup_analysis_report(
     """
     study = Study.open(spark, data_dir, settings, settings.validation)
     groupings = study.features.text
-    scored = study.score(study.fit("boosting")["boosting"], settings.validation, groupings)
+    scored = study.score(study.reported_model(model_dir), settings.validation, groupings)
     threshold = study.best_threshold(scored)
     records = subgroup_metrics(scored, groupings, threshold, settings.minimum_group_size)
     return Outputs(spark, output_dir, "subgroup_analysis_report").csv(

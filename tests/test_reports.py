@@ -96,6 +96,7 @@ def test_the_report_shows_the_holdout_and_odd_group_names(spark, odd_dir, holdou
     assert f"| {holdout[1].roc_auc:.3f} | {holdout[1].pr_auc:.3f} |" in text
     for group in ("(none)", "(empty)", 'Lab, "North"'):
         assert f"| {group} |" in text
+    assert re.search(r"Miss rate \|\n.*\n\| \(none\) \| \d+ \| \d+\.\d% \| .* \d\.\d{3} \|\n", text)
     for section in ("Features by permutation importance", "Features by contribution"):
         table = [line for line in lines if line["section"] == section and line["line"][:1] == "|"]
         assert len(table) == 2 + 10
@@ -122,8 +123,8 @@ def test_the_diagnostic_charts_agree_with_the_queries(spark, odd_dir, tmp_path):
     assert set(column(recalls, "label")) <= set(labels) and not recalls.isEmpty()
 
 
-@pytest.mark.parametrize("family, explained", [("boosting", 8), ("logistic", 0)])
-def test_a_saved_study_is_reported_without_any_log(spark, study_dir, tmp_path, family, explained):
+@pytest.mark.parametrize("family", ["boosting", "logistic"])
+def test_a_saved_study_is_reported_without_any_log(spark, study_dir, tmp_path, family):
     saved, lock_path = str(tmp_path), tmp_path / "lock.json"
     lock_path.write_text(json.dumps(lock(None, family=family, locked_at=None)))
     persist_final_model(spark, study_dir, saved, SMALL_MODELS, str(lock_path))
@@ -134,7 +135,8 @@ def test_a_saved_study_is_reported_without_any_log(spark, study_dir, tmp_path, f
     package = json.loads((tmp_path / "fact_package.json").read_text())
     assert package["test_metrics"] == approx(recorded)
     assert package["permutation_importance"][0]["feature"] == "engagement_score"
-    assert len(package["shap_summary"]) == explained
+    assert len(package["shap_summary"]) == 8
+    assert package["shap_summary"][0]["feature"] == "engagement_score"
 
     points = core_chart_data(spark, study_dir, saved, SMALL_MODELS, study_dir=saved)
     cells = "true_negative", "false_positive", "false_negative", "true_positive"
