@@ -98,7 +98,7 @@ def modes(counts: DataFrame) -> DataFrame:
 
 def fill_numbers(rows: DataFrame, train: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Make the features doubles, with the training median wherever one is null, NaN or infinite."""
-    fills = dict(_per_feature(medians(number_counts(train, numbers)), numbers))
+    fills = _median_of(train, numbers)
     filled = {name: F.expr(sql_text.filled(name, fills.get(name))) for name in numbers}
     return rows.withColumns(filled)
 
@@ -150,8 +150,8 @@ def assemble(
     """
     fills, (fitted, vocabulary) = concurrently(
         rows.sparkSession,
-        lambda: dict(_per_feature(medians(number_counts(train, numbers)), numbers)),
-        lambda: _vocabulary(train, text),
+        lambda: _median_of(train, numbers) if numbers else {},
+        lambda: _vocabulary(train, text) if text else ({}, None),
     )
     filled = [sql_text.filled(name, fills[name]) for name in numbers if name in fills]
     blocks = [F.expr(f"array({', '.join(filled)})").cast("array<double>")]
@@ -185,6 +185,10 @@ def slot_lineage(train: DataFrame, numbers: Sequence[str], text: Sequence[str])
     )
 
 
+def _median_of(train: DataFrame, numbers: Sequence[str]) -> dict[str, float]:
+    return dict(_per_feature(medians(number_counts(train, numbers)), numbers))
+
+
 def _vocabulary(train: DataFrame, text: Sequence[str]) -> tuple[dict[str, Row], DataFrame]:
     """The :func:`modes` by feature, and the ``hot_index`` of each ``feature`` and ``category``."""
     counts = checkpoint(text_counts(train, text))
