@@ -11,9 +11,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from riskscope.llm.support.arrays import run_bounds
-from riskscope.llm.support.tasks import group_of
 
 PACKETS = "route long, size long, fields array<binary>"
 FAN_OUT = 1024
@@ -81,7 +81,8 @@ class Groups:
         """Group sent packets by their target."""
         span = self._first_span()
         while span > 1:
-            relays = packets.withColumn("relay", group_of(span, "fields"))
+            # By task and not by content: a task that is run again may pack its records otherwise.
+            relays = packets.withColumn("relay", F.spark_partition_id() % span)
             span //= self.fan_out
             packets = relays.groupBy("route", "relay").applyInArrow(_forwarding(span), PACKETS)
         return packets.groupBy("route")
