@@ -109,7 +109,8 @@ class Tokenizer:
         opens_word[[*_SPACE_OPENERS, *(token.encode()[0] for token in self.specials)]] = False
         spaces = np.flatnonzero(is_space(text.values[:-1]))
         is_cut = np.zeros(len(text.values) + 1, bool)
-        is_cut[spaces[opens_word[text.values[spaces + 1]]]] = is_cut[text.bounds] = True
+        is_cut[text.bounds] = True
+        is_cut[spaces[opens_word[text.values[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Ragged(text.values, cuts).to_binary().dictionary_encode()
         return chunks, np.searchsorted(cuts, text.bounds)
