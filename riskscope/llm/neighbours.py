@@ -41,10 +41,6 @@ class NeighbourIndex:
     sizes: np.ndarray
     dimension: int
 
-    def preferences(self, queries: np.ndarray) -> np.ndarray:
-        """For each query, the partitions from the most to the least probable."""
-        return _preferences(self.router, queries)
-
 
 @dataclass(frozen=True)
 class Calibration:
@@ -110,7 +106,7 @@ def calibrate(
     truth = _best(index.rows.mapInArrow(scan, _FOUND).distinct(), k).toArrow()
     if len(truth) == 0:
         return Calibration(1, 1.0)
-    turn_of = np.argsort(index.preferences(sample), axis=1)
+    turn_of = np.argsort(index.router.preferences(sample), axis=1)
     needed = 1 + turn_of[np.searchsorted(ids, truth["query_id"]), truth["partition"].to_numpy()]
     probes = int(np.quantile(needed, recall, method="inverted_cdf"))
     return Calibration(probes, float(np.mean(needed <= probes)))
@@ -133,10 +129,11 @@ def search(
     """
     if min(k, probes) < 1:
         raise SettingsError("need one neighbour and one probe or more")
-    spark, router, sizes, dimension = queries.sparkSession, index.router, index.sizes, index.dimension
+    spark = queries.sparkSession
+    router, sizes, dimension = index.router, index.sizes, index.dimension
 
     def route(batch: pa.Array) -> list:
-        order = _preferences(router, vectors.matrix(batch, dimension))
+        order = router.preferences(vectors.matrix(batch, dimension))
         too_few = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
         chosen = (too_few | (np.arange(len(sizes)) < probes)) & (sizes[order] > 0)
         return [Ragged.of_lengths(order[chosen].astype(np.int32), chosen.sum(axis=1)).to_list()]
@@ -209,10 +206,6 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _preferences(router: Router, queries: np.ndarray) -> np.ndarray:
-    return np.argsort(-router.logits(queries), axis=1, kind="stable")
-
-
 def _counts(rows: DataFrame, partitions: int) -> np.ndarray:
     counts = np.zeros(partitions, np.int64)
     for partition, count in rows.groupBy("partition").count().collect():

@@ -79,11 +79,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES
     pieces = pieces.drop("sequence_id", "offset")
     blobs = [name for name, kind in pieces.dtypes if kind in ("binary", "string")]
     sizes = [F.coalesce(F.octet_length(tasks.quoted(name)), F.lit(0)) for name in blobs]
+    hashable = [tasks.quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
     described = pieces.select(
         F.struct("*").alias("piece"),
         F.col("length").cast("long").alias("length"),
         sum(sizes, F.lit(tasks.ROW_BYTES)).alias("bytes"),
-        F.xxhash64(*(tasks.quoted(n) for n, kind in pieces.dtypes if "map<" not in kind)).alias("key"),
+        F.xxhash64(*hashable).alias("key"),
     )
     stored = materialise(described, fresh_folder(spark, "pieces"))
     fits = F.count_if(F.col("length").between(1, capacity))

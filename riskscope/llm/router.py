@@ -39,6 +39,10 @@ class Router:
         """For each vector, how likely each partition is to hold its neighbours, in log-odds."""
         return _forward(self.layers, self.standardise(vectors))[1]
 
+    def preferences(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the partitions from the most to the least probable."""
+        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+
 
 def fit_router(sample: np.ndarray, partitions: int, seed: int = 0) -> Router:
     """Partition the neighbour graph of a sample, and train a router on the result."""

@@ -12,7 +12,7 @@ from riskscope.llm.support.tasks import bounded_sample
 
 
 def is_usable(vector: Column, dimension: int | None = None) -> Column:
-    """Whether a vector is all finite numbers, not all zero, and of the dimension if one is given."""
+    """Whether a vector is all finite numbers, not all zero, and of any dimension given."""
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
     usable = ~F.exists(vector, F.isnull) & (largest > 0) & (largest < math.inf)
     return usable if dimension is None else usable & (F.size(vector) == dimension)

@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "Été ÉTÉ été",
-    "no break here \x00 \x1c\x85 \U0001f600",
+    "no\xa0break\u2003here \x00 \x1c\x85 \U0001f600",
     "12 34 !!",
     "x" * 70_000 + " y",
     "x" * 69_999 + "z y",

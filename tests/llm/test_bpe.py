@@ -20,8 +20,9 @@ from tests.llm.support import ODD_TEXTS, both_tokenizers, prose, rows_of, text_f
 
 VOCABULARIES = ["byte_bpe_50k", "word_bpe_49k"]
 FRAGMENTS = [
-    *" \t\n\r\v\x1c\x85   　​'<|>!.aAsİΣß5²́\0中\U0001f600՘€¿",
-    *("  ", "\n\n", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", " the"),
+    *" \t\n\r\v\x1c\x85\xa0\u2028\u3000\u200b'<|>!.aAsİΣß5²\u0301\0中\U0001f600\u0558€¿",
+    *("  ", "\n\n", "'s", "'LL", "</w>", " the"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 

@@ -22,8 +22,8 @@ LABELLED = "doc_id long, text string, lang string"
 def spoken(seed: int, count: int) -> list[tuple]:
     """One language has most of the rows."""
     draw, languages = random.Random(seed), [*SYLLABLES, *["west"] * 4]
-    chosen = [languages[number % 8] for number in range(count)]
-    return [(n, " ".join(prose(draw, draw.randint(4, 40), name)), name) for n, name in enumerate(chosen)]
+    chosen = [(number, languages[number % 8]) for number in range(count)]
+    return [(n, " ".join(prose(draw, draw.randint(4, 40), name)), name) for n, name in chosen]
 
 
 def graded(seed: int, count: int) -> list[tuple]:
@@ -32,14 +32,16 @@ def graded(seed: int, count: int) -> list[tuple]:
     for number in range(count):
         words = prose(draw, draw.randint(15, 80), draw.choice(["north", "west"]))
         junk = [" | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:4] * 9))]
-        rows.append((number, *([(text, 0) for text in junk] + [(" ".join(words), 1)] * 5)[number % 8]))
+        kinds = [(text, 0) for text in junk] + [(" ".join(words), 1)] * 5
+        rows.append((number, *kinds[number % 8]))
     return rows
 
 
 @pytest.fixture(scope="module")
 def codes(spark):
     unusable = [(-1, None, "lost"), (-2, "123", "lost"), (None, "thing", None)]
-    return train_language_codes(with_clashes(local_frame(spark, spoken(1, 240) + unusable, LABELLED)))
+    examples = local_frame(spark, spoken(1, 240) + unusable, LABELLED)
+    return train_language_codes(with_clashes(examples))
 
 
 def test_held_out_languages_are_recognised(spark, codes):
@@ -54,8 +56,8 @@ def test_texts_without_letters_are_undetermined_and_long_ones_are_read_whole(spa
     long = " ".join(prose(draw, 3_000, "north") + prose(draw, 150_000, "east"))
     frame = with_clashes(text_frame(spark, enumerate([*ODD_TEXTS, long])), "lang_pred")
     found = identify_languages(frame, codes).orderBy("doc_id").collect()
-    undetermined = [(row.doc_id, row.score, row.ambiguous) for row in found if row.lang_pred == "und"]
-    assert undetermined == [(number, 0, True) for number in (0, 1, 2, 7)]
+    unknown = [(row.doc_id, row.score, row.ambiguous) for row in found if row.lang_pred == "und"]
+    assert unknown == [(number, 0, True) for number in (0, 1, 2, 7)]
     assert found[-1].lang_pred == "east"
 
 
@@ -75,7 +77,9 @@ def test_codewords_lie_far_apart(count, distance):
     assert 0 < code.sum(axis=0).min() and code.sum(axis=0).max() < count
 
 
-@pytest.mark.parametrize("rows, verdict", [([], ("und", 0)), ([(1, "ed", "west")] * 2, ("west", 1))])
+@pytest.mark.parametrize(
+    "rows, verdict", [([], ("und", 0)), ([(1, "ed", "west")] * 2, ("west", 1))]
+)
 def test_no_language_or_a_single_one(spark, rows, verdict):
     model = train_language_codes(local_frame(spark, rows, LABELLED))
     found = identify_languages(text_frame(spark, [(1, "any")]), model)
@@ -113,7 +117,8 @@ def test_held_out_junk_is_rejected_whatever_the_layout_of_the_examples(spark):
     found = score_quality(with_clashes(held_out, "predicted"), model).collect()
     assert all(row.predicted == row.quality == (row.score >= 0.5) for row in found)
 
-    scores = dict(rows_of(score_quality(text_frame(spark, enumerate(ODD_TEXTS)), model), "doc_id", "score"))
+    odd = score_quality(text_frame(spark, enumerate(ODD_TEXTS)), model)
+    scores = dict(rows_of(odd, "doc_id", "score"))
     assert scores[0] == scores[1] == scores[2] and all(0 <= s <= 1 for s in scores.values())
 
 

@@ -18,13 +18,16 @@ def phrases(seed: int, count: int) -> list[str]:
     return [" ".join(word for part in text for word in part) for text in parts]
 
 
-@pytest.mark.parametrize("order, waves, block_bytes", [(1, 1, 1 << 30), (3, 2, 25_000), (4, 1, 1 << 30)])
+@pytest.mark.parametrize(
+    "order, waves, block_bytes", [(1, 1, 1 << 30), (3, 2, 25_000), (4, 1, 1 << 30)]
+)
 def test_scores_equal_the_definition(spark, order, waves, block_bytes):
     training = numbered([*phrases(1, 80), *ODD_TEXTS[:8] * 2, *["of the " * 30] * 40])
     rows = numbered([*phrases(2, 60), *ODD_TEXTS, " ".join(phrases(3, 300))])
     rows += rows[:5]
     model = train_language_model(with_clashes(text_frame(spark, training)), order, "text", 200_000)
-    scored = score_texts(with_clashes(text_frame(spark, rows)), model, "doc_id", "text", waves, block_bytes)
+    frame = with_clashes(text_frame(spark, rows))
+    scored = score_texts(frame, model, waves=waves, block_bytes=block_bytes)
 
     plain = brute_force.BackoffModel([text for _, text in training], order)
     assert (model.tokens, model.types) == (plain.totals[()], plain.followers[()])
@@ -52,5 +55,6 @@ def test_a_saved_model_prefers_held_out_text_to_its_shuffle(spark, tmp_path):
 
 def test_a_model_of_nothing_knows_no_token(spark):
     model = train_language_model(text_frame(spark, []))
-    assert rows_of(score_texts(text_frame(spark, [(1, "a b")]), model, waves=1)) == [(1, 3, 0, 0, 0)]
+    scored = score_texts(text_frame(spark, [(1, "a b")]), model, waves=1)
+    assert rows_of(scored) == [(1, 3, 0, 0, 0)]
     assert score_texts(text_frame(spark, []), model, waves=1).isEmpty()

@@ -53,7 +53,8 @@ def test_the_documents_can_be_read_back_from_the_sequences(spark):
     tokens = {row.sequence_id: np.frombuffer(row.tokens, "<u4").tolist() for row in stored}
     read_back = defaultdict(list)
     for piece in sorted(pieces):
-        assert piece.start == len(read_back[piece.doc_id]) and (piece.length == 64 or not piece.piece)
+        assert piece.start == len(read_back[piece.doc_id])
+        assert piece.length == 64 or piece.piece == 0
         read_back[piece.doc_id] += tokens[piece.sequence_id][piece.offset :][: piece.length]
     assert read_back == {n: [*library.encode(text or "").ids, 2] for n, text in enumerate(texts)}
     assert len(pieces) == sum(-(-len(ids) // 64) for ids in read_back.values())

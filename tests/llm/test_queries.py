@@ -44,7 +44,8 @@ def test_a_query_equals_its_sql_also_after_an_executor_is_lost(spark, data_dir,
 
 
 def test_likelihoods_come_from_the_training_folds_alone(spark, data_dir, documents):
-    plain = brute_force.BackoffModel([d["text"] for n, d in documents.items() if fold(n, 5) != 1], 3)
+    training = [row["text"] for number, row in documents.items() if fold(number, 5) != 1]
+    plain = brute_force.BackoffModel(training, 3)
     found = queries.text_likelihoods(spark, data_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(documents)
     for row in found:

@@ -24,7 +24,9 @@ def corpus() -> list[tuple]:
     return numbered([*spaced, *ODD_TEXTS * 2])
 
 
-@pytest.mark.parametrize("window, batch_bytes", [(13, 60_000), (13, 1 << 30), (8, 99_000), (1, 99_000)])
+@pytest.mark.parametrize(
+    "window, batch_bytes", [(13, 60_000), (13, 1 << 30), (8, 99_000), (1, 99_000)]
+)
 def test_kept_words_equal_brute_force(spark, window, batch_bytes):
     rows = corpus()
     rows += rows[:9]
@@ -39,7 +41,8 @@ def test_kept_words_equal_brute_force(spark, window, batch_bytes):
         covered = set()
         for start, length, source, source_start in row.repeats:
             assert source < row.doc_id and length >= window
-            assert words[row.doc_id][start:][:length] == words[source][source_start:][:length]
+            original = words[source][source_start : source_start + length]
+            assert words[row.doc_id][start : start + length] == original
             covered.update(range(start, start + length))
         assert len(covered) == row.n_removed
 

@@ -18,7 +18,7 @@ from tests.llm.support import rows_of
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aAzZ@[`É\0\x08\t\r\x0e  ", max_size=40)), st.booleans())
+@given(st.lists(st.none() | st.text("aAzZ@[`É\0\x08\t\r\x0e \xa0", max_size=40)), st.booleans())
 def test_hashes_are_equal_exactly_for_equal_words(texts, lower):
     column = pa.array(["left out", *texts], pa.string())[1:]
     hashes = split_words(column, lower).hashes

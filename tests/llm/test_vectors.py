@@ -15,7 +15,8 @@ from tests.llm import brute_force
 from tests.llm.support import rows_of, with_clashes
 
 SCHEMA, WIDTH = "vec_id long, embedding array<double>, label int", 16
-BROKEN = [None, [], [0.0] * WIDTH, *([1.0] * (WIDTH - 1) + [x] for x in (None, math.nan, -math.inf))]
+SPOILED = [[1.0] * (WIDTH - 1) + [fault] for fault in (None, math.nan, -math.inf)]
+BROKEN = [None, [], [0.0] * WIDTH, *SPOILED]
 
 
 def clusters(count: int, spread: float, seed: int = 0) -> np.ndarray:
