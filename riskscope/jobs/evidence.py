@@ -52,7 +52,8 @@ class Evidence:
             source.cases(period).where(F.col(MODEL_ID) == decision[MODEL_ID])
             for period in (settings.validation, settings.test)
         )
-        return cls(source, decision, data_dir, read_snapshots(spark, data_dir, settings), validation, test)
+        snapshots = read_snapshots(spark, data_dir, settings)
+        return cls(source, decision, data_dir, snapshots, validation, test)
 
     def gather(self, **tables: Callable[[], DataFrame]) -> dict[str, list[dict]]:
         """Work out tables whose length the settings fix, and give their rows as plain values."""
@@ -97,13 +98,13 @@ class Evidence:
     def permutation_ranking(self, top: int) -> DataFrame:
         """The features whose shuffling costs the most validation average precision."""
         ranked = validation_importance(self.source, self.snapshots)
-        return importance.top(ranked, top)
+        return importance.top_ranked(ranked, top)
 
     def contribution_ranking(self, top: int) -> DataFrame:
         """The features with the largest mean absolute contribution."""
         own = self.source.contributions().where(F.col(MODEL_ID) == self.decision[MODEL_ID])
         ranked = attribution.summarise(own, self.source.features)
-        return importance.top(ranked, top).drop("row_count")
+        return importance.top_ranked(ranked, top).drop("row_count")
 
     def validation_subgroups(self) -> DataFrame:
         """The metric record of each large enough workforce group, at the locked threshold."""

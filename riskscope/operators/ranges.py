@@ -24,7 +24,7 @@ SAMPLES_PER_RANGE = 16
 
 @dataclass(frozen=True)
 class Ranges:
-    """About ``count`` ranges: the first ``cuts``, and for each of their ranges any ``finer`` ones."""
+    """About ``count`` ranges: the first ``cuts``, and any ``finer`` ones between them."""
 
     order: Sequence[Column]
     count: int

@@ -126,4 +126,4 @@ def top_features(
     model = model_in_service(spark, data_dir, model_dir, settings)
     contributions = shapley.with_contributions(validation, model, features, settings)
     ranked = attribution.summarise(contributions, features)
-    return importance.top(ranked, settings.top_features).drop("row_count")
+    return importance.top_ranked(ranked, settings.top_features).drop("row_count")

@@ -110,7 +110,7 @@ class StoredTable:
         return start
 
     def _merged(self, buckets: list[Pieces]) -> DataFrame:
-        """The rows that hold. Only buckets with changes are joined, and only changed keys sorted."""
+        """The rows that hold. Only changed buckets are joined, and only changed keys compared."""
         changed = [pieces for pieces in buckets if self.key and len(pieces) > 1]
         settled = self._scan(piece for each in buckets if each not in changed for piece in each)
         if not changed:

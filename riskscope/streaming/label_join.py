@@ -37,8 +37,8 @@ def stream_label_join(
         with cached(batch) as rows:
             new_scores = checkpoint(runtime.not_yet_stored(rows, known_scores, SCORE_ID))
             new_outcomes = checkpoint(runtime.not_yet_stored(rows, known_outcomes, UPDATE_ID))
-        old_scores = known_scores.read().where(_near("scored_at", new_outcomes, "updated_at", days))
-        old_outcomes = known_outcomes.read().where(_near("updated_at", new_scores, "scored_at", days))
+        old_scores = _near(known_scores, "scored_at", new_outcomes, "updated_at", days)
+        old_outcomes = _near(known_outcomes, "updated_at", new_scores, "scored_at", days)
         pairs = match_outcomes(new_scores, old_outcomes.union(new_outcomes), days)
         pairs = pairs.unionByName(match_outcomes(old_scores, new_outcomes, days))
 
@@ -69,13 +69,13 @@ def match_outcomes(scores: DataFrame, outcomes: DataFrame, window_days: int) ->
     return join_many(left, right, [EMPLOYEE_ID, "stretch"], SCORE_ID, UPDATE_ID).where(in_window)
 
 
-def _near(time: str, others: DataFrame, their_time: str, days: int) -> Column:
-    """Whether a time is within so many days of the others' span, as a filter for the scan."""
-    first, last = others.agg(F.min(_day(their_time)), F.max(_day(their_time))).first()
+def _near(table: StoredTable, time: str, others: DataFrame, theirs: str, days: int) -> DataFrame:
+    """The stored rows within so many days of the others' times, by a filter for the scan."""
+    first, last = others.agg(F.min(_day(theirs)), F.max(_day(theirs))).first()
     if first is None:
-        return F.lit(False)
-    ends = first - days, last + days + 1
-    return F.col(time).between(*(F.date_from_unix_date(F.lit(n)).cast("timestamp_ntz") for n in ends))
+        return table.read().limit(0)
+    ends = (F.date_from_unix_date(F.lit(day)) for day in (first - days, last + days + 1))
+    return table.read().where(F.col(time).between(*(end.cast("timestamp_ntz") for end in ends)))
 
 
 def _day(time: str) -> Column:

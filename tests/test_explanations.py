@@ -125,11 +125,13 @@ def test_repeats_are_drawn_independently_even_from_three_rows(spark):
 def test_a_thousand_ranges_give_few_packed_rows_and_the_same_metrics(spark, monkeypatch):
     monkeypatch.setattr(trials, "PACK_ROWS", 1)
     scores = "transform(sequence(0, 4), place -> pmod(xxhash64(id, place), 50000) / 5e4) AS scores"
-    pairs = spark.range(0, 64_000, 1, 2).selectExpr("id div 32000 AS repeat", f"id % 2 AS {LABEL}", scores)
+    columns = "id div 32000 AS repeat", f"id % 2 AS {LABEL}", scores
+    pairs = spark.range(0, 64_000, 1, 2).selectExpr(*columns)
     cuts = np.linspace(0, 1, 1001)[1:-1]
     assert trials.packed_trials(pairs, cuts).count() <= 64_000 / trials.PACK_ROWS_PER_RANGE
 
-    one, many = (records(trials.trial_metrics(pairs, 5, n), "repeat", "place") for n in (cuts[:0], cuts))
+    measured = (trials.trial_metrics(pairs, 5, some) for some in (cuts[:0], cuts))
+    one, many = (records(each, "repeat", "place") for each in measured)
     assert len(one) == 5 + 4 and many == [approx(trial, abs=1e-12) for trial in one]
 
 

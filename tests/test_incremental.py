@@ -128,7 +128,7 @@ def test_model_cards_are_upserted_and_other_models_keep_theirs(spark, odd_dir, t
     write_table(later, "model_locks", [lock(1, operating_threshold=0.3)])
     assert column(governance.model_card(spark, str(later), str(output)), "model_id") == [1]
 
-    schema = spark.read.parquet(str(output / "model_cards" / "0*" / "*=*")).schema
+    schema = spark.read.parquet(str(output / "model_cards" / "0*" / "*=*")).drop("_commit").schema
     table = StoredTable(spark, str(output / "model_cards"), schema, ["model_id"])
     cards = records(table.read(), "model_id")
     thresholds = {card["model_id"]: card["operating_threshold"] for card in cards}

@@ -112,7 +112,8 @@ def test_logistic_contributions_are_centred_terms_of_the_optimum(spark, study_di
     settings = replace(SMALL_MODELS, permutation_metric="roc_auc", top_features=8)
     found = logistic_explanation_report(spark, study_dir, str(tmp_path), settings).toPandas()
     train = [row for row in workforce(1800) if row["snapshot_date"].year == 2025]
-    later = [row for row in workforce(1800) if date(2026, 1, 1) <= row["snapshot_date"] < date(2026, 4, 1)]
+    quarter = {date(2026, month, 1) for month in (1, 2, 3)}
+    later = [row for row in workforce(1800) if row["snapshot_date"] in quarter]
 
     def log_odds(rows: list[dict]) -> np.ndarray:
         scores = brute_force.logistic_scores(train, rows)
@@ -128,7 +129,8 @@ def test_logistic_contributions_are_centred_terms_of_the_optimum(spark, study_di
 
     shuffles = records(written_csv(spark, tmp_path, "permutation_ranking"), "rank")
     assert len(shuffles) == 19 and shuffles[0]["feature"] == "engagement_score"
-    assert shuffles[0]["baseline"] == approx(pairwise_auc([r[TARGET] for r in later], log_odds(later)))
+    labels = [row[TARGET] for row in later]
+    assert shuffles[0]["baseline"] == approx(pairwise_auc(labels, log_odds(later)))
     reported = records(written_csv(spark, tmp_path, "top_permutation"), "rank")
     assert reported == [row for row in shuffles if row["importance_mean"] > 0] and len(reported) < 8
     assert column(written_csv(spark, tmp_path, "top_contributions"), "rank") == list(range(1, 9))

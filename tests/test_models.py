@@ -126,7 +126,8 @@ def test_the_full_size_boosted_model_ranks_flags_and_explains_well(spark):
     assert thresholds.best_threshold(swept).first().f1 > 0.25
     assert lift.risk_bands(later, EMPLOYEE_ID).where("risk_band = 1").first().lift > 2
     bins = checkpoint(calibration.calibration_bins(later, EMPLOYEE_ID))
-    assert calibration.summarise_calibration(bins).first().weighted_absolute_calibration_error < 0.06
+    summary = calibration.summarise_calibration(bins).first()
+    assert summary.weighted_absolute_calibration_error < 0.06
     rates = column(bins, "observed_positive_rate", "calibration_bin")
     assert rates[-1] > 2 * rates[0]
     ranked = shuffling.permutation_importance(validation, model, FEATURES, DEFAULTS)

@@ -56,7 +56,7 @@ def test_applying_a_fitted_model_needs_no_shuffle(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["roc_curve", "subgroup_metrics", "subgroup_calibration"])
-def test_the_log_is_joined_and_counted_by_score_once_ahead_of_all_that_follows(spark, odd_dir, name):
+def test_the_log_is_joined_and_counted_by_score_only_once(spark, odd_dir, name):
     plan = plan_of(spark, odd_dir, name)
     assert "Scan parquet" not in plan
     assert not re.search(r"hashpartitioning\(.*predicted_probability", plan)

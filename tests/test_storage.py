@@ -108,7 +108,7 @@ def test_upserts_across_compactions(spark, tmp_path, version):
 
 def test_small_changes_rewrite_neither_the_base_nor_other_buckets(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
-    table.commit(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS version", "id AS value"))
+    table.commit(spark.range(20_000).selectExpr("md5(string(id))", "id", "id").toDF(*SCHEMA.names))
     base = set(table.live_folders())
     for value in range(4):
         table.commit(local_frame(spark, [("changing", 0, value)], SCHEMA))
