@@ -2,10 +2,13 @@
 
 Only a document longer than a sequence is cut. The pieces are dealt into pools of bounded size, and
 each pool is packed on its own: a bin takes the longest piece left, and a subset-sum table over the
-available lengths, held as a bitset, finds the pieces that fill the rest best (Gupta and Ho, 1999;
-Fleszar and Hindi, 2002).
+available lengths, held as a bitset, finds the pieces that fill the rest best (Gupta and Ho, 1999).
+
+Perfect early bins can use up the short pieces that later ones need. So a pool is also packed while
+accepting a little slack (Fleszar and Hindi, 2002), and that is kept if it needs fewer bins.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,9 @@ from riskscope.sources.storage import fresh_folder, materialise
 POOL_PIECES = 50_000
 POOL_BYTES = 64 << 20
 
+# The slack at which a bin counts as full, as shares of the capacity, in the order of trying.
+_SLACKS = (0, 1 / 512, 1 / 128, 1 / 64, 1 / 32)
+
 
 def cut_pieces(
     documents: DataFrame,
@@ -118,48 +124,64 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def minimum_slack_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item, and its offset there."""
-    waiting: dict[int, list[int]] = {}
-    longest_first = np.argsort(-lengths, kind="stable")
-    for item, length in zip(longest_first.tolist(), lengths[longest_first].tolist()):
-        waiting.setdefault(length, []).append(item)
+    best = None
+    for slack in sorted({int(share * capacity) for share in _SLACKS}):
+        filled = fill_bins(Counter(lengths.tolist()), capacity, slack)
+        best = min(best or filled, filled, key=len)
+        if (len(best) - 1) * capacity < lengths.sum():
+            break
 
-    bins, offsets, number = [0] * len(lengths), [0] * len(lengths), 0
+    places = Ragged.of_lengths(np.array([n for each in best for n in each], int), [*map(len, best)])
+    before = np.cumsum(places.values) - places.values
+    offsets = before - before[places.bounds[places.owners()]]
+    place_of = np.empty(len(lengths), np.int64)
+    place_of[np.argsort(lengths, kind="stable")] = np.argsort(places.values, kind="stable")
+    return places.owners()[place_of], offsets[place_of]
+
+
+def fill_bins(counts: Counter, capacity: int, slack: int = 0) -> list[list[int]]:
+    """The lengths in each bin, taking out the fullest combination again and again."""
+    waiting, bins = dict(sorted(counts.items(), reverse=True)), []
     while waiting:
-        combination = _fullest_combination(waiting, capacity)
+        # Every bin takes a longest item, and as many of the commonest length as still let it be
+        # filled, or those would be left over with nothing to fill their gaps.
+        longest, commonest = next(iter(waiting)), max(waiting, key=waiting.get)
+        most = min(waiting[commonest] - (commonest == longest), (capacity - longest) // commonest)
+        for uses in range(most, -1, -1):
+            combination = _fullest([longest, *[commonest] * uses], waiting, capacity, slack)
+            if sum(combination) >= capacity - slack:
+                break
+
         # Removing items makes nothing fuller possible, so the combination is used while it lasts.
-        for _ in range(min(len(waiting[length]) // uses for length, uses in combination.items())):
-            filled = 0
-            for length, uses in combination.items():
-                for _ in range(uses):
-                    item = waiting[length].pop()
-                    bins[item], offsets[item] = number, filled
-                    filled += length
-            number += 1
-        for length in combination:
+        needs = Counter(combination)
+        repeats = min(waiting[length] // uses for length, uses in needs.items())
+        bins += [combination] * repeats
+        for length, uses in needs.items():
+            waiting[length] -= uses * repeats
             if not waiting[length]:
                 del waiting[length]
-    return np.array(bins, np.int64), np.array(offsets, np.int64)
+    return bins
 
 
-def _fullest_combination(waiting: dict[int, list[int]], capacity: int) -> dict[int, int]:
-    """How often each length is used in the fullest bin that holds a longest item.
+def _fullest(start: list[int], waiting: dict[int, int], capacity: int, slack: int) -> list[int]:
+    """Add waiting lengths to those of ``start``, to leave at most the slack or else the least.
 
     Bit ``s`` of ``sums`` tells whether the items tried so far can add up to ``s``. Long items are
     tried first, which saves the short ones for the gaps of later bins.
     """
-    longest = next(iter(waiting))
-    room = capacity - longest
-    sums, in_room, tried = 1, (2 << room) - 1, []
-    for length, items in waiting.items():
-        if sums >> room:
+    room, taken = capacity - sum(start), Counter(start)
+    sums, in_room, enough, tried = 1, (2 << room) - 1, max(room - slack, 0), []
+    for length, count in waiting.items():
+        if sums >> enough:
             break
-        for _ in range(min(len(items) - (length == longest), room // length)):
-            tried.append((length, sums))
-            sums |= sums << length & in_room
+        if length <= room:
+            for _ in range(min(count - taken[length], room // length)):
+                tried.append((length, sums))
+                sums |= sums << length & in_room
 
-    combination, left = {longest: 1}, sums.bit_length() - 1
+    combination, left = list(start), sums.bit_length() - 1
     for length, without in reversed(tried):
         if not without >> left & 1:
-            combination[length] = combination.get(length, 0) + 1
+            combination.append(length)
             left -= length
     return combination

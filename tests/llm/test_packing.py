@@ -29,12 +29,13 @@ def sequences_of(pieces: list, capacity: int) -> dict[int, list]:
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), max_size=10))
 def test_each_bin_is_the_fullest_that_holds_the_longest_item_left(lengths):
-    bins, _ = packing.minimum_slack_bins(np.array(lengths, np.int64), 20)
-    for number in set(bins):
-        *others, longest = sorted(n for n, at in zip(lengths, bins) if at >= number)
+    bins = packing.fill_bins(Counter(lengths), 20)
+    assert sorted(sum(bins, [])) == sorted(lengths)
+    for number, filled in enumerate(bins):
+        *others, longest = sorted(sum(bins[number:], []))
         sums = [longest + sum(some) for size in range(10) for some in combinations(others, size)]
-        filled = sum(n for n, at in zip(lengths, bins) if at == number)
-        assert filled == max(total for total in sums if total <= 20)
+        assert sum(filled) == max(total for total in sums if total <= 20)
+    assert len(set(packing.minimum_slack_bins(np.array(lengths, int), 20)[0])) <= len(bins)
 
 
 def test_it_finds_a_perfect_packing_that_taking_the_longest_first_misses():
