@@ -161,7 +161,7 @@ def _candidates(
     """
     groups = Groups(tasks.group_count(texts.sparkSession, tasks.text_bytes(texts), block_bytes))
     block_of = tasks.group_of(groups.count, "id")
-    blocks = texts.withColumn("block", block_of).groupBy("block")
+    blocks = tasks.in_groups(texts, block_of)
 
     def report(block: tuple, rows: pa.Table, representatives: pa.Table) -> pa.Table:
         ids, first, _ = np.intersect1d(rows["id"], representatives["id"], return_indices=True)
@@ -194,7 +194,7 @@ def _candidates(
         payloads = sets.take(owners).to_binary()
         return pa.table({"id": ids[owners], "cells": cells.to_list(), "payload": payloads})
 
-    representatives = classes.select("id", block_of.alias("block")).groupBy("block")
+    representatives = tasks.in_groups(classes.select("id"), block_of)
     reported = blocks.cogroup(representatives).applyInArrow(report, PACKETS)
     counted = groups.gather(reported).applyInArrow(count, PACKETS)
     chosen = blocks.cogroup(groups.gather(counted)).applyInArrow(

@@ -109,11 +109,10 @@ def score_texts(
         F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")
     )
     blocks = Groups(tasks.group_count(spark, tasks.text_bytes(texts) // waves, block_bytes))
-    dealt = texts.withColumn("block", tasks.group_of(blocks.count, "id", "text"))
     wave_of = tasks.group_of(waves, F.lit("wave"), "id")
     folder = storage.fresh_folder(spark, "text-scores")
     scored = [
-        storage.materialise(_score_blocks(dealt.where(wave_of == wave), blocks, model), folder)
+        storage.materialise(_score_blocks(texts.where(wave_of == wave), blocks, model), folder)
         for wave in range(waves)
     ]
     return reduce(DataFrame.union, scored).withColumnRenamed("id", id_column)
@@ -196,13 +195,14 @@ def _score_blocks(texts: DataFrame, blocks: Groups, model: LanguageModel) -> Dat
         sums = [np.add.reduceat(values, bounds[:-1]) for values in per_token]
         return pa.table([rows["id"], np.diff(bounds), *sums], ["id", *_SCORES])
 
-    by_block = texts.groupBy("block")
+    by_block = tasks.in_groups(texts, tasks.group_of(blocks.count, "id", "text"))
     first_copy = F.col("route") * copies
     copied = model.arcs.withColumn(
         "route", F.explode(F.sequence(first_copy, first_copy + copies - 1))
     )
     requests = servers.gather(by_block.applyInArrow(request, PACKETS))
-    answers = requests.cogroup(copied.groupBy("route")).applyInArrow(serve, PACKETS)
+    by_server = tasks.in_groups(copied, F.col("route"))
+    answers = requests.cogroup(by_server).applyInArrow(serve, PACKETS)
     scores = {name: F.lit(None).cast(kind) for name, kind in _SCORES.items()}
     schema = texts.select("id").withColumns(scores).schema
     return by_block.cogroup(blocks.gather(answers)).applyInArrow(score, schema)

@@ -70,8 +70,7 @@ def remove_repeats(
     )
     groups = Groups(tasks.group_count(spark, tasks.text_bytes(texts), batch_bytes))
     search = _Search(window, groups)
-    dealt = texts.withColumn("batch", tasks.group_of(groups.count, "id", "text"))
-    batches = dealt.groupBy("batch")
+    batches = tasks.in_groups(texts, tasks.group_of(groups.count, "id", "text"))
 
     probes = batches.applyInArrow(lambda key, rows: search.probe(key[0].as_py(), rows), PACKETS)
     matched = groups.gather(probes).applyInArrow(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskscope.llm.support.arrays import run_bounds
+from riskscope.llm.support.tasks import in_groups
 
 PACKETS = "route long, size long, fields array<binary>"
 FAN_OUT = 1024
@@ -85,7 +86,7 @@ class Groups:
             relays = packets.withColumn("relay", F.spark_partition_id() % span)
             span //= self.fan_out
             packets = relays.groupBy("route", "relay").applyInArrow(_forwarding(span), PACKETS)
-        return packets.groupBy("route")
+        return in_groups(packets, F.col("route"))
 
     def _first_span(self) -> int:
         """How many neighbouring groups share a route in the first shuffle."""

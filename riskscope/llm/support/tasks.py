@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,6 +100,16 @@ def group_of(count: int, *key: str | Column) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(count))
 
 
+def in_groups(rows: DataFrame, number: Column) -> GroupedData:
+    """Group rows by a number from 0, dealing the groups to the shuffle partitions in turn.
+
+    Dealt by hash, some tasks would get several times as many groups as others.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn("group", number.cast("int"))
+    return numbered.repartitionById(partitions, "group").groupBy("group")
+
+
 def draw(*key: str | Column, seed: int = -1) -> Column:
     """A number from 0 up to 1 that looks random and follows from the key."""
     return group_of(1 << 52, F.lit(seed), *key) / float(1 << 52)
