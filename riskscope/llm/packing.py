@@ -107,9 +107,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES
         return pa.table({"piece": rows["piece"], "sequence_id": numbers, "offset": offsets})
 
     schema = stored.select("piece").schema.add("sequence_id", "long").add("offset", "long")
-    dealt = stored.drop("bytes").withColumn("pool", tasks.group_of(pools, "key"))
-    placed = dealt.groupBy("pool").applyInArrow(place, schema)
-    return placed.select("piece.*", "sequence_id", "offset")
+    by_pool = tasks.in_groups(stored.drop("bytes"), tasks.group_of(pools, "key"))
+    return by_pool.applyInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
