@@ -120,8 +120,9 @@ class StoredTable:
         keys = changes.select(*self.key)
         if self.version:
             changes = changes.unionByName(base.join(keys, self.key, "left_semi"))
-        winners = best_per_group(changes, self.key, [*self.version, "_commit"])
-        return settled.unionByName(base.join(keys, self.key, "left_anti")).unionByName(winners)
+        if self.version or max(map(len, changed)) > 2:
+            changes = best_per_group(changes, self.key, [*self.version, "_commit"])
+        return settled.unionByName(base.join(keys, self.key, "left_anti")).unionByName(changes)
 
     def _scan(self, pieces: Iterable[tuple[str, int]]) -> DataFrame:
         schema = StructType([*self.schema]).add("_commit", "long")
