@@ -57,7 +57,9 @@ def workforce_scoring_run(
         *terms.features,
     )
     threshold = terms.operating_threshold
-    scored = checkpoint(_with_reasons(model.score(rows), model, terms, settings))
+    # Without the cut, the filter on the flag would be pushed down with all the trees inside it.
+    scored = checkpoint(model.score(rows))
+    scored = checkpoint(_with_reasons(scored, model, terms, settings))
     ranked = with_positions(scored, ["month_start"], bands.riskiest_first(EMPLOYEE_ID))
     band = bands.equal_counts(settings.bands)(F.col("position"), F.col("group_size"))
     lists = ranked.select(
