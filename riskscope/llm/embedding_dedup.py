@@ -7,6 +7,7 @@ pair below the threshold is ever linked.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from riskscope.sources.storage import materialise, scratch_folder
 _ROWS_PER_BUCKET = 32
 _ENTRIES_PER_TASK = 200_000
 
+# Far more than rounding can change a cosine by.
+_SAFETY_MARGIN = 1e-9
+
 
 def find_near_duplicates(
     embeddings: DataFrame,
@@ -59,11 +63,6 @@ def find_near_duplicates(
     digest = F.struct(F.xxhash64("scope", vector), F.xxhash64(F.lit(1), vector, "scope"))
     rows = rows.withColumn("digest", F.when(takes_part, digest))
 
-    def reaches(payloads: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        originals = Ragged.of_binary(payloads, np.float64).values.reshape(-1, dimension)
-        units = vectors.unit_rows(originals)
-        return (units @ units.T)[left, right] >= threshold
-
     def as_bytes(batch: pa.Array) -> list:
         numbers = vectors.matrix(batch, dimension)
         return [Ragged.of_lengths(numbers.reshape(-1), np.full(*numbers.shape)).to_binary()]
@@ -86,7 +85,7 @@ def find_near_duplicates(
             items,
             distinct.select("digest", "id", "copies"),
             candidates.select("id", "copies", "cells", "payload"),
-            reaches,
+            Cosine(threshold, dimension),
             folder,
             tile_items,
         )
@@ -94,6 +93,32 @@ def find_near_duplicates(
     return linked.select(F.col("id").alias(id_column), "n_links", "component_id", kept)
 
 
+@dataclass(frozen=True)
+class Cosine:
+    """Compares original vectors, given as the bytes of their doubles."""
+
+    threshold: float
+    dimension: int
+
+    def verify(self, payloads: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of vectors reach the threshold."""
+        units = self._units(payloads)
+        return (units @ units.T)[left, right] >= self.threshold
+
+    def central(self, payloads: pa.ChunkedArray, sample: pa.ChunkedArray) -> np.ndarray:
+        """Marks the vectors within half the allowed angle of a sample's median.
+
+        Angles obey the triangle inequality, so any two of them link.
+        """
+        centre = np.median(self._units(sample), axis=0)
+        least = math.cos(math.acos(self.threshold) / 2) * np.linalg.norm(centre)
+        return self._units(payloads) @ centre > least + _SAFETY_MARGIN
+
+    def _units(self, payloads: pa.ChunkedArray) -> np.ndarray:
+        originals = Ragged.of_binary(payloads, np.float64).values.reshape(-1, self.dimension)
+        return vectors.unit_rows(originals)
+
+
 def _cells(rows: DataFrame, count: int, quantiser: Quantiser, folder: str, crowd: int) -> DataFrame:
     """For each vector with candidates, its cells: at most one for each table.
 

@@ -45,12 +45,14 @@ def jaccard_join(
     text_column: str = "text",
     block_bytes: int = tasks.BLOCK_BYTES,
     tile_items: int = links.TILE_ITEMS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Returns, for each row, its id, ``n_shingles``, ``n_links`` (other rows linked directly) and
     ``component_id`` (the smallest id reachable by links). Words are split at ASCII white space
-    and A-Z is lower-cased. A similarity exactly on the threshold links.
+    and A-Z is lower-cased. A similarity exactly on the threshold links. Without ``count_links``
+    there is no ``n_links``, and the same components take fewer comparisons in large groups.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and links with
     nothing. Long texts are read whole. An integer id names one text: a repeated row is one more
@@ -70,8 +72,10 @@ def jaccard_join(
         sets = materialise(described.drop("text"), folder)
         classes = materialise(links.copy_classes(sets), folder)
         candidates = _candidates(texts, classes, sketcher, block_bytes)
-        linked = links.link_items(sets, classes, candidates, sketcher.verify, folder, tile_items)
-    return linked.select(F.col("id").alias(id_column), "n_shingles", "n_links", "component_id")
+        linked = links.link_items(
+            sets, classes, candidates, sketcher, folder, tile_items, count_links
+        )
+    return linked.withColumnRenamed("id", id_column)
 
 
 @dataclass(frozen=True)
@@ -150,6 +154,18 @@ class Sketcher:
         near[near] = total[near] - 2 * shared <= allowed[near]
         return near
 
+    def central(self, payloads: pa.ChunkedArray, sample: pa.ChunkedArray) -> np.ndarray:
+        """Marks the sets within half the allowed distance of what most sets of a sample hold.
+
+        Jaccard distance obeys the triangle inequality, so any two of them link.
+        """
+        above, below = self.threshold.as_integer_ratio()
+        sets, sampled = (Ragged.of_binary(column, np.uint64) for column in (payloads, sample))
+        shingles, holders = np.unique(sampled.values, return_counts=True)
+        centre = shingles[2 * holders > len(sampled)]
+        shared = sets.where(arrays.find(centre, sets.values) >= 0).lengths
+        return 2 * below * shared >= (below + above) * (sets.lengths + len(centre) - shared)
+
 
 def _candidates(
     texts: DataFrame, classes: DataFrame, sketcher: Sketcher, block_bytes: int

@@ -3,9 +3,16 @@
 Equal items form a class, and only its smallest id, the representative, is searched. The search
 puts each representative into a few cells, so that any two that may link share a cell. Pairs exist
 only inside a task: a cell is compared in tiles of bounded size, and a tile returns a row per item.
+
+A cell too large for one tile mostly holds a crowd of near copies. One pass over it finds its
+*core*: the items so close to its centre that any two of them must link or, where links are not
+counted, the items that are connected anyhow. They are never compared with each other, so a crowd
+costs its size times the number of items outside its core.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +23,25 @@ from pyspark.sql import functions as F
 from riskscope.llm.support.arrays import Ragged, overlaps
 from riskscope.llm.support.components import components, unite
 from riskscope.operators.joins import every_lane, look_up, look_up_summary, own_lane
+from riskscope.operators.picking import best_per_group
 from riskscope.sources.storage import checkpoint, materialise
 
 # A side of a tile holds about so many items, or so many bytes of them.
 TILE_ITEMS = 768
 TILE_BYTES = 4 << 20
 
-# Given the payloads of a tile and two arrays of positions in it, tells which pairs link.
-type Comparison = Callable[[pa.ChunkedArray, np.ndarray, np.ndarray], np.ndarray]
+# Given payloads and a sample of their crowd, marks those that belong to its core.
+type CoreTest = Callable[[pa.ChunkedArray, pa.ChunkedArray], np.ndarray]
+
+
+class Measure(Protocol):
+    """How alike items are, judged by their payloads."""
+
+    def verify(self, payloads: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of positions link."""
+
+    def central(self, payloads: pa.ChunkedArray, sample: pa.ChunkedArray) -> np.ndarray:
+        """Marks the items so close to the centre of a sample that any two of them link."""
 
 
 def copy_classes(items: DataFrame) -> DataFrame:
@@ -36,20 +54,19 @@ def link_items(
     items: DataFrame,
     classes: DataFrame,
     candidates: DataFrame,
-    compare: Comparison,
+    measure: Measure,
     folder: str,
     tile_items: int = TILE_ITEMS,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to items ``(id, digest, ...)``, as a checkpoint.
+    """Add ``n_links``, if they are counted, and ``component_id`` to items ``(id, digest, ...)``.
 
     ``candidates`` are representatives with their ``id``, ``copies``, ``cells`` and ``payload``.
-    An item without a digest links with nothing. Steps in between are written below ``folder``.
+    An item without a digest links with nothing. The result is a checkpoint, and steps in between
+    are written below ``folder``.
     """
-    tiles = _tiles(materialise(candidates, folder), folder, tile_items)
-    compared = tiles.groupBy("cell", "low", "high").applyInArrow(
-        lambda tile: _compare_tile(tile, compare), "id long, root long, links long"
-    )
-    found = materialise(compared, folder)
+    in_core = measure.central if count_links else partial(_attached, measure)
+    found = _find_links(materialise(candidates, folder), measure, in_core, folder, tile_items)
     roots = components(found.where("root < id").select("id", "root"), folder)
     facts = classes.unionByName(found.drop("root"), True).unionByName(roots, True)
     by_class = facts.groupBy("id").agg(
@@ -59,29 +76,109 @@ def link_items(
     )
     linked = look_up(items, by_class.drop("id"), ["digest"], "id").drop("digest")
     alone = {"n_links": F.lit(0), "component_id": F.col("id")}
-    return checkpoint(linked.withColumns({name: F.coalesce(name, alone[name]) for name in alone}))
+    linked = linked.withColumns({name: F.coalesce(name, alone[name]) for name in alone})
+    return checkpoint(linked if count_links else linked.drop("n_links"))
+
+
+def _find_links(
+    candidates: DataFrame, measure: Measure, in_core: CoreTest, folder: str, tile_items: int
+) -> DataFrame:
+    """Rows of an ``id``, a ``root`` that it reaches, and some of its ``links``, which add up."""
+    marked, cores = candidates.withColumn("core", F.lit(None).cast("long")), None
+    members, crowds = _members(marked, folder, tile_items)
+    if crowds:
+        cores = _cores(members, crowds, in_core, folder)
+        marked = candidates.join(cores.select("id", F.col("root").alias("core")), "id", "left")
+        members, _ = _members(materialise(marked, folder), folder, tile_items)
+    tiles = _tiles(members).groupBy("cell", "low", "high")
+    found = tiles.applyInArrow(
+        lambda tile: _compare_tile(tile, measure), "id long, root long, links long"
+    )
+    return materialise(found if cores is None else found.unionByName(cores), folder)
+
 
+def _members(candidates: DataFrame, folder: str, tile_items: int) -> tuple[DataFrame, int]:
+    """A row per candidate and cell, with the cell's layout; and the number of crowded cells.
 
-def _tiles(candidates: DataFrame, folder: str, tile_items: int) -> DataFrame:
-    """Cut crowded cells into parts; a tile holds two parts, or one to compare with itself."""
+    A crowded cell has a ``load``, in sides of a tile. Its ``main_core`` is cut into ``core_parts``
+    and all its other members into ``loose_parts``.
+    """
     members = candidates.withColumn("cell", F.explode("cells"))
-    needed = F.greatest(F.count("*") / tile_items, F.sum(F.length("payload")) / TILE_BYTES)
-    sizes = members.groupBy("cell").agg(F.ceil(needed).alias("parts"))
-    crowded = materialise(sizes.where("parts > 1"), folder)
-    parts = F.coalesce("parts", F.lit(1))
-    sided = look_up_summary(members, crowded, ["cell"], "id", crowded.count()).select(
+    load = F.greatest(F.count("*") / tile_items, F.sum(F.length("payload")) / TILE_BYTES)
+    loads = members.groupBy("cell", "core").agg(load.alias("load"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
+    cells = loads.groupBy("cell").agg(F.sum("load").alias("load"), largest.alias("main"))
+    core_load = F.coalesce("main.load", F.lit(0))
+    layouts = cells.where("load > 1").select(
+        *("cell", "load"),
+        F.col("main.core").alias("main_core"),
+        F.ceil(core_load).alias("core_parts"),
+        F.greatest(F.ceil(F.col("load") - core_load), F.lit(1)).alias("loose_parts"),
+    )
+    layouts = materialise(layouts, folder)
+    crowds = layouts.count()
+    members = look_up_summary(members, layouts, ["cell"], "id", crowds)
+    return members.fillna({"core_parts": 0, "loose_parts": 1}), crowds
+
+
+def _cores(members: DataFrame, crowds: int, in_core: CoreTest, folder: str) -> DataFrame:
+    """For each ``id`` in a core, the core's smallest id as ``root``, and its ``links`` there.
+
+    An item is tried in its most crowded cell alone, so no two cores overlap. Every part of that
+    cell is held against the same sample, which is its first part.
+    """
+
+    def choose(rows: pa.Table) -> pa.Table:
+        sample = rows.filter(pc.field("part") == 0).sort_by("id")
+        own = rows.filter(pc.field("part") == pc.field("lane"))
+        chosen = own.select(["id", "copies", "cell"])
+        if len(sample) == 0 or len(own) == 0:
+            return chosen.slice(0, 0)
+        return chosen.filter(in_core(own["payload"], sample["payload"]))
+
+    crowded = members.where("load IS NOT NULL").drop("cells", "core", "main_core", "core_parts")
+    homes = best_per_group(crowded, ["id"], ["load", "cell"])
+    parts, part = F.col("loose_parts"), F.col("part")
+    lanes = F.sequence(part, F.when(part == 0, parts - 1).otherwise(part))
+    dealt = homes.withColumn("part", own_lane("id", parts)).withColumn("lane", F.explode(lanes))
+    inside = dealt.groupBy("cell", "lane").applyInArrow(choose, "id long, copies long, cell long")
+    inside = materialise(inside, folder)
+    totals = inside.groupBy("cell").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return look_up_summary(inside, totals, ["cell"], "id", crowds).select("id", "root", links)
+
+
+def _attached(measure: Measure, payloads: pa.ChunkedArray, sample: pa.ChunkedArray) -> np.ndarray:
+    """Marks the items that link with the largest connected group of a sample."""
+    left, right = np.triu_indices(len(sample))
+    linked = measure.verify(sample, left, right)
+    roots = unite(np.arange(len(sample)), left[linked], right[linked])
+    group = sample.filter(roots == np.bincount(roots).argmax())
+    left, right = np.indices((len(payloads), len(group))).reshape(2, -1)
+    both = pa.chunked_array(payloads.chunks + group.chunks)
+    return measure.verify(both, left, len(payloads) + right).reshape(-1, len(group)).any(axis=1)
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Pair up the parts of each cell: a loose part meets all, a part of the core only the loose."""
+    loose, inner = F.col("loose_parts"), F.col("core_parts")
+    is_inner = F.col("core") == F.col("main_core")
+    part = F.when(is_inner, loose + own_lane("id", inner)).otherwise(own_lane("id", loose))
+    sided = members.select(
         *("cell", "id", "copies", "payload"),
+        F.coalesce("core", "id").alias("core"),
         F.filter("cells", lambda other: other < F.col("cell")).alias("earlier"),
-        own_lane("id", parts).alias("part"),
-        every_lane(parts).alias("other"),
+        part.alias("part"),
+        every_lane(F.when(is_inner, loose).otherwise(loose + inner)).alias("other"),
     )
     return sided.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
 
 
-def _compare_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
+def _compare_tile(tile: pa.Table, measure: Measure) -> pa.Table:
     tile = tile.sort_by("id")
-    ids, copies, part, other = (tile[name].to_numpy() for name in ("id", "copies", "part", "other"))
-    left, right = np.nonzero(np.triu(part[:, None] == other, 1))
+    names = "id", "copies", "core", "part", "other"
+    ids, copies, core, part, other = (tile[name].to_numpy() for name in names)
+    left, right = np.nonzero(np.triu((part[:, None] == other) & (core[:, None] != core), 1))
 
     # A pair that shares several cells is counted in the first of them.
     earlier = Ragged.of_lengths(
@@ -91,7 +188,7 @@ def _compare_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     first_met = overlaps(earlier, left, right) == 0
     left, right = left[first_met], right[first_met]
     if len(left):
-        linked = compare(tile["payload"], left, right)
+        linked = measure.verify(tile["payload"], left, right)
         left, right = left[linked], right[linked]
 
     links = np.zeros(len(ids), np.int64)

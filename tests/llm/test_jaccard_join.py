@@ -38,6 +38,18 @@ def test_links_and_components_equal_brute_force(spark, words, threshold, layout)
     assert rows_of(found) == brute_force.jaccard_join(rows, words, threshold)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_with_a_tight_middle_and_a_loose_rim_equal_brute_force(spark, count_links):
+    draw, texts = random.Random(8), []
+    first = prose(draw, 190)
+    for original in (first, first[:170] + prose(draw, 20)):
+        texts += [mutated(draw, original, draw.choice([1, 1, 1, 2, 4, 7])) for _ in range(160)]
+    rows = numbered(map(" ".join, texts + texts[:40]))
+    found = jaccard_join(text_frame(spark, rows), tile_items=40, count_links=count_links)
+    expected = brute_force.jaccard_join(rows, 5, "0.8")
+    assert rows_of(found) == [row if count_links else (*row[:2], row[3]) for row in expected]
+
+
 def test_a_similarity_on_the_threshold_links_and_one_just_below_does_not(spark):
     def run(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(count + 3))

@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from riskscope.llm import neighbours, router
-from riskscope.llm.embedding_dedup import find_near_duplicates
+from riskscope.llm.embedding_dedup import Cosine, find_near_duplicates
 from riskscope.llm.quantiser import fit_quantiser, learn_rotation
 from riskscope.llm.support.vectors import unit_rows
 from riskscope.sources.local import local_frame
@@ -91,6 +92,16 @@ def test_near_duplicates_equal_brute_force(spark, tile_items):
     assert rows_of(found) == [(*row, row[0] == row[2]) for row in expected]
 
 
+def test_any_two_central_vectors_link_and_a_sample_without_direction_has_none():
+    crowd = 1 + np.random.default_rng(4).normal(0, 0.1, (400, 2))
+    payloads = pa.chunked_array([[row.tobytes() for row in crowd]])
+    central = unit_rows(crowd[Cosine(0.98, 2).central(payloads, payloads[:50])])
+    assert 250 < len(central) < 400 and 0.98 <= (central @ central.T).min() < 0.982
+
+    opposed = pa.chunked_array([[crowd[0].tobytes(), (-crowd[0]).tobytes()]])
+    assert not Cosine(0.98, 2).central(payloads, opposed).any()
+
+
 @pytest.mark.parametrize("vectors", [[], BROKEN, [[1.0, 2.0], [1.0]]])
 def test_nothing_to_compare_keeps_every_row(spark, vectors):
     found = find_near_duplicates(vector_frame(spark, [(*row, 0) for row in enumerate(vectors)]))
