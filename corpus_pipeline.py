@@ -50,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once, a row without id goes, and texts without words all stay.
     """
-    linked = jaccard_join(docs, shingle_words=5, threshold=0.8)
+    linked = jaccard_join(docs, shingle_words=5, threshold=0.8, count_links=False)
     firsts = linked.where("doc_id = component_id").select("doc_id")
     kept = _wrapped(docs).drop("text").join(firsts, "doc_id", "left_semi")
     return kept.dropDuplicates(["doc_id"]).select("row.*")
