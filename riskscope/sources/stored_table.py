@@ -46,6 +46,7 @@ class StoredTable:
         self.version = list(version)
         self.buckets = buckets if key else 1
         self.compact_after = compact_after
+        self._lists_seen = 0
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table. No other is read again."""
@@ -69,18 +70,28 @@ class StoredTable:
         added = self._write(stamped, number, len(buckets))
         if any(added):
             buckets = self._compacted([old + new for old, new in zip(buckets, added)], number)
-            listed = storage.join(self.path, "_commits", f"{number:012d}.json")
-            storage.publish_text(self.spark, listed, json.dumps(buckets))
+            listed = json.dumps({"number": number, "buckets": buckets})
+            storage.publish_text(self.spark, self._list_path(self._lists_seen), listed)
         return True
 
     def _latest(self) -> tuple[int, list[Pieces]]:
-        """The next commit's number, and the pieces of each bucket."""
-        folder = storage.join(self.path, "_commits")
-        names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        """The next commit's number, and the pieces of each bucket.
+
+        Lists are named without gaps, so after a first look only newer ones are searched for.
+        """
+        if not self._lists_seen:
+            names = storage.list_names(self.spark, storage.join(self.path, "_commits"))
+            lists = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._lists_seen = max(lists, default=0)
+        while storage.exists(self.spark, self._list_path(self._lists_seen)):
+            self._lists_seen += 1
+        if not self._lists_seen:
             return 0, [[] for _ in range(self.buckets)]
-        buckets = json.loads(storage.read_text(self.spark, storage.join(folder, names[-1])))
-        return int(names[-1].removesuffix(".json")) + 1, buckets
+        latest = json.loads(storage.read_text(self.spark, self._list_path(self._lists_seen - 1)))
+        return latest["number"] + 1, latest["buckets"]
+
+    def _list_path(self, position: int) -> str:
+        return storage.join(self.path, "_commits", f"{position:012d}.json")
 
     def _write(self, rows: DataFrame, number: int, buckets: int) -> list[Pieces]:
         """Write rows to a new folder; for each bucket, its new piece if it has one."""

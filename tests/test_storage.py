@@ -135,6 +135,17 @@ def test_a_replayed_batch_is_not_appended_again(spark, tmp_path):
     assert len(contents(table)) == 2
 
 
+def test_later_commits_are_found_without_listing_the_earlier_ones(spark, tmp_path, monkeypatch):
+    first, second = (StoredTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    rows = local_frame(spark, [("a", 1, 1)], SCHEMA)
+    first.commit(rows, 3)
+    assert len(contents(first)) == len(contents(second)) == 1
+
+    monkeypatch.delattr(storage, "list_names")
+    assert first.commit(rows, 7) and not second.commit(rows, 7) and second.commit(rows)
+    assert len(contents(first)) == len(contents(second)) == 3
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.commit(local_frame(spark, [("0", 1, 1)], SCHEMA))
