@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscope.models.binned_forest import BinnedForest
 from riskscope.models.encoder import VECTOR, Encoder
 from riskscope.schema import LABEL, SCORE
 from riskscope.session import concurrently, core_count, spread
@@ -74,8 +75,10 @@ class ForestModel:
         return {"slots": self.encoder.to_document(), "groves": names}
 
     @classmethod
-    def restore(cls, spark: SparkSession, folder: str, document: dict) -> Self:
-        """The inverse of :meth:`dump`."""
+    def restore(cls, spark: SparkSession, folder: str, document: dict) -> Self | BinnedForest:
+        """The inverse of :meth:`dump`, for either kind of forest."""
+        if "groves" not in document:
+            return BinnedForest.restore(spark, folder, document)
         paths = [storage.join(folder, name) for name in document["groves"]]
         groves = tuple(map(RandomForestClassificationModel.load, paths))
         return cls(Encoder.from_document(document["slots"]), groves)
