@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskscope.errors import ContractError, SettingsError
-from riskscope.models import binned_forest, binning
+from riskscope.models import binned_boosting, binned_forest, binning
 from riskscope.models.binned_forest import BinnedForest
 from riskscope.models.boosting import BoostedTrees
 from riskscope.models.encoder import VECTOR, Encoder, nominal
@@ -19,7 +19,7 @@ from riskscope.models.linear import LogisticModel, LogisticProblem, PrevalenceMo
 from riskscope.operators.contracts import require_both_classes
 from riskscope.operators.features import FeatureSet
 from riskscope.schema import LABEL
-from riskscope.session import concurrently
+from riskscope.session import concurrently, core_count
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources import storage
 
@@ -117,6 +117,12 @@ class Trainer:
         """
         require_both_classes("training", self.rows, self.positives)
         partition_rows = min(MAX_PARTITION_ROWS, 100 * math.isqrt(self.rows))
+        if self.rows > MAX_MLLIB_ROWS:
+            cuts = self._cuts(self._filled(self._partitions(partition_rows)))
+            cores = core_count(self.train.sparkSession)
+            waves = math.ceil(self.rows / (cores * binned_boosting.PARTITION_ROWS))
+            filled = self._filled(min(cores * waves, self._partitions(partition_rows)))
+            return binned_boosting.fit(filled, self.encoder, cuts, self.settings)
         return BoostedTrees.fit(self._vectors(partition_rows), self.encoder, self.settings)
 
     def _vectors(self, partition_rows: int) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pytest import approx
 
 from riskscope.errors import SizeError
-from riskscope.models import binned_forest, store, training
+from riskscope.models import binned_boosting, binned_forest, store, training
 from riskscope.models.encoder import VECTOR
 from riskscope.models.training import Trainer
 from riskscope.operators.features import FeatureSet
 from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE, SNAPSHOTS
 from riskscope.sources.tables import labelled, read_snapshots
-from tests.support import SMALL_MODELS, column, pairwise_auc
+from tests.support import SMALL_MODELS, column, pairwise_auc, workforce, write_table
 
 
 def trainer_of(snapshots, **settings) -> Trainer:
@@ -65,3 +65,16 @@ def test_a_large_forest_repeats_in_any_layout_and_is_saved(spark, study_dir, tmp
     assert len(fitted) == 1800 and loaded == fitted
     with pytest.raises(SizeError, match="too many nodes"):
         trainer_of(rows, max_model_entries=10).forest()
+
+
+def test_large_boosted_models_are_those_of_mllib(spark, tmp_path, monkeypatch):
+    rows = read_snapshots(spark, write_table(tmp_path, "employee_snapshots", workforce(18_000)))
+    trainer = trainer_of(rows, boosting_trees=6)
+    expected = trainer.boosting()
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(binned_boosting, "BLOCK_ROWS", 2500)
+    monkeypatch.setattr(binned_boosting, "TREES_PER_REFRESH", 2)
+    found = trainer.boosting()
+    assert [tree.cover for tree in found.trees] == [12_000] * 6
+    scores = [column(model.score(rows), SCORE, EMPLOYEE_ID) for model in (found, expected)]
+    assert scores[0] == approx(scores[1], abs=1e-9)
