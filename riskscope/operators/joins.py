@@ -54,19 +54,26 @@ def look_up(
     id_column: str,
     has_copies: bool = False,
     sample_from: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left-join facts to a table of any size that has at most one row per key.
 
     The facts of a hot key are salted into lanes, and only that key's table row is repeated.
     Copies share their key, so unless some key is hot they are dropped on the join's own shuffle.
+    A number of ``tasks`` takes the place of adaptive execution, which goes by compressed bytes.
     """
     hot = hot_keys(facts if sample_from is None else sample_from, on)
     if hot is None:
-        distinct = facts.repartition(*on).distinct() if has_copies else facts
-        return distinct.join(table, list(on), "left")
-    distinct = facts.distinct() if has_copies else facts
+        if tasks:
+            facts, table = facts.repartition(tasks, *on), table.repartition(tasks, *on)
+        elif has_copies:
+            facts = facts.repartition(*on)
+        return (facts.distinct() if has_copies else facts).join(table, list(on), "left")
+    distinct, keys = facts.distinct() if has_copies else facts, [*on, "_lane"]
     salted, repeated = _in_lanes(distinct, table, on, id_column, hot, "_lane")
-    return salted.join(repeated, [*on, "_lane"], "left").drop("_lane")
+    if tasks:
+        salted, repeated = salted.repartition(tasks, *keys), repeated.repartition(tasks, *keys)
+    return salted.join(repeated, keys, "left").drop("_lane")
 
 
 def look_up_summary(

@@ -15,6 +15,7 @@ from riskscope.operators.ordering import OrderedGroups
 from riskscope.operators.picking import top_lists
 from riskscope.operators.ranges import Ranges
 from riskscope.schema import LABEL, SCORE
+from riskscope.session import task_count
 from riskscope.settings import check_count
 from riskscope.sources.storage import checkpoint
 
@@ -39,6 +40,12 @@ SUBGROUP_RECORD = (
     *CONFUSION_COUNTS,
 )
 
+# How many score levels of subgroups one task counts and sorts.
+LEVELS_PER_TASK = 500_000
+
+# A range of scores holds the levels of about this many tasks, which bounds any one group's part.
+_TASKS_PER_RANGE = 4
+
 # A grouping column with one value, which lets a whole group be measured along with its subgroups.
 _EVERYONE = "_everyone"
 
@@ -218,7 +225,9 @@ def _subgroup_levels(
     classes, names = ("positives", "negatives"), list(group_columns)
     as_text = scored.withColumns({name: F.col(name).cast("string") for name in names})
     counts = checkpoint(class_counts(as_text, [*by, *names, SCORE]))
-    counts = Ranges.of(counts, [-F.col(SCORE)]).place(counts, "_range")
+    # Left to adaptive execution, tasks would be sized by their rows before those are stacked.
+    tasks = task_count(scored.sparkSession, counts.count() * len(names), LEVELS_PER_TASK)
+    counts = Ranges.of(counts, [-F.col(SCORE)], tasks // _TASKS_PER_RANGE).place(counts, "_range")
     cell, sums = ["_range", *by, *SUBGROUP], [F.sum(name).alias(name) for name in classes]
 
     # This window covers one row per range.
@@ -231,7 +240,7 @@ def _subgroup_levels(
         *((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in classes),
     )
 
-    dealt = counts.unionByName(openings, allowMissingColumns=True).repartition("_range", *by)
+    dealt = counts.unionByName(openings, allowMissingColumns=True).repartition(tasks, "_range", *by)
     members = _stacked(dealt, names).where("_opens IS NULL OR _opens = group_column")
     in_cell = Window.partitionBy(*cell).orderBy(F.desc_nulls_first(SCORE))
     in_cell = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)

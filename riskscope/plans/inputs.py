@@ -15,12 +15,17 @@ PER_MODEL = (MODEL_ID,)
 
 
 def with_employee_columns(
-    log: DataFrame, data_dir: str, settings: Settings, columns: Sequence[str], *log_columns: str
+    log: DataFrame,
+    data_dir: str,
+    settings: Settings,
+    columns: Sequence[str],
+    *log_columns: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each logged score once, next to columns of its employee's snapshot; null if there is none."""
     employees = read_snapshots(log.sparkSession, data_dir, settings).select(EMPLOYEE_ID, *columns)
     scores = log.select(SCORE_ID, MODEL_ID, EMPLOYEE_ID, *log_columns, LABEL, SCORE)
-    return look_up(scores, employees, [EMPLOYEE_ID], SCORE_ID, has_copies=True)
+    return look_up(scores, employees, [EMPLOYEE_ID], SCORE_ID, has_copies=True, tasks=tasks)
 
 
 def logged_encoder(spark: SparkSession, data_dir: str) -> Encoder:

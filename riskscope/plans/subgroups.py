@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskscope.operators import comparison, subgroups
 from riskscope.plans.inputs import PER_MODEL, with_employee_columns
 from riskscope.schema import MODEL_ID, SCORE_ID, TEXT_FEATURES
+from riskscope.session import task_count
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.storage import checkpoint
 from riskscope.sources.tables import read_cases
 
+# A case grows to several times its size once its employee's groups are joined to it.
+CASES_PER_TASK = 500_000
+
 
 def subgroup_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -98,7 +102,9 @@ def subgroup_disparity(
 
 
 def _grouped_cases(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return with_employee_columns(read_cases(spark, data_dir), data_dir, settings, TEXT_FEATURES)
+    cases = read_cases(spark, data_dir)
+    tasks = task_count(spark, cases.count(), CASES_PER_TASK)
+    return with_employee_columns(cases, data_dir, settings, TEXT_FEATURES, tasks=tasks)
 
 
 def _rates(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -35,6 +35,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to keep each within ``rows_per_task`` and to give every core one."""
+    return max(core_count(spark), -(-rows // rows_per_task))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Ahead of heavy work per row, give every core a share of a table stored in few pieces."""
     cores = core_count(rows.sparkSession)

@@ -1,11 +1,13 @@
 """What one task holds, and what is shuffled, stays small next to the rows."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
-from riskscope.operators import trials
-from riskscope.schema import LABEL
-from tests.support import pairwise_auc, stepwise_precision
+from riskscope.operators import joins, subgroups, trials
+from riskscope.schema import LABEL, SCORE
+from tests.support import pairwise_auc, records, stepwise_precision
 
 
 def test_packed_scores_are_smaller_than_doubles(spark):
@@ -22,3 +24,22 @@ def test_packing_keeps_large_ties_and_scores_one_bit_apart(spark):
     found = trials.trial_metrics(pairs, 1, np.array([0.1, 0.25, 0.5])).first()
     assert found.roc_auc == approx(pairwise_auc(labels, levels), abs=1e-12)
     assert found.average_precision == approx(stepwise_precision(labels, levels), abs=1e-12)
+
+
+def test_subgroup_levels_are_dealt_by_their_stacked_size(spark, monkeypatch):
+    columns = "id % 3 AS team", "id % 5 AS site", f"id % 2 AS {LABEL}", f"id / 2e3 AS {SCORE}"
+    scored, groups = spark.range(2000).selectExpr(*columns), ["team", "site"]
+    expected = records(subgroups.subgroup_metrics(scored, groups, 0.5, 1), *subgroups.SUBGROUP)
+    monkeypatch.setattr(subgroups, "LEVELS_PER_TASK", 400)
+    assert subgroups._subgroup_levels(scored, groups, []).rdd.getNumPartitions() == 10
+    found = records(subgroups.subgroup_metrics(scored, groups, 0.5, 1), *subgroups.SUBGROUP)
+    assert found == [approx(row) for row in expected]
+
+
+@pytest.mark.parametrize("key", ["id", "greatest(id, 39000)"])
+def test_a_look_up_runs_in_the_tasks_asked_for(spark, key):
+    facts = spark.range(40_000).selectExpr("id", f"{key} AS key")
+    table = spark.range(40_000).selectExpr("id AS key", "id + 1 AS value").hint("merge")
+    joined = joins.look_up(facts.union(facts), table, ["key"], "id", has_copies=True, tasks=9)
+    assert joined.rdd.getNumPartitions() == 9
+    assert joined.count() == joined.where(F.col("value") == F.col("key") + 1).count() == 40_000
