@@ -5,9 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from riskscope.operators import joins, subgroups, trials
-from riskscope.schema import LABEL, SCORE
-from tests.support import pairwise_auc, records, stepwise_precision
+from riskscope.models import shuffling
+from riskscope.models.encoder import Encoder, Slot
+from riskscope.models.linear import LogisticModel
+from riskscope.operators import importance, joins, subgroups, trials
+from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE
+from tests.support import SMALL_MODELS, column, pairwise_auc, records, stepwise_precision
 
 
 def test_packed_scores_are_smaller_than_doubles(spark):
@@ -43,3 +46,27 @@ def test_a_look_up_runs_in_the_tasks_asked_for(spark, key):
     joined = joins.look_up(facts.union(facts), table, ["key"], "id", has_copies=True, tasks=9)
     assert joined.rdd.getNumPartitions() == 9
     assert joined.count() == joined.where(F.col("value") == F.col("key") + 1).count() == 40_000
+
+
+def test_a_linear_model_shuffles_short_codes_and_ranks_as_any_model(spark, monkeypatch):
+    slots = Slot("age", None, 4.0, 3.0, 7.0), Slot("team", "0", 0.0, 0.3), Slot("team", "1", 1, 0.7)
+    model = LogisticModel(Encoder(slots), (-1.0, 0.7, 0.43, -0.27))
+    features = {"age": "nullif(id % 9, 8)", "team": "string(nullif(id % 4, 3))", "spare": "id"}
+    rows = spark.range(200).selectExpr(
+        f"id AS {EMPLOYEE_ID}",
+        f"bigint(id % 9 > 5 OR id % 8 = 0) AS {LABEL}",
+        *(f"{value} AS {name}" for name, value in features.items()),
+    )
+    expected = importance.permutation_importance(
+        rows, EMPLOYEE_ID, list(features), importance.rescorer_of(model.score), repeats=3
+    )
+    offered, with_donors = [], importance.with_donors
+
+    def recording(rows, *arguments):
+        offered.extend(column(rows.where("age IS NOT NULL"), "age"))
+        return with_donors(rows, *arguments)
+
+    monkeypatch.setattr(importance, "with_donors", recording)
+    found = shuffling.permutation_importance(rows, model, list(features), SMALL_MODELS)
+    assert set(offered) == set(range(8))
+    assert records(found, "rank") == [approx(row, abs=1e-11) for row in records(expected, "rank")]
