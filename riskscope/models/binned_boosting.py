@@ -1,9 +1,11 @@
 """Gradient boosting on binned rows: the trees that MLlib would grow, at less cost per row.
 
 Each level of a tree is one Spark job, in which tasks sum rows and residuals per bin. Only the
-smaller child of a split is summed, since the other is what remains of their parent.
+smaller child of a split is summed, since the other is what remains of their parent. Features with
+few bins are summed together, by their combinations, and told apart afterwards.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -22,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PARTITION_ROWS = 2_000_000
 BLOCK_ROWS = 65_536
 
+# Sums for this many combinations of bins stay in a core's fastest cache.
+MAX_JOINT_BINS = 4_096
+
 # The cached margins are brought up to date after this many trees.
 TREES_PER_REFRESH = 8
 
@@ -32,12 +37,15 @@ _GRAIN = 2.0**-32
 _MAX_COLLECTED_SUMS = 4_000_000
 
 
-def fit(labelled: DataFrame, encoder: Encoder, cuts: Cuts, settings: Settings) -> BoostedTrees:
+def fit(
+    labelled: DataFrame, encoder: Encoder, cuts: Cuts, settings: Settings, tasks: int
+) -> BoostedTrees:
     """Boost on log loss, with every row and cut offered to every tree.
 
     A margin is half the log-odds. The first tree fits labels of -1 and 1 and has full weight.
+    The rows may lie in any order, and are binned before they are dealt to the ``tasks``.
     """
-    binned = binned_blocks(labelled, encoder, cuts, BLOCK_ROWS)
+    binned = binned_blocks(labelled, encoder, cuts, BLOCK_ROWS, tasks)
     blocks = binned.map(lambda block: (*block, np.zeros(len(block[1]))))
     cached, trees, pending = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)], [], []
     try:
@@ -91,21 +99,48 @@ def _tally(
     blocks: Iterator[tuple],
 ) -> Iterator[np.ndarray]:
     """Per wanted node, the rows and summed residuals of each cut's first bin, then of the node."""
-    starts = np.cumsum([0, *cuts.widths])
+    starts, bundles = np.cumsum([0, *cuts.widths]), _bundles(cuts.widths)
     sums = np.zeros((len(wanted), starts[-1] + 1, 2))
+    joint = [np.zeros((len(wanted), 2, math.prod(bundle.values()))) for bundle in bundles]
     for block in blocks:
-        for node, tally in zip(wanted, sums, strict=True):
+        for place, node in enumerate(wanted):
             bins, labels, margins = _advanced(cuts, pending, _within(cuts, splits, node, block))
             signs = 2.0 * labels - 1
             residuals = np.rint(scale / _GRAIN * signs / (1 + np.exp(2 * signs * margins))) * _GRAIN
-            tally[-1] += len(residuals), residuals.sum()
-            for line, start, width in zip(bins, starts, cuts.widths, strict=False):
-                places = line.astype(np.intp)
-                tally[start : start + width, 0] += np.bincount(places, minlength=width)
-                tally[start : start + width, 1] += np.bincount(places, residuals, width)
+            sums[place, -1] += len(residuals), residuals.sum()
+            for bundle, tally in zip(bundles, joint, strict=True):
+                combined = _combined(bundle, bins)
+                tally[place, 0] += np.bincount(combined, minlength=tally.shape[-1])
+                tally[place, 1] += np.bincount(combined, residuals, tally.shape[-1])
+    for bundle, tally in zip(bundles, joint, strict=True):
+        for feature, width in bundle.items():
+            by_bin = tally.reshape(len(wanted), 2, width, -1)
+            sums[:, starts[feature] : starts[feature + 1]] = by_bin.sum(axis=3).swapaxes(1, 2)
+            tally = by_bin.sum(axis=2)
     yield sums[:, np.append(starts[cuts.feature] + cuts.first_bin, -1)]
 
 
+def _bundles(widths: Sequence[int]) -> list[dict[int, int]]:
+    """Features that are summed together, with their widths. Each joins the first that has room."""
+    bundles = []
+    for feature, width in sorted(enumerate(widths), key=lambda pair: -pair[1]):
+        roomy = [held for held in bundles if math.prod(held.values()) * width <= MAX_JOINT_BINS]
+        if roomy:
+            roomy[0][feature] = width
+        else:
+            bundles.append({feature: width})
+    return bundles
+
+
+def _combined(bundle: Mapping[int, int], bins: np.ndarray) -> np.ndarray:
+    """Each row's bins in a bundle as one number, the first feature being its highest digit."""
+    first, *others = bundle
+    combined = bins[first].astype(np.min_scalar_type(math.prod(bundle.values())))
+    for feature in others:
+        combined = combined * bundle[feature] + bins[feature]
+    return combined.astype(np.intp)
+
+
 def _within(cuts: Cuts, splits: Mapping[int, int], node: int, block: tuple) -> tuple:
     """The part of a block that reaches a node."""
     if node == 1:

@@ -71,8 +71,13 @@ def find_cuts(filled: DataFrame, rows: int, encoder: Encoder, settings: Settings
     return Cuts(*(table[name].copy() for name in table.dtype.names), list(widths.values()))
 
 
-def binned_blocks(labelled: DataFrame, encoder: Encoder, cuts: Cuts, block_rows: int) -> RDD:
-    """From :func:`filled_features` and a label, blocks of bins, a line per feature, and labels."""
+def binned_blocks(
+    labelled: DataFrame, encoder: Encoder, cuts: Cuts, block_rows: int, tasks: int | None = None
+) -> RDD:
+    """From :func:`filled_features` and a label, blocks of bins, a line per feature, and labels.
+
+    They stay in the partitions of their rows, unless they are to be dealt to so many ``tasks``.
+    """
     edges = [cuts.value[cuts.feature == feature] for feature in range(len(encoder.numbers()))]
     # Twice the width leaves room to count by bin and label at once.
     kind = np.min_scalar_type(2 * max(cuts.widths))
@@ -88,7 +93,8 @@ def binned_blocks(labelled: DataFrame, encoder: Encoder, cuts: Cuts, block_rows:
                 yield pa.record_batch([[pickle.dumps((block[:-1], block[-1]))]], ["block"])
 
     packed = labelled.mapInArrow(bin_partition, "block binary")
-    return packed.rdd.map(lambda row: pickle.loads(row.block))
+    dealt = packed.repartition(tasks) if tasks else packed
+    return dealt.rdd.map(lambda row: pickle.loads(row.block))
 
 
 def goes_right(bins: np.ndarray, first_bin: int, span: int) -> np.ndarray:

@@ -18,7 +18,6 @@ from riskscope.models import newton
 from riskscope.models.encoder import Encoder
 from riskscope.schema import LABEL, SCORE
 from riskscope.settings import Settings
-from riskscope.sources.storage import cached
 
 
 @dataclass(frozen=True)
@@ -148,8 +147,7 @@ def fit_logistic(problems: Sequence[LogisticProblem], settings: Settings) -> lis
         for key, problem in enumerate(problems)
     }
     designs = [_design(key, problem) for key, problem in enumerate(problems)]
-    with cached(reduce(DataFrame.unionByName, designs)) as design:
-        solved = newton.minimise_log_loss(design, starts, settings)
+    solved = newton.minimise_log_loss(reduce(DataFrame.unionByName, designs), starts, settings)
     return [
         LogisticModel(problem.encoder, tuple(solved[key].tolist()))
         for key, problem in enumerate(problems)

@@ -6,6 +6,7 @@ from the number of categories. Newton's method needs about seven passes where L-
 for the same accuracy.
 """
 
+import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskscope.errors import ConvergenceError, SizeError
 from riskscope.settings import Settings
+from riskscope.sources.storage import cached
 
 # Convergence is quadratic, so after a step this small the remaining error is about its square.
 FINAL_STEP = 1e-5
@@ -61,18 +63,19 @@ def minimise_log_loss(
 ) -> dict[int, np.ndarray]:
     """Minimise summed log loss plus half the squared weights, per problem, or raise an error.
 
-    Weight 0 is the unpenalised intercept. ``design`` should be cached, and has the columns
+    Weight 0 is the unpenalised intercept. ``design`` is read once, and has the columns
     ``problem`` (a key of ``starts``), ``target`` (from 0 to 1), ``numbers`` (the inputs of weights
     1, 2, ...) and ``hot`` (the ascending positions of further weights whose input is 1).
     """
     searches = {key: _Search(start, np.zeros_like(start)) for key, start in starts.items()}
     unfinished = set(searches)
-    for _ in range(settings.logistic_iterations):
-        trials = {key: searches[key].trial for key in unfinished}
-        sums = _summed_derivatives(design, trials, settings.max_model_entries)
-        unfinished = {key for key in unfinished if not searches[key].advance(*sums[key])}
-        if not unfinished:
-            return {key: search.trial for key, search in searches.items()}
+    with cached(_blocks(design)) as blocks:
+        for _ in range(settings.logistic_iterations):
+            trials = {key: searches[key].trial for key in unfinished}
+            sums = _summed_derivatives(blocks, trials, settings.max_model_entries)
+            unfinished = {key for key in unfinished if not searches[key].advance(*sums[key])}
+            if not unfinished:
+                return {key: search.trial for key, search in searches.items()}
     raise ConvergenceError(f"the fit did not converge in {settings.logistic_iterations} passes")
 
 
@@ -94,20 +97,55 @@ def _solve(rows, columns, sums, ridge: np.ndarray, gradient: np.ndarray) -> np.n
     return step
 
 
-def _summed_derivatives(
-    design: DataFrame, trials: Mapping[int, np.ndarray], max_entries: int
-) -> dict[int, list[np.ndarray]]:
-    """Per problem, the rows, columns and values of its sums at its trial weights."""
-    entry = ["problem", "row", "column"]
+def _blocks(design: DataFrame) -> DataFrame:
+    """The rows as blocks of arrays, so that no pass has to convert or sort them again.
+
+    Each column of ``hot`` becomes the positions seen in the block, and every row's place in those.
+    """
 
     def matrix(column: pa.Array) -> np.ndarray:
         flat = column.flatten().to_numpy()
         return flat.reshape(len(column), len(flat) // len(column))
 
-    def derivatives(rows: pa.RecordBatch, weights: np.ndarray) -> Iterator[tuple]:
-        dense = np.column_stack([np.ones(len(rows)), matrix(rows["numbers"])])
-        hot, target = matrix(rows["hot"]).astype(np.int64).T, rows["target"].to_numpy()
-        log_odds = dense @ weights[: dense.shape[1]] + weights[hot].sum(axis=0)
+    def numbered(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen, local = np.unique(positions, return_inverse=True)
+        return seen.astype(np.int64), local.astype(np.min_scalar_type(len(seen)))
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problems = batch["problem"].to_numpy()
+            for key in np.unique(problems).tolist():
+                rows = batch.filter(problems == key)
+                hot = list(map(numbered, matrix(rows["hot"]).T))
+                block = pickle.dumps((matrix(rows["numbers"]), hot, rows["target"].to_numpy()))
+                yield pa.record_batch([[key], [block]], ["problem", "block"])
+
+    return design.mapInArrow(pack_partition, "problem long, block binary")
+
+
+def _summed_derivatives(
+    blocks: DataFrame, trials: Mapping[int, np.ndarray], max_entries: int
+) -> dict[int, list[np.ndarray]]:
+    """Per problem, the rows, columns and values of its sums at its trial weights."""
+    entry = ["problem", "row", "column"]
+
+    def by_pair(one: tuple, other: tuple, curvature: np.ndarray) -> tuple:
+        (seen, local), (later_seen, later_local) = one, other
+        joint = local * len(later_seen) + later_local
+        if len(seen) * len(later_seen) <= len(joint):
+            sums = np.bincount(joint, curvature)
+            pairs, sums = np.flatnonzero(sums), sums[sums != 0]
+        else:
+            pairs, joint = np.unique(joint, return_inverse=True)
+            sums = np.bincount(joint, curvature)
+        return seen[pairs // len(later_seen)], later_seen[pairs % len(later_seen)], sums
+
+    def derivatives(block: pa.Scalar, weights: np.ndarray) -> Iterator[tuple]:
+        numbers, narrow, target = pickle.loads(block.as_buffer())
+        dense = np.column_stack([np.ones(len(target)), numbers])
+        hot = [(seen, local.astype(np.intp)) for seen, local in narrow]
+        indicated = sum(weights[seen].take(local) for seen, local in hot)
+        log_odds = dense @ weights[: dense.shape[1]] + indicated
         normaliser = np.logaddexp(0, log_odds)
         miss, curvature = np.exp(log_odds - normaliser) - target, np.exp(log_odds - 2 * normaliser)
         yield _MARGIN, _MARGIN, [np.sum(normaliser - target * log_odds)]
@@ -117,22 +155,19 @@ def _summed_derivatives(
         for row, factor in factors:
             onward = np.arange(max(row, 0), dense.shape[1])
             yield row, onward, (factor @ dense)[onward]
-        for feature, positions in enumerate(hot):
-            seen, local = np.unique(positions, return_inverse=True)
+        for feature, (seen, local) in enumerate(hot):
             yield from ((row, seen, np.bincount(local, factor)) for row, factor in factors)
-            for later in hot[feature:]:
-                pairs, local = np.unique(positions * len(weights) + later, return_inverse=True)
-                yield *np.divmod(pairs, len(weights)), np.bincount(local, curvature)
+            yield from (by_pair(hot[feature], later, curvature) for later in hot[feature:])
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            problems = batch["problem"].to_numpy()
-            for key in trials.keys() & set(np.unique(problems).tolist()):
-                found = derivatives(batch.filter(problems == key), trials[key])
-                blocks = [np.broadcast_arrays(key, *block) for block in found]
-                yield pa.record_batch(list(map(np.concatenate, zip(*blocks))), [*entry, "part"])
+            for key, block in zip(batch["problem"].to_pylist(), batch["block"], strict=True):
+                if key in trials:
+                    found = derivatives(block, trials[key])
+                    sums = [np.broadcast_arrays(key, *entries) for entries in found]
+                    yield pa.record_batch(list(map(np.concatenate, zip(*sums))), [*entry, "part"])
 
-    parts = design.mapInArrow(sum_partition, "problem long, row long, column long, part double")
+    parts = blocks.mapInArrow(sum_partition, "problem long, row long, column long, part double")
     totals = parts.groupBy(*entry).agg(F.sum("part").alias("total"))
     if sum(len(trial) ** 2 for trial in trials.values()) > max_entries:
         if totals.count() > max_entries:

@@ -121,8 +121,9 @@ class Trainer:
             cuts = self._cuts(self._filled(self._partitions(partition_rows)))
             cores = core_count(self.train.sparkSession)
             waves = math.ceil(self.rows / (cores * binned_boosting.PARTITION_ROWS))
-            filled = self._filled(min(cores * waves, self._partitions(partition_rows)))
-            return binned_boosting.fit(filled, self.encoder, cuts, self.settings)
+            tasks = min(cores * waves, self._partitions(partition_rows))
+            filled = self.train.select(*binning.filled_features(self.encoder), LABEL)
+            return binned_boosting.fit(filled, self.encoder, cuts, self.settings, tasks)
         return BoostedTrees.fit(self._vectors(partition_rows), self.encoder, self.settings)
 
     def _vectors(self, partition_rows: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pytest import approx
 
 from riskscope.errors import SizeError
-from riskscope.models import binned_boosting, binned_forest, store, training
+from riskscope.models import binned_boosting, binned_forest, binning, store, training
 from riskscope.models.encoder import VECTOR
 from riskscope.models.training import Trainer
 from riskscope.operators.features import FeatureSet
@@ -78,3 +78,23 @@ def test_large_boosted_models_are_those_of_mllib(spark, tmp_path, monkeypatch):
     assert [tree.cover for tree in found.trees] == [12_000] * 6
     scores = [column(model.score(rows), SCORE, EMPLOYEE_ID) for model in (found, expected)]
     assert scores[0] == approx(scores[1], abs=1e-9)
+
+
+def test_boosting_counts_narrow_features_together_and_exactly(monkeypatch):
+    widths, draw = [32, 5000, 1, 7, 32, 4, 256, 16], np.random.default_rng(1)
+    bins = np.array([draw.integers(width, size=3000) for width in widths], "u2")
+    labels = draw.integers(2, size=3000)
+    feature, first_bin = np.array([(n, b) for n, w in enumerate(widths) for b in range(1, w)]).T
+    inside = bins[feature] == first_bin[:, None]
+    expected = np.column_stack([inside.sum(axis=1), inside @ (2 * labels - 1)])
+    counted, bincount = [], np.bincount
+
+    def recording(places, *arguments, **options):
+        counted.append(len(places))
+        return bincount(places, *arguments, **options)
+
+    monkeypatch.setattr(np, "bincount", recording)
+    cuts = binning.Cuts(None, None, feature, first_bin, None, widths)
+    (found,) = binned_boosting._tally(cuts, [], 2.0, {}, [1], [(bins, labels, np.zeros(3000))])
+    assert np.array_equal(found[0, :-1], expected)
+    assert counted == [3000] * 8
