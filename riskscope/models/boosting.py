@@ -1,5 +1,6 @@
 """Boosted trees, whether fitted here with MLlib or loaded from tables, scored as plain SQL."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -47,6 +48,13 @@ class Node:
             yield from self.left.tested_slots()
             yield from self.right.tested_slots()
 
+    def splits(self) -> Iterator[tuple[int, float]]:
+        """The slot and value of every split at or below this node."""
+        if self.slot is not None:
+            yield self.slot, self.split_value
+            yield from self.left.splits()
+            yield from self.right.splits()
+
     def to_sql(self) -> str:
         """The value of the leaf that a row reaches from here."""
         if self.slot is None:
@@ -129,6 +137,10 @@ class BoostedTrees:
     def with_log_odds(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds`` and ``predicted_probability``, without a shuffle or a Python worker."""
         inputs = self.encoder.with_slot_values(rows, self.tested_slots)
+        # The slot tested most often stays in the slots' projection and is not moved into a tree.
+        uses = Counter(f"_slot_{slot}" for tree in self.trees for slot in tree.tested_slots())
+        for name, _ in uses.most_common(1):
+            inputs = inputs.withColumn(name, F.expr(_in_short_methods(name)))
         summed = inputs.select(*rows.columns, F.expr(f"{_sum_of(self.trees)} AS log_odds"))
         return summed.withColumn(SCORE, sigmoid(F.col("log_odds")))
 
@@ -148,12 +160,16 @@ class BoostedTrees:
 
 
 def _sum_of(trees: Sequence[Node]) -> str:
-    """SQL for the sum of the leaves that a row reaches.
+    """SQL for the sum of the leaves that a row reaches."""
+    terms = [tree.to_sql() for tree in trees]
+    return f"{sql_text.total(terms[:-1])} + {_in_short_methods(sql_text.total(terms[-1:]))}"
 
-    Whole-stage code generation would put all trees in one method, too long for the JVM to compile.
-    A higher-order function opts the projection out of it, and Spark then generates many short
-    methods, which run about seven times faster. So one tree is added through ``aggregate``.
+
+def _in_short_methods(number: str) -> str:
+    """SQL for the same number, which keeps its projection out of whole-stage code generation.
+
+    That would put all trees, or all slots, in one method, too long for the JVM to compile. A
+    higher-order function opts the projection out of it, and Spark then generates many short
+    methods, which run several times faster.
     """
-    terms = [tree.to_sql() for tree in trees]
-    last = f"aggregate(array({sql_text.total(terms[-1:])}), 0D, (total, leaf) -> total + leaf)"
-    return f"{sql_text.total(terms[:-1])} + {last}"
+    return f"aggregate(array({number}), 0D, (total, term) -> total + term)"

@@ -21,6 +21,9 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Up to this many rows are not worth a shuffle, and a task is dealt ten times as many at most.
+FEW_ROWS = 50_000
+
 
 def start_session(
     name: str, master: str | None = None, options: Mapping[str, str] | None = None
@@ -48,6 +51,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Ahead of heavy work per row, give every core a share of what a filter has left.
+
+    Tables tend to be stored by date, so one period lies in a few of their pieces, however many
+    there are. The rows are counted, so they should be cheap to read.
+    """
+    count = rows.count()
+    if count <= FEW_ROWS:
+        return rows
+    return rows.repartition(task_count(rows.sparkSession, count, 10 * FEW_ROWS))
+
+
 def concurrently[T](
     spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None
 ) -> list[T]:
