@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from riskscope.models import shuffling
+from riskscope.models.boosting import BoostedTrees, Node
 from riskscope.models.encoder import Encoder, Slot
 from riskscope.models.linear import LogisticModel
 from riskscope.operators import importance, joins, subgroups, trials
@@ -70,3 +71,35 @@ def test_a_linear_model_shuffles_short_codes_and_ranks_as_any_model(spark, monke
     found = shuffling.permutation_importance(rows, model, list(features), SMALL_MODELS)
     assert set(offered) == set(range(8))
     assert records(found, "rank") == [approx(row, abs=1e-11) for row in records(expected, "rank")]
+
+
+@pytest.mark.parametrize(("teams", "donor_bytes"), [(2, 2), (300, 4)])
+def test_trees_shuffle_levels_and_rank_as_any_model(spark, monkeypatch, teams, donor_bytes):
+    slots = Slot("age", None, 4.0), *(Slot("team", str(n), float(n == 1)) for n in range(teams))
+
+    def stump(slot: int, split_value: float, step: float) -> Node:
+        return Node(2, 0.0, slot, split_value, Node(1, -step), Node(1, step))
+
+    deep = Node(4, 0.0, 0, 5.0, stump(2, 0.5, 0.25), stump(1, 0.5, 2.0))
+    model = BoostedTrees(Encoder(slots), (deep, stump(0, 2.5, 1.0), stump(0, 6.0, 0.5)))
+    age = "if(id % 9 = 0, double('Infinity'), nullif(id % 9, 8))"
+    features = {"age": age, "team": "string(nullif(id % 4, 3))"}
+    rows = spark.range(200).selectExpr(
+        f"id AS {EMPLOYEE_ID}",
+        f"bigint(id % 9 > 5 OR id % 8 = 0) AS {LABEL}",
+        *(f"{value} AS {name}" for name, value in features.items()),
+    )
+    expected = importance.permutation_importance(
+        rows, EMPLOYEE_ID, list(features), importance.rescorer_of(model.score), repeats=3
+    )
+    donors, with_donors = [], importance.with_donors
+
+    def recording(*arguments):
+        pairs = with_donors(*arguments)
+        donors.extend(column(pairs, "donor"))
+        return pairs
+
+    monkeypatch.setattr(importance, "with_donors", recording)
+    found = shuffling.permutation_importance(rows, model, list(features), SMALL_MODELS)
+    assert {(type(donor), len(donor)) for donor in donors} == {(bytes, donor_bytes)}
+    assert records(found, "rank") == [approx(row, abs=1e-11) for row in records(expected, "rank")]
