@@ -7,6 +7,7 @@ from riskscope.models import backtest, store
 from riskscope.models.training import Model, Trainer
 from riskscope.operators.features import FeatureSet
 from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE, SNAPSHOT_DATE, TARGET
+from riskscope.session import dealt_evenly
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
 from riskscope.sources.tables import labelled, read_snapshots
@@ -50,7 +51,7 @@ def model_roundtrip(
     fitted = _trainer(snapshots, settings).boosting()
     folder = Outputs(spark, output_dir, "model_roundtrip").path("model")
     digest = store.save_model(spark, fitted, folder)
-    before = fitted.score(snapshots.where(settings.test.holds()))
+    before = fitted.score(dealt_evenly(snapshots.where(settings.test.holds())))
     both = store.load_model(spark, folder).score(before.withColumnRenamed(SCORE, "fitted"))
     return both.select(
         EMPLOYEE_ID,
