@@ -15,6 +15,7 @@ from riskscope.operators import attribution, bands
 from riskscope.operators.contracts import enforce_data_contract
 from riskscope.operators.ordering import with_positions
 from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE, SNAPSHOT_DATE, TARGET
+from riskscope.session import dealt_evenly
 from riskscope.settings import DEFAULTS, Settings
 from riskscope.sources.outputs import Outputs
 from riskscope.sources.storage import checkpoint
@@ -58,7 +59,7 @@ def workforce_scoring_run(
     )
     threshold = terms.operating_threshold
     # Without the cut, the filter on the flag would be pushed down with all the trees inside it.
-    scored = checkpoint(model.score(rows))
+    scored = checkpoint(model.score(dealt_evenly(rows)))
     scored = checkpoint(_with_reasons(scored, model, terms, settings))
     ranked = with_positions(scored, ["month_start"], bands.riskiest_first(EMPLOYEE_ID))
     band = bands.equal_counts(settings.bands)(F.col("position"), F.col("group_size"))
