@@ -1,12 +1,14 @@
 """Gradient boosting on binned rows: the trees that MLlib would grow, at less cost per row.
 
-Each level of a tree is one Spark job, in which tasks sum rows and residuals per bin. Only the
-smaller child of a split is summed, since the other is what remains of their parent. Features with
-few bins are summed together, by their combinations, and told apart afterwards.
+A pass is one Spark job, in which tasks sum rows and residuals per node and bin. It sums the nodes
+that a tree is expected to have, so most trees need one pass and none needs more than one per level.
+Every split is decided by exact sums over all rows. Features with few bins are summed together, by
+their combinations, and told apart afterwards.
 """
 
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from riskscope.models.binning import Cuts, binned_blocks, goes_right, judge_cuts
 from riskscope.models.boosting import BoostedTrees, Node
 from riskscope.models.encoder import Encoder
+from riskscope.models.forecast import Forecast, Path
 from riskscope.settings import Settings
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +30,9 @@ BLOCK_ROWS = 65_536
 # Sums for this many combinations of bins stay in a core's fastest cache.
 MAX_JOINT_BINS = 4_096
 
+# The forecast surveys all rows before the second tree, and again after every so many trees.
+TREES_PER_SURVEY = 33
+
 # The cached margins are brought up to date after this many trees.
 TREES_PER_REFRESH = 8
 
@@ -38,7 +44,7 @@ _MAX_COLLECTED_SUMS = 4_000_000
 
 
 def fit(
-    labelled: DataFrame, encoder: Encoder, cuts: Cuts, settings: Settings, tasks: int
+    labelled: DataFrame, rows: int, encoder: Encoder, cuts: Cuts, settings: Settings, tasks: int
 ) -> BoostedTrees:
     """Boost on log loss, with every row and cut offered to every tree.
 
@@ -49,14 +55,18 @@ def fit(
     blocks = binned.map(lambda block: (*block, np.zeros(len(block[1]))))
     cached, trees, pending = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)], [], []
     try:
+        forecast, depth = Forecast(blocks, rows, cuts), settings.boosting_depth
         for _ in range(settings.boosting_trees):
             if len(pending) == TREES_PER_REFRESH:
                 blocks, pending = blocks.map(partial(_advanced, cuts, pending)), []
                 cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            if len(trees) % TREES_PER_SURVEY == 1 and depth > 1:
+                forecast.survey(blocks.map(partial(_advanced, cuts, pending)))
             scale, weight = (4.0, settings.learning_rate) if trees else (2.0, 1.0)
-            splits, wholes = _grow(blocks, cuts, pending, scale, settings.boosting_depth)
-            steps = {node: weight * (total / rows) for node, (rows, total) in wholes.items()}
+            splits, wholes, root = _grow(blocks, cuts, pending, scale, depth, forecast)
+            steps = {node: weight * (total / cover) for node, (cover, total) in wholes.items()}
             pending.append((splits, steps))
+            forecast.advance(root / [1, scale], _steps(cuts, splits, steps, forecast.bins))
             trees.append(_as_node(cuts, splits, wholes, steps))
             if len(cached) > 1:
                 cached.pop(0).unpersist()
@@ -67,27 +77,68 @@ def fit(
 
 
 def _grow(
-    blocks: RDD, cuts: Cuts, pending: Sequence[tuple], scale: float, depth: int
-) -> tuple[dict[int, int], dict[int, np.ndarray]]:
-    """The cut of each split and the tally of each node. Node n has the children 2n and 2n + 1."""
-    splits, wholes, tallies, wanted = {}, {}, {}, [1]
-    for _ in range(depth):
+    blocks: RDD, cuts: Cuts, pending: Sequence[tuple], scale: float, depth: int, forecast: Forecast
+) -> tuple[dict[int, int], dict[int, np.ndarray], np.ndarray]:
+    """The cut of each split, the tally of each node, and the root's tallies per cut.
+
+    Node n has the children 2n and 2n + 1.
+    """
+    known = {}
+    while True:
+        splits, wholes, unknown = _draft(cuts, depth, known, forecast)
+        if not unknown:
+            return splits, wholes, known[()]
+        ends = _ends(splits, unknown)
+        # The largest end below a known node is not summed, since it is what the others leave.
+        largest = {top: max(ends[top], key=lambda end: wholes[end][0]) for top in ends if top}
+        wanted = [end for top in ends for end in ends[top] if end != largest.get(top)]
         sums = blocks.getNumPartitions() * len(wanted) * len(cuts.slot)
-        parts = blocks.mapPartitions(partial(_tally, cuts, pending, scale, dict(splits), wanted))
+        parts = blocks.mapPartitions(partial(_tally, cuts, pending, scale, splits, wanted))
         summed = parts.treeReduce(np.add, depth=1 if sums <= _MAX_COLLECTED_SUMS else 3)
         found = dict(zip(wanted, summed, strict=True))
-        siblings = {node ^ 1: tallies[node // 2] - found[node] for node in found if node > 1}
-        tallies, wanted = found | siblings, []
-        for node, tally in tallies.items():
-            whole = wholes.setdefault(node, tally[-1])
-            gains, right = judge_cuts(tally[:-1], cuts.span, whole)
-            if gains.any():
-                splits[node] = best = int(gains.argmax())
-                wholes[2 * node], wholes[2 * node + 1] = whole - right[best], right[best]
-                wanted.append(min(2 * node, 2 * node + 1, key=lambda child: wholes[child][0]))
-        if not wanted:
-            break
-    return splits, wholes
+        for top, rest in largest.items():
+            found[rest] = known[_path(splits, top)] - sum(found.get(end, 0) for end in ends[top])
+        for node in sorted(unknown, reverse=True):
+            if node in splits:
+                found[node] = found[2 * node] + found[2 * node + 1]
+            known[_path(splits, node)] = found[node]
+
+
+def _draft(
+    cuts: Cuts, depth: int, known: Mapping[Path, np.ndarray], forecast: Forecast
+) -> tuple[dict[int, int], dict[int, np.ndarray], set[int]]:
+    """The tree by the known tallies, guessed where they end, and the nodes that still lack one."""
+    splits, wholes, unknown, waiting = {}, {}, set(), [1]
+    while waiting:
+        node = waiting.pop()
+        level, path = node.bit_length(), _path(splits, node)
+        if (tally := known.get(path)) is None:
+            unknown.add(node)
+            if level == depth or (tally := forecast.tally(path)) is None:
+                continue
+        whole = tally[-1] if node in unknown else wholes.setdefault(node, tally[-1])
+        gains, right = judge_cuts(tally[:-1], cuts.span, whole)
+        if gains.any():
+            splits[node] = best = int(gains.argmax())
+            wholes[2 * node], wholes[2 * node + 1] = whole - right[best], right[best]
+            if level < depth:
+                waiting += [2 * node, 2 * node + 1]
+    return splits, wholes, unknown
+
+
+def _ends(splits: Mapping[int, int], unknown: set[int]) -> dict[int, list[int]]:
+    """The unknown nodes without a split, by the nearest known node above them, or 0 for none."""
+    ends = defaultdict(list)
+    for end in sorted(unknown - splits.keys()):
+        top = end
+        while top in unknown:
+            top //= 2
+        ends[top].append(end)
+    return ends
+
+
+def _path(splits: Mapping[int, int], node: int) -> Path:
+    return () if node == 1 else (*_path(splits, node // 2), (splits[node // 2], node % 2))
 
 
 def _tally(
@@ -98,26 +149,29 @@ def _tally(
     wanted: Sequence[int],
     blocks: Iterator[tuple],
 ) -> Iterator[np.ndarray]:
-    """Per wanted node, the rows and summed residuals of each cut's first bin, then of the node."""
+    """Per wanted leaf, the rows and summed residuals of each cut's first bin, then of the leaf."""
     starts, bundles = np.cumsum([0, *cuts.widths]), _bundles(cuts.widths)
-    sums = np.zeros((len(wanted), starts[-1] + 1, 2))
-    joint = [np.zeros((len(wanted), 2, math.prod(bundle.values()))) for bundle in bundles]
+    sums = np.zeros((2, len(wanted), starts[-1] + 1))
+    joint = [np.zeros((2, len(wanted) * math.prod(bundle.values()))) for bundle in bundles]
     for block in blocks:
-        for place, node in enumerate(wanted):
-            bins, labels, margins = _advanced(cuts, pending, _within(cuts, splits, node, block))
-            signs = 2.0 * labels - 1
-            residuals = np.rint(scale / _GRAIN * signs / (1 + np.exp(2 * signs * margins))) * _GRAIN
-            sums[place, -1] += len(residuals), residuals.sum()
-            for bundle, tally in zip(bundles, joint, strict=True):
-                combined = _combined(bundle, bins)
-                tally[place, 0] += np.bincount(combined, minlength=tally.shape[-1])
-                tally[place, 1] += np.bincount(combined, residuals, tally.shape[-1])
+        places = _places(cuts, splits, wanted, block[0])
+        if places.max() == len(wanted):
+            rows = np.flatnonzero(places < len(wanted))
+            places, *block = (part.take(rows, axis=-1) for part in (places, *block))
+        bins, labels, margins = _advanced(cuts, pending, block)
+        signs = 2.0 * labels - 1
+        residuals = np.rint(scale / _GRAIN * signs / (1 + np.exp(2 * signs * margins))) * _GRAIN
+        for bundle, (counts, totals) in zip(bundles, joint, strict=True):
+            combined = _combined(places.astype(np.min_scalar_type(len(counts))), bundle, bins)
+            counts += np.bincount(combined, minlength=len(counts))
+            totals += np.bincount(combined, residuals, len(totals))
     for bundle, tally in zip(bundles, joint, strict=True):
         for feature, width in bundle.items():
-            by_bin = tally.reshape(len(wanted), 2, width, -1)
-            sums[:, starts[feature] : starts[feature + 1]] = by_bin.sum(axis=3).swapaxes(1, 2)
+            by_bin = tally.reshape(2, len(wanted), width, -1)
+            sums[..., starts[feature] : starts[feature + 1]] = by_bin.sum(axis=3)
             tally = by_bin.sum(axis=2)
-    yield sums[:, np.append(starts[cuts.feature] + cuts.first_bin, -1)]
+    sums[..., -1] = sums[..., : starts[1]].sum(axis=2)
+    yield np.moveaxis(sums, 0, 2)[:, np.append(starts[cuts.feature] + cuts.first_bin, -1)]
 
 
 def _bundles(widths: Sequence[int]) -> list[dict[int, int]]:
@@ -132,37 +186,37 @@ def _bundles(widths: Sequence[int]) -> list[dict[int, int]]:
     return bundles
 
 
-def _combined(bundle: Mapping[int, int], bins: np.ndarray) -> np.ndarray:
-    """Each row's bins in a bundle as one number, the first feature being its highest digit."""
-    first, *others = bundle
-    combined = bins[first].astype(np.min_scalar_type(math.prod(bundle.values())))
-    for feature in others:
-        combined = combined * bundle[feature] + bins[feature]
+def _combined(places: np.ndarray, bundle: Mapping[int, int], bins: np.ndarray) -> np.ndarray:
+    """Each row's place and its bins in a bundle as one number, with the place as highest digit."""
+    combined = places
+    for feature, width in bundle.items():
+        combined = combined * width + bins[feature]
     return combined.astype(np.intp)
 
 
-def _within(cuts: Cuts, splits: Mapping[int, int], node: int, block: tuple) -> tuple:
-    """The part of a block that reaches a node."""
-    if node == 1:
-        return block
-    inside = True
-    while node > 1:
-        node, side = divmod(node, 2)
-        inside &= _sides(cuts, splits[node], block[0]) == bool(side)
-    rows = np.flatnonzero(inside)
-    return tuple(part.take(rows, axis=-1) for part in block)
+def _places(
+    cuts: Cuts, splits: Mapping[int, int], nodes: Sequence[int], bins: np.ndarray
+) -> np.ndarray:
+    """Where among the nodes each row's leaf is listed; past their end if it is not."""
+    *listed, unlisted = np.arange(len(nodes) + 1, dtype=np.min_scalar_type(len(nodes)))
+    reached = dict(zip(nodes, listed, strict=True))
+    for node in sorted(splits, reverse=True):
+        left, right = reached.pop(2 * node, unlisted), reached.pop(2 * node + 1, unlisted)
+        # Choosing by arithmetic needs no branch per row.
+        reached[node] = left ^ (_sides(cuts, splits[node], bins) * (left ^ right))
+    return np.broadcast_to(reached[1], bins.shape[1])
+
+
+def _steps(cuts: Cuts, splits: Mapping, steps: Mapping, bins: np.ndarray) -> np.ndarray:
+    """What a tree adds to each row's margin."""
+    return np.array(list(steps.values())).take(_places(cuts, splits, list(steps), bins))
 
 
-def _advanced(cuts: Cuts, trees: Sequence[tuple], block: tuple) -> tuple:
+def _advanced(cuts: Cuts, trees: Sequence[tuple], block: Sequence[np.ndarray]) -> tuple:
     """The block with the steps of further trees added to its margins."""
     bins, labels, margins = block
     for splits, steps in trees:
-        reached = dict(zip(steps, np.arange(len(steps), dtype=np.min_scalar_type(len(steps)))))
-        for node in sorted(splits, reverse=True):
-            left, right = reached.pop(2 * node), reached.pop(2 * node + 1)
-            # Choosing by arithmetic needs no branch per row.
-            reached[node] = left ^ (_sides(cuts, splits[node], bins) * (left ^ right))
-        margins = margins + np.array(list(steps.values())).take(reached[1])
+        margins = margins + _steps(cuts, splits, steps, bins)
     return bins, labels, margins
 
 

@@ -123,7 +123,7 @@ class Trainer:
             waves = math.ceil(self.rows / (cores * binned_boosting.PARTITION_ROWS))
             tasks = min(cores * waves, self._partitions(partition_rows))
             filled = self.train.select(*binning.filled_features(self.encoder), LABEL)
-            return binned_boosting.fit(filled, self.encoder, cuts, self.settings, tasks)
+            return binned_boosting.fit(filled, self.rows, self.encoder, cuts, self.settings, tasks)
         return BoostedTrees.fit(self._vectors(partition_rows), self.encoder, self.settings)
 
     def _vectors(self, partition_rows: int) -> DataFrame:
