@@ -56,10 +56,14 @@ def slot_sources(encoder: Encoder) -> list[tuple[int, int]]:
     ]
 
 
-def find_cuts(filled: DataFrame, rows: int, encoder: Encoder, settings: Settings) -> Cuts:
-    """The splits that MLlib would try, given :func:`filled_features` in the same layout."""
-    fraction = min(1.0, max(settings.tree_bins**2, EDGE_ROWS) / rows)
-    sample = [column.to_numpy() for column in _sample(filled, fraction, settings.seed).toArrow()]
+def edge_sample(placed: DataFrame, rows: int, settings: Settings) -> pa.Table:
+    """The rows that MLlib would read the edges off. Only their layout decides which are drawn."""
+    return _sample(placed, _edge_fraction(rows, settings), settings.seed).toArrow()
+
+
+def find_cuts(drawn: pa.Table, rows: int, encoder: Encoder, settings: Settings) -> Cuts:
+    """The splits that MLlib would try, given :func:`filled_features` of an :func:`edge_sample`."""
+    fraction, sample = _edge_fraction(rows, settings), [column.to_numpy() for column in drawn]
     found, widths = [], {}
     for slot, (feature, place) in enumerate(slot_sources(encoder)):
         values = (sample[feature] == place).astype(float) if place else sample[feature]
@@ -117,6 +121,10 @@ def judge_cuts(
     return left_rows * right_rows / (left_rows + right_rows) * gap**2, right
 
 
+def _edge_fraction(rows: int, settings: Settings) -> float:
+    return min(1.0, max(settings.tree_bins**2, EDGE_ROWS) / rows)
+
+
 def _sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """The rows that MLlib draws for a seed. PySpark's own samplers would draw others."""
     if fraction == 1:

@@ -118,7 +118,7 @@ class Trainer:
         require_both_classes("training", self.rows, self.positives)
         partition_rows = min(MAX_PARTITION_ROWS, 100 * math.isqrt(self.rows))
         if self.rows > MAX_MLLIB_ROWS:
-            cuts = self._cuts(self._filled(self._partitions(partition_rows)))
+            cuts = self._cuts_by_id(self._partitions(partition_rows))
             cores = core_count(self.train.sparkSession)
             waves = math.ceil(self.rows / (cores * binned_boosting.PARTITION_ROWS))
             tasks = min(cores * waves, self._partitions(partition_rows))
@@ -145,7 +145,23 @@ class Trainer:
         return placed.sortWithinPartitions(*filled.columns).drop(self.id_column)
 
     def _cuts(self, filled: DataFrame) -> binning.Cuts:
-        return binning.find_cuts(filled, self.rows, self.encoder, self.settings)
+        drawn = binning.edge_sample(filled, self.rows, self.settings)
+        return binning.find_cuts(drawn, self.rows, self.encoder, self.settings)
+
+    def _cuts_by_id(self, partitions: int) -> binning.Cuts:
+        """The cuts of :meth:`_filled`, from a shuffle of the ids alone.
+
+        Whole rows are shuffled only if a drawn id does not tell which of its rows is meant.
+        """
+        ids = self.train.select(F.col(self.id_column).alias("_id"))
+        placed = ids.repartition(partitions, "_id").sortWithinPartitions("_id")
+        drawn = binning.edge_sample(placed, self.rows, self.settings)
+        wanted = F.broadcast(ids.sparkSession.createDataFrame(drawn, ids.schema))
+        rows = self.train.join(wanted, F.col(self.id_column).eqNullSafe(wanted["_id"]), "left_semi")
+        found = rows.select(*binning.filled_features(self.encoder)).limit(len(drawn) + 1).toArrow()
+        if len(found) != len(drawn):
+            return self._cuts(self._filled(partitions))
+        return binning.find_cuts(found, self.rows, self.encoder, self.settings)
 
     def _partitions(self, partition_rows: int) -> int:
         """A power of two, which most core counts divide."""
