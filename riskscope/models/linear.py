@@ -147,7 +147,8 @@ def fit_logistic(problems: Sequence[LogisticProblem], settings: Settings) -> lis
         for key, problem in enumerate(problems)
     }
     designs = [_design(key, problem) for key, problem in enumerate(problems)]
-    solved = newton.minimise_log_loss(reduce(DataFrame.unionByName, designs), starts, settings)
+    design, fewest = reduce(DataFrame.unionByName, designs), min(each.rows for each in problems)
+    solved = newton.minimise_log_loss(design, starts, settings, fewest)
     return [
         LogisticModel(problem.encoder, tuple(solved[key].tolist()))
         for key, problem in enumerate(problems)

@@ -3,7 +3,8 @@
 Each pass is one Spark job: tasks sum loss, gradient and Hessian over their rows, and a shuffle adds
 those sums up. Rows and Hessians stay sparse, so the work follows from a row's few inputs and not
 from the number of categories. Newton's method needs about seven passes where L-BFGS needs hundreds
-for the same accuracy.
+for the same accuracy. A large fit makes its first steps on a few blocks, and then needs fewer
+passes over all rows to reach the same optimum.
 """
 
 import pickle
@@ -16,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskscope.errors import ConvergenceError, SizeError
+from riskscope.session import core_count
 from riskscope.settings import Settings
 from riskscope.sources.storage import cached
 
 # Convergence is quadratic, so after a step this small the remaining error is about its square.
 FINAL_STEP = 1e-5
 
+# From four times this many rows on, a fit takes its start from so many, in so many passes.
+ROUGH_ROWS = 250_000
+ROUGH_PASSES = 5
+
 # Sums are entries of a sparse matrix. This row holds the gradient, and in this column the loss.
 _MARGIN = -1
 
@@ -59,17 +65,20 @@ def starting_weights(width: int, positive_share: float) -> np.ndarray:
 
 
 def minimise_log_loss(
-    design: DataFrame, starts: Mapping[int, np.ndarray], settings: Settings
+    design: DataFrame, starts: Mapping[int, np.ndarray], settings: Settings, rows: int = 0
 ) -> dict[int, np.ndarray]:
     """Minimise summed log loss plus half the squared weights, per problem, or raise an error.
 
     Weight 0 is the unpenalised intercept. ``design`` is read once, and has the columns
     ``problem`` (a key of ``starts``), ``target`` (from 0 to 1), ``numbers`` (the inputs of weights
-    1, 2, ...) and ``hot`` (the ascending positions of further weights whose input is 1).
+    1, 2, ...) and ``hot`` (the ascending positions of further weights whose input is 1). ``rows``
+    is the size of the smallest problem, if that is known.
     """
-    searches = {key: _Search(start, np.zeros_like(start)) for key, start in starts.items()}
-    unfinished = set(searches)
     with cached(_blocks(design)) as blocks:
+        if rows >= 4 * ROUGH_ROWS:
+            starts = _rough_weights(blocks.sample(ROUGH_ROWS / rows, seed=0), starts, settings)
+        searches = {key: _Search(start, np.zeros_like(start)) for key, start in starts.items()}
+        unfinished = set(searches)
         for _ in range(settings.logistic_iterations):
             trials = {key: searches[key].trial for key in unfinished}
             sums = _summed_derivatives(blocks, trials, settings.max_model_entries)
@@ -79,6 +88,20 @@ def minimise_log_loss(
     raise ConvergenceError(f"the fit did not converge in {settings.logistic_iterations} passes")
 
 
+def _rough_weights(
+    few: DataFrame, starts: Mapping[int, np.ndarray], settings: Settings
+) -> dict[int, np.ndarray]:
+    """Better starts, from a few blocks. A problem without a block among them keeps its own."""
+    searches = {key: _Search(start, np.zeros_like(start)) for key, start in starts.items()}
+    with cached(few.repartition(min(4 * len(starts), core_count(few.sparkSession)))) as blocks:
+        for _ in range(ROUGH_PASSES):
+            trials = {key: search.trial for key, search in searches.items()}
+            sums = _summed_derivatives(blocks, trials, settings.max_model_entries)
+            for key, found in sums.items():
+                searches[key].advance(*found)
+    return {key: search.weights for key, search in searches.items()}
+
+
 def _solve(rows, columns, sums, ridge: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     """The Newton step from the Hessian's upper triangle, by preconditioned conjugate gradients."""
     width, below = len(gradient), sums * (rows != columns)

@@ -6,6 +6,8 @@ from pytest import approx
 
 from riskscope.models import newton
 from riskscope.settings import DEFAULTS
+from riskscope.sources.tables import read_snapshots
+from tests.test_binned_trees import trainer_of
 
 
 @pytest.mark.parametrize("sites", [5, 700])
@@ -32,3 +34,19 @@ def test_passes_read_few_blocks_and_reach_the_optimum(spark, monkeypatch, sites)
         inputs[[0, *row.hot]], inputs[1] = 1, row.numbers[0]
         gradient += inputs * (1 / (1 + np.exp(-inputs @ weights)) - row.target)
     assert gradient == approx(0, abs=1e-6)
+
+
+def test_a_large_fit_reaches_the_same_optimum_in_fewer_whole_passes(spark, study_dir, monkeypatch):
+    trainer = trainer_of(read_snapshots(spark, study_dir).repartition(12))
+    read, summed = [], newton._summed_derivatives
+
+    def recording(blocks, *arguments):
+        read.append(blocks.count())
+        return summed(blocks, *arguments)
+
+    monkeypatch.setattr(newton, "_summed_derivatives", recording)
+    expected, usual_passes = trainer.logistic(), read.count(12)
+    read.clear()
+    monkeypatch.setattr(newton, "ROUGH_ROWS", trainer.rows // 4)
+    assert trainer.logistic().weights == approx(expected.weights, abs=1e-9)
+    assert read[-1] == 12 and read.count(12) < usual_passes
