@@ -79,6 +79,8 @@ def enforce_data_contract(snapshots: DataFrame) -> DataFrame:
     """Return the snapshots, or raise a ``ContractError`` that names the first rule they break."""
     if absent := _absent_columns(snapshots):
         raise ContractError("required_columns", f"the table lacks {', '.join(absent)}")
+    if _plainly_sound(snapshots):
+        return snapshots
     if failure := data_contract(snapshots).where("first_failure").first():
         raise ContractError(failure.rule, f"{failure.violations:,} violation(s)")
     return snapshots
@@ -155,5 +157,16 @@ def require_both_classes(what: str, rows: int, positives: int) -> None:
         raise ContractError("both_classes", f"the {rows:,} {what} rows hold fewer than two classes")
 
 
+def _plainly_sound(snapshots: DataFrame) -> bool:
+    """Whether there are rows, all meet the rules, and no two ids have the same hash.
+
+    Hashes are cheaper to group than ids. Where two are equal, the ids themselves must decide.
+    """
+    rules = row_rules()
+    id_hash = F.when(rules["binary_target"] & rules["engagement_range"], F.xxhash64(EMPLOYEE_ID))
+    rows, hashes = snapshots.agg(F.count("*"), F.count_distinct(id_hash)).first()
+    return 0 < rows == hashes
+
+
 def _absent_columns(snapshots: DataFrame) -> list[str]:
     return [name for name in REQUIRED_COLUMNS if name not in snapshots.columns]

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from riskscope.errors import ContractError, LockError, SettingsError
 from riskscope.operators import contracts, locks, metrics, splits
@@ -41,6 +42,18 @@ def test_the_first_broken_snapshot_rule_is_named(spark, rule, rows):
     assert refusal.value.rule == rule
 
 
+def test_sound_snapshots_pass_without_grouping_their_ids(spark, monkeypatch):
+    snapshots = table_frame(spark, "employee_snapshots", map(snapshot, ["A", "a", "", None]))
+    monkeypatch.setattr(contracts, "data_contract", None)
+    assert contracts.enforce_data_contract(snapshots) is snapshots
+
+
+def test_different_ids_with_the_same_hash_are_no_repeat(spark, monkeypatch):
+    snapshots = table_frame(spark, "employee_snapshots", [snapshot("A"), snapshot("B")])
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert contracts.enforce_data_contract(snapshots) is snapshots
+
+
 def test_only_required_columns_must_be_there(spark):
     snapshots = table_frame(spark, "employee_snapshots", [snapshot("A"), snapshot("a")])
     contracts.enforce_data_contract(snapshots.drop("age"))
