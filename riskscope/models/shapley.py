@@ -5,12 +5,15 @@ which of the path's conditions a row meets. So each leaf gets a small table over
 and explaining a row is one lookup per leaf. Rows are explained where they lie, in Arrow batches.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from math import comb, fsum, inf, prod
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ from riskscope.models.training import Model
 from riskscope.operators.attribution import SLOT_VALUES, roll_up
 from riskscope.settings import DEFAULTS, Settings
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A batch remembers who meets so many conditions, at a byte per row each.
+_KEPT_CONDITIONS = 2_000
+
 
 class Condition(NamedTuple):
     """A path asks that a slot is above ``low`` and at most ``high``; ``share`` of the cover is."""
@@ -58,13 +66,7 @@ def with_slot_contributions(
     @F.arrow_udf("array<double>")
     def explain(codes: pa.Array) -> pa.Array:
         values = list(read_slots(codes).values())
-        contributions = np.zeros((width, len(codes)))
-        for conditions, table in lookups:
-            pattern = np.zeros(len(codes), dtype=np.intp)
-            for line, low, high in reversed(conditions):
-                pattern += pattern + ((values[line] > low) & (values[line] <= high))
-            for (line, _, _), given in zip(conditions, table, strict=True):
-                contributions[line] += given[pattern]
+        contributions = _looked_up(lookups, values, len(codes))
         return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * width, contributions.T.ravel())
 
     codes = F.struct(*map(model.encoder.code, dict.fromkeys(model.encoder.slot_features)))
@@ -84,6 +86,24 @@ def with_contributions(
     return rolled.withColumn("base_value", F.lit(base_value(model)))
 
 
+def _looked_up(lookups: Sequence[tuple], values: Sequence[np.ndarray], rows: int) -> np.ndarray:
+    """A line of contributions per line of values. A condition that leaves share is tested once."""
+    contributions = np.zeros((len(values), rows))
+
+    @lru_cache(_KEPT_CONDITIONS)
+    def met(line: int, low: float, high: float) -> np.ndarray:
+        return ((values[line] > low) & (values[line] <= high)).view(np.uint8)
+
+    for conditions, table in lookups:
+        bits = np.zeros(rows, np.min_scalar_type(table.shape[1] - 1))
+        for condition in reversed(conditions):
+            bits += bits + met(*condition)
+        pattern = bits.astype(np.intp)
+        for (line, _, _), given in zip(conditions, table, strict=True):
+            contributions[line] += given.take(pattern)
+    return contributions
+
+
 def _leaves(model: BoostedTrees) -> Iterator[tuple[float, Path]]:
     """Every leaf's value and path. Several splits on one slot merge into a single condition."""
 
