@@ -61,6 +61,7 @@ def test_wrong_guesses_change_no_tree(spark, study_dir, passes, monkeypatch, dep
         "calibration_analysis",
         "subgroup_analysis_report",
         "threshold_selection",
+        "final_evaluation",
     ],
 )
 def test_a_large_study_takes_under_two_passes_per_tree(spark, study_dir, passes, job):
