@@ -14,12 +14,12 @@ from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
 
-from riskscope.models.binning import Cuts, binned_blocks, goes_right, judge_cuts
+from riskscope.models.binning import Cuts, bin_packed, goes_right, judge_cuts
 from riskscope.models.boosting import BoostedTrees, Node
 from riskscope.models.encoder import Encoder
 from riskscope.models.forecast import Forecast, Path
+from riskscope.models.packed_rows import PackedRows
 from riskscope.settings import Settings
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,14 +44,14 @@ _MAX_COLLECTED_SUMS = 4_000_000
 
 
 def fit(
-    labelled: DataFrame, rows: int, encoder: Encoder, cuts: Cuts, settings: Settings, tasks: int
+    packed: PackedRows, rows: int, encoder: Encoder, cuts: Cuts, settings: Settings
 ) -> BoostedTrees:
     """Boost on log loss, with every row and cut offered to every tree.
 
     A margin is half the log-odds. The first tree fits labels of -1 and 1 and has full weight.
-    The rows may lie in any order, and are binned before they are dealt to the ``tasks``.
+    The rows may lie in any order, and stay in the tasks that their blocks were dealt to.
     """
-    binned = binned_blocks(labelled, encoder, cuts, BLOCK_ROWS, tasks)
+    binned = bin_packed(packed, encoder, cuts)
     blocks = binned.map(lambda block: (*block, np.zeros(len(block[1]))))
     cached, trees, pending = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)], [], []
     try:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscope.models.encoder import Encoder
+from riskscope.models.packed_rows import PackedRows
 from riskscope.settings import Settings
 
 # Tasks get this code with their closures, so executors need not have this package.
@@ -75,16 +76,12 @@ def find_cuts(drawn: pa.Table, rows: int, encoder: Encoder, settings: Settings)
     return Cuts(*(table[name].copy() for name in table.dtype.names), list(widths.values()))
 
 
-def binned_blocks(
-    labelled: DataFrame, encoder: Encoder, cuts: Cuts, block_rows: int, tasks: int | None = None
-) -> RDD:
+def binned_blocks(labelled: DataFrame, encoder: Encoder, cuts: Cuts, block_rows: int) -> RDD:
     """From :func:`filled_features` and a label, blocks of bins, a line per feature, and labels.
 
-    They stay in the partitions of their rows, unless they are to be dealt to so many ``tasks``.
+    They stay in the partitions of their rows.
     """
-    edges = [cuts.value[cuts.feature == feature] for feature in range(len(encoder.numbers()))]
-    # Twice the width leaves room to count by bin and label at once.
-    kind = np.min_scalar_type(2 * max(cuts.widths))
+    edges, kind = _edges_and_kind(encoder, cuts)
 
     def bin_batch(batch: pa.RecordBatch) -> np.ndarray:
         lines = [column.to_numpy() for column in batch.columns]
@@ -97,8 +94,20 @@ def binned_blocks(
                 yield pa.record_batch([[pickle.dumps((block[:-1], block[-1]))]], ["block"])
 
     packed = labelled.mapInArrow(bin_partition, "block binary")
-    dealt = packed.repartition(tasks) if tasks else packed
-    return dealt.rdd.map(lambda row: pickle.loads(row.block))
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def bin_packed(packed: PackedRows, encoder: Encoder, cuts: Cuts) -> RDD:
+    """:func:`binned_blocks` of packed rows, of which only the levels have to be binned."""
+    edges, kind = _edges_and_kind(encoder, cuts)
+
+    def bin_block(features: Sequence[tuple], labels: np.ndarray) -> tuple:
+        levels, codes = zip(*features, strict=True)
+        bins = [*map(np.searchsorted, edges, levels), *levels[len(edges) :]]
+        lines = [of_level.astype(kind).take(own) for of_level, own in zip(bins, codes, strict=True)]
+        return np.array(lines), labels.astype(kind)
+
+    return packed.converted(encoder, bin_block).rdd.map(lambda row: pickle.loads(row.block))
 
 
 def goes_right(bins: np.ndarray, first_bin: int, span: int) -> np.ndarray:
@@ -121,6 +130,13 @@ def judge_cuts(
     return left_rows * right_rows / (left_rows + right_rows) * gap**2, right
 
 
+def _edges_and_kind(encoder: Encoder, cuts: Cuts) -> tuple[list[np.ndarray], np.dtype]:
+    """The edges of each number feature's bins, and the type in which all bins are held."""
+    edges = [cuts.value[cuts.feature == feature] for feature in range(len(encoder.numbers()))]
+    # Twice the width leaves room to count by bin and label at once.
+    return edges, np.min_scalar_type(2 * max(cuts.widths))
+
+
 def _edge_fraction(rows: int, settings: Settings) -> float:
     return min(1.0, max(settings.tree_bins**2, EDGE_ROWS) / rows)
 

@@ -74,23 +74,43 @@ class Encoder:
             lambda: learn(preparation.number_statistics, features.numbers),
             lambda: learn(preparation.all_text_counts, features.text),
         )
-        learned = defaultdict(list)
+        by_set = [[] for _ in training_sets]
         for row in numbers + categories:
-            learned[row["_set"], row.feature].append(row)
+            by_set[row["_set"]].append(row)
+        return [cls._from_statistics(statistics, features) for statistics in by_set]
+
+    @classmethod
+    def from_counts(
+        cls, numbers: DataFrame, text: DataFrame, features: FeatureSet, settings: Settings
+    ) -> Self:
+        """:meth:`fit` from the ``number_counts`` and ``all_text_counts`` of the training rows."""
+        bound = settings.max_model_inputs
+        scales, categories = concurrently(
+            numbers.sparkSession,
+            lambda: collect_bounded(preparation.statistics_of_counts(numbers), bound, _TOO_MANY),
+            lambda: collect_bounded(text, bound, _TOO_MANY),
+        )
+        return cls._from_statistics(scales + categories, features)
+
+    @classmethod
+    def _from_statistics(cls, statistics: Iterable[Row], features: FeatureSet) -> Self:
+        learned = defaultdict(list)
+        for row in statistics:
+            learned[row.feature].append(row)
 
-        def slots_of(index: int) -> Iterable[Slot]:
+        def slots() -> Iterable[Slot]:
             for name in features.numbers:
-                for fit in learned[index, name]:
+                for fit in learned[name]:
                     yield Slot(name, None, fit.median, fit.mean, fit.deviation)
             for name in features.text:
-                counts = {row.category: row.rows for row in learned[index, name]}
+                counts = {row.category: row.rows for row in learned[name]}
                 total, missing = sum(counts.values()), counts.pop(None, 0)
                 mode = max(sorted(counts), key=counts.get, default=None)
                 for category, count in sorted(counts.items()):
                     is_mode = float(category == mode)
                     yield Slot(name, category, is_mode, (count + is_mode * missing) / total)
 
-        return [cls(tuple(slots_of(index))) for index in range(len(training_sets))]
+        return cls(tuple(slots()))
 
     @classmethod
     def from_table(

@@ -16,6 +16,7 @@ from riskscope.functions.outcomes import sigmoid
 from riskscope.functions.values import constant_array
 from riskscope.models import newton
 from riskscope.models.encoder import Encoder
+from riskscope.models.packed_rows import PackedRows
 from riskscope.schema import LABEL, SCORE
 from riskscope.settings import Settings
 
@@ -155,6 +156,30 @@ def fit_logistic(problems: Sequence[LogisticProblem], settings: Settings) -> lis
     ]
 
 
+def fit_packed_logistic(
+    packed: PackedRows, encoder: Encoder, rows: int, positives: int, settings: Settings
+) -> LogisticModel:
+    """:func:`fit_logistic` for packed rows, whose numbers stay coded between the passes."""
+    scales = [(slot.mean, slot.deviation) for slot in encoder.slots if slot.category is None]
+    befores = np.cumsum([len(scales), *map(len, encoder.vocabularies.values())])
+
+    def as_design(features: Sequence[tuple], labels: np.ndarray) -> tuple:
+        numbers = [
+            ((levels - mean) / deviation, codes)
+            for (levels, codes), (mean, deviation) in zip(features, scales)
+        ]
+        hot = [
+            (np.where(places > 0, before + places, 0).astype(np.int64), codes)
+            for (places, codes), before in zip(features[len(scales) :], befores)
+        ]
+        return numbers, hot, labels
+
+    blocks = packed.converted(encoder, as_design).select(F.lit(0).alias("problem"), "block")
+    starts = {0: newton.starting_weights(len(encoder.slots), positives / rows)}
+    solved = newton.minimise_over_blocks(blocks, starts, settings, rows)
+    return LogisticModel(encoder, tuple(solved[0].tolist()))
+
+
 def _hot_positions(encoder: Encoder) -> list[Column]:
     """For each text feature, which weight the row's indicator belongs to; 0 for an unseen value."""
     positions, before = [], len(encoder.numbers())

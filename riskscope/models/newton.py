@@ -74,7 +74,14 @@ def minimise_log_loss(
     1, 2, ...) and ``hot`` (the ascending positions of further weights whose input is 1). ``rows``
     is the size of the smallest problem, if that is known.
     """
-    with cached(_blocks(design)) as blocks:
+    return minimise_over_blocks(_blocks(design), starts, settings, rows)
+
+
+def minimise_over_blocks(
+    blocks: DataFrame, starts: Mapping[int, np.ndarray], settings: Settings, rows: int
+) -> dict[int, np.ndarray]:
+    """:func:`minimise_log_loss` for rows that already have the form of :func:`_blocks`."""
+    with cached(blocks):
         if rows >= 4 * ROUGH_ROWS:
             starts = _rough_weights(blocks.sample(ROUGH_ROWS / rows, seed=0), starts, settings)
         searches = {key: _Search(start, np.zeros_like(start)) for key, start in starts.items()}
@@ -124,6 +131,7 @@ def _blocks(design: DataFrame) -> DataFrame:
     """The rows as blocks of arrays, so that no pass has to convert or sort them again.
 
     Each column of ``hot`` becomes the positions seen in the block, and every row's place in those.
+    Each of ``numbers`` likewise becomes some values, and the index that takes the rows' from them.
     """
 
     def matrix(column: pa.Array) -> np.ndarray:
@@ -140,7 +148,8 @@ def _blocks(design: DataFrame) -> DataFrame:
             for key in np.unique(problems).tolist():
                 rows = batch.filter(problems == key)
                 hot = list(map(numbered, matrix(rows["hot"]).T))
-                block = pickle.dumps((matrix(rows["numbers"]), hot, rows["target"].to_numpy()))
+                numbers = [(line, slice(None)) for line in matrix(rows["numbers"]).T]
+                block = pickle.dumps((numbers, hot, rows["target"].to_numpy()))
                 yield pa.record_batch([[key], [block]], ["problem", "block"])
 
     return design.mapInArrow(pack_partition, "problem long, block binary")
@@ -165,22 +174,25 @@ def _summed_derivatives(
 
     def derivatives(block: pa.Scalar, weights: np.ndarray) -> Iterator[tuple]:
         numbers, narrow, target = pickle.loads(block.as_buffer())
-        dense = np.column_stack([np.ones(len(target)), numbers])
+        dense = np.ones((1 + len(numbers), len(target)))
+        for line, (values, index) in zip(dense[1:], numbers, strict=True):
+            line[:] = values[index]
         hot = [(seen, local.astype(np.intp)) for seen, local in narrow]
         indicated = sum(weights[seen].take(local) for seen, local in hot)
-        log_odds = dense @ weights[: dense.shape[1]] + indicated
+        log_odds = weights[: len(dense)] @ dense + indicated
         normaliser = np.logaddexp(0, log_odds)
         miss, curvature = np.exp(log_odds - normaliser) - target, np.exp(log_odds - 2 * normaliser)
         yield _MARGIN, _MARGIN, [np.sum(normaliser - target * log_odds)]
 
         # The factors of the gradient, and of the Hessian's rows for the intercept and the numbers.
-        factors = list(enumerate([miss, *(dense.T * curvature)], start=_MARGIN))
-        for row, factor in factors:
-            onward = np.arange(max(row, 0), dense.shape[1])
-            yield row, onward, (factor @ dense)[onward]
-        for feature, (seen, local) in enumerate(hot):
-            yield from ((row, seen, np.bincount(local, factor)) for row, factor in factors)
-            yield from (by_pair(hot[feature], later, curvature) for later in hot[feature:])
+        weighted = dense * curvature
+        factors, products = [miss, *weighted], [dense @ miss, *(weighted @ dense.T)]
+        for row, (factor, product) in enumerate(zip(factors, products, strict=True), _MARGIN):
+            onward = np.arange(max(row, 0), len(dense))
+            yield row, onward, product[onward]
+            yield from ((row, seen, np.bincount(local, factor)) for seen, local in hot)
+        for feature, own in enumerate(hot):
+            yield from (by_pair(own, later, curvature) for later in hot[feature:])
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

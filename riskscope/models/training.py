@@ -15,7 +15,14 @@ from riskscope.models.binned_forest import BinnedForest
 from riskscope.models.boosting import BoostedTrees
 from riskscope.models.encoder import VECTOR, Encoder, nominal
 from riskscope.models.forest import ForestModel
-from riskscope.models.linear import LogisticModel, LogisticProblem, PrevalenceModel, fit_logistic
+from riskscope.models.linear import (
+    LogisticModel,
+    LogisticProblem,
+    PrevalenceModel,
+    fit_logistic,
+    fit_packed_logistic,
+)
+from riskscope.models.packed_rows import PackedRows
 from riskscope.operators.contracts import require_both_classes
 from riskscope.operators.features import FeatureSet
 from riskscope.schema import LABEL
@@ -30,7 +37,8 @@ FAMILIES = ("prevalence", "logistic", "forest", "boosting")
 # The most rows that a tree learner keeps in one cached partition.
 MAX_PARTITION_ROWS = 250_000
 
-# Up to this many rows MLlib grows the trees. Beyond it they are grown from binned rows.
+# Up to this many rows MLlib grows the trees. Beyond it they are grown from binned rows, and the
+# preprocessing, the logistic fit and boosting share one packed copy of the rows.
 MAX_MLLIB_ROWS = 100_000
 
 
@@ -78,6 +86,9 @@ class Trainer:
     @cached_property
     def encoder(self) -> Encoder:
         """The preprocessing that the training rows give."""
+        if self.rows > MAX_MLLIB_ROWS:
+            counts = self._packed.number_counts(), self._packed.text_counts()
+            return Encoder.from_counts(*counts, self.features, self.settings)
         return Encoder.fit(self.train, self.features, self.settings)
 
     def fit(self, families: Sequence[str]) -> dict[str, Model]:
@@ -98,6 +109,9 @@ class Trainer:
     def logistic(self) -> LogisticModel:
         """L2-penalised logistic regression on standardised numbers."""
         require_both_classes("training", self.rows, self.positives)
+        if self.rows > MAX_MLLIB_ROWS:
+            counts = self.rows, self.positives
+            return fit_packed_logistic(self._packed, self.encoder, *counts, self.settings)
         problem = LogisticProblem(self.train, self.encoder, self.rows, self.positives)
         return fit_logistic([problem], self.settings)[0]
 
@@ -110,22 +124,32 @@ class Trainer:
         return ForestModel.fit(self._vectors(MAX_PARTITION_ROWS), self.encoder, self.settings)
 
     def boosting(self) -> BoostedTrees:
-        """Boosted trees.
-
-        They take hundreds of short passes. Partitions that grow with the square root of the rows
-        balance the cost of starting their tasks against the work in each.
-        """
+        """Boosted trees."""
         require_both_classes("training", self.rows, self.positives)
-        partition_rows = min(MAX_PARTITION_ROWS, 100 * math.isqrt(self.rows))
+        partition_rows = self._boosting_partition_rows
         if self.rows > MAX_MLLIB_ROWS:
             cuts = self._cuts_by_id(self._partitions(partition_rows))
-            cores = core_count(self.train.sparkSession)
-            waves = math.ceil(self.rows / (cores * binned_boosting.PARTITION_ROWS))
-            tasks = min(cores * waves, self._partitions(partition_rows))
-            filled = self.train.select(*binning.filled_features(self.encoder), LABEL)
-            return binned_boosting.fit(filled, self.rows, self.encoder, cuts, self.settings, tasks)
+            return binned_boosting.fit(self._packed, self.rows, self.encoder, cuts, self.settings)
         return BoostedTrees.fit(self._vectors(partition_rows), self.encoder, self.settings)
 
+    @property
+    def _boosting_partition_rows(self) -> int:
+        """Boosted trees take hundreds of short passes.
+
+        Partitions that grow with the square root of the rows balance the cost of starting their
+        tasks against the work in each.
+        """
+        return min(MAX_PARTITION_ROWS, 100 * math.isqrt(self.rows))
+
+    @cached_property
+    def _packed(self) -> PackedRows:
+        """The rows in blocks, dealt so that a pass over them takes whole waves of tasks."""
+        cores = core_count(self.train.sparkSession)
+        waves = math.ceil(self.rows / (cores * binned_boosting.PARTITION_ROWS))
+        tasks = min(cores * waves, self._partitions(self._boosting_partition_rows))
+        block_rows = binned_boosting.BLOCK_ROWS
+        return PackedRows.of(self.train, self.id_column, self.features, block_rows, tasks)
+
     def _vectors(self, partition_rows: int) -> DataFrame:
         """The rows for a tree learner, checkpointed in a layout that depends only on themselves.
 
@@ -151,14 +175,13 @@ class Trainer:
     def _cuts_by_id(self, partitions: int) -> binning.Cuts:
         """The cuts of :meth:`_filled`, from a shuffle of the ids alone.
 
-        Whole rows are shuffled only if a drawn id does not tell which of its rows is meant.
+        Whole rows are shuffled only if the hash of a drawn id does not tell which row is meant.
         """
         ids = self.train.select(F.col(self.id_column).alias("_id"))
         placed = ids.repartition(partitions, "_id").sortWithinPartitions("_id")
-        drawn = binning.edge_sample(placed, self.rows, self.settings)
-        wanted = F.broadcast(ids.sparkSession.createDataFrame(drawn, ids.schema))
-        rows = self.train.join(wanted, F.col(self.id_column).eqNullSafe(wanted["_id"]), "left_semi")
-        found = rows.select(*binning.filled_features(self.encoder)).limit(len(drawn) + 1).toArrow()
+        drawn = binning.edge_sample(placed.select(F.xxhash64("_id")), self.rows, self.settings)
+        rows = self._packed.filled_rows(self.encoder, drawn[0].combine_chunks())
+        found = rows.limit(len(drawn) + 1).toArrow()
         if len(found) != len(drawn):
             return self._cuts(self._filled(partitions))
         return binning.find_cuts(found, self.rows, self.encoder, self.settings)

@@ -45,7 +45,11 @@ def number_statistics(
     The moments are taken around the median. That keeps them accurate for large values, and makes
     the variance of a constant feature exactly 0, in which case its deviation counts as 1.
     """
-    counts = number_counts(train, numbers, by)
+    return statistics_of_counts(number_counts(train, numbers, by), by)
+
+
+def statistics_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`number_statistics` from :func:`number_counts`."""
     return (
         counts.join(F.broadcast(medians(counts, by)), [*by, "feature"])
         .withColumn("offset", F.expr("coalesce(value - median, 0D)"))
