@@ -87,12 +87,12 @@ class Study:
 
     def score(self, model: Model, period: Period, context: Sequence[str] = ()) -> DataFrame:
         """A period's labelled rows, scored once and checkpointed for all that derives from them."""
-        scored = model.score(dealt_evenly(self.rows(period)))
+        scored = model.score(dealt_evenly(self.rows(period), EMPLOYEE_ID))
         return checkpoint(scored.select(EMPLOYEE_ID, *context, LABEL, SCORE))
 
     def score_each(self, models: Mapping[str, Model], period: Period) -> DataFrame:
         """:meth:`score` for several models, stacked and told apart by the column ``model``."""
-        rows = dealt_evenly(self.rows(period))
+        rows = dealt_evenly(self.rows(period), EMPLOYEE_ID)
         scored = [
             model.score(rows).select(F.lit(name).alias("model"), EMPLOYEE_ID, LABEL, SCORE)
             for name, model in models.items()

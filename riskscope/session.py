@@ -24,6 +24,9 @@ TUNING = {
 # Up to this many rows are not worth a shuffle, and a task is dealt ten times as many at most.
 FEW_ROWS = 50_000
 
+# From this many distinct keys per task on, their hashes even the tasks out to a few percent.
+KEYS_PER_EVEN_TASK = 5_000
+
 
 def start_session(
     name: str, master: str | None = None, options: Mapping[str, str] | None = None
@@ -51,16 +54,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def dealt_evenly(rows: DataFrame) -> DataFrame:
+def dealt_evenly(rows: DataFrame, unique_key: str | None = None) -> DataFrame:
     """Ahead of heavy work per row, give every core a share of what a filter has left.
 
     Tables tend to be stored by date, so one period lies in a few of their pieces, however many
-    there are. The rows are counted, so they should be cheap to read.
+    there are. The rows are counted, so they should be cheap to read. Dealing them in turn makes
+    those few tasks sort them first, which a ``unique_key`` to deal them by avoids.
     """
     count = rows.count()
     if count <= FEW_ROWS:
         return rows
-    return rows.repartition(task_count(rows.sparkSession, count, 10 * FEW_ROWS))
+    tasks = task_count(rows.sparkSession, count, 10 * FEW_ROWS)
+    if unique_key and count >= tasks * KEYS_PER_EVEN_TASK:
+        return rows.repartition(tasks, unique_key)
+    return rows.repartition(tasks)
 
 
 def concurrently[T](

@@ -27,6 +27,16 @@ def test_a_study_scores_a_large_period_in_even_tasks(spark, study_dir, monkeypat
         assert sum(sizes) == study.splits[period.name].row_count
 
 
+def test_many_rows_are_dealt_evenly_by_their_key_and_so_are_not_sorted(spark, capsys):
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("concat('E', id) AS employee_id")
+    dealt = session.dealt_evenly(rows, "employee_id")
+    dealt.explain()
+    assert "hashpartitioning(employee_id" in capsys.readouterr().out
+    sizes = task_sizes(dealt)
+    assert len(sizes) == session.core_count(spark) and max(sizes) < 1.05 * min(sizes)
+    assert sum(sizes) == 60_000
+
+
 def test_trees_with_many_inputs_score_in_methods_that_the_jvm_compiles(spark, tmp_path, capsys):
     slots = tuple(Slot(f"input_{n}", None, 0.0) for n in range(80))
     trees = tuple(Node(2, 0.0, n % 80, n, Node(1, 0.0), Node(1, 0.5)) for n in range(160))
