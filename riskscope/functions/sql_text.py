@@ -40,3 +40,13 @@ def total(terms: Sequence[str]) -> str:
         return terms[0] if terms else number(0.0)
     middle = len(terms) // 2
     return f"({total(terms[:middle])} + {total(terms[middle:])})"
+
+
+def in_short_methods(value: str) -> str:
+    """SQL for the same number, which keeps its projection out of whole-stage code generation.
+
+    That would put all trees, slots or terms in one method, too long for the JVM to compile. A
+    higher-order function opts the projection out of it, and Spark then generates many short
+    methods, which run several times faster.
+    """
+    return f"aggregate(array({value}), 0D, (total, term) -> total + term)"

@@ -140,7 +140,7 @@ class BoostedTrees:
         # The slot tested most often stays in the slots' projection and is not moved into a tree.
         uses = Counter(f"_slot_{slot}" for tree in self.trees for slot in tree.tested_slots())
         for name, _ in uses.most_common(1):
-            inputs = inputs.withColumn(name, F.expr(_in_short_methods(name)))
+            inputs = inputs.withColumn(name, F.expr(sql_text.in_short_methods(name)))
         summed = inputs.select(*rows.columns, F.expr(f"{_sum_of(self.trees)} AS log_odds"))
         return summed.withColumn(SCORE, sigmoid(F.col("log_odds")))
 
@@ -162,14 +162,5 @@ class BoostedTrees:
 def _sum_of(trees: Sequence[Node]) -> str:
     """SQL for the sum of the leaves that a row reaches."""
     terms = [tree.to_sql() for tree in trees]
-    return f"{sql_text.total(terms[:-1])} + {_in_short_methods(sql_text.total(terms[-1:]))}"
-
-
-def _in_short_methods(number: str) -> str:
-    """SQL for the same number, which keeps its projection out of whole-stage code generation.
-
-    That would put all trees, or all slots, in one method, too long for the JVM to compile. A
-    higher-order function opts the projection out of it, and Spark then generates many short
-    methods, which run several times faster.
-    """
-    return f"aggregate(array({number}), 0D, (total, term) -> total + term)"
+    last = sql_text.in_short_methods(sql_text.total(terms[-1:]))
+    return f"{sql_text.total(terms[:-1])} + {last}"

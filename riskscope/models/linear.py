@@ -54,7 +54,8 @@ class LogisticModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_probability``."""
-        return rows.withColumn(SCORE, sigmoid(sum(self._terms().values(), F.lit(self.weights[0]))))
+        intercept = F.expr(sql_text.in_short_methods(sql_text.number(self.weights[0])))
+        return rows.withColumn(SCORE, sigmoid(sum(self._terms().values(), intercept)))
 
     @property
     def base_value(self) -> float:

@@ -1,6 +1,7 @@
 """All cores score a period, in compiled code, even if its rows are stored in one piece."""
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,8 @@ from riskscope import session
 from riskscope.jobs.study import Study
 from riskscope.models.boosting import BoostedTrees, Node
 from riskscope.models.encoder import Encoder, Slot
-from riskscope.models.linear import PrevalenceModel
+from riskscope.models.linear import LogisticModel, PrevalenceModel
+from riskscope.schema import EMPLOYEE_ID, ENGAGEMENT, SCORE
 from riskscope.sources.storage import materialise
 from tests.support import SMALL_MODELS, column
 
@@ -47,3 +49,36 @@ def test_trees_with_many_inputs_score_in_methods_that_the_jvm_compiles(spark, tm
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) < 8000
     assert sorted(column(scored, "log_odds")) == [0, 50, 80]
+
+
+def test_several_models_score_a_period_from_one_read(spark, study_dir):
+    period, reads = SMALL_MODELS.validation, spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    encoder = Encoder((Slot(ENGAGEMENT, None, 50.0),))
+    models = {
+        "logistic": LogisticModel(encoder, (1.0, -0.05)),
+        "boosting": BoostedTrees(encoder, (Node(2, 0.0, 0, 40.0, Node(1, 1.0), Node(1, -2.0)),)),
+    }
+    study = Study.open(spark, study_dir, SMALL_MODELS, period)
+    watched = study.snapshots.withColumn(ENGAGEMENT, counted(ENGAGEMENT))
+    stacked = replace(study, snapshots=watched).score_each(models, period)
+    assert reads.value == study.splits[period.name].row_count
+    for name, model in models.items():
+        own, alone = stacked.where(F.col("model") == name), study.score(model, period)
+        assert column(own, SCORE, EMPLOYEE_ID) == column(alone, SCORE, EMPLOYEE_ID)
+
+
+def test_a_wide_logistic_model_scores_in_methods_that_the_jvm_compiles(spark, tmp_path, capsys):
+    slots = tuple(Slot(f"input_{n}", None, 0.0) for n in range(80))
+    rows = spark.range(2).selectExpr(*(f"nullif(id, 0) AS input_{n}" for n in range(80)))
+    model = LogisticModel(Encoder(slots), (0.0, *[1.0] * 80))
+    scored = model.score(materialise(rows, str(tmp_path))).select(SCORE)
+    scored.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+    assert column(scored, SCORE) == [0.5, 1.0]
