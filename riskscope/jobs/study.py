@@ -16,7 +16,7 @@ from riskscope.operators.features import FeatureSet
 from riskscope.operators.fingerprint import fingerprint
 from riskscope.operators.predictions import with_predictions
 from riskscope.schema import EMPLOYEE_ID, LABEL, SCORE, SNAPSHOT_DATE, TABLES
-from riskscope.session import dealt_evenly
+from riskscope.session import concurrently, dealt_evenly
 from riskscope.settings import Period, Settings
 from riskscope.sources.outputs import Outputs, read_json
 from riskscope.sources.storage import checkpoint
@@ -160,11 +160,16 @@ def write_test_results(study: Study, model: Model, lock: Row, outputs: Outputs)
     """Score the test period once, write all five results from those scores, return the metrics."""
     settings, threshold = study.settings, lock.operating_threshold
     scored = study.score(model, settings.test, [SNAPSHOT_DATE])
-    record = metrics.evaluate(scored, threshold).select(*metrics.METRIC_RECORD)
+    record, deciles, top_risk = concurrently(
+        scored.sparkSession,
+        lambda: checkpoint(metrics.evaluate(scored, threshold).select(*metrics.METRIC_RECORD)),
+        lambda: lift.risk_bands(scored, EMPLOYEE_ID, bands=settings.bands),
+        lambda: lift.top_risk_groups(scored, EMPLOYEE_ID, fractions=settings.top_fractions),
+    )
     outputs.csv_files(
         test_predictions=with_predictions(scored, threshold),
         test_confusion_matrix=metrics.confusion_cells(metrics.threshold_metrics(scored, threshold)),
-        test_risk_deciles=lift.risk_bands(scored, EMPLOYEE_ID, bands=settings.bands),
-        test_top_risk=lift.top_risk_groups(scored, EMPLOYEE_ID, fractions=settings.top_fractions),
+        test_risk_deciles=deciles,
+        test_top_risk=top_risk,
     )
     return outputs.json("test_metrics", record)
